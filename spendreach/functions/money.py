@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from spendreach.functions.text import as_column
 from spendreach.schema import AMOUNT, MONEY, MONEY_TOTAL
 
-# The exponent's length is bounded because rescaling 1e-999999999 to cents would stall a task.
-_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
+# Only exponents of a few digits are left to the cast, since rescaling 1e-999999999 to cents would
+# stall a task. Numbers that small are 0, as is a zero with any exponent, which the cast refuses.
+_DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"^ *+[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})? *+\z"
+_NOTHING = rf"^ *+[+-]?(?:{_DIGITS}[eE]-0*+[1-9]\d{{4,}}|(?:0++\.?0*+|\.0++)[eE][+-]?\d++) *+\z"
 
 
 def parse_amounts(text: Column | str) -> Column:
@@ -19,7 +22,8 @@ def parse_amounts(text: Column | str) -> Column:
     and any number too large for the money type, gives null.
     """
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast(MONEY))
+    number = F.when(text.rlike(_NUMBER), text.try_cast(MONEY))
+    return F.coalesce(number, F.when(text.rlike(_NOTHING), 0))
 
 
 def or_zero(amount: Column | str) -> Column:

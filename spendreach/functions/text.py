@@ -13,6 +13,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column name in backticks, so that dots and other punctuation in it are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def present(text: Column | str) -> Column:
     """A filter that keeps text with a value, in a form that reaches the Parquet scan."""
     return as_column(text) != ""

@@ -11,6 +11,7 @@ from functools import reduce
 from math import ceil
 from operator import add
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +61,24 @@ def shared_pair_totals(held: DataFrame) -> DataFrame:
     measures = ["shared_pairs", *digits]
 
     def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        matrix = tile.pivot(index=PAIR, columns=CONTRACT, values=measures).fillna(0)
-        product = matrix["shared_pairs"].T @ matrix.rename_axis(columns=[None, "other"])
-        sums = product.stack("other", future_stack=True).astype("int64")
-        sums = sums[sums["shared_pairs"] > 0].reset_index()
-        if tile["low"].iat[0] == tile["high"].iat[0]:
-            return sums
-        # Two vehicles of one block are dealt with in that block's own tile.
-        block = tile.groupby(CONTRACT)["block"].first()
-        return sums[sums[CONTRACT].map(block) != sums["other"].map(block)]
+        row = tile.groupby(PAIR, sort=False).ngroup().to_numpy()
+        column, labels = pd.factorize(tile[CONTRACT])
+
+        def matrix(measure: str) -> np.ndarray:
+            values = np.zeros((row.max() + 1, len(labels)))
+            values[row, column] = tile[measure]
+            return values
+
+        sells = matrix("shared_pairs").T
+        sums = {measure: (sells @ matrix(measure)).astype("int64") for measure in measures}
+        wanted = sums["shared_pairs"] > 0
+        if tile["low"].iat[0] != tile["high"].iat[0]:
+            # Two vehicles of one block are dealt with in that block's own tile.
+            block = tile["block"].groupby(column).first().to_numpy()
+            wanted &= block[:, None] != block
+        one, other = np.nonzero(wanted)
+        found = {measure: values[one, other] for measure, values in sums.items()}
+        return pd.DataFrame({CONTRACT: labels[one], "other": labels[other], **found})
 
     cells = held.select(
         CONTRACT,

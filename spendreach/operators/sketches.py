@@ -17,6 +17,7 @@ from spendreach.schema import (
     CONTRACT,
     FISCAL_YEAR,
     LABEL,
+    MONEY,
     PAIR,
     PARENT_ID,
     SIGNED,
@@ -26,8 +27,8 @@ from spendreach.schema import (
 # 2**14 HyperLogLog registers: at most 16 KB a sketch, and a standard error of about 0.8%.
 _REGISTER_BITS = 14
 
-# A quantile's rank is off by at most 1 / accuracy of its group's rows.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size takes about 50 KB, and finds a rank to within about 0.15% of the rows.
+_QUANTILE_SKETCH_SIZE = 2048
 
 
 def _sketch(value: Column) -> Column:
@@ -76,16 +77,21 @@ def approx_addressable_suppliers(footprints: DataFrame, market: DataFrame) -> Da
 
 def approx_amount_quantiles(actions: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
     """Per fiscal year and category, amounts near the given percentiles as ``p05`` and so on."""
-    shares = [percent / 100 for percent in percents]
-    names = [F.col("found")[at].alias(f"p{percent:02d}") for at, percent in enumerate(percents)]
+    # The sketch holds whole cents, so it returns real amounts. percentile_approx works in doubles.
+    cents = (F.col(AMOUNT) * 100).cast("long")
+
+    def quantile(percent: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (found.cast("decimal(18,0)") / 100).cast(MONEY).alias(f"p{percent:02d}")
+
     return (
         actions.where(F.col(SIGNED).isNotNull() & present(CATEGORY) & F.col(AMOUNT).isNotNull())
         .groupBy(fiscal_year().alias(FISCAL_YEAR), CATEGORY)
         .agg(
             F.count("*").alias("row_count"),
-            F.percentile_approx(AMOUNT, shares, _QUANTILE_ACCURACY).alias("found"),
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .select(FISCAL_YEAR, CATEGORY, "row_count", *names)
+        .select(FISCAL_YEAR, CATEGORY, "row_count", *map(quantile, percents))
     )
 
 

@@ -131,11 +131,9 @@ def replace_years(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(_quoted, rows.columns))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    """The table at ``path``, with its columns in the order that ``rows`` has them."""
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table if table.columns == rows.columns else table.select(rows.columns)
 
 
 def report(figures: DataFrame, output_dir: str | None, name: str) -> DataFrame:
