@@ -13,14 +13,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.functions.dates import fiscal_year, month_start
+from spendreach.functions.dates import month_start
 from spendreach.functions.keys import has_pair
 from spendreach.functions.money import tally, total
 from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAside
-from spendreach.functions.text import blank_to_null, present
-from spendreach.operators.footprints import pair_sum, vehicle_sales
+from spendreach.functions.text import present
+from spendreach.operators.footprints import vehicle_sales
 from spendreach.operators.prepare import fill_flags
-from spendreach.schema import AMOUNT, CONTRACT, FISCAL_YEAR, KEY, LABEL, PAIR, REPORTED
+from spendreach.schema import AMOUNT, CONTRACT, KEY, LABEL, NAICS, PAIR, PSC, REPORTED
 
 ADDRESSABLE = "addressable_obligations"
 PAIR_COUNT = "pair_count"
@@ -109,6 +109,28 @@ def addressable_with_missing_codes(training: DataFrame, market: DataFrame) -> Da
     )
 
 
+def addressable_by_match_level(footprints: DataFrame, market: DataFrame) -> DataFrame:
+    """Addressable spend when both codes must match, only the product code, or only the industry.
+
+    ``code_count`` is the footprint's size at that level. Actions without a pair never count.
+    """
+    psc, naics, anything = F.col(PSC), F.col(NAICS), F.lit("")
+    codes = {"pair": (psc, naics), "product": (psc, anything), "industry": (anything, naics)}
+    levels = [
+        F.struct(F.lit(level).alias("match_level"), product.alias(PSC), industry.alias(NAICS))
+        for level, (product, industry) in codes.items()
+    ]
+    each_level, on = F.inline(F.array(*levels)), ["match_level", *PAIR]
+    spend = market_by_pair(market).select(each_level, "obligations").groupBy(*on)
+    return (
+        footprints.select(CONTRACT, each_level)
+        .distinct()
+        .join(spend.agg(total("obligations").alias("obligations")), on, "left")
+        .groupBy(CONTRACT, "match_level")
+        .agg(F.count("*").alias("code_count"), total("obligations").alias(ADDRESSABLE))
+    )
+
+
 def addressable_by_month(footprints: DataFrame, market: DataFrame) -> DataFrame:
     """Actions and dollars on each footprint, for the signing months that have any."""
     monthly = market_by_pair(market.withColumn("signing_month", month_start()), "signing_month")
@@ -150,38 +172,3 @@ def addressable_as_of(training: DataFrame, market: DataFrame, days: Sequence[dat
         .where(F.col(PAIR_COUNT) > 0)
         .select("as_of", CONTRACT, PAIR_COUNT, ADDRESSABLE)
     )
-
-
-def addressable_by_year(actions: DataFrame) -> DataFrame:
-    """Value every fiscal year's footprints in the year after, beside the vehicles' real business.
-
-    ``own_obligations`` is all that a vehicle received in ``fiscal_year``, and
-    ``foreseen_obligations`` the part of it on pairs that the vehicle had sold the year before.
-    """
-    holder = [blank_to_null(LABEL).alias(CONTRACT), *PAIR]
-    yearly = (
-        actions.groupBy(fiscal_year().alias("sold_in"), *holder)
-        .agg(total().alias("dollars"))
-        .where(F.col("sold_in").isNotNull())
-    )
-    # Each total serves twice, as its own year's business and as the next year's footprint. That
-    # lines the two up without a second scan or a self-join.
-    known = F.col("in_footprint")
-    return (
-        yearly.withColumn("years_later", F.explode(F.array(F.lit(0), F.lit(1))))
-        .groupBy((F.col("sold_in") + F.col("years_later")).alias(FISCAL_YEAR), CONTRACT, *PAIR)
-        .agg(
-            F.bool_or((F.col("years_later") == 1) & has_pair()).alias("in_footprint"),
-            total("dollars", F.col("years_later") == 0).alias("own"),
-        )
-        .withColumn("market", pair_sum("own", FISCAL_YEAR))
-        .where(F.col(CONTRACT).isNotNull())
-        .groupBy(CONTRACT, FISCAL_YEAR)
-        .agg(
-            F.count_if(known).alias(PAIR_COUNT),
-            total("market", known).alias(ADDRESSABLE),
-            total("own").alias("own_obligations"),
-            total("own", known).alias("foreseen_obligations"),
-        )
-        .where(F.col(PAIR_COUNT) > 0)
-    )

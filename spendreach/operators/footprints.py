@@ -42,9 +42,9 @@ def holdings(actions: DataFrame, /, **measures: Column) -> DataFrame:
     )
 
 
-def pair_sum(value: Column | str, *within: str) -> Column:
+def pair_sum(value: Column | str) -> Column:
     """A value summed over the rows of each pair, for tables already reduced to a row per holder."""
-    return F.sum(value).over(Window.partitionBy(*within, *PAIR))
+    return F.sum(value).over(Window.partitionBy(*PAIR))
 
 
 def footprint_drift(actions: DataFrame, training: Period, testing: Period) -> DataFrame:

@@ -63,3 +63,23 @@ def vehicle_label_agreement(actions: DataFrame, vehicles: DataFrame) -> DataFram
         )
         .agg(tally("row_count").alias("row_count"), total("obligations").alias("obligations"))
     )
+
+
+def unlisted_contract_ids(actions: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Parent ids that actions use under a vehicle's label, but the inventory does not list for it.
+
+    ``listed_elsewhere`` tells ids that belong to another vehicle from those that belong to none.
+    """
+    used = (
+        actions.where(present(LABEL) & present(PARENT_ID))
+        .groupBy(LABEL, PARENT_ID)
+        .agg(F.count("*").alias("row_count"), total().alias("obligations"))
+    )
+    return (
+        used.join(vehicles.withColumnRenamed(CONTRACT_ID, PARENT_ID), PARENT_ID, "left")
+        .groupBy(*used.columns)
+        .agg(F.bool_and(F.col(CONTRACT) != F.col(LABEL)).alias("only_others"))
+        .where(~F.col("only_others").eqNullSafe(False))
+        .select(*used.columns, F.col("only_others").isNotNull().alias("listed_elsewhere"))
+        .withColumnRenamed(LABEL, CONTRACT)
+    )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.functions.keys import add_key, has_pair, pair_key
+from spendreach.functions.keys import SEPARATOR, add_key, has_pair, pair_key
 from spendreach.functions.money import total
 from spendreach.functions.text import blank_to_null, present
-from spendreach.operators.addressability import ADDRESSABLE
+from spendreach.operators.addressability import ADDRESSABLE, market_by_pair
 from spendreach.operators.joins import lookup_join
+from spendreach.schema import PROFILE
 
 KEY_TEXT = "key_text"
 
@@ -44,3 +45,32 @@ def price_key_lists(key_lists: DataFrame, market: DataFrame, key: Column) -> Dat
             total("price").alias(ADDRESSABLE),
         )
     )
+
+
+def audit_key_lists(key_lists: DataFrame, market: DataFrame) -> DataFrame:
+    """The listed keys that match no action, each with a ``repaired_key`` if a simple repair does.
+
+    The repair trims spaces, raises the case and turns dashes into underscores.
+    ``missed_obligations`` is what the repaired key is worth.
+    """
+    known = (
+        market_by_pair(market, *PROFILE)
+        .select(F.explode(F.array(pair_key(), add_key())).alias("spelling"), "obligations")
+        .groupBy("spelling")
+        .agg(total("obligations").alias("price"))
+    )
+    repaired = F.replace(F.upper(F.trim(KEY_TEXT)), F.lit("-"), F.lit(SEPARATOR))
+    entries = key_lists.where(present(KEY_TEXT)).select("list_id", KEY_TEXT).distinct()
+    tries = entries.withColumn("spelling", F.explode(F.array_distinct(F.array(KEY_TEXT, repaired))))
+    found = F.when(F.col("price").isNotNull(), F.col("spelling"))
+    return (
+        lookup_join(tries, known, "spelling", "left")
+        .groupBy("list_id", KEY_TEXT)
+        .agg(
+            F.count_if(found == F.col(KEY_TEXT)).alias("as_written"),
+            F.max(found).alias("repaired_key"),
+            total("price").alias("missed_obligations"),
+        )
+        .where(F.col("as_written") == 0)
+        .drop("as_written")
+    )

@@ -87,9 +87,9 @@ def _sheet(matrix: DataFrame, stems: dict[str, str]) -> DataFrame:
         .groupBy("pos")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("vehicles"))
     )
-    cells = [
-        F.col("vehicles")[label][column].alias(f"{stem}_{column.upper()}")
-        for label, stem in stems.items()
-        for column in PROFILE_COLUMNS
-    ]
-    return rows.select("pos", *cells)
+    by_vehicle = [F.col("vehicles")[label].alias(f"v{at}") for at, label in enumerate(stems)]
+    return (
+        rows.select("pos", *by_vehicle)
+        .select("pos", *(f"v{at}.*" for at in range(len(stems))))
+        .toDF("pos", *(f"{stem}_{profile}" for stem in stems.values() for profile in PROFILES))
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -24,6 +25,7 @@ from spendreach.schema import (
     LABEL,
     NAICS,
     PSC,
+    REPORTED,
     SIGNED,
     SIZE,
     VETERAN,
@@ -104,6 +106,31 @@ def monthly_small_business(actions: DataFrame) -> DataFrame:
     )
 
 
+def reporting_lag(actions: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """Per fiscal year and wait, the actions and dollars reported within that many days of signing."""
+    lag = F.datediff(F.col(REPORTED).cast("date"), SIGNED)
+    waits = sorted(set(waits))
+    shortest_wait = F.coalesce(*(F.when(lag <= days, days) for days in waits))
+
+    def after(days: int) -> Column:
+        is_known = F.col("wait") <= days
+        return F.struct(
+            F.lit(days).alias("within_days"),
+            tally("actions", is_known).alias("row_count"),
+            total("dollars", is_known).alias("obligations"),
+            ratio(tally("actions", is_known), tally("actions")).alias("row_share"),
+        )
+
+    return (
+        actions.where(F.col(SIGNED).isNotNull())
+        .groupBy(fiscal_year().alias(FISCAL_YEAR), shortest_wait.alias("wait"))
+        .agg(F.count("*").alias("actions"), total().alias("dollars"))
+        .groupBy(FISCAL_YEAR)
+        .agg(F.array(*map(after, waits)).alias("progress"))
+        .select(FISCAL_YEAR, F.inline("progress"))
+    )
+
+
 def _row_defects(expected: Period) -> dict[str, Column]:
     flags = [WOMEN, VETERAN, EIGHT_A]
     return {

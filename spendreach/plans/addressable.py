@@ -12,7 +12,7 @@ from spendreach.functions.dates import ARCHIVE, TESTING, TRAINING, Period
 from spendreach.functions.keys import pair_key
 from spendreach.functions.money import total
 from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAside
-from spendreach.operators import addressability, footprints, overlap, profiling
+from spendreach.operators import addressability, footprints, overlap, profiling, trends
 from spendreach.operators.prepare import filter_contract
 from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market
 from spendreach.schema import CATEGORY, DELIVERIES, FISCAL_YEAR
@@ -85,10 +85,24 @@ def addressable_spend_by_year(
     spark: SparkSession, data_dir: str, *, period: Period = ARCHIVE
 ) -> DataFrame:
     """Backtest the method on each fiscal year of a period after its first."""
-    yearly = addressability.addressable_by_year(Extract(spark, data_dir).signed_in(period))
+    yearly = trends.addressable_by_year(Extract(spark, data_dir).signed_in(period))
     return yearly.where(F.col(FISCAL_YEAR) <= period.fiscal_years[-1])
 
 
+def addressable_spend_bridge(spark: SparkSession, data_dir: str, *, year: int = 2016) -> DataFrame:
+    """Why addressable spend moved in a fiscal year: pairs dropped, market growth and pairs gained."""
+    actions = Extract(spark, data_dir).signed_in(Period.fiscal(year - 2, year))
+    return trends.addressable_bridge(actions, year)
+
+
+def addressable_by_match_level(
+    spark: SparkSession, data_dir: str, *, training: Period = TRAINING, testing: Period = TESTING
+) -> DataFrame:
+    """How much addressable spend grows if only the product, or only the industry, has to match."""
+    learned, market = footprints_and_market(spark, data_dir, training, testing)
+    return addressability.addressable_by_match_level(learned, market)
+
+
 def addressable_spend_as_of(
     spark: SparkSession,
     data_dir: str,

@@ -109,3 +109,35 @@ SELECT contract_name AS contract, {PAIR},
 FROM actions WHERE fiscal_year IN (2015, 2016) AND contract_name IS NOT NULL AND {HAS_PAIR}
 GROUP BY contract_name, {PAIR}
 """
+
+ADDRESSABLE_SPEND_BRIDGE = f"""
+WITH {ACTIONS},
+sold AS (
+    SELECT contract_name AS contract, {PAIR}, min(fiscal_year) = 2014 AS was_in,
+        max(fiscal_year) = 2015 AS is_in
+    FROM actions WHERE fiscal_year IN (2014, 2015) AND contract_name IS NOT NULL GROUP BY ALL)
+SELECT contract, {dollars("was_in AND fiscal_year = 2015")} AS previous_obligations,
+    {dollars("NOT is_in AND fiscal_year = 2015")} AS dropped_obligations,
+    {dollars("was_in AND is_in AND fiscal_year = 2016")}
+        - {dollars("was_in AND is_in AND fiscal_year = 2015")} AS market_growth,
+    {dollars("NOT was_in AND fiscal_year = 2016")} AS gained_obligations,
+    previous_obligations - dropped_obligations + market_growth + gained_obligations
+        AS addressable_obligations
+FROM sold JOIN actions USING ({PAIR}) GROUP BY contract
+"""
+
+
+def _matched_on(level: str, codes: str) -> str:
+    return f"""
+SELECT contract, '{level}' AS match_level, count(DISTINCT ({codes})) AS code_count,
+    {dollars()} AS addressable_obligations
+FROM (SELECT DISTINCT contract, {codes} FROM footprints)
+    LEFT JOIN (FROM testing WHERE {HAS_PAIR}) USING ({codes})
+GROUP BY contract"""
+
+
+ADDRESSABLE_BY_MATCH_LEVEL = f"""
+WITH {ACTIONS} {_matched_on("pair", PAIR)}
+UNION ALL {_matched_on("product", "product_or_service_code")}
+UNION ALL {_matched_on("industry", "naics_code")}
+"""

@@ -139,3 +139,9 @@ def addressable_by_key(spark: SparkSession, data_dir: str, *, period: Period = T
     """Price each key list with the spend that matches its keys in both pair and profile."""
     market = Extract(spark, data_dir).signed_in(period)
     return key_lists.price_key_lists(read_table(spark, data_dir, KEY_LISTS), market, add_key())
+
+
+def key_list_audit(spark: SparkSession, data_dir: str, *, period: Period = TESTING) -> DataFrame:
+    """The analysts' keys that silently match nothing, and which of them are merely mistyped."""
+    market = Extract(spark, data_dir).signed_in(period)
+    return key_lists.audit_key_lists(read_table(spark, data_dir, KEY_LISTS), market)

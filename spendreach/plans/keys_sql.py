@@ -73,3 +73,13 @@ GROUP BY list_id
 ADDRESSABLE_BY_PAIR = _priced_lists(PAIR_KEY)
 
 ADDRESSABLE_BY_KEY = _priced_lists(ADD_KEY)
+
+KEY_LIST_AUDIT = f"""
+WITH {ACTIONS},
+spelled AS (
+    SELECT unnest([{PAIR_KEY}, {ADD_KEY}]) AS spelling, dollars_obligated FROM filled_testing)
+SELECT list_id, key_text, spelling AS repaired_key, {dollars()} AS missed_obligations
+FROM (SELECT DISTINCT list_id, key_text FROM key_lists ANTI JOIN spelled ON spelling = key_text)
+    LEFT JOIN spelled ON spelling = replace(upper(trim(key_text, ' ')), '-', '_')
+WHERE key_text <> '' GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendreach.functions.dates import ARCHIVE, TESTING, TRAINING, Period
@@ -9,7 +11,7 @@ from spendreach.operators import profiling, sketches
 from spendreach.operators.prepare import filter_date_range, with_fiscal_year
 from spendreach.plans.inputs import listed_footprints, listed_vehicles, older_actions
 from spendreach.schema import ACTIONS, DELIVERIES, FISCAL_YEAR, SIGNED
-from spendreach.sources.tables import read_table
+from spendreach.sources.tables import Extract, read_table
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,17 @@ def extract_quality_profile(
     return profiling.quality_profile(read_table(spark, data_dir, DELIVERIES), expected)
 
 
+def reporting_lag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = ARCHIVE,
+    waits: Sequence[int] = (7, 30, 90, 180, 365),
+) -> DataFrame:
+    """How soon after signing each year's actions are known, and so when its figures settle."""
+    return profiling.reporting_lag(Extract(spark, data_dir, DELIVERIES).signed_in(period), waits)
+
+
 def heavy_pairs(spark: SparkSession, data_dir: str, *, one_in: int = 200) -> DataFrame:
     """The few very common pairs, which swell the market of every vehicle that touches them."""
     return sketches.heavy_pairs(read_table(spark, data_dir, ACTIONS), one_in)

@@ -14,6 +14,16 @@ SELECT {PAIR}, count(*) AS row_estimate, CAST(sum(count(*)) OVER () AS BIGINT) A
 FROM actions WHERE {HAS_PAIR} GROUP BY {PAIR} QUALIFY row_estimate >= 0.005 * total_rows
 """
 
+_IS_KNOWN = "CAST(reported_at AS DATE) - date_signed <= within_days"
+
+REPORTING_LAG = f"""
+WITH {ACTIONS}
+SELECT fiscal_year, within_days, count(*) FILTER ({_IS_KNOWN}) AS row_count,
+    {dollars(_IS_KNOWN)} AS obligations, row_count / count(*) AS row_share
+FROM actions, (VALUES (7), (30), (90), (180), (365)) waits (within_days)
+WHERE fiscal_year BETWEEN 2012 AND 2017 GROUP BY fiscal_year, within_days
+"""
+
 _DEFECTS = {
     "missing_date": "date_signed IS NULL",
     "date_out_of_range": "fiscal_year NOT BETWEEN 2012 AND 2017",

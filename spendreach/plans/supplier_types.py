@@ -6,9 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendreach.functions.dates import ARCHIVE, TESTING, Period
 from spendreach.functions.suppliers import SET_ASIDES, SetAside
-from spendreach.operators import set_asides
-from spendreach.operators.prepare import filter_contract
+from spendreach.operators import competition, set_asides
+from spendreach.operators.inventory import attribute_vehicles
+from spendreach.operators.prepare import filter_contract, filter_date_range
+from spendreach.plans.inputs import listed_vehicles, older_actions
 from spendreach.schema import ACTIONS, BIC_LABEL, VEHICLE_OBLIGATIONS, Table
 from spendreach.sources.tables import read_table, write_table
 
@@ -41,3 +44,34 @@ def set_aside_breakdown(
 def set_aside_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend by supplier type, with subtotals from product code up to category and fiscal year."""
     return set_asides.set_aside_rollup(read_table(spark, data_dir, ACTIONS))
+
+
+def small_business_scorecard(
+    spark: SparkSession, data_dir: str, *, period: Period = ARCHIVE, goal_percent: int = 23
+) -> DataFrame:
+    """Each funding agency's yearly small-business share, and its shortfall from the goal.
+
+    Only the older layout names the funding agency, so this reads the older actions.
+    """
+    actions = filter_date_range(older_actions(spark, data_dir), period)
+    return competition.small_business_scorecard(actions, goal_percent)
+
+
+def set_aside_candidates(
+    spark: SparkSession, data_dir: str, *, period: Period = TESTING, least_suppliers: int = 2
+) -> DataFrame:
+    """Pairs ripe for a set-aside: several small suppliers sell them, yet others get most dollars.
+
+    Only the older layout names the supplier, so this reads the older actions.
+    """
+    market = filter_date_range(older_actions(spark, data_dir), period)
+    return competition.set_aside_candidates(market, least_suppliers)
+
+
+def supplier_concentration(
+    spark: SparkSession, data_dir: str, *, period: Period = TESTING
+) -> DataFrame:
+    """How far each vehicle's dollars in the older actions are concentrated on a few suppliers."""
+    market = filter_date_range(older_actions(spark, data_dir), period)
+    owned = attribute_vehicles(market, listed_vehicles(spark, data_dir))
+    return competition.supplier_concentration(owned)

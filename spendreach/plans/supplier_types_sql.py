@@ -3,7 +3,10 @@
 from spendreach.plans.inputs_sql import (
     ACTIONS,
     FILLED,
+    HAS_PAIR,
+    INVENTORY,
     MEETS_SETTING,
+    OLDER,
     PAIR,
     PROFILE,
     SETTINGS,
@@ -40,3 +43,36 @@ SELECT CASE grouping(level_1_category, product_or_service_code)
 FROM actions WHERE fiscal_year IS NOT NULL
 GROUP BY fiscal_year, ROLLUP (level_1_category, product_or_service_code)
 """
+
+_IS_SMALL = "co_bus_size_determination_code = 'S'"
+
+SMALL_BUSINESS_SCORECARD = f"""
+WITH {OLDER}
+SELECT funding_agency_name, fiscal_year, {dollars()} AS obligations,
+    {dollars(_IS_SMALL)} AS small_obligations,
+    CAST(small_obligations AS DOUBLE) / nullif(CAST(obligations AS DOUBLE), 0) AS small_share,
+    CAST(greatest(obligations * 0.23 - small_obligations, 0) AS DECIMAL(28, 2)) AS shortfall
+FROM older WHERE fiscal_year BETWEEN 2012 AND 2017 GROUP BY funding_agency_name, fiscal_year
+"""
+
+SET_ASIDE_CANDIDATES = f"""
+WITH {OLDER}
+SELECT {PAIR}, count(DISTINCT vend_dunsnumber) FILTER ({_IS_SMALL}) AS small_suppliers,
+    {dollars(_IS_SMALL)} AS small_obligations, {dollars()} - small_obligations AS other_obligations
+FROM older WHERE fiscal_year = 2016 AND {HAS_PAIR} GROUP BY {PAIR}
+HAVING small_suppliers >= 2 AND other_obligations > small_obligations AND other_obligations > 0
+"""
+
+SUPPLIER_CONCENTRATION = f"""
+WITH {INVENTORY}, {OLDER},
+won AS (
+    SELECT contract, vend_dunsnumber, {dollars()} AS won,
+        CAST(won AS DOUBLE) / CAST(sum(won) OVER (PARTITION BY contract) AS DOUBLE) AS share
+    FROM older JOIN listed USING (reference_piid)
+    WHERE fiscal_year = 2016 AND vend_dunsnumber IS NOT NULL
+    GROUP BY contract, vend_dunsnumber HAVING won > 0)
+SELECT contract, count(*) AS suppliers, {dollars(amount="won.won")} AS obligations,
+    first(vend_dunsnumber ORDER BY won.won DESC, vend_dunsnumber) AS top_supplier,
+    max(share) AS top_share, sum(share * share) AS herfindahl
+FROM won GROUP BY contract
+"""

@@ -88,6 +88,15 @@ def vehicle_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.vehicle_label_agreement(actions, listed_vehicles(spark, data_dir))
 
 
+def unlisted_contract_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A work list for the inventory: the ids used under a vehicle's label that it does not list.
+
+    Their dollars are missing from every report that finds vehicles through the inventory.
+    """
+    actions = read_table(spark, data_dir, ACTIONS)
+    return inventory.unlisted_contract_ids(actions, listed_vehicles(spark, data_dir))
+
+
 def indirect_vehicle_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit vehicles with the older actions placed through chains of intermediate awards."""
     actions = older_actions(spark, data_dir)

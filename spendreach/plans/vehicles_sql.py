@@ -61,3 +61,12 @@ reached (contract, reference_piid, depth) USING KEY (contract, reference_piid) A
 SELECT contract, depth, count(*) AS row_count, {dollars()} AS obligations
 FROM reached JOIN older USING (reference_piid) GROUP BY ALL
 """
+
+UNLISTED_CONTRACT_IDS = f"""
+WITH {ACTIONS}, {INVENTORY}
+SELECT contract, reference_piid, count(*) AS row_count, {dollars()} AS obligations,
+    reference_piid IN (SELECT reference_piid FROM listed) AS listed_elsewhere
+FROM (SELECT *, contract_name AS contract FROM actions)
+    ANTI JOIN listed USING (contract, reference_piid)
+WHERE contract IS NOT NULL AND reference_piid IS NOT NULL GROUP BY contract, reference_piid
+"""

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def list_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """The sorted names in a folder that end in ``suffix``; none if there is no such folder."""
     file_system, path = resolve(spark, folder)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from spendreach.schema import Table
+from spendreach.sources import files
 from spendreach.sources.delimited import named_lines
+from spendreach.sources.tables import table_path
 from spendreach.sources.versioned import VersionedTable
 
 
@@ -39,8 +42,12 @@ class Pace:
 
 def table_feed(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
     """The rows of a table's Parquet files as they arrive, under its declared schema."""
-    # The braces make the path a pattern, which unlike a plain path may also match a single file.
-    return pace.reader(spark).schema(table.schema).parquet(f"{folder}/{{{table.name}.parquet}}")
+    path = table_path(folder, table.name)
+    if files.is_file(spark, path):
+        # Spark streams from a single file only if it is named by a pattern, which braces make it.
+        path = f"{dirname(path)}/{{{basename(path)}}}"
+    # Folders such as fiscal_year=2016 may appear at any time, and must not turn into columns.
+    return pace.reader(spark).schema(table.schema).parquet(path, recursiveFileLookup=True)
 
 
 def line_feed(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:

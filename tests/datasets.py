@@ -58,6 +58,7 @@ _DAY_TEXTS = (
     " 2015-10-01 2016-02-29 2016-03-01 2016-09-30 2016-10-01 2017-09-30 2017-10-01 2099-12-31"
 ).split()
 _ODD_DAY_TEXTS = ["2015/11/05", "2015-02-30", "2015-11/05", "2016-01-05T23:00:00Z", "2016-1-5", "x"]
+_KEYS = ["R961_549817", "r961_549817", "R9_1_P", "R961_549817_O_NO_NO", "R961_1_S_YES_NO"]
 _VALUES = {
     schema.ACTION_ID: range(400),
     schema.SIGNED: [None, *map(date.fromisoformat, _DAY_TEXTS)],
@@ -69,7 +70,7 @@ _VALUES = {
     "changed_at": [datetime(2017, 1, 1), datetime(2017, 1, 2)],
     "is_deleted": [False, False, True],
     "list_id": range(9),
-    "key_text": ["R961_549817", "R9_1_P", "R961_549817_O_NO_NO", "R961_1_S_YES_NO", "R961_", *_MISSING],
+    "key_text": [*_KEYS, "R961_", "r961-549817 ", *_MISSING],
     "cell_text": ["7.125", " -1.2e3 ", "$5", "NA", " x ", *_MISSING],
     **dict.fromkeys([schema.LABEL, schema.BIC_LABEL], _LABELS),
     **dict.fromkeys([schema.PARENT_ID, schema.CONTRACT_ID], _IDS),

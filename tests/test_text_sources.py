@@ -13,7 +13,7 @@ from spendreach.schema import ACTION_COLUMNS, AMOUNT, CATEGORY, LEGACY_COLUMNS,
 from spendreach.sources import delimited
 from spendreach.streaming import upkeep
 from tests.datasets import worked_example
-from tests.support import assert_rows, stored
+from tests.support import assert_rows, settings, stored
 
 ABC = ["a", "b", "c"]
 HEADER = "\t".join(ACTION_COLUMNS)
@@ -91,16 +91,19 @@ def as_csv(record, end):
     return text.getvalue().removesuffix("\r\n") + end
 
 
-def test_multiline_csv_round_trips(spark, tmp_path):
+@pytest.mark.parametrize("split_above", [2**30, 100])
+def test_multiline_csv_round_trips(spark, tmp_path, split_above):
     records = random_records(0, ["x", " ", ",", '"', "\\", "\n", "\r\n", "\t", "é", "#"])
     records.append(("long", '"\n,' * 20_000, "0012"))
     body = [as_csv(record, "\r\n" if number % 3 else "\n") for number, record in enumerate(records)]
     write(tmp_path, "header_only.csv", ",b,c")
+    write(tmp_path, "small.csv", ",b,c", 'small,"a\nb",c')
     folder = write(tmp_path, "export.csv", ",b,c\r\n", *body, end="")
-    assert_rows(
-        delimited.scan_csv_multiline(spark, folder, ["row_index", "b", "c"]),
-        [tuple(text or None for text in record) for record in records],
-    )
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        assert_rows(
+            delimited.scan_csv_multiline(spark, folder, ["row_index", "b", "c"], split_above),
+            [("small", "a\nb", "c"), *(tuple(text or None for text in record) for record in records)],
+        )
 
 
 def test_single_line_csv_round_trips(spark, tmp_path):
@@ -241,6 +244,13 @@ def test_ingest_takes_each_file_once_across_restarts(spark, tmp_path, output_dir
     assert_rows(stored(spark, output_dir, "quarantined_lines").drop("file_name"), BAD_LINES)
 
 
+def test_ingested_actions_feed_the_other_streams_and_reports(spark, worked_text, output_dir):
+    upkeep.stream_extract_ingest(spark, worked_text, output_dir=output_dir)
+    assert_rows(addressable.addressable_spend(spark, output_dir), [("A", 2, 305), ("B", 1, 65)])
+    monthly = upkeep.stream_addressable_spend(spark, output_dir)
+    assert_rows(monthly.groupBy("contract").sum("addressable_obligations"), [("A", 305), ("B", 65)])
+
+
 def test_refresh_replaces_one_year_and_no_other_file(spark, worked_dir, tmp_path):
     def refresh(name, *lines):
         newer = write(tmp_path / name, "newer.tsv", HEADER, *lines)
