@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.functions.money import ratio, tally
 from spendreach.functions.suppliers import OTHER, SMALL
 from spendreach.operators.prepare import blanks_to_null
-from spendreach.operators.ranking import running_total
 from spendreach.schema import AMOUNT, CATEGORY, EIGHT_A, LABEL, NAICS, PSC, SIZE, VETERAN, WOMEN
 from spendreach.sources import scratch
 from spendreach.sources.tables import local_table
@@ -24,7 +23,6 @@ from spendreach.sources.tables import local_table
 FEATURES = [CATEGORY, PSC, NAICS, LABEL, WOMEN, VETERAN, EIGHT_A, "magnitude"]
 
 _HASHED_FEATURES = 2**15
-_SCORE_BANDS = 4096
 
 
 def _described(actions: DataFrame) -> DataFrame:
@@ -38,7 +36,7 @@ def _described(actions: DataFrame) -> DataFrame:
 
 
 def train(actions: DataFrame, penalty: float = 0.1, iterations: int = 20) -> PipelineModel:
-    """Fit the model to the actions of known size. Actions that look alike become one weighted row."""
+    """Fit the model to the actions of known size. Those that look alike become one weighted row."""
     spark = actions.sparkSession
     known = _described(actions).where(F.col("is_small").isNotNull())
     examples = known.groupBy(*FEATURES, F.col("is_small").cast("double").alias("label")).count()
@@ -61,16 +59,13 @@ def score(model: PipelineModel, actions: DataFrame) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
-    """The exact chance that a small supplier's action outscores another's; ties count half."""
-    tied = scratch.materialize(
-        scored.where(F.col("is_small").isNotNull())
-        .groupBy("score")
-        .agg(F.count_if("is_small").alias("small"), F.count_if(~F.col("is_small")).alias("other"))
-    )
-    other = F.col("other")
-    ranked = running_total(tied, [], F.floor(F.col("score") * _SCORE_BANDS), ["score"], other)
-    wins = F.sum(F.col("small") * (F.col("running") - other / 2))
-    return ranked.agg(
-        tally(F.col("small") + other).alias("judged_actions"),
-        ratio(wins, F.sum("small").cast("double") * F.sum(other)).alias("area_under_roc"),
-    )
+    """The chance that a small supplier's action outscores another's; null unless both occur."""
+    judged = scored.where(F.col("is_small").isNotNull())
+    small, both = judged.agg(F.count_if("is_small"), F.count("*")).first()
+    area = None
+    if 0 < small < both:
+        tied = judged.groupBy("score", F.col("is_small").cast("double").alias("label")).count()
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
+        area = evaluator.setNumBins(0).evaluate(tied)
+    schema = "judged_actions long, area_under_roc double"
+    return local_table(scored.sparkSession, [(both, area)], schema)

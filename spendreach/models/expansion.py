@@ -1,7 +1,7 @@
 """New pairs for each vehicle, from what the vehicles most like it sell.
 
-Every other vehicle votes for its own pairs with a weight equal to its similarity. All candidates are
-scored, as a matrix product in tiles, and only each tile's best leave their task.
+Every other vehicle votes for its own pairs with a weight equal to its similarity. All candidates
+are scored, as a matrix product in tiles, and only each tile's best leave their task.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
             scores = (sells.to_numpy() @ votes) * is_candidate
             rows = np.argsort(-scores, axis=0, kind="stable")[:places]
             rows, columns = rows.ravel(), np.indices(rows.shape)[1].ravel()
-            best = {"method": method, CONTRACT: weights.columns[columns], "score": scores[rows, columns]}
-            found.append(sells.index[rows].to_frame(index=False).assign(**best))
+            best = {CONTRACT: weights.columns[columns], "score": scores[rows, columns]}
+            found.append(sells.index[rows].to_frame(index=False).assign(method=method, **best))
         return pd.concat(found).query("score > 0")
 
     neighbours = overlap.similarities(footprints).select(
@@ -62,7 +62,10 @@ def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
         every_bucket(slices).alias("slice"),
     )
     sales = footprints.select(
-        CONTRACT, *PAIR, every_bucket(blocks).alias("block"), bucket_of(slices, *PAIR).alias("slice")
+        CONTRACT,
+        *PAIR,
+        every_bucket(blocks).alias("block"),
+        bucket_of(slices, *PAIR).alias("slice"),
     )
     tiles = neighbours.groupBy("block", "slice").cogroup(sales.groupBy("block", "slice"))
     finalists = tiles.applyInPandas(best_of_tile, _VOTES)

@@ -1,8 +1,9 @@
 """Next fiscal year's market spend on each pair.
 
-Spend is heavy-tailed and most pairs are bought only now and then, so the model works on log dollars
-and leans on how often a pair is bought. It is a linear regression, fitted to foresee the last known
-year from the years before and then applied to all known years.
+The starting point is a pair's run rate: its known dollars, scaled to a market as busy as last
+year's. That serves for a common pair, but a rare one may well not be bought again. A regression on
+log dollars learns a correction that fades as a pair gets busier. It is fitted to foresee the last
+known year from the years before, and then applied to all known years.
 """
 
 from __future__ import annotations
@@ -15,15 +16,12 @@ from pyspark.sql import functions as F
 
 from spendreach.functions.dates import Period
 from spendreach.functions.keys import has_pair
-from spendreach.functions.money import total
+from spendreach.functions.money import tally, total
 from spendreach.functions.text import as_column
 from spendreach.schema import AMOUNT, PAIR
 from spendreach.sources.scratch import materialize
 
-# A pair is only known because it was bought, so its count overstates its rate by about this much.
-_COUNT_DISCOUNT = 0.75
-
-_FEATURES = ["log_rate", "chance_bought", "expected_log_amount"]
+_FEATURES = ["rarity", "rare_run_rate"]
 
 
 def log_dollars(amount: Column | str) -> Column:
@@ -32,7 +30,7 @@ def log_dollars(amount: Column | str) -> Column:
 
 
 def pair_history(actions: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Per pair bought in those fiscal years: the earlier years, the last, and the one that follows."""
+    """Per pair bought in those fiscal years: totals of the earlier ones, the last and the next."""
     earlier = Period.fiscal(first_year, last_year - 1).contains()
     last, following = Period.fiscal(last_year).contains(), Period.fiscal(last_year + 1).contains()
     history = (
@@ -49,38 +47,35 @@ def pair_history(actions: DataFrame, first_year: int, last_year: int) -> DataFra
     return materialize(history.where(F.col("earlier_count") + F.col("last_count") > 0))
 
 
-def _features(actions: Column, dollars: Column, years: int) -> dict[str, Column]:
-    rate = (actions - _COUNT_DISCOUNT) / years
-    chance_bought = -F.expm1(-rate)
-    values = (F.log1p(rate), chance_bought, chance_bought * log_dollars(dollars / actions))
-    return dict(zip(_FEATURES, values))
+def _with_run_rate(history: DataFrame, actions: Column, dollars: Column, scale: float) -> DataFrame:
+    run_rate, rarity = log_dollars(dollars * scale), 1 / (1 + actions * scale)
+    features = dict(zip(_FEATURES, (rarity, rarity * run_rate)))
+    return history.where(actions > 0).withColumns({"run_rate": run_rate, **features})
 
 
-def forecast_spend(history: DataFrame, years: int) -> DataFrame:
-    """A ``forecast`` per pair of a :func:`pair_history` over that many known years.
+def forecast_spend(history: DataFrame) -> DataFrame:
+    """A ``forecast`` in dollars for each pair of a :func:`pair_history`.
 
     If no pair was bought before the last year there is nothing to fit, and that year is repeated.
     """
     count, dollars = F.col("earlier_count"), F.col("earlier_obligations")
-    examples = history.where(count > 0).withColumns(
-        {**_features(count, dollars, years - 1), "label": log_dollars("last_obligations")}
-    )
-    known = history.withColumns(
-        _features(count + F.col("last_count"), dollars + F.col("last_obligations"), years)
+    earlier, last = history.agg(tally(count), tally("last_count")).first()
+    known = _with_run_rate(
+        history,
+        count + F.col("last_count"),
+        dollars + F.col("last_obligations"),
+        last / max(earlier + last, 1),
     )
-    if examples.isEmpty():
-        predicted = known.withColumn("prediction", log_dollars("last_obligations"))
-    else:
+    if earlier:
+        miss = log_dollars("last_obligations") - F.col("run_rate")
+        examples = _with_run_rate(history, count, dollars, last / earlier).withColumn("label", miss)
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        regression = LinearRegression(solver="normal", regParam=0.01)
-        predicted = Pipeline(stages=[assembler, regression]).fit(examples).transform(known)
-    # The fit is ruled by the many rare pairs. It would run away on the few very busy ones, so no
-    # pair is forecast more than it took in all known years together.
-    ceiling = log_dollars(F.greatest(dollars, F.lit(0)) + F.greatest("last_obligations", F.lit(0)))
-    forecast = F.expm1(F.greatest(F.least("prediction", ceiling), F.lit(0.0)))
-    return predicted.select(
-        *PAIR, "last_obligations", "actual_obligations", forecast.alias("forecast")
-    )
+        regression = LinearRegression(solver="normal", fitIntercept=False)
+        known = Pipeline(stages=[assembler, regression]).fit(examples).transform(known)
+    else:
+        known = known.withColumn("prediction", F.lit(0.0))
+    forecast = F.expm1(F.greatest(F.col("run_rate") + F.col("prediction"), F.lit(0.0)))
+    return known.select(*PAIR, "last_obligations", "actual_obligations", forecast.alias("forecast"))
 
 
 def errors(forecasts: DataFrame) -> DataFrame:

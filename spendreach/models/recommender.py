@@ -61,12 +61,12 @@ def suggest(rules: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add each pair's ``suggested_contract`` from the most specific rule that covers it."""
     has_psc, has_naics = F.col(PSC).isNotNull(), F.col(NAICS).isNotNull()
     by_pair = rules.where(has_naics).select(*PAIR, F.col(SUGGESTED).alias("for_pair"))
-    by_product = rules.where(has_psc & ~has_naics).select(PSC, F.col(SUGGESTED).alias("for_product"))
+    by_psc = rules.where(has_psc & ~has_naics).select(PSC, F.col(SUGGESTED).alias("for_psc"))
     otherwise = rules.where(~has_psc).select(SUGGESTED).scalar()
     return (
         pairs.join(by_pair, PAIR, "left")
-        .join(by_product, PSC, "left")
-        .select(*pairs.columns, F.coalesce("for_pair", "for_product", otherwise).alias(SUGGESTED))
+        .join(by_psc, PSC, "left")
+        .select(*pairs.columns, F.coalesce("for_pair", "for_psc", otherwise).alias(SUGGESTED))
     )
 
 

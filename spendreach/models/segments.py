@@ -12,7 +12,12 @@ from spendreach.functions.suppliers import qualifies
 from spendreach.schema import PAIR
 from spendreach.sources.scratch import materialize
 
-SHARES = {"small_share": "sb", "women_share": "wo", "veteran_share": "vo", "eight_a_share": "eighta"}
+SHARES = {
+    "small_share": "sb",
+    "women_share": "wo",
+    "veteran_share": "vo",
+    "eight_a_share": "eighta",
+}
 
 
 def supplier_mix(market: DataFrame) -> DataFrame:

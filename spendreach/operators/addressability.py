@@ -20,7 +20,7 @@ from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAsi
 from spendreach.functions.text import present
 from spendreach.operators.footprints import vehicle_sales
 from spendreach.operators.prepare import fill_flags
-from spendreach.schema import AMOUNT, CONTRACT, KEY, LABEL, NAICS, PAIR, PSC, REPORTED
+from spendreach.schema import CONTRACT, KEY, LABEL, NAICS, PAIR, PSC, REPORTED
 
 ADDRESSABLE = "addressable_obligations"
 PAIR_COUNT = "pair_count"
@@ -93,7 +93,7 @@ def _addressable_by_segment(
 
 
 def addressable_with_missing_codes(training: DataFrame, market: DataFrame) -> DataFrame:
-    """Addressable spend if a missing code matches a missing code, and the part that is due to it."""
+    """Addressable spend if a missing code matches a missing code, and the part due to that."""
     # Empty text stands for a missing code here, since unlike null it equals itself in a join.
     codes = [F.coalesce(code, F.lit("")).alias(code) for code in PAIR]
     footprints = training.where(present(LABEL)).select(F.col(LABEL).alias(CONTRACT), *codes)
@@ -149,8 +149,8 @@ def addressable_as_of(training: DataFrame, market: DataFrame, days: Sequence[dat
     columns = {f"known_{number}": day for number, day in enumerate(sorted(set(days)))}
     reported = F.col(REPORTED).cast("date")
     first_known = F.coalesce(*(F.when(reported <= day, day) for day in columns.values()))
-    footprints = vehicle_sales(training).groupBy(CONTRACT, *PAIR).agg(F.min(reported).alias("since"))
-    since = F.col("since")
+    sales = vehicle_sales(training).groupBy(CONTRACT, *PAIR)
+    footprints, since = sales.agg(F.min(reported).alias("since")), F.col("since")
     values = (
         market_by_pair(market.withColumn("since", first_known), "since")
         .groupBy(*PAIR)

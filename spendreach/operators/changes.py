@@ -68,7 +68,7 @@ def restated_totals(actions: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def totals_of(restated: DataFrame, side: str) -> DataFrame:
-    """The ``old`` or ``new`` side of :func:`restated_totals`, without totals that have no actions."""
+    """The ``old`` or ``new`` side of :func:`restated_totals`, less the totals without actions."""
     return restated.where(F.col(f"{side}_count") > 0).select(
         *TOTALS_KEY,
         F.col(f"{side}_count").alias("row_count"),

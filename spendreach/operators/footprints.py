@@ -48,7 +48,7 @@ def pair_sum(value: Column | str) -> Column:
 
 
 def footprint_drift(actions: DataFrame, training: Period, testing: Period) -> DataFrame:
-    """Each vehicle's pairs of either period as ``kept``, ``dropped`` or ``new``, with its dollars."""
+    """Each vehicle's pairs of either period as ``kept``, ``dropped`` or ``new``, with dollars."""
     before, after = training.contains(), testing.contains()
     status = F.when(~F.bool_or(after), "dropped").when(F.bool_or(before), "kept").otherwise("new")
     return (

@@ -43,7 +43,7 @@ def with_owners(actions: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def vehicle_label_agreement(actions: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Actions and dollars per vehicle, by which of its two labels and the inventory tie them to it."""
+    """Actions and dollars per vehicle, by which of the labels and the inventory tie them to it."""
     ties = [LABEL, BIC_LABEL, PARENT_ID]
     groups = materialize(
         actions.groupBy(*ties).agg(F.count("*").alias("row_count"), total().alias("obligations"))

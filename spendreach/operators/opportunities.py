@@ -26,7 +26,7 @@ from spendreach.sources.scratch import materialize
 
 
 def capture_rates(actions: DataFrame, training: Period, testing: Period) -> DataFrame:
-    """Split each vehicle's addressable spend into its own, other vehicles' and the open market's."""
+    """Each vehicle's addressable spend as its own, other vehicles' and the open market's."""
     held = holdings(
         actions,
         in_footprint=F.bool_or(training.contains()),
@@ -35,7 +35,11 @@ def capture_rates(actions: DataFrame, training: Period, testing: Period) -> Data
     is_open = F.col(CONTRACT).isNull()
     own, open_market, market = total("own"), total("open"), total("market")
     return (
-        held.withColumns({"market": pair_sum("own"), "open": pair_sum(F.when(is_open, F.col("own")))})
+        held.select(
+            "*",
+            pair_sum("own").alias("market"),
+            pair_sum(F.when(is_open, F.col("own"))).alias("open"),
+        )
         .where(F.col("in_footprint") & ~is_open)
         .groupBy(CONTRACT)
         .agg(
@@ -64,7 +68,8 @@ def top_opportunities(footprints: DataFrame, market: DataFrame, places: int = 10
 
 def uncovered_pairs(training: DataFrame, market: DataFrame, label: str = BIC_LABEL) -> DataFrame:
     """The market's pairs that are in no footprint; ``is_new`` if nobody bought them in training."""
-    seen = training.where(has_pair()).groupBy(*PAIR).agg(F.bool_or(~missing(label)).alias("covered"))
+    is_covered = F.bool_or(~missing(label))
+    seen = training.where(has_pair()).groupBy(*PAIR).agg(is_covered.alias("covered"))
     return (
         market_by_pair(market)
         .join(seen, PAIR, "left")

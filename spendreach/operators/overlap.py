@@ -92,7 +92,8 @@ def shared_pair_totals(held: DataFrame) -> DataFrame:
     schema = ", ".join([f"{CONTRACT} string", "other string", *(f"{m} long" for m in measures)])
     dollars = [_dollars_from_digits().alias("obligations")] if digits else []
     return (
-        cells.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        cells.withColumn("low", F.least("block", "facing"))
+        .withColumn("high", F.greatest("block", "facing"))
         .groupBy("slice", "low", "high")
         .applyInPandas(multiply, schema)
         .groupBy(CONTRACT, "other")
@@ -121,7 +122,7 @@ def with_worth(footprints: DataFrame, market: DataFrame) -> DataFrame:
 
 
 def similarities(held: DataFrame) -> DataFrame:
-    """:func:`shared_pair_totals` with ``similarity``: shared pairs over pairs in either footprint."""
+    """:func:`shared_pair_totals` with ``similarity``: pairs in both over pairs in either."""
     sizes = held.groupBy(CONTRACT).count()
     either = F.col("size") + F.col("other_size") - F.col("shared_pairs")
     return (

@@ -31,7 +31,7 @@ def pull_keys(
     women: str | None = None,
     veteran: str | None = None,
 ) -> DataFrame:
-    """One vehicle's keys for a profile. A part of the profile that is left out matches any value."""
+    """One vehicle's keys for a profile. A part of it that is left out matches any value."""
     for column, wanted in zip([CONTRACT, *PROFILE], (contract, size, women, veteran)):
         if wanted is not None:
             pool = pool.where(F.col(column) == wanted)

@@ -25,7 +25,7 @@ _PICKS = (
 
 
 def tier_coverage(training: DataFrame, market: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each tier's addressable spend, the part no other tier reaches, and its share of the market."""
+    """Each tier's addressable spend, the part that no other reaches, and its market share."""
     footprints = contract_footprint(
         attribute_vehicles(training, select_vehicles(inventory, label=TIER)), CONTRACT
     ).withColumnRenamed(CONTRACT, TIER)

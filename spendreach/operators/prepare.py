@@ -41,7 +41,7 @@ def fill_flags(actions: DataFrame) -> DataFrame:
 
 
 def recode_size(actions: DataFrame) -> DataFrame:
-    """Rewrite size ``S`` as ``YES`` and ``O`` as ``NO``. Build keys first: they need the letters."""
+    """Rewrite size ``S`` as ``YES`` and ``O`` as ``NO``. Keys must be built before this."""
     return actions.withColumn(SIZE, factor_answer(SIZE))
 
 

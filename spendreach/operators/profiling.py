@@ -107,7 +107,7 @@ def monthly_small_business(actions: DataFrame) -> DataFrame:
 
 
 def reporting_lag(actions: DataFrame, waits: Sequence[int]) -> DataFrame:
-    """Per fiscal year and wait, the actions and dollars reported within that many days of signing."""
+    """Per fiscal year and wait, what had been reported within that many days of its signing."""
     lag = F.datediff(F.col(REPORTED).cast("date"), SIGNED)
     waits = sorted(set(waits))
     shortest_wait = F.coalesce(*(F.when(lag <= days, days) for days in waits))

@@ -1,7 +1,7 @@
 """Putting CSV records that span several lines back together, with many tasks sharing one file.
 
 A task that starts in the middle of a file cannot see whether it is inside a quoted field. In
-well-formed CSV it is exactly if an odd number of quotes came before, and a running count finds that.
+well-formed CSV it is just when an odd number of quotes came before, which a running count tells.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from spendreach.sources.scratch import materialize
 
 
 def stitch_records(text: DataFrame) -> DataFrame:
-    """Each ``record`` after the header, as text, from a text source that was split at line feeds."""
+    """The text of each ``record`` after the header, from a text source split at line feeds."""
     quote_count = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     # The numbers rise along each block of a file. They are stored, so that they hold from here on.
     lines = materialize(

@@ -52,7 +52,7 @@ def addressable_by_year(actions: DataFrame) -> DataFrame:
 
 
 def addressable_bridge(actions: DataFrame, year: int) -> DataFrame:
-    """Explain the step from each vehicle's addressable spend in the year before to that in ``year``.
+    """Explain the step from each vehicle's addressable spend in ``year - 1`` to that in ``year``.
 
     The previous total, less what lay on pairs since dropped, plus the market's growth on the pairs
     kept, plus what lies on pairs gained, is the new total.

@@ -2,7 +2,7 @@
 
 The p-th percentile of n frequencies lies at sorted position ``p * (n - 1) / 100``, counted from 0
 and interpolated linearly. Frequencies are ratios of small counts, so ties with it are common.
-Whether a pair stays is therefore settled from whole-number ranks, never from the interpolated value.
+Whether a pair stays is therefore settled from whole-number ranks, not from the interpolated value.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class _Percentile:
 
 
 def frequency_quantiles(shares: DataFrame, percents: Sequence[int] = (5, 95)) -> DataFrame:
-    """Per vehicle, its number of pairs and percentiles of their frequencies as ``p05`` and so on."""
+    """Per vehicle, its number of pairs and their frequencies' percentiles, as ``p05`` and so on."""
     return (
         _ranked_frequencies(shares, [CONTRACT])
         .groupBy(CONTRACT)
@@ -86,7 +86,7 @@ def mark_kept(shares: DataFrame, thresholds: DataFrame) -> DataFrame:
 def quantile_trim(
     shares: DataFrame, percent: float = TRIM_PERCENT, group: Sequence[str] = (CONTRACT,)
 ) -> DataFrame:
-    """Drop the pairs strictly below their vehicle's percentile. Ties stay, so some pair always does."""
+    """Drop the pairs strictly below their vehicle's percentile. Ties with it stay."""
     return mark_kept(shares, trim_thresholds(shares, percent, group)).where("is_kept")
 
 
@@ -126,7 +126,10 @@ def trim_order_comparison(shares: DataFrame, percent: float = TRIM_PERCENT) -> D
     return (
         quantile_trim(both, percent, group)
         .groupBy(*group)
-        .agg(F.count("*").alias("kept_pairs"), total(f"{SIZE}_yes_value").alias("small_obligations"))
+        .agg(
+            F.count("*").alias("kept_pairs"),
+            total(f"{SIZE}_yes_value").alias("small_obligations"),
+        )
     )
 
 

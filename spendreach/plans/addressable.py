@@ -14,7 +14,7 @@ from spendreach.functions.money import total
 from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAside
 from spendreach.operators import addressability, footprints, overlap, profiling, trends
 from spendreach.operators.prepare import filter_contract
-from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market
+from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market, learned_footprints
 from spendreach.schema import CATEGORY, DELIVERIES, FISCAL_YEAR
 from spendreach.sources.tables import Extract
 
@@ -53,7 +53,8 @@ def addressable_spend_by_profile(
 ) -> DataFrame:
     """Each vehicle's addressable spend under all eight supplier profiles, or under one."""
     learned, market = footprints_and_market(spark, data_dir, training, testing, contracts)
-    return addressability.addressable_by_profile(learned, market, [profile] if profile else PROFILES)
+    profiles = [profile] if profile else PROFILES
+    return addressability.addressable_by_profile(learned, market, profiles)
 
 
 def addressable_by_set_aside(
@@ -90,7 +91,7 @@ def addressable_spend_by_year(
 
 
 def addressable_spend_bridge(spark: SparkSession, data_dir: str, *, year: int = 2016) -> DataFrame:
-    """Why addressable spend moved in a fiscal year: pairs dropped, market growth and pairs gained."""
+    """Why addressable spend moved in a fiscal year: pairs dropped or gained, and growth."""
     actions = Extract(spark, data_dir).signed_in(Period.fiscal(year - 2, year))
     return trends.addressable_bridge(actions, year)
 
@@ -145,8 +146,8 @@ def contract_footprint(
     contracts: Sequence[str] | None = None,
 ) -> DataFrame:
     """The distinct pairs that each vehicle sold in the training period."""
-    past = filter_contract(Extract(spark, data_dir).signed_in(training), contracts)
-    return footprints.contract_footprint(past).withColumn("pair_key", pair_key())
+    learned = learned_footprints(spark, data_dir, training, contracts)
+    return learned.withColumn("pair_key", pair_key())
 
 
 def addressability_matrix(
@@ -158,7 +159,7 @@ def addressability_matrix(
     profile: Profile = Profile(),
 ) -> DataFrame:
     """Each vehicle's matching keys for a chosen supplier profile."""
-    learned = contract_footprint(spark, data_dir, training=training, contracts=contracts)
+    learned = learned_footprints(spark, data_dir, training, contracts)
     return footprints.addressability_matrix(learned, profile)
 
 

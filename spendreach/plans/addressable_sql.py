@@ -55,7 +55,8 @@ own AS (SELECT contract_name AS contract, fiscal_year, {dollars()} AS won FROM a
 SELECT contract, fiscal_year, {_PAIR_COUNT}, {dollars()} AS addressable_obligations,
     coalesce(any_value(won), 0) AS own_obligations,
     {dollars("contract_name = contract")} AS foreseen_obligations
-FROM yearly LEFT JOIN actions USING (fiscal_year, {PAIR}) LEFT JOIN own USING (contract, fiscal_year)
+FROM yearly LEFT JOIN actions USING (fiscal_year, {PAIR})
+    LEFT JOIN own USING (contract, fiscal_year)
 GROUP BY contract, fiscal_year
 """
 

@@ -77,17 +77,20 @@ def fiscal_year_slices(
 ) -> DataFrame:
     """Cut the older actions into fiscal years, and report the days that each slice really covers.
 
-    Writes ``legacy_slices`` with a folder per year, and registers the years as ``fy2012`` and so on.
+    Writes ``legacy_slices`` with a folder per year, and registers each as ``fy2012`` and so on.
     """
     actions = read_table(spark, data_dir, LEGACY_ACTIONS)
-    dated = prepare.filter_date_range(actions.withColumn(SIGNED, parse_dates(LEGACY_SIGNED)), period)
-    slices = write_table(prepare.with_fiscal_year(dated), output_dir, "legacy_slices", by_year=True)
+    dated = actions.withColumn(SIGNED, parse_dates(LEGACY_SIGNED))
+    wanted = prepare.with_fiscal_year(prepare.filter_date_range(dated, period))
+    slices = write_table(wanted, output_dir, "legacy_slices", by_year=True)
     for year in period.fiscal_years:
         register_table(slices.where(F.col(FISCAL_YEAR) == year), f"fy{year}")
     return profiling.fiscal_year_ranges(slices, period)
 
 
-def unify_layouts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def unify_layouts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write older and current actions to one table, ``unified_actions``, by fiscal year."""
     unified = legacy.unify_layouts(
         read_table(spark, data_dir, DELIVERIES), read_table(spark, data_dir, LEGACY_ACTIONS)

@@ -59,7 +59,8 @@ def restate_market_totals(
         )
     )
     before, after = changes.totals_of(restated, "old"), changes.totals_of(restated, "new")
-    table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/market_totals", before.schema)
+    folder = output_folder(spark, output_dir)
+    table = VersionedTable(spark, f"{folder}/market_totals", before.schema)
     if not table.version:
         table.commit(before)
     updates = changes.total_updates(table.read(), after)
@@ -68,7 +69,12 @@ def restate_market_totals(
 
 
 def refresh_fiscal_year(
-    spark: SparkSession, data_dir: str, path: str, *, year: int = 2016, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    *,
+    year: int = 2016,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replace one fiscal year of the stored actions with the lines of a newer text extract.
 

@@ -5,7 +5,8 @@ from spendreach.plans.inputs_sql import ACTION_COLUMNS, FISCAL_YEAR, PAIR, dolla
 WINNERS = """
 winners AS (
     FROM action_changes
-    QUALIFY row_number() OVER (PARTITION BY action_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY action_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 APPLY_ACTION_CHANGES = f"""
 WITH {WINNERS}

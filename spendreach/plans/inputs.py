@@ -20,6 +20,17 @@ FEATURED_AGENCY = "GSA"
 BEST_IN_CLASS = "BIC"
 
 
+def learned_footprints(
+    spark: SparkSession,
+    data_dir: str,
+    training: Period,
+    contracts: Sequence[str] | None = None,
+    label: str = LABEL,
+) -> DataFrame:
+    """The training period's footprints of the given vehicles, or of all."""
+    return _learn(Extract(spark, data_dir).signed_in(training), contracts, label)
+
+
 def footprints_and_market(
     spark: SparkSession,
     data_dir: str,
@@ -30,8 +41,11 @@ def footprints_and_market(
 ) -> tuple[DataFrame, DataFrame]:
     """The footprints learned in the training period, and all actions of the testing period."""
     extract = Extract(spark, data_dir)
-    past = filter_contract(extract.signed_in(training), contracts, label)
-    return contract_footprint(past, label), extract.signed_in(testing)
+    return _learn(extract.signed_in(training), contracts, label), extract.signed_in(testing)
+
+
+def _learn(actions: DataFrame, contracts: Sequence[str] | None, label: str) -> DataFrame:
+    return contract_footprint(filter_contract(actions, contracts, label), label)
 
 
 def listed_vehicles(

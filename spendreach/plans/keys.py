@@ -10,7 +10,7 @@ from spendreach.functions.dates import TESTING, TRAINING, Period
 from spendreach.functions.keys import add_key, pair_key
 from spendreach.functions.suppliers import SMALL, YES, Profile
 from spendreach.operators import key_lists, matrices, pool
-from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market
+from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market, learned_footprints
 from spendreach.schema import (
     ACTION_ID,
     ADD_KEY,
@@ -31,13 +31,17 @@ POOL = Table("key_pool", declare([CONTRACT, *KEY, ADD_KEY]))
 
 
 def addressability_pool(
-    spark: SparkSession, data_dir: str, *, training: Period = TRAINING, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training: Period = TRAINING,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write ``key_pool``: every best-in-class vehicle's pairs under all eight supplier profiles.
 
     The table is ordered by vehicle, so pulling one vehicle's keys reads little of it.
     """
-    learned, _ = footprints_and_market(spark, data_dir, training, training, label=BIC_LABEL)
+    learned = learned_footprints(spark, data_dir, training, label=BIC_LABEL)
     keys = pool.addressability_pool(learned)
     return write_table(keys, output_dir, POOL.name, sort_by=[CONTRACT, *PAIR])
 
@@ -58,7 +62,7 @@ def pull_keys(
     if pool_dir:
         keys = read_table(spark, pool_dir, POOL)
     else:
-        learned, _ = footprints_and_market(spark, data_dir, training, training, label=BIC_LABEL)
+        learned = learned_footprints(spark, data_dir, training, label=BIC_LABEL)
         keys = pool.addressability_pool(learned)
     pulled = pool.pull_keys(keys, contract, profile.size, profile.women, profile.veteran)
     return pulled.select(CONTRACT, *PAIR, ADD_KEY)
@@ -90,7 +94,7 @@ def key_matrix_wide(
 
     Also writes ``key_matrix``, which has a column per vehicle and profile.
     """
-    learned, _ = footprints_and_market(spark, data_dir, training, training, contracts, BIC_LABEL)
+    learned = learned_footprints(spark, data_dir, training, contracts, BIC_LABEL)
     keys = pool.addressability_pool(materialize(learned))
     return _publish_matrix(keys, ADD_KEY, output_dir, "key_matrix")
 
@@ -109,7 +113,9 @@ def value_matrix_wide(
     A key without spend is 0 and padding is null. Also writes ``value_matrix``, which has a column
     per vehicle and profile.
     """
-    learned, market = footprints_and_market(spark, data_dir, training, testing, contracts, BIC_LABEL)
+    learned, market = footprints_and_market(
+        spark, data_dir, training, testing, contracts, BIC_LABEL
+    )
     priced = pool.key_values(pool.addressability_pool(materialize(learned)), market)
     return _publish_matrix(priced, "key_value", output_dir, "value_matrix")
 
@@ -129,13 +135,17 @@ def match_keys(spark: SparkSession, data_dir: str, *, period: Period = TESTING)
     return matched.select(ACTION_ID, *PAIR, AMOUNT, "by_pair", "by_key")
 
 
-def addressable_by_pair(spark: SparkSession, data_dir: str, *, period: Period = TESTING) -> DataFrame:
+def addressable_by_pair(
+    spark: SparkSession, data_dir: str, *, period: Period = TESTING
+) -> DataFrame:
     """Price each key list with all of a period's spend on the pairs that it names."""
     market = Extract(spark, data_dir).signed_in(period)
     return key_lists.price_key_lists(read_table(spark, data_dir, KEY_LISTS), market, pair_key())
 
 
-def addressable_by_key(spark: SparkSession, data_dir: str, *, period: Period = TESTING) -> DataFrame:
+def addressable_by_key(
+    spark: SparkSession, data_dir: str, *, period: Period = TESTING
+) -> DataFrame:
     """Price each key list with the spend that matches its keys in both pair and profile."""
     market = Extract(spark, data_dir).signed_in(period)
     return key_lists.price_key_lists(read_table(spark, data_dir, KEY_LISTS), market, add_key())

@@ -12,7 +12,7 @@ from spendreach.operators.footprints import contract_footprint, holdings
 from spendreach.plans.inputs import footprints_and_market
 from spendreach.schema import ACTION_ID, CONTRACT, DELIVERIES, PAIR
 from spendreach.sources.scratch import materialize
-from spendreach.sources.tables import Extract, output_folder, report, write_table
+from spendreach.sources.tables import Extract, claim, output_folder, report, write_table
 
 
 def small_business_classifier(
@@ -30,9 +30,10 @@ def small_business_classifier(
     """
     extract, folder = Extract(spark, data_dir, DELIVERIES), output_folder(spark, output_dir)
     model = classifier.train(extract.signed_in(training))
-    model.write().overwrite().save(f"{folder}/small_business_model")
+    model.write().overwrite().save(claim(spark, f"{folder}/small_business_model"))
     scored = classifier.score(model, extract.signed_in(testing))
-    scores = write_table(scored.select(ACTION_ID, "is_small", "score"), folder, "small_business_scores")
+    scores = scored.select(ACTION_ID, "is_small", "score")
+    scores = write_table(scores, folder, "small_business_scores")
     report(classifier.area_under_roc(scores), folder, "small_business_model_quality")
     return scores
 
@@ -72,7 +73,7 @@ def pair_spend_forecast(
     """
     actions = Extract(spark, data_dir).signed_in(Period.fiscal(first_year, last_year + 1))
     history = forecast.pair_history(actions, first_year, last_year)
-    forecasts = forecast.forecast_spend(history, last_year - first_year + 1)
+    forecasts = forecast.forecast_spend(history)
     report(forecast.errors(forecasts), output_dir, "forecast_quality")
     return forecasts
 

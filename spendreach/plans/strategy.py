@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendreach.functions.dates import TESTING, TRAINING, Period
 from spendreach.operators import graphs, opportunities, overlap, portfolio
-from spendreach.operators.footprints import contract_footprint
 from spendreach.operators.prepare import filter_date_range
 from spendreach.plans.inputs import (
     footprints_and_market,
+    learned_footprints,
     listed_footprints,
     listed_vehicles,
     older_actions,
@@ -67,9 +67,11 @@ def vehicle_overlap(
     return overlap.vehicle_overlap(*footprints_and_market(spark, data_dir, training, testing))
 
 
-def vehicle_families(spark: SparkSession, data_dir: str, *, training: Period = TRAINING) -> DataFrame:
+def vehicle_families(
+    spark: SparkSession, data_dir: str, *, training: Period = TRAINING
+) -> DataFrame:
     """Group vehicles into families of near substitutes, as candidates for consolidation."""
-    return graphs.vehicle_families(contract_footprint(Extract(spark, data_dir).signed_in(training)))
+    return graphs.vehicle_families(learned_footprints(spark, data_dir, training))
 
 
 def tier_coverage(
@@ -77,7 +79,8 @@ def tier_coverage(
 ) -> DataFrame:
     """The addressable spend of each whole tier, without counting overlapping footprints twice."""
     extract, inventory = Extract(spark, data_dir), read_table(spark, data_dir, INVENTORY)
-    return portfolio.tier_coverage(extract.signed_in(training), extract.signed_in(testing), inventory)
+    past, market = extract.signed_in(training), extract.signed_in(testing)
+    return portfolio.tier_coverage(past, market, inventory)
 
 
 def greedy_vehicle_portfolio(

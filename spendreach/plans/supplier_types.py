@@ -19,7 +19,7 @@ from spendreach.sources.tables import read_table, write_table
 def build_obligation_summary(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``obligation_summary``: best-in-class dollars by fiscal year, pair and supplier type."""
+    """Write ``obligation_summary``: best-in-class dollars by year, pair and supplier type."""
     summary = set_asides.obligation_summary(read_table(spark, data_dir, ACTIONS))
     return write_table(summary, output_dir, "obligation_summary", by_year=True)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from posixpath import basename, dirname
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +97,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch.new_folder(spark)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark a path as an output that later runs may replace, and return it.
+
+    Anything already there without the mark is refused, so a mistaken ``output_dir`` cannot cost
+    anyone an input or some other program's table.
+    """
+    mark = f"{dirname(path)}/_{basename(path)}.replaceable"
+    if not files.exists(spark, mark):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} is no output of an earlier run, so it is left alone")
+        files.create_text(spark, mark, "")
+    return path
+
+
 def is_written(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether a :func:`write_table` of that name ran to its end."""
     return files.exists(spark, f"{table_path(folder, name)}/_SUCCESS")
@@ -113,7 +128,8 @@ def write_table(
     ``by_year`` gives each fiscal year a folder of its own. ``sort_by`` orders the rows across and
     within files, so that a filter on the leading column skips most of them.
     """
-    path = table_path(output_folder(rows.sparkSession, output_dir), name)
+    spark = rows.sparkSession
+    path = claim(spark, table_path(output_folder(spark, output_dir), name))
     if sort_by:
         rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -123,8 +139,8 @@ def write_table(
 
 
 def replace_years(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace those fiscal years of a table for which there are rows, and return the whole table."""
-    path = table_path(folder, name)
+    """Replace those fiscal years of a table for which there are rows; return the whole table."""
+    path = claim(rows.sparkSession, table_path(folder, name))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy=FISCAL_YEAR)
     return _read_back(rows, path)

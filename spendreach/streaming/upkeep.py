@@ -23,6 +23,7 @@ from spendreach.schema import (
     ACTION_COLUMNS,
     ACTION_ID,
     ACTIONS,
+    AMOUNT,
     CATEGORY,
     CHANGES,
     CONTRACT,
@@ -93,16 +94,17 @@ def stream_addressable_spend(
         pinned.commit(footprints.contract_footprint(Extract(spark, data_dir).signed_in(training)))
     learned, keys = pinned.read(), [CONTRACT, "signing_month"]
     feed = filter_date_range(table_feed(spark, data_dir, ACTIONS, pace), testing)
-    feed = feed.select(SIGNED, *PAIR, "dollars_obligated")
+    feed = feed.select(SIGNED, *PAIR, AMOUNT)
     schema = addressability.addressable_by_month(learned, feed).schema
     table = VersionedTable(spark, f"{folder}/monthly_addressable", schema)
 
     def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        months = stored.unionByName(arrived).groupBy(*keys)
-        return months.agg(tally("row_count").alias("row_count"), total(ADDRESSABLE).alias(ADDRESSABLE))
+        sums = [tally("row_count").alias("row_count"), total(ADDRESSABLE).alias(ADDRESSABLE)]
+        return stored.unionByName(arrived).groupBy(*keys).agg(*sums)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table, addressability.addressable_by_month(learned, batch), keys, add_up, batch_id)
+        arrived = addressability.addressable_by_month(learned, batch)
+        merge_into(table, arrived, keys, add_up, batch_id)
 
     return maintain(table, feed, update, pace)
 

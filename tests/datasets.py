@@ -39,7 +39,8 @@ def worked_example() -> dict[str, list[dict]]:
             for number, day, vehicle, parent, pair, *rest, dollars in _WORKED_ACTIONS
         ],
         "contract_inventory": [
-            dict(zip(schema.INVENTORY.schema.names, (*listing, "GSA", "BIC"))) for listing in listings
+            dict(zip(schema.INVENTORY.schema.names, (*listing, "GSA", "BIC")))
+            for listing in listings
         ],
     }
 

@@ -65,7 +65,8 @@ def test_families_follow_long_chains(spark):
     ]
     sizes = Counter(contract for contract, *_ in chain)
     filler = [(name, name, str(n)) for name, size in sizes.items() for n in range(250 - size)]
-    footprints = local_table(spark, [*chain, *filler, ("alone", "x", "y")], declare([CONTRACT, PSC, NAICS]))
+    sold = [*chain, *filler, ("alone", "x", "y")]
+    footprints = local_table(spark, sold, declare([CONTRACT, PSC, NAICS]))
     linked = [(f"V{n:02d}", f"V{n + 1 if n < 12 else 11:02d}", "V00", 13) for n in range(13)]
     assert_rows(graphs.vehicle_families(footprints), [*linked, ("alone", None, "alone", 1)])
 
@@ -90,11 +91,11 @@ def greedy_by_hand(folder):
     connection, footprints = duck(folder), {}
     for contract, *pair in connection.execute(f"WITH {ACTIONS} FROM footprints").fetchall():
         footprints.setdefault(contract, set()).add(tuple(pair))
-    market = connection.execute(f"WITH {ACTIONS} SELECT {PAIR}, {dollars()} FROM testing GROUP BY ALL")
-    worth = {(psc, naics): value for psc, naics, value in market.fetchall()}
+    market = f"WITH {ACTIONS} SELECT {PAIR}, {dollars()} FROM testing GROUP BY ALL"
+    worth = Counter({row[:2]: row[2] for row in connection.execute(market).fetchall()})
     picks, covered, so_far = [], set(), 0
     while footprints and len(picks) < 10:
-        gains = {c: sum(worth.get(pair, 0) for pair in pairs - covered) for c, pairs in footprints.items()}
+        gains = {c: sum(worth[p] for p in pairs - covered) for c, pairs in footprints.items()}
         best = min(gains, key=lambda contract: (-gains[contract], contract))
         if gains[best] <= 0:
             break
@@ -113,17 +114,18 @@ def test_a_gain_rises_once_a_losing_pair_is_covered(spark, tmp_path):
     market = [("good_1", 100), ("loss_1", -50), ("fair_1", 20)]
     actions = [action(0, "2015-01-05", contract, pair) for contract, pair in sold]
     actions += [action(0, "2016-01-05", None, pair, amount) for pair, amount in market]
-    picks = strategy.greedy_vehicle_portfolio(spark, write_tables(tmp_path, contract_actions=actions))
+    folder = write_tables(tmp_path, contract_actions=actions)
+    picks = strategy.greedy_vehicle_portfolio(spark, folder)
     assert_rows(picks, [(1, "A", 2, 50, 50), (2, "B", 1, 20, 70)])
 
 
 def cells(sheet):
-    values = ((row.pos, row.asDict()) for row in sheet.collect())
-    return {(pos, name): value for pos, row in values for name, value in row.items() if name != "pos"}
+    return {(row.pos, name): row[name] for row in sheet.collect() for name in sheet.columns[1:]}
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(keys.key_matrix_wide, "key_matrix"), (keys.value_matrix_wide, "value_matrix")]
+    ("job", "name"),
+    [(keys.key_matrix_wide, "key_matrix"), (keys.value_matrix_wide, "value_matrix")],
 )
 def test_fully_wide_matrix_holds_every_cell(spark, awkward_dir, output_dir, job, name):
     matrix = job(spark, awkward_dir, output_dir=output_dir).collect()

@@ -21,12 +21,14 @@ def test_reported_figures_are_logged(spark, worked_dir, caplog):
 
 
 def test_options_are_read_by_their_types():
-    parse = cli.build_parser().parse_args
-    options = parse(["addressable_spend_as_of", "in", "--days", "2016-01-05", "--testing", "FY2017"])
+    def parse(command):
+        return cli.build_parser().parse_args(command.split())
+
+    options = parse("addressable_spend_as_of in --days 2016-01-05 --testing FY2017")
     assert (options.days, options.testing) == ([date(2016, 1, 5)], Period.fiscal(2017))
-    assert parse(["set_aside_breakdown", "in", "--setting", "sb+vo"]).setting == SetAside(True, vo=True)
-    assert parse(["trim_sensitivity", "in", "--percents", "1", "2"]).percents == [1, 2]
-    assert parse(["prepare_transactions", "in", "--cache"]).cache is True
+    assert parse("set_aside_breakdown in --setting sb+vo").setting == SetAside(sb=True, vo=True)
+    assert parse("trim_sensitivity in --percents 1 2").percents == [1, 2]
+    assert parse("prepare_transactions in --cache").cache is True
 
 
 def test_help_describes_every_job(capsys):

@@ -21,7 +21,8 @@ DATES = {
     "2015/09/30T23:00:00-05:00": date(2015, 9, 30),
     "0001-01-01": date(1, 1, 1),
     **dict.fromkeys(["2015-02-29", "2015-13-01", "0000-00-00", "0000-01-01"]),
-    **dict.fromkeys(["2015-09/30", "2015-9-3", "2015", " 2015-09-30", "09/30/2015", "NA", "", None]),
+    **dict.fromkeys(["2015-09/30", "2015-9-3", "2015", " 2015-09-30", "09/30/2015"]),
+    **dict.fromkeys(["NA", "", None]),
 }
 
 AMOUNTS = {

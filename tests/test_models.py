@@ -14,7 +14,18 @@ from spendreach.models.segments import SHARES
 from spendreach.operators import overlap
 from spendreach.plans import predictions
 from spendreach.plans.inputs_sql import ACTIONS, HAS_PAIR, PAIR
-from spendreach.schema import AMOUNT, CATEGORY, DELIVERIES, LABEL, NAICS, PSC, SIGNED, SIZE, declare
+from spendreach.schema import (
+    AMOUNT,
+    CATEGORY,
+    DELIVERIES,
+    FLAGS,
+    LABEL,
+    NAICS,
+    PSC,
+    SIGNED,
+    SIZE,
+    declare,
+)
 from spendreach.sources.tables import Extract, local_table
 from tests.datasets import awkward_tables
 from tests.support import action, assert_rows, duck, stored, write_tables
@@ -110,7 +121,8 @@ def test_forecast_beats_last_year_and_any_constant(spark, sample_dir, output_dir
     amounts = np.array(result.drop(PSC, NAICS).collect(), float)
     assert np.isfinite(amounts).all() and (amounts[:, 2] >= 0).all()
     last, actual, forecast = np.log1p(np.maximum(amounts, 0)).T
-    errors = [float(np.sqrt(np.mean((guess - actual) ** 2))) for guess in (forecast, last, actual.mean())]
+    guesses = (forecast, last, actual.mean())
+    errors = [float(np.sqrt(np.mean((guess - actual) ** 2))) for guess in guesses]
     assert errors[0] < 0.9 * min(errors[1:])
     assert_rows(stored(spark, output_dir, "forecast_quality"), [(len(amounts), *errors)])
 
@@ -140,7 +152,7 @@ def test_segments_are_tight_and_settled(spark, sample_dir, output_dir):
     sizes = stored(spark, output_dir, "supplier_mix_segments").select("segment", "pairs")
     assert dict(sizes.collect()) == table.segment.value_counts().to_dict()
 
-    flags = [f"{SIZE} = 'S'", *(f"{f}_flag = 'YES'" for f in ("women_owned", "veteran_owned", "eight_a"))]
+    flags = [f"{SIZE} = 'S'", *(f"{flag} = 'YES'" for flag in FLAGS[1:])]
     shares = ", ".join(f"count(*) FILTER ({flag}) / count(*)" for flag in flags)
     mixes = fetch(sample_dir, f"SELECT {PAIR}, {shares} FROM testing WHERE {HAS_PAIR} GROUP BY ALL")
     assert_rows(result.drop("segment"), mixes)
@@ -178,7 +190,8 @@ def test_expansion_beats_the_most_sold_pairs(spark, sample_dir, output_dir):
 def test_expansion_is_exact_across_tiles_and_serves_lone_vehicles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(overlap, "VEHICLES_PER_BLOCK", 2)
     monkeypatch.setattr(overlap, "PAIRS_PER_SLICE", 30)
-    actions = [*awkward_tables(seed=3)["contract_actions"], action(0, "2015-01-05", "lone", "own_1")]
+    actions = awkward_tables(seed=3)["contract_actions"]
+    actions.append(action(0, "2015-01-05", "lone", "own_1"))
     folder = write_tables(tmp_path, contract_actions=actions)
     expected = suggestions_by_hand(folder, by_similarity)
     assert_rows(predictions.footprint_expansion(spark, folder), expected)
@@ -195,7 +208,8 @@ def test_expansion_is_exact_across_tiles_and_serves_lone_vehicles(spark, tmp_pat
 def test_held_out_answers_do_not_influence_predictions(spark, tmp_path, job, answer, outputs):
     actions = awkward_tables(seed=4)["contract_actions"]
     hidden = [
-        {**row, answer: None} if (row[SIGNED] or date.max) >= TESTING.start else row for row in actions
+        {**row, answer: None} if (row[SIGNED] or date.max) >= TESTING.start else row
+        for row in actions
     ]
     informed = job(spark, write_tables(tmp_path / "informed", contract_actions=actions))
     blind = job(spark, write_tables(tmp_path / "blind", contract_actions=hidden))

@@ -38,7 +38,7 @@ def stopped_at(version, published):
         if is_due:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(files, "create_text", publish_and_stop)
         yield
 
@@ -49,7 +49,8 @@ def test_streams_lose_and_double_nothing_across_stops(spark, tmp_path, output_di
     actions, changes = tables["contract_actions"], tables["action_changes"]
     # Footprints are learned at the start, so the training year is delivered first.
     actions.sort(key=lambda row: not "2014-10-01" <= str(row["date_signed"]) <= "2015-09-30")
-    feed = write_tables(tmp_path / "feed", contract_actions=actions[:400], action_changes=changes[:50])
+    feed = str(tmp_path / "feed")
+    write_tables(feed, contract_actions=actions[:400], action_changes=changes[:50])
 
     def run():
         return job(spark, feed, output_dir=output_dir, files_per_batch=1)
@@ -64,7 +65,8 @@ def test_streams_lose_and_double_nothing_across_stops(spark, tmp_path, output_di
 
 
 def test_a_feed_sent_twice_is_stored_once(spark, tmp_path, output_dir):
-    actions = [action(1, "2016-01-05", "A"), action(1, "2016-01-05", "A", dollars=2), action(2, None)]
+    actions = [action(1, "2016-01-05", "A", dollars=amount) for amount in (1, 2)]
+    actions.append(action(2, None))
     for _ in range(2):
         feed = write_tables(tmp_path / "feed", contract_actions=actions)
         totals = upkeep.stream_deduplicated_totals(spark, feed, output_dir=output_dir)
@@ -92,13 +94,15 @@ def test_merges_survive_a_stop_and_a_repeat(spark, awkward_dir, output_dir, job)
 def test_only_a_newer_change_revives_a_withdrawn_action(spark, tmp_path, output_dir):
     def apply(name, one_change):
         originals = [action(1, "2016-01-05"), action(1, "2016-01-05"), action(2, "2016-01-05")]
-        folder = write_tables(tmp_path / name, contract_actions=originals, action_changes=[one_change])
+        folder = str(tmp_path / name)
+        write_tables(folder, contract_actions=originals, action_changes=[one_change])
         merged = corrections.apply_action_changes(spark, folder, output_dir=output_dir)
         return merged.select("action_id", "dollars_obligated", "is_changed")
 
     assert_rows(apply("withdrawn", change(5, 2, action(1, None), deleted=True)), [(2, 1, False)])
     assert_rows(apply("older", change(6, 1, action(1, None, dollars=7))), [(2, 1, False)])
-    assert_rows(apply("newer", change(7, 2, action(1, None, dollars=8))), [(1, 8, True), (2, 1, False)])
+    revived = apply("newer", change(7, 2, action(1, None, dollars=8)))
+    assert_rows(revived, [(1, 8, True), (2, 1, False)])
 
 
 def test_stored_totals_follow_an_action_from_year_to_year(spark, tmp_path, output_dir):

@@ -55,7 +55,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, lookup, plan
     with settings(spark, ALWAYS_SHUFFLE):
         assert "Exchange hashpartitioning" not in plan(lookup_join(skewed, lookup, "key"))
         with settings(spark, {BROADCAST_SETTING: 1000}):
-            assert re.search(r"SortMergeJoin \[key\S+ _salt", plan(lookup_join(skewed, lookup, "key")))
+            too_large = plan(lookup_join(skewed, lookup, "key"))
+    assert re.search(r"SortMergeJoin \[key\S+ _salt", too_large)
 
 
 def test_dates_vehicles_and_columns_reach_the_scan(spark, worked_dir, plan):
@@ -69,7 +70,8 @@ def test_dates_vehicles_and_columns_reach_the_scan(spark, worked_dir, plan):
 
 
 def test_pulling_keys_reads_only_that_vehicle(spark, worked_dir, plan):
-    assert "EqualTo(official_bic_contract,A)" in plan(keys.pull_keys(spark, worked_dir, contract="A"))
+    explained = plan(keys.pull_keys(spark, worked_dir, contract="A"))
+    assert "EqualTo(official_bic_contract,A)" in explained
 
 
 def test_other_years_of_a_divided_table_are_skipped(spark, worked_dir, output_dir, plan):
@@ -103,4 +105,5 @@ def test_scans_and_shuffles_are_few(spark, awkward_dir, plan, job, scans, most_s
 
 
 def test_top_places_are_cut_before_the_shuffle(spark, worked_dir, plan):
-    assert re.search("WindowGroupLimit.*Partial", plan(strategy.top_opportunities(spark, worked_dir)))
+    explained = plan(strategy.top_opportunities(spark, worked_dir))
+    assert re.search("WindowGroupLimit.*Partial", explained)

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spendreach import Period
+from spendreach.functions.dates import TESTING
 from spendreach.operators.merging import merge_into
 from spendreach.plans import addressable, archive, supplier_types
 from spendreach.schema import ACTIONS, AMOUNT, LEGACY_COLUMNS, NAICS, SIGNED
@@ -32,7 +32,8 @@ def test_loosely_typed_parquet_is_brought_to_the_declared_schema(spark, worked_d
     write_table(loose, output_dir, ACTIONS.name)
     table = read_table(spark, output_dir, ACTIONS)
     assert table.dtypes == actions.dtypes
-    assert_rows(table.select(SIGNED, AMOUNT, NAICS), [(date(2016, 1, 5), Decimal("7.13"), "541611")])
+    expected = [(date(2016, 1, 5), Decimal("7.13"), "541611")]
+    assert_rows(table.select(SIGNED, AMOUNT, NAICS), expected)
 
 
 def test_slices_are_readable_alone_and_replaced_by_a_rerun(spark, awkward_dir, output_dir):
@@ -43,10 +44,17 @@ def test_slices_are_readable_alone_and_replaced_by_a_rerun(spark, awkward_dir, o
     assert alone.count() == spark.table("fy2016").count() == row_count > 0
 
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        archive.fiscal_year_slices(spark, awkward_dir, period=Period.fiscal(2016), output_dir=output_dir)
+        archive.fiscal_year_slices(spark, awkward_dir, period=TESTING, output_dir=output_dir)
     assert stored(spark, output_dir, "legacy_slices").count() == row_count
 
 
+def test_a_table_from_elsewhere_is_never_replaced(spark, output_dir):
+    spark.range(3).write.parquet(f"{output_dir}/theirs.parquet")
+    with pytest.raises(FileExistsError, match="left alone"):
+        write_table(spark.range(1), output_dir, "theirs")
+    assert stored(spark, output_dir, "theirs").count() == 3
+
+
 def test_set_asides_can_be_answered_from_the_stored_summary(spark, worked_dir, output_dir):
     supplier_types.build_obligation_summary(spark, worked_dir, output_dir=output_dir)
     breakdown = supplier_types.set_aside_breakdown(

@@ -99,11 +99,10 @@ def test_multiline_csv_round_trips(spark, tmp_path, split_above):
     write(tmp_path, "header_only.csv", ",b,c")
     write(tmp_path, "small.csv", ",b,c", 'small,"a\nb",c')
     folder = write(tmp_path, "export.csv", ",b,c\r\n", *body, end="")
+    expected = [tuple(text or None for text in record) for record in records]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        assert_rows(
-            delimited.scan_csv_multiline(spark, folder, ["row_index", "b", "c"], split_above),
-            [("small", "a\nb", "c"), *(tuple(text or None for text in record) for record in records)],
-        )
+        found = delimited.scan_csv_multiline(spark, folder, ["row_index", "b", "c"], split_above)
+        assert_rows(found, [("small", "a\nb", "c"), *expected])
 
 
 def test_single_line_csv_round_trips(spark, tmp_path):
@@ -134,13 +133,17 @@ def test_legacy_export_is_trimmed_and_typed(spark, export):
     columns = ["row_index", "ag_name", "bureau_name", "cd_descofcontreq", "obligatedamount"]
     assert_rows(
         spark.table("legacy_records").select(*columns, "vend_dunsnumber"),
-        [(1, None, "B", "two\nlines", Decimal("7.13"), "007"), (None, "A", "B", 'say "hi"', None, "007")],
+        [
+            (1, None, "B", "two\nlines", Decimal("7.13"), "007"),
+            (None, "A", "B", 'say "hi"', None, "007"),
+        ],
     )
 
 
 def test_line_by_line_reading_quarantines_broken_records(spark, export, output_dir):
     archive.scan_csv_lines(spark, export, output_dir=output_dir)
-    assert_rows(spark.table("raw_legacy_records").select("row_index", "refidvid_piid"), [("x", "NA")])
+    accepted = spark.table("raw_legacy_records")
+    assert_rows(accepted.select("row_index", "refidvid_piid"), [("x", "NA")])
     quarantine = stored(spark, output_dir, "quarantined_csv_lines")
     assert_rows(
         quarantine.select("file_name", quarantine.line_text.substr(1, 5)),
@@ -233,7 +236,9 @@ def test_ingest_takes_each_file_once_across_restarts(spark, tmp_path, output_dir
     inbox.mkdir()
 
     def ingest():
-        return upkeep.stream_extract_ingest(spark, str(inbox), output_dir=output_dir, files_per_batch=1)
+        return upkeep.stream_extract_ingest(
+            spark, str(inbox), output_dir=output_dir, files_per_batch=1
+        )
 
     assert ingest().isEmpty()
     write(inbox, "first.tsv", *MIXED_LINES)

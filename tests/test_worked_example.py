@@ -93,7 +93,8 @@ def test_each_switch_tests_its_own_flag(training):
 
 
 def test_contract_totals_include_undated_actions(spark, worked_dir):
-    assert_rows(vehicles.contract_totals(spark, worked_dir), [("A", 5519, 270, 410), ("B", 45, 50, -5)])
+    expected = [("A", 5519, 270, 410), ("B", 45, 50, -5)]
+    assert_rows(vehicles.contract_totals(spark, worked_dir), expected)
 
 
 @pytest.mark.parametrize(("contract", "dollars"), [("A", 305), ("unknown", 0)])
@@ -119,7 +120,9 @@ def test_keys_are_pulled_from_a_stored_pool(spark, worked_dir, empty_dir, output
     assert whole.count() == 24
     assert pool.pull_keys(whole, "A", size="S").count() == 8
 
-    pulled = keys.pull_keys(spark, empty_dir, contract="B", profile=Profile("S"), pool_dir=output_dir)
+    pulled = keys.pull_keys(
+        spark, empty_dir, contract="B", profile=Profile("S"), pool_dir=output_dir
+    )
     assert_rows(pulled, [("B", *R425, "R425_541611_S_NO_NO")])
 
     keys.addressability_pool(spark, worked_dir, training=Period.fiscal(2014), output_dir=output_dir)
