@@ -1,29 +1,29 @@
 """New pairs for each vehicle, from what the vehicles most like it sell.
 
 Every other vehicle votes for its own pairs with a weight equal to its similarity. All candidates
-are scored, as a matrix product in tiles, and only each tile's best leave their task.
+are scored. A task scores one slice of the pairs for one block of vehicles, and only its best leave.
 """
 
 from __future__ import annotations
 
-from math import ceil
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendreach.operators import overlap
-from spendreach.operators.overlap import bucket_of, every_bucket, matrix_shape
+from spendreach.operators.overlap import bucket_count, bucket_of, every_bucket
 from spendreach.operators.ranking import top_per_group
 from spendreach.schema import CONTRACT, NAICS, PAIR, PSC
 
 MODEL, BASELINE = "similar_vehicles", "most_sold"
 
+VOTES_PER_SLICE = 200_000
+
 # Weights are whole millionths, so scores and their ties do not depend on the order of summing.
 _FULL_WEIGHT = 10**6
 
-_VOTES = f"method string, {CONTRACT} string, {PSC} string, {NAICS} string, score double"
+_FINALISTS = f"method string, {CONTRACT} string, {PSC} string, {NAICS} string, score double"
 
 
 def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
@@ -32,27 +32,26 @@ def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
     Beside the model there is a baseline in which all votes weigh the same. The baseline also breaks
     the model's ties, which gives suggestions even to a vehicle that resembles no other.
     """
-    vehicles, pairs = matrix_shape(footprints)
-    blocks = ceil(vehicles / overlap.VEHICLES_PER_BLOCK)
-    # A tile holds every voter, so its slice of the pairs narrows as the vehicles grow in number.
-    slices = ceil(pairs * blocks / overlap.PAIRS_PER_SLICE)
+    vehicles, sales = footprints.agg(F.approx_count_distinct(CONTRACT), F.count("*")).first()
+    blocks = bucket_count(vehicles, overlap.VEHICLES_PER_BLOCK)
+    slices = bucket_count(sales, VOTES_PER_SLICE)
 
-    def best_of_tile(neighbours: pd.DataFrame, sales: pd.DataFrame) -> pd.DataFrame:
-        if neighbours.empty or sales.empty:
+    def best_of_tile(neighbours: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFrame:
+        if neighbours.empty or votes.empty:
             return pd.DataFrame()
-        sells = sales.assign(sells=1.0).pivot(index=PAIR, columns=CONTRACT, values="sells")
-        sells = sells.fillna(0).sort_index()
-        weights = neighbours.pivot(index="other", columns=CONTRACT, values="weight")
-        weights = weights.reindex(sells.columns).fillna(0)
-        is_candidate = sells.reindex(columns=weights.columns, fill_value=0).to_numpy() == 0
+        by_pair = votes.groupby(PAIR)
+        pair, pairs = by_pair.ngroup().to_numpy(), by_pair.size().index
+        voter, voters = pd.factorize(votes[CONTRACT])
         found = []
-        for method, votes in ((MODEL, weights.to_numpy() + 1), (BASELINE, np.ones(weights.shape))):
-            scores = (sells.to_numpy() @ votes) * is_candidate
-            rows = np.argsort(-scores, axis=0, kind="stable")[:places]
-            rows, columns = rows.ravel(), np.indices(rows.shape)[1].ravel()
-            best = {CONTRACT: weights.columns[columns], "score": scores[rows, columns]}
-            found.append(sells.index[rows].to_frame(index=False).assign(method=method, **best))
-        return pd.concat(found).query("score > 0")
+        for contract, similar in neighbours.groupby(CONTRACT):
+            weights = similar.set_index("other")["weight"].reindex(voters, fill_value=0).to_numpy()
+            own = pair[(voters == contract)[voter]]
+            for method, ballots in ((MODEL, weights[voter] + 1), (BASELINE, None)):
+                scores = np.bincount(pair, ballots)
+                scores[own] = 0
+                best = pd.Series(scores).nlargest(places, keep="first")
+                found += [(method, contract, *pairs[at], won) for at, won in best.items() if won]
+        return pd.DataFrame(found)
 
     neighbours = overlap.similarities(footprints).select(
         CONTRACT,
@@ -61,14 +60,14 @@ def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
         bucket_of(blocks, CONTRACT).alias("block"),
         every_bucket(slices).alias("slice"),
     )
-    sales = footprints.select(
+    votes = footprints.select(
         CONTRACT,
         *PAIR,
         every_bucket(blocks).alias("block"),
         bucket_of(slices, *PAIR).alias("slice"),
     )
-    tiles = neighbours.groupBy("block", "slice").cogroup(sales.groupBy("block", "slice"))
-    finalists = tiles.applyInPandas(best_of_tile, _VOTES)
+    tiles = neighbours.groupBy("block", "slice").cogroup(votes.groupBy("block", "slice"))
+    finalists = tiles.applyInPandas(best_of_tile, _FINALISTS)
     ranked = top_per_group(finalists, ["method", CONTRACT], [F.desc("score"), *PAIR], places)
     return ranked.select("method", CONTRACT, "place", *PAIR)
 

@@ -13,7 +13,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendreach.functions.money import or_zero, ratio, total
@@ -32,6 +32,11 @@ _BASE = 10**10
 _DIGITS = ["cents_low", "cents_middle", "cents_high"]
 
 
+def bucket_count(items: int, per_bucket: int) -> int:
+    """How many buckets the items need; at least one."""
+    return max(ceil(items / per_bucket), 1)
+
+
 def bucket_of(count: int, *columns: str) -> Column:
     """Which of ``count`` evenly filled buckets the columns' value belongs to."""
     return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
@@ -42,21 +47,16 @@ def every_bucket(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def matrix_shape(held: DataFrame) -> tuple[int, int]:
-    """About how many vehicles and pairs there are; at least 1 of each."""
-    sizes = held.agg(F.approx_count_distinct(CONTRACT), F.approx_count_distinct(F.xxhash64(*PAIR)))
-    vehicles, pairs = sizes.first()
-    return max(vehicles, 1), max(pairs, 1)
-
-
 def shared_pair_totals(held: DataFrame) -> DataFrame:
     """For each ``contract`` and each ``other`` that it meets, itself too, their ``shared_pairs``.
 
     ``held`` is a stored table with one row per non-null vehicle and pair. If it has
     ``obligations``, so has the result: the sum of the other's on the shared pairs.
     """
-    vehicles, pairs = matrix_shape(held)
-    blocks, slices = ceil(vehicles / VEHICLES_PER_BLOCK), ceil(pairs / PAIRS_PER_SLICE)
+    sizes = held.agg(F.approx_count_distinct(CONTRACT), F.approx_count_distinct(F.xxhash64(*PAIR)))
+    vehicles, pairs = sizes.first()
+    blocks = bucket_count(vehicles, VEHICLES_PER_BLOCK)
+    slices = bucket_count(pairs, PAIRS_PER_SLICE)
     digits = _cent_digits("obligations") if "obligations" in held.columns else {}
     measures = ["shared_pairs", *digits]
 
@@ -87,13 +87,11 @@ def shared_pair_totals(held: DataFrame) -> DataFrame:
         *(digit.alias(name) for name, digit in digits.items()),
         bucket_of(slices, *PAIR).alias("slice"),
         bucket_of(blocks, CONTRACT).alias("block"),
-        every_bucket(blocks).alias("facing"),
     )
     schema = ", ".join([f"{CONTRACT} string", "other string", *(f"{m} long" for m in measures)])
     dollars = [_dollars_from_digits().alias("obligations")] if digits else []
     return (
-        cells.withColumn("low", F.least("block", "facing"))
-        .withColumn("high", F.greatest("block", "facing"))
+        _in_tiles(cells, blocks)
         .groupBy("slice", "low", "high")
         .applyInPandas(multiply, schema)
         .groupBy(CONTRACT, "other")
@@ -101,6 +99,20 @@ def shared_pair_totals(held: DataFrame) -> DataFrame:
     )
 
 
+def _in_tiles(cells: DataFrame, blocks: int) -> DataFrame:
+    """Copy each cell to the tiles ``(low, high)`` where its block meets one that has its pair."""
+    if blocks == 1:
+        met = F.array("block")
+    else:
+        met = F.collect_set("block").over(Window.partitionBy(*PAIR))
+    return (
+        cells.withColumn("met", met)
+        .withColumn("met", F.explode("met"))
+        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+        .drop("met")
+    )
+
+
 def _cent_digits(amount: str) -> dict[str, Column]:
     digits, rest = {}, (F.col(amount) * 100).cast("decimal(30,0)")
     for name in _DIGITS:

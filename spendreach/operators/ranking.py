@@ -19,27 +19,31 @@ def running_total(
 
     A plain window would sort a whole group in one task. Here ``band``, which must rise with
     ``order``, cuts the group into stretches that are summed apart; only one subtotal per band meets
-    the others. Group and band values must not be null.
+    the others. The rows are read twice.
     """
-    banded = rows.withColumn("_band", band)
+    banded = rows.withColumns({"_band": band, "_weight": weight})
     bands = Window.partitionBy(*group)
     earlier_bands = bands.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    # Each band gets an opening row, which brings forward the sum of the bands before it.
+    openings = (
         banded.groupBy(*group, "_band")
-        .agg(F.sum(weight).alias("_subtotal"))
+        .agg(F.sum("_weight").alias("subtotal"))
         .select(
             *group,
             "_band",
-            F.coalesce(F.sum("_subtotal").over(earlier_bands), F.lit(0)).alias("_offset"),
-            F.sum("_subtotal").over(bands).alias("group_total"),
+            F.sum("subtotal").over(earlier_bands).alias("_weight"),
+            F.sum("subtotal").over(bands).alias("group_total"),
+            F.lit(True).alias("_opens"),
         )
     )
-    so_far = Window.partitionBy(*group, "_band").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(*group, "_band").orderBy(F.desc_nulls_last("_opens"), *order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"running": F.sum("_weight"), "group_total": F.first("group_total")}
     return (
-        banded.join(offsets, [*group, "_band"])
-        .withColumn("running", F.col("_offset") + F.sum(weight).over(so_far))
-        .drop("_band", "_offset")
+        banded.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: aggregate.over(so_far) for name, aggregate in sums.items()})
+        .where(F.col("_opens").isNull())
+        .drop("_band", "_weight", "_opens")
     )
 
 

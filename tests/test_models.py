@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from spendreach.functions.dates import TESTING
-from spendreach.models import classifier, recommender
+from spendreach.models import classifier, expansion, recommender
 from spendreach.models.segments import SHARES
 from spendreach.operators import overlap
 from spendreach.plans import predictions
@@ -189,7 +189,7 @@ def test_expansion_beats_the_most_sold_pairs(spark, sample_dir, output_dir):
 
 def test_expansion_is_exact_across_tiles_and_serves_lone_vehicles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(overlap, "VEHICLES_PER_BLOCK", 2)
-    monkeypatch.setattr(overlap, "PAIRS_PER_SLICE", 30)
+    monkeypatch.setattr(expansion, "VOTES_PER_SLICE", 20)
     actions = awkward_tables(seed=3)["contract_actions"]
     actions.append(action(0, "2015-01-05", "lone", "own_1"))
     folder = write_tables(tmp_path, contract_actions=actions)
