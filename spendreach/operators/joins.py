@@ -18,18 +18,28 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 24
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which no task gets all rows of a common key.
+class Lookup:
+    """A table of text and fixed-width columns, computed once and measured, to join many rows to.
 
-    The lookup, whose columns are text or of fixed width, is computed once and measured. Up to
-    ``spark.spendreach.maxBroadcastBytes`` it is broadcast and the rows are never shuffled. Beyond
-    that, both sides are shuffled and the common keys are salted.
+    Up to ``spark.spendreach.maxBroadcastBytes`` it is broadcast, and the rows are never shuffled.
+    Beyond that both sides are shuffled, with the common keys salted.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    lookup = materialize(lookup)
-    if _size_in_memory(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+
+    def __init__(self, table: DataFrame) -> None:
+        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._table = materialize(table)
+        self._is_small = _size_in_memory(self._table) <= limit
+
+    def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join in which no task gets all rows of a common key."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), key, how)
+        return salted_join(rows, self._table, key, how)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup).join_to(rows, key, how)
 
 
 def _size_in_memory(rows: DataFrame) -> int:

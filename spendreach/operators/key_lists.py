@@ -9,7 +9,7 @@ from spendreach.functions.keys import SEPARATOR, add_key, has_pair, pair_key
 from spendreach.functions.money import total
 from spendreach.functions.text import blank_to_null, present
 from spendreach.operators.addressability import ADDRESSABLE, market_by_pair
-from spendreach.operators.joins import lookup_join
+from spendreach.operators.joins import Lookup, lookup_join
 from spendreach.schema import PROFILE
 
 KEY_TEXT = "key_text"
@@ -21,10 +21,10 @@ def match_keys(market: DataFrame, key_lists: DataFrame) -> DataFrame:
     An action appears once, however many lists ask for it.
     """
     keys = key_lists.where(present(KEY_TEXT)).select(KEY_TEXT).distinct()
-    matched = market.where(has_pair())
+    listed, matched = Lookup(keys.withColumn("listed", F.lit(True))), market.where(has_pair())
     for found, key in (("by_pair", pair_key()), ("by_key", add_key())):
-        listed = keys.withColumn(found, F.lit(True))
-        matched = lookup_join(matched.withColumn(KEY_TEXT, key), listed, KEY_TEXT, "left")
+        matched = listed.join_to(matched.withColumn(KEY_TEXT, key), KEY_TEXT, "left")
+        matched = matched.withColumnRenamed("listed", found)
     return (
         matched.where(F.col("by_pair") | F.col("by_key"))
         .fillna({"by_pair": False, "by_key": False})

@@ -1,4 +1,4 @@
-"""Merging updates into a stored table while leaving its other files alone."""
+"""Merging updates into a stored table while leaving the rest of it alone."""
 
 from __future__ import annotations
 
@@ -7,21 +7,35 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.operators.joins import lookup_join
+from spendreach.operators.joins import Lookup
 from spendreach.sources import scratch
 from spendreach.sources.versioned import VersionedTable
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def rows_with_keys(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that may share their keys with an update; null equals null.
+class _KeyFilter:
+    """Picks out the stored rows that may share their keys with an update; null equals null.
 
-    Keys are compared by hash, so on rare occasions another row comes along.
+    The keys' ranges go to the scan, which skips whatever lies outside them. The remaining rows are
+    compared by hash, so on rare occasions another row comes along.
     """
-    digest = F.xxhash64(*keys).alias("_digest")
-    wanted = updates.select(digest).distinct()
-    return lookup_join(stored.select("*", digest), wanted, "_digest", "left_semi").drop("_digest")
+
+    def __init__(self, updates: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = keys
+        self._digest = F.xxhash64(*keys).alias("_digest")
+        self._digests = Lookup(updates.select(self._digest).distinct())
+        self._ranges = updates.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+
+    def rows(self, stored: DataFrame) -> DataFrame:
+        for key, (least, greatest) in zip(self._keys, self._ranges):
+            stored = stored.where(F.col(key).isNull() | F.col(key).between(least, greatest))
+        hashed = stored.select("*", self._digest)
+        return self._digests.join_to(hashed, "_digest", "left_semi").drop("_digest")
+
+    def file_names(self, table: VersionedTable) -> set[str]:
+        located = table.read().select(*self._keys, F.col("_metadata.file_name").alias("file"))
+        return {row.file for row in self.rows(located).select("file").distinct().collect()}
 
 
 def merge_into(
@@ -36,25 +50,34 @@ def merge_into(
     Finding those files reads only the key columns. The table changes in one step or not at all.
     """
     with scratch.scope(table.spark):
-        updates = scratch.materialize(updates)
-        if not updates.isEmpty():
-            touched = _files_with_keys(table, updates, keys) if table.files else set()
-            table.commit(combine(table.read(touched), updates), touched, batch_id)
-
-
-def _files_with_keys(table: VersionedTable, updates: DataFrame, keys: Sequence[str]) -> set[str]:
-    located = table.read().select(*keys, F.col("_metadata.file_name").alias("file"))
-    names = rows_with_keys(located, updates, keys).select("file").distinct()
-    return {row.file for row in names.collect()}
+        touched: set[str] = set()
+        if table.files:
+            updates = scratch.materialize(updates)
+            if updates.isEmpty():
+                return
+            touched = _KeyFilter(updates, keys).file_names(table)
+        table.commit(combine(table.read(touched), updates), touched, batch_id)
 
 
-def append_unseen(table: VersionedTable, rows: DataFrame, batch_id: int | None = None) -> None:
+def append_unseen(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
+) -> None:
     """Add the distinct rows that the table does not hold yet; null equals null.
 
-    The stored rows are first narrowed to likely repeats, so the table itself is not shuffled.
+    Whole rows are compared, but only with the stored rows that have the same ``keys``. Of the rest
+    of the table, no more than those columns is read and nothing is shuffled.
     """
     with scratch.scope(table.spark):
         unseen = rows.distinct()
         if table.files:
-            unseen = unseen.subtract(rows_with_keys(table.read(), rows, rows.columns))
+            unseen = scratch.materialize(unseen)
+            same_keys = _KeyFilter(unseen, keys)
+            stored = same_keys.rows(table.read(same_keys.file_names(table)))
+            unseen = without_keys_of(unseen, stored, unseen.columns)
         table.commit(unseen, batch_id=batch_id)
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not among those of ``others``; null equals null."""
+    same = [F.col(f"mine.{key}").eqNullSafe(F.col(f"theirs.{key}")) for key in keys]
+    return rows.alias("mine").join(others.alias("theirs"), same, "left_anti")

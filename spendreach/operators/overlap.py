@@ -171,5 +171,5 @@ def reconcile_by_contract(actions: DataFrame) -> DataFrame:
         shared_pair_totals(held)
         .where(F.col(CONTRACT) != "")
         .select(CONTRACT, F.nullif("other", F.lit("")).alias("holder"), "obligations")
-        .orderBy(CONTRACT, "holder")
+        .orderBy(CONTRACT, F.asc_nulls_last("holder"))
     )

@@ -26,13 +26,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
-def list_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """The sorted names in a folder that end in ``suffix``; none if there is no such folder."""
+def list_sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
+    """Name and bytes of a folder's files that end in ``suffix``; none if there is no folder."""
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if name.endswith(suffix))
+        return {}
+    sizes = ((each.getPath().getName(), each.getLen()) for each in file_system.listStatus(path))
+    return {name: size for name, size in sizes if name.endswith(suffix)}
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -18,16 +18,19 @@ from pyspark.sql.types import StructType
 from spendreach.sources import files
 from spendreach.sources.tables import local_table
 
+SMALL_FILE_BYTES = 4 * 2**20
+MOST_SMALL_FILES = 100
+
 
 class VersionedTable:
     """The table in the folder ``path``. Readers of a table that has rows may omit the schema."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self._head = {"version": 0, "batch_id": -1, "files": []}
-        versions = files.list_names(spark, f"{path}/versions", ".json")
+        self._head = {"version": 0, "batch_id": -1, "files": {}}
+        versions = files.list_sizes(spark, f"{path}/versions", ".json")
         if versions:
-            self._head = json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}"))
+            self._head = json.loads(files.read_text(spark, f"{path}/versions/{max(versions)}"))
 
     @property
     def version(self) -> int:
@@ -58,13 +61,20 @@ class VersionedTable:
         """In one step, add the rows, retire the files named in ``replacing`` and note the batch."""
         folder = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
-        written = files.list_names(self.spark, f"{self.path}/{folder}", ".parquet")
-        kept = [file for file in self._head["files"] if basename(file) not in replacing]
+        written = files.list_sizes(self.spark, f"{self.path}/{folder}", ".parquet")
+        sizes = self._head["files"] | {f"{folder}/{name}": size for name, size in written.items()}
         head = {
             "version": self.version + 1,
             "batch_id": self._head["batch_id"] if batch_id is None else batch_id,
-            "files": kept + [f"{folder}/{name}" for name in written],
+            "files": {file: n for file, n in sizes.items() if basename(file) not in replacing},
         }
         location = f"{self.path}/versions/{head['version']:012d}.json"
         files.create_text(self.spark, location, json.dumps(head))
         self._head = head
+
+    def compact(self) -> None:
+        """Rewrite the small files that frequent updates leave as a few, once they have piled up."""
+        sizes = self._head["files"]
+        small = {basename(file) for file, size in sizes.items() if size < SMALL_FILE_BYTES}
+        if len(small) > MOST_SMALL_FILES:
+            self.commit(self.read(small).hint("rebalance"), small)

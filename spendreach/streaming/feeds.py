@@ -15,6 +15,9 @@ from spendreach.sources.delimited import named_lines
 from spendreach.sources.tables import table_path
 from spendreach.sources.versioned import VersionedTable
 
+# A backlog is worked off in batches of this size, which is also the most that a stop can cost.
+BATCH_BYTES = 256 * 2**30
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,10 +32,12 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes files at this pace."""
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         # By default Spark would pass over a file stamped a week earlier than the newest one it has
         # seen, which is just what a late delivery may look like.
-        return spark.readStream.options(maxFileAge="36500d", **limit)
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a stream, carrying on from its checkpoint if there is one."""
@@ -82,6 +87,7 @@ def maintain(
             batch.write.format("noop").mode("append").save()
         else:
             update(batch, batch_id)
+            table.compact()
 
     writer = feed.writeStream.outputMode("update").foreachBatch(apply_once)
     await_all(pace.start(writer, f"{table.path}/checkpoint"))

@@ -17,7 +17,7 @@ from spendreach.functions.dates import TESTING, TRAINING, Period, fiscal_year
 from spendreach.functions.money import tally, total
 from spendreach.operators import addressability, changes, footprints, lines, profiling
 from spendreach.operators.addressability import ADDRESSABLE
-from spendreach.operators.merging import append_unseen, merge_into
+from spendreach.operators.merging import append_unseen, merge_into, without_keys_of
 from spendreach.operators.prepare import blanks_to_null, filter_date_range
 from spendreach.schema import (
     ACTION_COLUMNS,
@@ -127,8 +127,7 @@ def stream_monthly_small_business(
     keys = ["signing_month", CATEGORY]
 
     def overwrite(stored: DataFrame, revised: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(revised[key]) for key in keys]
-        return stored.join(revised, same_key, "left_anti").unionByName(revised)
+        return without_keys_of(stored, revised, keys).unionByName(revised)
 
     def update(revised: DataFrame, batch_id: int) -> None:
         merge_into(table, revised, keys, overwrite, batch_id)
@@ -178,7 +177,7 @@ def stream_deduplicated_totals(
     table = VersionedTable(spark, f"{folder}/distinct_actions", feed.schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(table, batch, batch_id)
+        append_unseen(table, batch, [ACTION_ID], batch_id)
 
     return (
         maintain(table, feed, update, pace)

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from spendreach.sources import scratch
 from tests import datasets
 from tests.support import write_tables
 
@@ -24,7 +25,8 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with scratch.scope(session):
+        yield session
     session.stop()
 
 

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from spendreach.functions.dates import TESTING
 from spendreach.operators.merging import merge_into
 from spendreach.plans import addressable, archive, supplier_types
 from spendreach.schema import ACTIONS, AMOUNT, LEGACY_COLUMNS, NAICS, SIGNED
-from spendreach.sources import scratch
+from spendreach.sources import files, scratch, versioned
 from spendreach.sources.tables import read_table, write_table
 from spendreach.sources.versioned import VersionedTable
 from tests.support import assert_rows, settings, stored
@@ -63,13 +64,18 @@ def test_set_asides_can_be_answered_from_the_stored_summary(spark, worked_dir, o
     assert_rows(breakdown.where("NOT (wo OR vo OR eighta)").select("obligations"), [(45,), (45,)])
 
 
-def test_scratch_data_goes_to_the_configured_folder_and_only_it_is_removed(spark, tmp_path):
-    (tmp_path / "someone_elses").write_text("keep")
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {scratch.CHECKPOINT_SETTING: tmp_path}), scratch.scope(spark):
-            assert scratch.materialize(spark.range(3)).count() == 3
-            assert list(tmp_path.rglob("*.parquet"))
-    assert [path.name for path in tmp_path.iterdir()] == ["someone_elses"]
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scope(spark):
+        inside = scratch.materialize(spark.range(3)).inputFiles()[0]
+        assert urlparse(scratch.shared_folder(spark)).path in inside and files.exists(spark, inside)
+    assert not files.exists(spark, inside)
+    assert outside.count() == 3
+
+
+def test_the_shared_folder_is_the_one_that_the_session_names():
+    session = SimpleNamespace(sparkContext=None, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.shared_folder(session) == "hdfs:///shared"
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -95,6 +101,16 @@ def test_a_merge_rewrites_only_the_files_with_updated_keys(spark, table):
     assert earlier_reader.count() == 30
 
 
+def test_small_files_are_compacted_once_they_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_SMALL_FILES", 3)
+    table.compact()
+    assert len(table.files) == 3
+    table.commit(spark.range(30, 31), batch_id=7)
+    table.compact()
+    assert len(table.files) == 1 and table.holds(7)
+    assert_rows(table.read(), spark.range(31))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = spark.range(4).where(F.assert_true(F.col("id") < 3).isNull())
     with pytest.raises(Exception, match="is not true"):
