@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 import time
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -68,7 +69,13 @@ def _value_options(annotation: Any) -> dict[str, Any]:
         return {"action": argparse.BooleanOptionalAction}
     if annotation is date:
         return {"type": date.fromisoformat}
-    return {"type": getattr(annotation, "parse", annotation)}
+    if hasattr(annotation, "parse"):
+        return {"type": annotation.parse, "help": _plain(annotation.parse)}
+    return {"type": annotation}
+
+
+def _plain(documented: Callable) -> str:
+    return re.sub(r"(:\w+:)?`~?", "", inspect.getdoc(documented))
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -78,7 +85,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=default, help=f"default: {shown}", **options)
+        options["help"] = f"{options.get('help', '')} Default: {shown}"
+        command.add_argument(flag, default=default, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -86,13 +94,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spendreach", description="Procurement spend analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
-        text = inspect.getdoc(job)
+        text = _plain(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
         for parameter in parameters:
             _add_parameter(command, parameter)
-        command.add_argument("--result-dir", help=f"store the whole result there as {name}_result")
-        command.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
+        command.add_argument("--result-dir", help=f"Store the whole result there, as {name}_result")
+        command.add_argument("--show", type=int, default=20, help="Rows to print. Default: 20")
     return parser
 
 

@@ -55,7 +55,7 @@ class Period:
 
     @classmethod
     def parse(cls, text: str) -> Period:
-        """Read ``FY2015``, ``FY2012:FY2017`` or ``2014-10-01:2015-09-30``."""
+        """A period such as ``FY2015``, ``FY2012:FY2017`` or ``2014-10-01:2015-09-30``."""
         first, _, last = text.partition(":")
         if first.startswith("FY"):
             return cls.fiscal(*(int(year.removeprefix("FY")) for year in (first, last or first)))

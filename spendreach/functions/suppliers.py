@@ -69,7 +69,7 @@ class Profile:
 
     @classmethod
     def parse(cls, text: str) -> Profile:
-        """Read ``S_YES_NO``. Parts left off the end keep their defaults."""
+        """A profile such as ``S_YES_NO``; parts left off the end are ``NO``."""
         return cls(*text.split("_", 2))
 
     def labels(self) -> list[Column]:
@@ -98,7 +98,7 @@ class SetAside:
 
     @classmethod
     def parse(cls, text: str) -> SetAside:
-        """Read ``sb+wo``, or ``none`` for no restriction."""
+        """Any of ``sb``, ``wo``, ``vo`` and ``eighta`` joined by ``+``, or ``none``."""
         switches = [] if text == "none" else text.split("+")
         if not set(switches) <= set(SWITCHES):
             raise ValueError(f"{text} is no set-aside: join any of {', '.join(SWITCHES)} with +")

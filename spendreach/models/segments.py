@@ -33,10 +33,10 @@ def segment_pairs(mixes: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     far smaller set of distinct mixes, each weighted by its number of pairs.
     """
     mixes = materialize(mixes)
-    if mixes.isEmpty():
-        return mixes.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*SHARES))
     distinct = mixes.groupBy(*SHARES).count().withColumn("features", features)
+    if distinct.count() < 2:
+        return mixes.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, seed=seed, maxIter=50, weightCol="count", predictionCol="segment")
     return k_means.fit(distinct).transform(mixes.withColumn("features", features)).drop("features")
 

@@ -13,11 +13,11 @@ from spendreach.operators import key_lists, matrices, pool
 from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market, learned_footprints
 from spendreach.schema import (
     ACTION_ID,
+    ACTION_RECORDS,
     ADD_KEY,
     AMOUNT,
     BIC_LABEL,
     CONTRACT,
-    DELIVERIES,
     KEY,
     KEY_LISTS,
     PAIR,
@@ -130,7 +130,7 @@ def _publish_matrix(keys: DataFrame, cell: str, output_dir: str | None, name: st
 
 def match_keys(spark: SparkSession, data_dir: str, *, period: Period = TESTING) -> DataFrame:
     """The actions of a period that any of the analysts' key lists asks for."""
-    market = Extract(spark, data_dir, DELIVERIES).signed_in(period)
+    market = Extract(spark, data_dir, ACTION_RECORDS).signed_in(period)
     matched = key_lists.match_keys(market, read_table(spark, data_dir, KEY_LISTS))
     return matched.select(ACTION_ID, *PAIR, AMOUNT, "by_pair", "by_key")
 

@@ -10,7 +10,7 @@ from spendreach.functions.money import total
 from spendreach.models import classifier, expansion, forecast, recommender, segments
 from spendreach.operators.footprints import contract_footprint, holdings
 from spendreach.plans.inputs import footprints_and_market
-from spendreach.schema import ACTION_ID, CONTRACT, DELIVERIES, PAIR
+from spendreach.schema import ACTION_ID, ACTION_RECORDS, CONTRACT, PAIR
 from spendreach.sources.scratch import materialize
 from spendreach.sources.tables import Extract, claim, output_folder, report, write_table
 
@@ -28,7 +28,7 @@ def small_business_classifier(
     Saves the Spark ML pipeline ``small_business_model``, and writes ``small_business_scores`` and
     the area under the ROC curve as ``small_business_model_quality``.
     """
-    extract, folder = Extract(spark, data_dir, DELIVERIES), output_folder(spark, output_dir)
+    extract, folder = Extract(spark, data_dir, ACTION_RECORDS), output_folder(spark, output_dir)
     model = classifier.train(extract.signed_in(training))
     model.write().overwrite().save(claim(spark, f"{folder}/small_business_model"))
     scored = classifier.score(model, extract.signed_in(testing))

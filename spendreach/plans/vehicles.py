@@ -18,11 +18,11 @@ from spendreach.plans.inputs import (
 )
 from spendreach.schema import (
     ACTION_ID,
+    ACTION_RECORDS,
     ACTIONS,
     AMOUNT,
     BIC_LABEL,
     CONTRACT,
-    DELIVERIES,
     LABEL,
     PAIR,
     PARENT_ID,
@@ -56,7 +56,7 @@ def filter_contract(
     spark: SparkSession, data_dir: str, *, contracts: Sequence[str] = (FEATURED_VEHICLE,)
 ) -> DataFrame:
     """The actions that carry a vehicle's label, narrowed to the analysis columns."""
-    actions = prepare.filter_contract(read_table(spark, data_dir, DELIVERIES), contracts)
+    actions = prepare.filter_contract(read_table(spark, data_dir, ACTION_RECORDS), contracts)
     return prepare.project_columns(actions, ACTION_ID)
 
 
@@ -69,7 +69,7 @@ def attribute_vehicles(
     tier: str | None = BEST_IN_CLASS,
 ) -> DataFrame:
     """Assign a period's actions to vehicles by looking their parent id up in the inventory."""
-    market = Extract(spark, data_dir, DELIVERIES).signed_in(period)
+    market = Extract(spark, data_dir, ACTION_RECORDS).signed_in(period)
     owned = inventory.attribute_vehicles(market, listed_vehicles(spark, data_dir, agency, tier))
     return owned.select(CONTRACT, ACTION_ID, SIGNED, PARENT_ID, *PAIR, AMOUNT)
 

@@ -84,10 +84,14 @@ def declare(columns: list[str], **types: DataType) -> StructType:
 
 
 class Table(NamedTuple):
-    """A stored table's name, and the columns that a reader requires of it."""
+    """A stored table's name, and the columns that a reader requires of it.
+
+    The ``optional`` ones may be absent all together, and are then read as null.
+    """
 
     name: str
     schema: StructType
+    optional: tuple[str, ...] = ()
 
 
 ACTIONS = Table(
@@ -104,6 +108,8 @@ DELIVERIES = Table(
         ]
     ),
 )
+# For jobs that only pass the record numbers on, and so can do without them.
+ACTION_RECORDS = DELIVERIES._replace(optional=(ACTION_ID, REPORTED))
 CHANGES = Table(
     "action_changes",
     StructType(

@@ -52,21 +52,27 @@ def _converted(field: StructField, stored: DataType) -> Column | str:
     return F.col(field.name).try_cast(field.dataType).alias(field.name)
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder under a declared schema; fail if it lacks a column."""
-    return conform(spark.read.parquet(path), schema)
+def _declared(stored: DataFrame, table: Table) -> DataFrame:
+    if table.optional and set(table.optional).isdisjoint(stored.columns):
+        stored = stored.withColumns(dict.fromkeys(table.optional, F.lit(None)))
+    return conform(stored, table.schema)
+
+
+def scan_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a Parquet file or folder under a table's declared schema; fail if it lacks a column."""
+    return _declared(spark.read.parquet(path), table)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one of the declared tables from a folder of tables."""
-    return scan_parquet(spark, table_path(folder, table.name), table.schema)
+    return scan_parquet(spark, table_path(folder, table.name), table)
 
 
 class Extract:
     """The stored contract actions under their declared schema, to be read period by period."""
 
     def __init__(self, spark: SparkSession, folder: str, table: Table = ACTIONS) -> None:
-        self._schema = table.schema
+        self._table = table
         self._stored = spark.read.parquet(table_path(folder, table.name))
 
     def signed_in(self, period: Period, *more: Period) -> DataFrame:
@@ -81,7 +87,7 @@ class Extract:
         if FISCAL_YEAR in stored.columns:
             years = {year for each in (period, *more) for year in each.fiscal_years}
             stored = stored.where(F.col(FISCAL_YEAR).isin(sorted(years)))
-        return conform(stored, self._schema).where(wanted)
+        return _declared(stored, self._table).where(wanted)
 
 
 def register_table(rows: DataFrame, name: str, cache: bool = False) -> DataFrame:

@@ -17,17 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendreach import schema
 
-SCHEMAS = dict(
-    [
-        schema.DELIVERIES,
-        schema.CHANGES,
-        schema.INVENTORY,
-        schema.LEGACY_ACTIONS,
-        schema.LEGACY_CELLS,
-        schema.VEHICLE_OBLIGATIONS,
-        schema.KEY_LISTS,
-    ]
-)
+TABLES = [
+    schema.DELIVERIES,
+    schema.CHANGES,
+    schema.INVENTORY,
+    schema.LEGACY_ACTIONS,
+    schema.LEGACY_CELLS,
+    schema.VEHICLE_OBLIGATIONS,
+    schema.KEY_LISTS,
+]
+SCHEMAS = {table.name: table.schema for table in TABLES}
 
 
 def action(action_id, signed, contract=None, pair="R425_541611", dollars=1, **columns) -> dict:

@@ -158,6 +158,15 @@ def test_segments_are_tight_and_settled(spark, sample_dir, output_dir):
     assert_rows(result.drop("segment"), mixes)
 
 
+@pytest.mark.parametrize("sizes", ["SS", "SSO"])
+def test_there_are_no_more_segments_than_mixes(spark, tmp_path, sizes):
+    actions = [action(0, "2016-01-05", pair=f"P_{n}", **{SIZE: s}) for n, s in enumerate(sizes)]
+    folder = write_tables(tmp_path, contract_actions=actions)
+    result = predictions.pair_supplier_mix_clusters(spark, folder)
+    segments = [row.segment for row in result.collect()]
+    assert len(segments) == len(sizes) and set(segments) == set(range(len(set(sizes))))
+
+
 def suggestions_by_hand(folder, weight):
     footprints = defaultdict(set)
     for contract, pair in sales(folder, "training"):

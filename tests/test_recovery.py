@@ -1,6 +1,8 @@
 """Stored tables end up the same whatever the batching, order, repeats and stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -83,6 +85,32 @@ def test_a_file_with_an_old_time_stamp_is_still_taken_in(spark, tmp_path, output
     assert_rows(totals, [("A", 2016, 2, 2)])
 
 
+def test_with_an_interval_a_stream_keeps_watching_until_stopped(spark, tmp_path, output_dir):
+    feed = write_tables(tmp_path / "feed", contract_actions=[action(1, "2016-03-01", "A")])
+
+    def first_signed_at(version):
+        deadline = time.monotonic() + 120
+        while (table := VersionedTable(spark, f"{output_dir}/yearly_footprints")).version < version:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        return str(table.read().first().first_signed)
+
+    with ThreadPoolExecutor() as pool:
+        options = {"output_dir": output_dir, "interval": "200 milliseconds"}
+        job = pool.submit(upkeep.stream_footprint_upkeep, spark, feed, **options)
+        try:
+            assert first_signed_at(1) == "2016-03-01"
+            late = write_tables(tmp_path / "late", contract_actions=[action(2, "2015-11-01", "A")])
+            table = "contract_actions.parquet"
+            os.link(f"{late}/{table}/part-0.parquet", f"{feed}/{table}/part-1.parquet")
+            assert first_signed_at(2) == "2015-11-01"
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 1
+
+
 @pytest.mark.parametrize("job", MERGES)
 def test_merges_survive_a_stop_and_a_repeat(spark, awkward_dir, output_dir, job):
     with stopped_at(2, published=False):

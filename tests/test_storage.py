@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from spendreach.functions.dates import TESTING
 from spendreach.operators.merging import merge_into
-from spendreach.plans import addressable, archive, supplier_types
-from spendreach.schema import ACTIONS, AMOUNT, LEGACY_COLUMNS, NAICS, SIGNED
+from spendreach.plans import addressable, archive, extracts, supplier_types
+from spendreach.schema import ACTION_ID, ACTIONS, AMOUNT, DELIVERIES, LEGACY_COLUMNS, NAICS, SIGNED
 from spendreach.sources import files, scratch, versioned
 from spendreach.sources.tables import read_table, write_table
 from spendreach.sources.versioned import VersionedTable
@@ -25,6 +25,12 @@ def test_a_missing_column_fails_the_job(spark, worked_dir, output_dir):
         addressable.addressable_spend(spark, output_dir)
 
 
+def test_record_numbers_and_arrival_times_must_come_together(spark, worked_dir, output_dir):
+    write_table(read_table(spark, worked_dir, DELIVERIES).drop(ACTION_ID), output_dir, ACTIONS.name)
+    with pytest.raises(ValueError, match=ACTION_ID):
+        extracts.prepare_transactions(spark, output_dir)
+
+
 def test_loosely_typed_parquet_is_brought_to_the_declared_schema(spark, worked_dir, output_dir):
     actions = read_table(spark, worked_dir, ACTIONS).limit(1)
     loose = actions.select(*reversed(actions.columns), F.lit(0).alias("extra")).withColumns(

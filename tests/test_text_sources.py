@@ -176,6 +176,9 @@ def test_raw_extract_is_registered_and_optionally_cached(spark, worked_text):
 def test_reports_run_on_a_converted_extract(spark, worked_text, output_dir):
     extracts.convert_extract_to_table(spark, worked_text, output_dir=output_dir)
     assert_rows(addressable.addressable_spend(spark, output_dir), [("A", 2, 305), ("B", 1, 65)])
+    assert extracts.prepare_transactions(spark, output_dir).where("action_id IS NULL").count() == 12
+    with pytest.raises(ValueError, match="action_id"):
+        corrections.apply_action_changes(spark, output_dir)
 
 
 def test_report_from_text_equals_report_from_tables(spark, worked_dir, tmp_path):
