@@ -42,11 +42,9 @@ def qualifies(switch: str) -> Column:
 
 
 def factor_answer(flag: str) -> Column:
-    """A flag read as an answer to a yes/no question: size ``S`` is ``YES`` and ``O`` is ``NO``."""
-    value = F.col(flag)
-    if flag != SIZE:
-        return value
-    return F.when(value == SMALL, YES).when(value == OTHER, NO).otherwise(value)
+    """True for ``YES`` or size ``S``, false for ``NO`` or size ``O``, and otherwise null."""
+    yes, no = ([YES, SMALL], [NO, OTHER]) if flag == SIZE else ([YES], [NO])
+    return F.when(F.col(flag).isin(yes), True).when(F.col(flag).isin(no), False)
 
 
 @dataclass(frozen=True)

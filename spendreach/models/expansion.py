@@ -11,9 +11,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.operators import overlap
-from spendreach.operators.overlap import bucket_count, bucket_of, every_bucket
+from spendreach.operators.overlap import similarities
 from spendreach.operators.ranking import top_per_group
+from spendreach.operators.tiles import VEHICLES_PER_BLOCK, bucket_count, bucket_of, every_bucket
 from spendreach.schema import CONTRACT, NAICS, PAIR, PSC
 
 MODEL, BASELINE = "similar_vehicles", "most_sold"
@@ -33,7 +33,7 @@ def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
     the model's ties, which gives suggestions even to a vehicle that resembles no other.
     """
     vehicles, sales = footprints.agg(F.approx_count_distinct(CONTRACT), F.count("*")).first()
-    blocks = bucket_count(vehicles, overlap.VEHICLES_PER_BLOCK)
+    blocks = bucket_count(vehicles, VEHICLES_PER_BLOCK)
     slices = bucket_count(sales, VOTES_PER_SLICE)
 
     def best_of_tile(neighbours: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFrame:
@@ -53,7 +53,7 @@ def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
                 found += [(method, contract, *pairs[at], won) for at, won in best.items() if won]
         return pd.DataFrame(found)
 
-    neighbours = overlap.similarities(footprints).select(
+    neighbours = similarities(footprints).select(
         CONTRACT,
         "other",
         F.floor(F.col("similarity") * _FULL_WEIGHT).alias("weight"),

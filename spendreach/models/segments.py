@@ -35,10 +35,14 @@ def segment_pairs(mixes: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     mixes = materialize(mixes)
     features = array_to_vector(F.array(*SHARES))
     distinct = mixes.groupBy(*SHARES).count().withColumn("features", features)
-    if distinct.count() < 2:
+    k = min(segments, distinct.count())
+    if k < 2:
         return mixes.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, weightCol="count", predictionCol="segment")
-    return k_means.fit(distinct).transform(mixes.withColumn("features", features)).drop("features")
+    # Spark fails if its seeding finds fewer than k centres. With k steps it finds them among even a
+    # handful of mixes.
+    k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=50, weightCol="count")
+    model = k_means.fit(distinct).setPredictionCol("segment")
+    return model.transform(mixes.withColumn("features", features)).drop("features")
 
 
 def describe(segmented: DataFrame) -> DataFrame:

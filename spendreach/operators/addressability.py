@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendreach.functions.dates import month_start
 from spendreach.functions.keys import has_pair
-from spendreach.functions.money import tally, total
+from spendreach.functions.money import or_zero, tally, total
 from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAside
 from spendreach.functions.text import present
 from spendreach.operators.footprints import vehicle_sales
@@ -35,6 +35,12 @@ def market_by_pair(market: DataFrame, *finer: str) -> DataFrame:
     )
 
 
+def with_worth(footprints: DataFrame, market: DataFrame) -> DataFrame:
+    """Footprints with the market's dollars on each pair as ``obligations``."""
+    priced = footprints.join(market_by_pair(market), PAIR, "left")
+    return priced.select(CONTRACT, *PAIR, or_zero("obligations").alias("obligations"))
+
+
 def addressable_by_pair(footprints: DataFrame, market: DataFrame) -> DataFrame:
     """Per vehicle, the dollars of all market actions on its pairs, whatever their flags."""
     return _addressable(footprints, market, PAIR)

@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendreach.functions.keys import has_pair
-from spendreach.functions.money import or_zero, ratio, total
-from spendreach.functions.suppliers import NO, YES, factor_answer
-from spendreach.operators.footprints import pair_sum
+from spendreach.functions.money import ratio, tally, total
+from spendreach.functions.suppliers import factor_answer
 from spendreach.operators.inventory import COUNTED, with_owners
 from spendreach.schema import CONTRACT, PAIR
 from spendreach.sources.scratch import materialize
 
-SIDES = {"yes": YES, "no": NO}
 SPLIT_COLUMNS = ["yes_value", "yes_count", "no_value", "no_count"]
 
 
@@ -32,36 +30,25 @@ def pair_shares(market: DataFrame, vehicles: DataFrame, factors: Sequence[str] =
     flag in ``factors``, ``<flag>_yes_value``, ``_yes_count``, ``_no_value`` and ``_no_count`` split
     the pair's market, and ``<flag>_own_count`` counts the vehicle's own ``YES`` actions.
 
-    The result is stored, because finding a percentile and applying it each read it.
+    The sums behind the result are stored, so it is cheap to read more than once.
     """
     answers = [factor_answer(flag).alias(flag) for flag in factors]
-    groups = (
+    groups = materialize(
         with_owners(market.where(has_pair()), vehicles)
         .groupBy(*PAIR, CONTRACT, COUNTED, *answers)
         .agg(F.count("*").alias("actions"), total().alias("dollars"))
     )
-    actions, dollars = F.col("actions"), F.col("dollars")
-    own = {"obligations": dollars, "contract_count": actions}
-    values, counts = {"market_obligations": dollars}, {"total_count": actions}
+    of_vehicle = [total("dollars").alias("obligations"), tally("actions").alias("contract_count")]
+    of_pair = [total("dollars").alias("market_obligations"), tally("actions").alias("total_count")]
     for flag in factors:
-        for side, answer in SIDES.items():
-            values[f"{flag}_{side}_value"] = F.when(F.col(flag) == answer, dollars)
-            counts[f"{flag}_{side}_count"] = F.when(F.col(flag) == answer, actions).otherwise(0)
-        own[f"{flag}_own_count"] = counts[f"{flag}_yes_count"]
-
-    once = {name: F.when(F.col(COUNTED), part) for name, part in (values | counts).items()}
-    shares = (
-        groups.repartition(*PAIR)
-        .groupBy(CONTRACT, *PAIR)
-        .agg(*(F.sum(part).alias(name) for name, part in (own | once).items()))
-        .withColumns(
-            {name: or_zero(pair_sum(name)) for name in values}
-            | {name: pair_sum(name) for name in counts}
-        )
-        .where(F.col(CONTRACT).isNotNull())
-        .withColumns({"obligations": or_zero("obligations"), "frequency": pair_frequency()})
-    )
-    return materialize(shares)
+        of_vehicle.append(tally("actions", F.col(flag)).alias(f"{flag}_own_count"))
+        for side, is_on_it in (("yes", F.col(flag)), ("no", ~F.col(flag))):
+            of_pair.append(total("dollars", is_on_it).alias(f"{flag}_{side}_value"))
+            of_pair.append(tally("actions", is_on_it).alias(f"{flag}_{side}_count"))
+
+    owned = groups.where(F.col(CONTRACT).isNotNull()).groupBy(CONTRACT, *PAIR).agg(*of_vehicle)
+    whole = groups.where(COUNTED).groupBy(*PAIR).agg(*of_pair)
+    return owned.join(whole, PAIR).withColumn("frequency", pair_frequency())
 
 
 def pair_proportions(market: DataFrame, vehicles: DataFrame) -> DataFrame:

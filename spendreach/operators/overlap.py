@@ -1,137 +1,18 @@
-"""What vehicles have in common: shared pairs, and the dollars on them.
-
-Joining footprints to themselves would emit a row for every two vehicles on every pair. The same
-sums are the product of two sparse pair-by-vehicle matrices, so they are computed as one, in tiles.
-A task multiplies one slice of the pairs for two blocks of vehicles, and Spark adds the tiles up.
-"""
+"""What vehicles have in common: shared pairs, and the dollars on them."""
 
 from __future__ import annotations
 
-from functools import reduce
-from math import ceil
-from operator import add
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.functions.money import or_zero, ratio, total
-from spendreach.operators.addressability import market_by_pair
+from spendreach.functions.money import ratio, total
+from spendreach.functions.text import blank_to_null, present
+from spendreach.operators.addressability import with_worth
 from spendreach.operators.footprints import holdings
-from spendreach.schema import CONTRACT, MONEY_TOTAL, PAIR
+from spendreach.operators.tiles import shared_pair_totals
+from spendreach.schema import CONTRACT
 from spendreach.sources.scratch import materialize
 
-# A tile's matrices have about this many columns and rows, whatever the size or skew of the input.
-VEHICLES_PER_BLOCK = 128
-PAIRS_PER_SLICE = 20_000
-
-# Cents are multiplied as three digits of this base. A tile's sum of such digits stays far below
-# 2**53, so floating-point matrix products are exact.
-_BASE = 10**10
-_DIGITS = ["cents_low", "cents_middle", "cents_high"]
-
-
-def bucket_count(items: int, per_bucket: int) -> int:
-    """How many buckets the items need; at least one."""
-    return max(ceil(items / per_bucket), 1)
-
-
-def bucket_of(count: int, *columns: str) -> Column:
-    """Which of ``count`` evenly filled buckets the columns' value belongs to."""
-    return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
-
-
-def every_bucket(count: int) -> Column:
-    """Copies a row into each of ``count`` buckets."""
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def shared_pair_totals(held: DataFrame) -> DataFrame:
-    """For each ``contract`` and each ``other`` that it meets, itself too, their ``shared_pairs``.
-
-    ``held`` is a stored table with one row per non-null vehicle and pair. If it has
-    ``obligations``, so has the result: the sum of the other's on the shared pairs.
-    """
-    sizes = held.agg(F.approx_count_distinct(CONTRACT), F.approx_count_distinct(F.xxhash64(*PAIR)))
-    vehicles, pairs = sizes.first()
-    blocks = bucket_count(vehicles, VEHICLES_PER_BLOCK)
-    slices = bucket_count(pairs, PAIRS_PER_SLICE)
-    digits = _cent_digits("obligations") if "obligations" in held.columns else {}
-    measures = ["shared_pairs", *digits]
-
-    def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        row = tile.groupby(PAIR, sort=False).ngroup().to_numpy()
-        column, labels = pd.factorize(tile[CONTRACT])
-
-        def matrix(measure: str) -> np.ndarray:
-            values = np.zeros((row.max() + 1, len(labels)))
-            values[row, column] = tile[measure]
-            return values
-
-        sells = matrix("shared_pairs").T
-        sums = {measure: (sells @ matrix(measure)).astype("int64") for measure in measures}
-        wanted = sums["shared_pairs"] > 0
-        if tile["low"].iat[0] != tile["high"].iat[0]:
-            # Two vehicles of one block are dealt with in that block's own tile.
-            block = tile["block"].groupby(column).first().to_numpy()
-            wanted &= block[:, None] != block
-        one, other = np.nonzero(wanted)
-        found = {measure: values[one, other] for measure, values in sums.items()}
-        return pd.DataFrame({CONTRACT: labels[one], "other": labels[other], **found})
-
-    cells = held.select(
-        CONTRACT,
-        *PAIR,
-        F.lit(1.0).alias("shared_pairs"),
-        *(digit.alias(name) for name, digit in digits.items()),
-        bucket_of(slices, *PAIR).alias("slice"),
-        bucket_of(blocks, CONTRACT).alias("block"),
-    )
-    schema = ", ".join([f"{CONTRACT} string", "other string", *(f"{m} long" for m in measures)])
-    dollars = [_dollars_from_digits().alias("obligations")] if digits else []
-    return (
-        _in_tiles(cells, blocks)
-        .groupBy("slice", "low", "high")
-        .applyInPandas(multiply, schema)
-        .groupBy(CONTRACT, "other")
-        .agg(F.sum("shared_pairs").alias("shared_pairs"), *dollars)
-    )
-
-
-def _in_tiles(cells: DataFrame, blocks: int) -> DataFrame:
-    """Copy each cell to the tiles ``(low, high)`` where its block meets one that has its pair."""
-    if blocks == 1:
-        met = F.array("block")
-    else:
-        met = F.collect_set("block").over(Window.partitionBy(*PAIR))
-    return (
-        cells.withColumn("met", met)
-        .withColumn("met", F.explode("met"))
-        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .drop("met")
-    )
-
-
-def _cent_digits(amount: str) -> dict[str, Column]:
-    digits, rest = {}, (F.col(amount) * 100).cast("decimal(30,0)")
-    for name in _DIGITS:
-        digits[name] = (rest % _BASE).cast("double")
-        rest = F.call_function("div", rest, F.lit(_BASE))
-    return digits
-
-
-def _dollars_from_digits() -> Column:
-    units = (F.lit(str(_BASE**place)).cast("decimal(21,0)") for place in range(len(_DIGITS)))
-    parts = (F.sum(F.col(name).cast("decimal(16,0)")) * unit for name, unit in zip(_DIGITS, units))
-    return (reduce(add, parts).cast("decimal(30,0)") / 100).cast(MONEY_TOTAL)
-
-
-def with_worth(footprints: DataFrame, market: DataFrame) -> DataFrame:
-    """Footprints with the market's dollars on each pair as ``obligations``."""
-    priced = footprints.join(market_by_pair(market), PAIR, "left")
-    return priced.select(CONTRACT, *PAIR, or_zero("obligations").alias("obligations"))
-
 
 def similarities(held: DataFrame) -> DataFrame:
     """:func:`shared_pair_totals` with ``similarity``: pairs in both over pairs in either."""
@@ -169,7 +50,7 @@ def reconcile_by_contract(actions: DataFrame) -> DataFrame:
     held = materialize(holdings(actions, obligations=total()).fillna({CONTRACT: ""}))
     return (
         shared_pair_totals(held)
-        .where(F.col(CONTRACT) != "")
-        .select(CONTRACT, F.nullif("other", F.lit("")).alias("holder"), "obligations")
+        .where(present(CONTRACT))
+        .select(CONTRACT, blank_to_null("other").alias("holder"), "obligations")
         .orderBy(CONTRACT, F.asc_nulls_last("holder"))
     )

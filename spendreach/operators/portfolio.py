@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from spendreach.functions.keys import has_pair
 from spendreach.functions.money import ratio, total
 from spendreach.functions.text import present
-from spendreach.operators.addressability import ADDRESSABLE, PAIR_COUNT
+from spendreach.operators.addressability import ADDRESSABLE, PAIR_COUNT, with_worth
 from spendreach.operators.footprints import contract_footprint, pair_sum
 from spendreach.operators.inventory import attribute_vehicles, select_vehicles
-from spendreach.operators.overlap import with_worth
 from spendreach.schema import CONTRACT, PAIR, PSC, TIER
 from spendreach.sources import scratch
 from spendreach.sources.tables import local_table

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from spendreach.functions.dates import TESTING, TRAINING, Period, fiscal_year
 from spendreach.functions.keys import add_key
-from spendreach.functions.suppliers import factor_answer, filled
+from spendreach.functions.suppliers import NO, OTHER, SMALL, YES, filled
 from spendreach.functions.text import blank_to_null
 from spendreach.schema import (
     ADD_KEY,
@@ -42,7 +42,7 @@ def fill_flags(actions: DataFrame) -> DataFrame:
 
 def recode_size(actions: DataFrame) -> DataFrame:
     """Rewrite size ``S`` as ``YES`` and ``O`` as ``NO``. Keys must be built before this."""
-    return actions.withColumn(SIZE, factor_answer(SIZE))
+    return actions.replace({SMALL: YES, OTHER: NO}, subset=SIZE)
 
 
 def with_fiscal_year(actions: DataFrame) -> DataFrame:

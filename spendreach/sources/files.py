@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a pattern with wildcards."""
+    file_system, path = resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file."""
     file_system, path = resolve(spark, location)

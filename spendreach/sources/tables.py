@@ -72,8 +72,12 @@ class Extract:
     """The stored contract actions under their declared schema, to be read period by period."""
 
     def __init__(self, spark: SparkSession, folder: str, table: Table = ACTIONS) -> None:
-        self._table = table
-        self._stored = spark.read.parquet(table_path(folder, table.name))
+        path = table_path(folder, table.name)
+        self._table, self._stored = table, spark.read.parquet(path)
+        # An ordinary column of that name need not be the year of signing, so it is not relied on.
+        self._is_divided = FISCAL_YEAR in self._stored.columns and files.matches(
+            spark, f"{path}/{FISCAL_YEAR}=*"
+        )
 
     def signed_in(self, period: Period, *more: Period) -> DataFrame:
         """The actions signed in any of the periods.
@@ -84,7 +88,7 @@ class Extract:
         stored, wanted = self._stored, period.contains()
         for other in more:
             wanted |= other.contains()
-        if FISCAL_YEAR in stored.columns:
+        if self._is_divided:
             years = {year for each in (period, *more) for year in each.fiscal_years}
             stored = stored.where(F.col(FISCAL_YEAR).isin(sorted(years)))
         return _declared(stored, self._table).where(wanted)

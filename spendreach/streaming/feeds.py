@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
@@ -60,15 +61,27 @@ def line_feed(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     return named_lines(pace.reader(spark).text(folder))
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the streams end. If one fails or the wait is interrupted, stop them all."""
-    try:
-        running = list(queries)
+def append_to(
+    rows: DataFrame, path: str, pace: Pace, divided_by: str | None = None
+) -> StreamingQuery:
+    """Start appending a stream, exactly once, to a Parquet table that also holds its checkpoint."""
+    spark, checkpoint = rows.sparkSession, f"{path}/_checkpoint"
+    # Readers of such a table see only the files that its stream wrote, so others would vanish.
+    if files.exists(spark, path) and not files.exists(spark, checkpoint):
+        raise FileExistsError(f"{path} was not written by this stream, so it is left alone")
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return pace.start(writer.partitionBy(divided_by) if divided_by else writer, checkpoint)
+
+
+def run_streams(*starts: Callable[[], StreamingQuery]) -> None:
+    """Start streams and wait until they end. If anything fails or interrupts, stop them all."""
+    with ExitStack() as stack:
+        running = []
+        for start in starts:
+            running.append(start())
+            stack.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
 
 
 def maintain(
@@ -90,5 +103,5 @@ def maintain(
             table.compact()
 
     writer = feed.writeStream.outputMode("update").foreachBatch(apply_once)
-    await_all(pace.start(writer, f"{table.path}/checkpoint"))
+    run_streams(lambda: pace.start(writer, f"{table.path}/checkpoint"))
     return table.read()

@@ -37,7 +37,7 @@ from spendreach.schema import (
 )
 from spendreach.sources.tables import Extract, output_folder, table_path
 from spendreach.sources.versioned import VersionedTable
-from spendreach.streaming.feeds import Pace, await_all, line_feed, maintain, table_feed
+from spendreach.streaming.feeds import Pace, append_to, line_feed, maintain, run_streams, table_feed
 
 
 def stream_extract_ingest(
@@ -56,18 +56,13 @@ def stream_extract_ingest(
     """
     pace, folder = Pace(files_per_batch, interval), output_folder(spark, output_dir)
     classified = lines.classify_lines(line_feed(spark, path, pace), layout)
-    loaded = lines.loaded_actions(classified)
-    writers = {
-        table_path(folder, ACTIONS.name): loaded.writeStream.partitionBy(FISCAL_YEAR),
-        table_path(folder, "quarantined_lines"): lines.bad_lines(classified).writeStream,
-    }
-    await_all(
-        *(
-            pace.start(writer.format("parquet").option("path", table), f"{table}/_checkpoint")
-            for table, writer in writers.items()
-        )
+    loaded, bad = lines.loaded_actions(classified), lines.bad_lines(classified)
+    table = table_path(folder, ACTIONS.name)
+    run_streams(
+        lambda: append_to(loaded, table, pace, FISCAL_YEAR),
+        lambda: append_to(bad, table_path(folder, "quarantined_lines"), pace),
     )
-    stored = spark.read.schema(loaded.schema).parquet(table_path(folder, ACTIONS.name))
+    stored = spark.read.schema(loaded.schema).parquet(table)
     return stored.groupBy(FISCAL_YEAR).agg(
         F.count("*").alias("row_count"), total().alias("obligations")
     )

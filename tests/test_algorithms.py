@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from spendreach.functions.suppliers import PROFILES
-from spendreach.operators import graphs, matrices, overlap, trimming
+from spendreach.operators import graphs, matrices, tiles, trimming
 from spendreach.plans import addressable, addressable_sql, keys, strategy, strategy_sql, vehicles
 from spendreach.plans.inputs_sql import ACTIONS, PAIR, dollars
 from spendreach.schema import CONTRACT, NAICS, PSC, declare
@@ -45,8 +45,8 @@ def test_impossible_percentiles_are_refused(spark):
 
 
 def test_overlaps_do_not_depend_on_the_tiling(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(overlap, "VEHICLES_PER_BLOCK", 2)
-    monkeypatch.setattr(overlap, "PAIRS_PER_SLICE", 9)
+    monkeypatch.setattr(tiles, "VEHICLES_PER_BLOCK", 2)
+    monkeypatch.setattr(tiles, "PAIRS_PER_SLICE", 9)
     statements = {
         strategy.vehicle_overlap: strategy_sql.VEHICLE_OVERLAP,
         addressable.reconcile_by_contract: addressable_sql.RECONCILE_BY_CONTRACT,

@@ -11,7 +11,6 @@ from pyspark.ml import PipelineModel
 from spendreach.functions.dates import TESTING
 from spendreach.models import classifier, expansion, recommender
 from spendreach.models.segments import SHARES
-from spendreach.operators import overlap
 from spendreach.plans import predictions
 from spendreach.plans.inputs_sql import ACTIONS, HAS_PAIR, PAIR
 from spendreach.schema import (
@@ -167,6 +166,16 @@ def test_there_are_no_more_segments_than_mixes(spark, tmp_path, sizes):
     assert len(segments) == len(sizes) and set(segments) == set(range(len(set(sizes))))
 
 
+def test_as_many_mixes_as_segments_get_one_each_even_if_close(spark, tmp_path):
+    sizes = {f"P_{others}": "S" + "O" * others for others in (0, 1, 30, 31, 600, 601)}
+    actions = [
+        action(0, "2016-01-05", pair=pair, **{SIZE: size}) for pair in sizes for size in sizes[pair]
+    ]
+    folder = write_tables(tmp_path, contract_actions=actions)
+    result = predictions.pair_supplier_mix_clusters(spark, folder)
+    assert sorted(row.segment for row in result.collect()) == list(range(6))
+
+
 def suggestions_by_hand(folder, weight):
     footprints = defaultdict(set)
     for contract, pair in sales(folder, "training"):
@@ -197,7 +206,7 @@ def test_expansion_beats_the_most_sold_pairs(spark, sample_dir, output_dir):
 
 
 def test_expansion_is_exact_across_tiles_and_serves_lone_vehicles(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(overlap, "VEHICLES_PER_BLOCK", 2)
+    monkeypatch.setattr(expansion, "VEHICLES_PER_BLOCK", 2)
     monkeypatch.setattr(expansion, "VOTES_PER_SLICE", 20)
     actions = awkward_tables(seed=3)["contract_actions"]
     actions.append(action(0, "2015-01-05", "lone", "own_1"))

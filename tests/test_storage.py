@@ -31,6 +31,12 @@ def test_record_numbers_and_arrival_times_must_come_together(spark, worked_dir,
         extracts.prepare_transactions(spark, output_dir)
 
 
+def test_periods_go_by_signing_date_whatever_other_columns_say(spark, worked_dir, output_dir):
+    actions = read_table(spark, worked_dir, ACTIONS).withColumn("fiscal_year", F.lit(1999))
+    write_table(actions, output_dir, ACTIONS.name)
+    assert_rows(addressable.addressable_spend(spark, output_dir), [("A", 2, 305), ("B", 1, 65)])
+
+
 def test_loosely_typed_parquet_is_brought_to_the_declared_schema(spark, worked_dir, output_dir):
     actions = read_table(spark, worked_dir, ACTIONS).limit(1)
     loose = actions.select(*reversed(actions.columns), F.lit(0).alias("extra")).withColumns(

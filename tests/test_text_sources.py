@@ -252,6 +252,13 @@ def test_ingest_takes_each_file_once_across_restarts(spark, tmp_path, output_dir
     assert_rows(stored(spark, output_dir, "quarantined_lines").drop("file_name"), BAD_LINES)
 
 
+def test_ingest_does_not_take_over_a_converted_table(spark, worked_text, output_dir):
+    extracts.convert_extract_to_table(spark, worked_text, output_dir=output_dir)
+    with pytest.raises(FileExistsError, match="left alone"):
+        upkeep.stream_extract_ingest(spark, worked_text, output_dir=output_dir)
+    assert not spark.streams.active
+
+
 def test_ingested_actions_feed_the_other_streams_and_reports(spark, worked_text, output_dir):
     upkeep.stream_extract_ingest(spark, worked_text, output_dir=output_dir)
     assert_rows(addressable.addressable_spend(spark, output_dir), [("A", 2, 305), ("B", 1, 65)])
