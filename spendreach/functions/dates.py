@@ -14,6 +14,8 @@ from spendreach.schema import SIGNED
 # A day written with two dashes or two slashes. The calendar has no year 0000.
 _DAY = r"^(?!0000)\d{4}([-/])\d\d\1\d\d"
 
+_DAYS_OF_OCTOBER_TO_DECEMBER = 92
+
 
 def parse_dates(text: Column | str) -> Column:
     """The ``yyyy-MM-dd`` or ``yyyy/MM/dd`` day that the text starts with.
@@ -26,7 +28,7 @@ def parse_dates(text: Column | str) -> Column:
 
 def fiscal_year(day: Column | str = SIGNED) -> Column:
     """The day's fiscal year. Year N runs from 1 October N-1 through 30 September N."""
-    return F.year(F.add_months(day, 3))
+    return F.year(F.date_add(day, _DAYS_OF_OCTOBER_TO_DECEMBER))
 
 
 def month_start(day: Column | str = SIGNED) -> Column:
@@ -75,6 +77,18 @@ class Period:
         """Whether a date column lies in the period; null for undated rows."""
         return as_column(day).between(self.start, self.end)
 
+    def contains_text(self, text: str) -> Column:
+        """Whether a text column starts with a day in the period, as :func:`parse_dates` reads it.
+
+        A rough range on the text itself goes to the scan, and only what passes it is parsed.
+        """
+
+        def written_with(mark: str) -> Column:
+            first, last = (day.isoformat().replace("-", mark) for day in (self.start, self.end))
+            return F.col(text).between(first, last) | F.col(text).startswith(last)
+
+        return (written_with("-") | written_with("/")) & self.contains(parse_dates(text))
+
 
 # By default footprints are learned in one fiscal year and valued in the next.
 TRAINING = Period.fiscal(2015)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.functions.dates import fiscal_year, parse_dates
+from spendreach.functions.dates import Period, fiscal_year, parse_dates
 from spendreach.functions.text import NOT_AVAILABLE, blank_to_null
 from spendreach.operators.prepare import blanks_to_null
 from spendreach.schema import (
@@ -60,6 +60,11 @@ def assemble_columns(cells: DataFrame) -> DataFrame:
     return conform(records.where("has_award"), LEGACY_ACTIONS.schema)
 
 
+def signed_in(legacy: DataFrame, period: Period) -> DataFrame:
+    """The older actions whose date, which is text, lies in the period."""
+    return legacy.where(period.contains_text(LEGACY_SIGNED))
+
+
 def as_current_layout(legacy: DataFrame) -> DataFrame:
     """Give older actions the current column names and a parsed date, so any operator takes them."""
     return legacy.withColumn(SIGNED, parse_dates(LEGACY_SIGNED)).withColumnsRenamed(CURRENT_NAMES)

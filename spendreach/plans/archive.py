@@ -49,9 +49,8 @@ def assemble_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_date_range(spark: SparkSession, data_dir: str, *, period: Period = TESTING) -> DataFrame:
     """The older actions signed in a period, with the parsed day as ``signed_on``."""
-    actions = read_table(spark, data_dir, LEGACY_ACTIONS)
-    dated = actions.withColumn("signed_on", parse_dates(LEGACY_SIGNED))
-    return prepare.filter_date_range(dated, period, "signed_on")
+    actions = legacy.signed_in(read_table(spark, data_dir, LEGACY_ACTIONS), period)
+    return actions.withColumn("signed_on", parse_dates(LEGACY_SIGNED))
 
 
 def filter_psc_list(
@@ -79,10 +78,9 @@ def fiscal_year_slices(
 
     Writes ``legacy_slices`` with a folder per year, and registers each as ``fy2012`` and so on.
     """
-    actions = read_table(spark, data_dir, LEGACY_ACTIONS)
-    dated = actions.withColumn(SIGNED, parse_dates(LEGACY_SIGNED))
-    wanted = prepare.with_fiscal_year(prepare.filter_date_range(dated, period))
-    slices = write_table(wanted, output_dir, "legacy_slices", by_year=True)
+    actions = legacy.signed_in(read_table(spark, data_dir, LEGACY_ACTIONS), period)
+    dated = prepare.with_fiscal_year(actions.withColumn(SIGNED, parse_dates(LEGACY_SIGNED)))
+    slices = write_table(dated, output_dir, "legacy_slices", by_year=True)
     for year in period.fiscal_years:
         register_table(slices.where(F.col(FISCAL_YEAR) == year), f"fy{year}")
     return profiling.fiscal_year_ranges(slices, period)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendreach.functions.dates import Period
+from spendreach.operators import legacy
 from spendreach.operators.footprints import contract_footprint
 from spendreach.operators.inventory import attribute_vehicles, select_vehicles
-from spendreach.operators.legacy import as_current_layout
 from spendreach.operators.prepare import filter_contract
 from spendreach.schema import CONTRACT, INVENTORY, LABEL, LEGACY_ACTIONS
 from spendreach.sources.tables import Extract, read_table
@@ -60,6 +60,7 @@ def listed_footprints(actions: DataFrame, vehicles: DataFrame) -> DataFrame:
     return contract_footprint(attribute_vehicles(actions, vehicles), CONTRACT)
 
 
-def older_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actions of the older layout, under the current column names."""
-    return as_current_layout(read_table(spark, data_dir, LEGACY_ACTIONS))
+def older_actions(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The actions of the older layout, all or those of a period, under the current column names."""
+    actions = read_table(spark, data_dir, LEGACY_ACTIONS)
+    return legacy.as_current_layout(legacy.signed_in(actions, period) if period else actions)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendreach.functions.dates import ARCHIVE, TESTING, TRAINING, Period
 from spendreach.operators import profiling, sketches
-from spendreach.operators.prepare import filter_date_range, with_fiscal_year
+from spendreach.operators.prepare import with_fiscal_year
 from spendreach.plans.inputs import listed_footprints, listed_vehicles, older_actions
 from spendreach.schema import ACTIONS, DELIVERIES, FISCAL_YEAR, SIGNED
 from spendreach.sources.tables import Extract, read_table
@@ -60,6 +60,6 @@ def approx_addressable_suppliers(
 
     Only the older layout names the supplier, so this reads the older actions.
     """
-    actions, vehicles = older_actions(spark, data_dir), listed_vehicles(spark, data_dir)
-    learned = listed_footprints(filter_date_range(actions, training), vehicles)
-    return sketches.approx_addressable_suppliers(learned, filter_date_range(actions, testing))
+    vehicles = listed_vehicles(spark, data_dir)
+    learned = listed_footprints(older_actions(spark, data_dir, training), vehicles)
+    return sketches.approx_addressable_suppliers(learned, older_actions(spark, data_dir, testing))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendreach.functions.dates import TESTING, TRAINING, Period
 from spendreach.operators import graphs, opportunities, overlap, portfolio
-from spendreach.operators.prepare import filter_date_range
 from spendreach.plans.inputs import (
     footprints_and_market,
     learned_footprints,
@@ -54,9 +53,9 @@ def agency_addressable_spend(
 
     Only the older layout names the funding agency, so this reads the older actions.
     """
-    actions, vehicles = older_actions(spark, data_dir), listed_vehicles(spark, data_dir)
-    learned = listed_footprints(filter_date_range(actions, training), vehicles)
-    market = filter_date_range(actions, testing)
+    vehicles = listed_vehicles(spark, data_dir)
+    learned = listed_footprints(older_actions(spark, data_dir, training), vehicles)
+    market = older_actions(spark, data_dir, testing)
     return opportunities.agency_addressable_spend(learned, market, vehicles)
 
 

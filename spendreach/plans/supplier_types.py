@@ -10,7 +10,7 @@ from spendreach.functions.dates import ARCHIVE, TESTING, Period
 from spendreach.functions.suppliers import SET_ASIDES, SetAside
 from spendreach.operators import competition, set_asides
 from spendreach.operators.inventory import attribute_vehicles
-from spendreach.operators.prepare import filter_contract, filter_date_range
+from spendreach.operators.prepare import filter_contract
 from spendreach.plans.inputs import listed_vehicles, older_actions
 from spendreach.schema import ACTIONS, BIC_LABEL, VEHICLE_OBLIGATIONS, Table
 from spendreach.sources.tables import read_table, write_table
@@ -53,7 +53,7 @@ def small_business_scorecard(
 
     Only the older layout names the funding agency, so this reads the older actions.
     """
-    actions = filter_date_range(older_actions(spark, data_dir), period)
+    actions = older_actions(spark, data_dir, period)
     return competition.small_business_scorecard(actions, goal_percent)
 
 
@@ -64,7 +64,7 @@ def set_aside_candidates(
 
     Only the older layout names the supplier, so this reads the older actions.
     """
-    market = filter_date_range(older_actions(spark, data_dir), period)
+    market = older_actions(spark, data_dir, period)
     return competition.set_aside_candidates(market, least_suppliers)
 
 
@@ -72,6 +72,6 @@ def supplier_concentration(
     spark: SparkSession, data_dir: str, *, period: Period = TESTING
 ) -> DataFrame:
     """How far each vehicle's dollars in the older actions are concentrated on a few suppliers."""
-    market = filter_date_range(older_actions(spark, data_dir), period)
+    market = older_actions(spark, data_dir, period)
     owned = attribute_vehicles(market, listed_vehicles(spark, data_dir))
     return competition.supplier_concentration(owned)

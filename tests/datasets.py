@@ -58,7 +58,7 @@ _DAY_TEXTS = (
     "1970-01-01 2011-09-30 2011-10-01 2013-06-15 2014-09-30 2014-10-01 2015-02-28 2015-09-30"
     " 2015-10-01 2016-02-29 2016-03-01 2016-09-30 2016-10-01 2017-09-30 2017-10-01 2099-12-31"
 ).split()
-_ODD_DAY_TEXTS = ["2015/11/05", "2015-02-30", "2015-11/05", "2016-01-05T23:00:00Z", "2016-1-5", "x"]
+_ODD_DAY_TEXTS = "2015/01/05 2015/11/05 2015-02-30 2015-11/05 2016-09-30T23:00Z 2016-1-5 x".split()
 _KEYS = ["R961_549817", "r961_549817", "R9_1_P", "R961_549817_O_NO_NO", "R961_1_S_YES_NO"]
 _VALUES = {
     schema.ACTION_ID: range(400),

@@ -19,6 +19,8 @@ DATES = {
     "2016/02/29": date(2016, 2, 29),
     "2015-09-30 23:59:59": date(2015, 9, 30),
     "2015/09/30T23:00:00-05:00": date(2015, 9, 30),
+    "2015/01/03": date(2015, 1, 3),
+    "2016-12-01": date(2016, 12, 1),
     "0001-01-01": date(1, 1, 1),
     **dict.fromkeys(["2015-02-29", "2015-13-01", "0000-00-00", "0000-01-01"]),
     **dict.fromkeys(["2015-09/30", "2015-9-3", "2015", " 2015-09-30", "09/30/2015"]),
@@ -54,6 +56,14 @@ def test_text_is_parsed_or_becomes_null(spark, ansi):
         assert evaluate(spark, parse_amounts, AMOUNTS) == expected
 
 
+@pytest.mark.parametrize("period", ["FY2015", "FY2016", "2015-09-30:2016-02-29"])
+def test_date_text_lies_in_a_period_just_if_its_day_does(spark, period):
+    period = Period.parse(period)
+    found = evaluate(spark, period.contains_text, DATES)
+    expected = {text for text, day in DATES.items() if day and period.start <= day <= period.end}
+    assert {text for text, is_within in found.items() if is_within} == expected
+
+
 def test_the_fiscal_year_turns_in_october(spark):
     years = {date(2015, 9, 30): 2015, date(2015, 10, 1): 2016, date(2099, 12, 31): 2100, None: None}
     assert evaluate(spark, fiscal_year, years, "date") == years

@@ -69,6 +69,11 @@ def test_dates_vehicles_and_columns_reach_the_scan(spark, worked_dir, plan):
     assert "level_1_category" not in explained
 
 
+def test_dates_written_as_text_reach_the_scan_too(spark, awkward_dir, plan):
+    explained = plan(archive.filter_date_range(spark, awkward_dir))
+    assert "GreaterThanOrEqual(signeddate,2015/10/01)" in explained
+
+
 def test_pulling_keys_reads_only_that_vehicle(spark, worked_dir, plan):
     explained = plan(keys.pull_keys(spark, worked_dir, contract="A"))
     assert "EqualTo(official_bic_contract,A)" in explained
