@@ -7,35 +7,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.operators.joins import Lookup
+from spendreach.operators.joins import Lookup, lookup_join
 from spendreach.sources import scratch
 from spendreach.sources.versioned import VersionedTable
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class _KeyFilter:
-    """Picks out the stored rows that may share their keys with an update; null equals null.
+def _locate(table: VersionedTable, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys and ``file`` of the stored rows that may share their keys with an update.
 
     The keys' ranges go to the scan, which skips whatever lies outside them. The remaining rows are
-    compared by hash, so on rare occasions another row comes along.
+    compared by hash, so null equals null, and on rare occasions another row comes along.
     """
+    located = table.read().select(*keys, F.col("_metadata.file_name").alias("file"))
+    ranges = updates.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    for key, (least, greatest) in zip(keys, ranges):
+        located = located.where(F.col(key).isNull() | F.col(key).between(least, greatest))
+    digest = F.xxhash64(*keys).alias("digest")
+    digests = updates.select(digest).distinct()
+    return lookup_join(located.select("*", digest), digests, "digest", "left_semi").drop("digest")
 
-    def __init__(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = keys
-        self._digest = F.xxhash64(*keys).alias("_digest")
-        self._digests = Lookup(updates.select(self._digest).distinct())
-        self._ranges = updates.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
 
-    def rows(self, stored: DataFrame) -> DataFrame:
-        for key, (least, greatest) in zip(self._keys, self._ranges):
-            stored = stored.where(F.col(key).isNull() | F.col(key).between(least, greatest))
-        hashed = stored.select("*", self._digest)
-        return self._digests.join_to(hashed, "_digest", "left_semi").drop("_digest")
-
-    def file_names(self, table: VersionedTable) -> set[str]:
-        located = table.read().select(*self._keys, F.col("_metadata.file_name").alias("file"))
-        return {row.file for row in self.rows(located).select("file").distinct().collect()}
+def _file_names(located: DataFrame) -> set[str]:
+    return {row.file for row in located.select("file").distinct().collect()}
 
 
 def merge_into(
@@ -55,26 +50,28 @@ def merge_into(
             updates = scratch.materialize(updates)
             if updates.isEmpty():
                 return
-            touched = _KeyFilter(updates, keys).file_names(table)
+            touched = _file_names(_locate(table, updates, keys))
         table.commit(combine(table.read(touched), updates), touched, batch_id)
 
 
 def append_unseen(
-    table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
+    table: VersionedTable, rows: DataFrame, key: str, batch_id: int | None = None
 ) -> None:
-    """Add the distinct rows that the table does not hold yet; null equals null.
+    """Add the distinct rows that the table does not hold yet. ``key`` is never null.
 
-    Whole rows are compared, but only with the stored rows that have the same ``keys``. Of the rest
-    of the table, no more than those columns is read and nothing is shuffled.
+    A row can only be a repeat if its key occurs twice, or is stored already. Those few rows are
+    compared in full, with null equal to null. The rest are written as they come, unshuffled.
     """
     with scratch.scope(table.spark):
-        unseen = rows.distinct()
+        sightings, touched = rows.select(key), set()
         if table.files:
-            unseen = scratch.materialize(unseen)
-            same_keys = _KeyFilter(unseen, keys)
-            stored = same_keys.rows(table.read(same_keys.file_names(table)))
-            unseen = without_keys_of(unseen, stored, unseen.columns)
-        table.commit(unseen, batch_id=batch_id)
+            arrived = scratch.materialize(sightings)
+            earlier = scratch.materialize(_locate(table, arrived, [key]))
+            sightings, touched = arrived.union(earlier.select(key)), _file_names(earlier)
+        suspects = Lookup(sightings.groupBy(key).count().where(F.col("count") > 1).select(key))
+        stored = suspects.join_to(table.read(touched), key, "left_semi")
+        cleared = suspects.join_to(rows, key, "left_semi").subtract(stored)
+        table.commit(suspects.join_to(rows, key, "left_anti").union(cleared), batch_id=batch_id)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from spendreach.functions.dates import TESTING, TRAINING, Period, fiscal_year
 from spendreach.functions.keys import add_key
 from spendreach.functions.suppliers import NO, OTHER, SMALL, YES, filled
-from spendreach.functions.text import blank_to_null
+from spendreach.functions.text import blank_to_null, quoted
 from spendreach.schema import (
     ADD_KEY,
     ANALYSIS_COLUMNS,
@@ -32,7 +32,7 @@ def project_columns(actions: DataFrame, *leading: str) -> DataFrame:
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every column."""
     texts = [field.name for field in rows.schema if field.dataType == StringType()]
-    return rows.withColumns({name: blank_to_null(name) for name in texts})
+    return rows.withColumns({name: blank_to_null(quoted(name)) for name in texts})
 
 
 def fill_flags(actions: DataFrame) -> DataFrame:

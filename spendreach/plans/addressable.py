@@ -15,7 +15,7 @@ from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAsi
 from spendreach.operators import addressability, footprints, overlap, profiling, trends
 from spendreach.operators.prepare import filter_contract
 from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market, learned_footprints
-from spendreach.schema import CATEGORY, DELIVERIES, FISCAL_YEAR
+from spendreach.schema import CATEGORY, DELIVERIES, FISCAL_YEAR, LABEL
 from spendreach.sources.tables import Extract
 
 EXTRACT_DAYS = (date(2016, 3, 31), date(2016, 9, 30), date(2016, 12, 31), date(2017, 9, 12))
@@ -29,13 +29,15 @@ def addressable_spend(
     testing: Period = TESTING,
     contracts: Sequence[str] | None = None,
     profile: Profile | None = None,
+    label: str = LABEL,
 ) -> DataFrame:
     """For each vehicle, everyone's testing-period spend on the pairs it sold in training.
 
     ``contracts`` limits the vehicles reported on, never the market. With a ``profile``, only the
-    spend that went to suppliers of exactly that profile counts.
+    spend that went to suppliers of exactly that profile counts. ``label`` is the column that names
+    an action's vehicle: ``contract_name`` or ``official_bic_contract``.
     """
-    learned, market = footprints_and_market(spark, data_dir, training, testing, contracts)
+    learned, market = footprints_and_market(spark, data_dir, training, testing, contracts, label)
     if profile is None:
         return addressability.addressable_by_pair(learned, market)
     keys = footprints.addressability_matrix(learned, profile)

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 
 from spendreach.functions.dates import Period, parse_dates
 from spendreach.functions.money import parse_amounts
+from spendreach.functions.text import quoted
 from spendreach.schema import ACTIONS, FISCAL_YEAR, MONEY, Table
 from spendreach.sources import files, scratch
 
@@ -32,14 +33,16 @@ def require_columns(found: Sequence[str], required: Sequence[str]) -> None:
         raise ValueError(f"the input is missing the column(s) {', '.join(absent)}")
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType, others: bool = False) -> DataFrame:
     """Bind the declared columns by name and give them their declared types.
 
-    Dates and amounts that come as text are parsed, and unusable ones become null.
+    Dates and amounts that come as text are parsed, and unusable ones become null. Undeclared
+    columns are dropped, or with ``others`` follow as they are.
     """
     stored = {field.name: field.dataType for field in rows.schema}
     require_columns(list(stored), schema.names)
-    return rows.select(*(_converted(field, stored[field.name]) for field in schema))
+    passed_on = [quoted(name) for name in stored if others and name not in schema.names]
+    return rows.select(*(_converted(field, stored[field.name]) for field in schema), *passed_on)
 
 
 def _converted(field: StructField, stored: DataType) -> Column | str:
@@ -52,15 +55,15 @@ def _converted(field: StructField, stored: DataType) -> Column | str:
     return F.col(field.name).try_cast(field.dataType).alias(field.name)
 
 
-def _declared(stored: DataFrame, table: Table) -> DataFrame:
+def _declared(stored: DataFrame, table: Table, others: bool = False) -> DataFrame:
     if table.optional and set(table.optional).isdisjoint(stored.columns):
         stored = stored.withColumns(dict.fromkeys(table.optional, F.lit(None)))
-    return conform(stored, table.schema)
+    return conform(stored, table.schema, others)
 
 
-def scan_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def scan_parquet(spark: SparkSession, path: str, table: Table, others: bool = False) -> DataFrame:
     """Read a Parquet file or folder under a table's declared schema; fail if it lacks a column."""
-    return _declared(spark.read.parquet(path), table)
+    return _declared(spark.read.parquet(path), table, others)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -172,7 +172,7 @@ def stream_deduplicated_totals(
     table = VersionedTable(spark, f"{folder}/distinct_actions", feed.schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(table, batch, [ACTION_ID], batch_id)
+        append_unseen(table, batch, ACTION_ID, batch_id)
 
     return (
         maintain(table, feed, update, pace)

@@ -67,7 +67,7 @@ def test_quoted_fields_hold_tabs_and_escaped_quotes(spark, ragged):
 
 def test_columns_are_bound_by_name(spark, tmp_path):
     folder = write(tmp_path, "wide.tsv", "odd.name\tc\ta\tb", "0\t3\t1\t2", end="\r\n")
-    assert_rows(delimited.scan_tsv_raw(spark, folder, ABC), [("1", "2", "3")])
+    assert_rows(delimited.scan_tsv_raw(spark, folder, ABC), [("1", "2", "3", "0")])
     with pytest.raises(ValueError, match="missing the column.* d"):
         delimited.scan_tsv_raw(spark, folder, ["a", "d"])
 
@@ -166,6 +166,18 @@ def test_text_and_parquet_load_alike(spark, worked_dir, worked_text, job):
     assert spark.table("training_transactions").columns == from_parquet.columns
 
 
+def test_prepared_tables_keep_further_columns(spark, tmp_path, output_dir):
+    lines = [f"vendor.name\t{HEADER}", "Acme\t" + line("2016-01-05", "1")]
+    extracts.prepare_transactions_ragged_tsv(spark, write(tmp_path / "text", "wide.tsv", *lines))
+    vendors = "SELECT `vendor.name`, add_key FROM testing_transactions"
+    assert_rows(spark.sql(vendors), [("Acme", "0742_1_O_NO_NO")])
+
+    spark.table("raw_transactions").write.parquet(f"{output_dir}/contract_actions.parquet")
+    spark.catalog.dropTempView("testing_transactions")
+    extracts.prepare_transactions(spark, output_dir)
+    assert_rows(spark.sql(vendors), [("Acme", "0742_1_O_NO_NO")])
+
+
 def test_raw_extract_is_registered_and_optionally_cached(spark, worked_text):
     extracts.scan_tsv_raw(spark, worked_text, cache=True)
     assert spark.catalog.isCached("raw_transactions")
