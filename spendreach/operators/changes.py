@@ -50,10 +50,10 @@ def restated_totals(actions: DataFrame, changes: DataFrame) -> DataFrame:
 
     One pass over the actions gives both.
     """
-    superseded = changes.select(ACTION_ID).distinct().withColumn("is_new", F.lit(False))
-    before = lookup_join(actions, superseded, ACTION_ID, "left").withColumn("is_old", F.lit(True))
+    changed_ids = changes.select(ACTION_ID).distinct().withColumn("superseded", F.lit(True))
+    before = lookup_join(actions, changed_ids, ACTION_ID, "left").withColumn("is_old", F.lit(True))
     added = latest_changes(changes).where(~F.col("is_deleted"))
-    is_old, is_new = F.col("is_old"), F.col("is_new").isNull()
+    is_old, is_new = F.col("is_old"), F.col("superseded").isNull()
     return (
         before.unionByName(added, allowMissingColumns=True)
         .where(F.col(SIGNED).isNotNull() & has_pair())

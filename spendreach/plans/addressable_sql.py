@@ -119,11 +119,11 @@ sold AS (
     FROM actions WHERE fiscal_year IN (2014, 2015) AND contract_name IS NOT NULL GROUP BY ALL)
 SELECT contract, {dollars("was_in AND fiscal_year = 2015")} AS previous_obligations,
     {dollars("NOT is_in AND fiscal_year = 2015")} AS dropped_obligations,
-    {dollars("was_in AND is_in AND fiscal_year = 2016")}
-        - {dollars("was_in AND is_in AND fiscal_year = 2015")} AS market_growth,
+    CAST({dollars("was_in AND is_in AND fiscal_year = 2016")}
+        - {dollars("was_in AND is_in AND fiscal_year = 2015")} AS DECIMAL(28, 2)) AS market_growth,
     {dollars("NOT was_in AND fiscal_year = 2016")} AS gained_obligations,
-    previous_obligations - dropped_obligations + market_growth + gained_obligations
-        AS addressable_obligations
+    CAST(previous_obligations - dropped_obligations + market_growth + gained_obligations
+        AS DECIMAL(28, 2)) AS addressable_obligations
 FROM sold JOIN actions USING ({PAIR}) GROUP BY contract
 """
 

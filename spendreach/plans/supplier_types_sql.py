@@ -58,7 +58,8 @@ FROM older WHERE fiscal_year BETWEEN 2012 AND 2017 GROUP BY funding_agency_name,
 SET_ASIDE_CANDIDATES = f"""
 WITH {OLDER}
 SELECT {PAIR}, count(DISTINCT vend_dunsnumber) FILTER ({_IS_SMALL}) AS small_suppliers,
-    {dollars(_IS_SMALL)} AS small_obligations, {dollars()} - small_obligations AS other_obligations
+    {dollars(_IS_SMALL)} AS small_obligations,
+    {dollars(f"({_IS_SMALL}) IS NOT TRUE")} AS other_obligations
 FROM older WHERE fiscal_year = 2016 AND {HAS_PAIR} GROUP BY {PAIR}
 HAVING small_suppliers >= 2 AND other_obligations > small_obligations AND other_obligations > 0
 """

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from spendreach.schema import Table
 from spendreach.sources import files
 from spendreach.sources.delimited import named_lines
-from spendreach.sources.tables import table_path
+from spendreach.sources.tables import require_columns, table_path
 from spendreach.sources.versioned import VersionedTable
 
 # A backlog is worked off in batches of this size, which is also the most that a stop can cost.
@@ -47,8 +47,13 @@ class Pace:
 
 
 def table_feed(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
-    """The rows of a table's Parquet files as they arrive, under its declared schema."""
+    """The rows of a table's Parquet files as they arrive, under its declared schema.
+
+    If files are there already and lack a column, the stream does not start.
+    """
     path = table_path(folder, table.name)
+    if files.is_file(spark, path) or files.matches(spark, f"{path}/{{*,*/*}}.parquet"):
+        require_columns(spark.read.parquet(path).columns, table.schema.names)
     if files.is_file(spark, path):
         # Spark streams from a single file only if it is named by a pattern, which braces make it.
         path = f"{dirname(path)}/{{{basename(path)}}}"

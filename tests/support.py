@@ -102,9 +102,11 @@ def _close(found, wanted) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The result has the columns and rows that the statement gives on the folder's tables."""
+    """The result has the columns, types and rows that the statement gives on those tables."""
     expected = duck(folder).execute(sql)
-    assert result.columns == [column[0] for column in expected.description]
+    types = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
+    in_spark = {"varchar": "string", "integer": "int"}
+    assert result.dtypes == [(name, in_spark.get(kind, kind)) for name, kind in types]
     assert_rows(result, expected.fetchall())
 
 

@@ -4,6 +4,7 @@ import csv
 import io
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -261,6 +262,13 @@ def test_ingest_takes_each_file_once_across_restarts(spark, tmp_path, output_dir
     write(inbox, "second.tsv", HEADER, line("2016-03-01", "2"))
     write(inbox, "third.tsv", HEADER, line("2016-03-01", "2"))
     assert_rows(ingest(), [(2015, 1, 15), (2016, 3, 4)])
+
+    # Without its closing entries, the last batch looks as if a stop had come just after its write.
+    closing_entries = list(Path(output_dir).glob("*/_checkpoint/commits/*2*"))
+    assert closing_entries
+    for entry in closing_entries:
+        entry.unlink()
+    assert_rows(ingest(), [(2015, 1, 15), (2016, 3, 4)])
     assert_rows(stored(spark, output_dir, "quarantined_lines").drop("file_name"), BAD_LINES)
 
 
@@ -276,6 +284,8 @@ def test_ingested_actions_feed_the_other_streams_and_reports(spark, worked_text,
     assert_rows(addressable.addressable_spend(spark, output_dir), [("A", 2, 305), ("B", 1, 65)])
     monthly = upkeep.stream_addressable_spend(spark, output_dir)
     assert_rows(monthly.groupBy("contract").sum("addressable_obligations"), [("A", 305), ("B", 65)])
+    with pytest.raises(ValueError, match="action_id"):
+        upkeep.stream_deduplicated_totals(spark, output_dir)
 
 
 def test_refresh_replaces_one_year_and_no_other_file(spark, worked_dir, tmp_path):
@@ -294,3 +304,15 @@ def test_refresh_replaces_one_year_and_no_other_file(spark, worked_dir, tmp_path
         replaced = refresh("some", line("2015-01-05", "9"), line("2016-01-05", "7"), "2016-01-06")
         assert_rows(replaced, [(2015, 4, 320), (2016, 2, 7)])
     assert len(untouched) == 3 and other_years() == untouched
+
+
+def test_refresh_starts_over_if_the_first_load_was_cut_short(spark, worked_dir, tmp_path):
+    newer = write(tmp_path / "text", "newer.tsv", HEADER, line("2016-01-05", "7"))
+
+    def refresh():
+        return corrections.refresh_fiscal_year(spark, worked_dir, newer, output_dir=str(tmp_path))
+
+    whole, table = refresh().collect(), tmp_path / "contract_actions.parquet"
+    for file in [table / "_SUCCESS", *table.glob("fiscal_year=2015/*.parquet")]:
+        file.unlink()
+    assert_rows(refresh(), whole)
