@@ -8,7 +8,7 @@ known year from the years before, and then applied to all known years.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from spendreach.functions.money import tally, total
 from spendreach.functions.text import as_column
 from spendreach.schema import AMOUNT, PAIR
 from spendreach.sources.scratch import materialize
+from spendreach.sources.tables import local_table
 
 _FEATURES = ["rarity", "rare_run_rate"]
 
@@ -53,27 +54,24 @@ def _with_run_rate(history: DataFrame, actions: Column, dollars: Column, scale:
     return history.where(actions > 0).withColumns({"run_rate": run_rate, **features})
 
 
-def forecast_spend(history: DataFrame) -> DataFrame:
-    """A ``forecast`` in dollars for each pair of a :func:`pair_history`.
+def _fit(examples: DataFrame) -> PipelineModel:
+    miss = log_dollars("last_obligations") - F.col("run_rate")
+    examples = examples.select(*_FEATURES, miss.alias("label"))
+    # Two examples that call for no correction keep the fit steady when real ones are few or alike.
+    prior = local_table(examples.sparkSession, [(1.0, 0.0, 0.0), (0.0, 1.0, 0.0)], examples.schema)
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    regression = LinearRegression(solver="normal", fitIntercept=False)
+    return Pipeline(stages=[assembler, regression]).fit(examples.union(prior))
+
 
-    If no pair was bought before the last year there is nothing to fit, and that year is repeated.
-    """
+def forecast_spend(history: DataFrame) -> DataFrame:
+    """A ``forecast`` in dollars for each pair of a :func:`pair_history`."""
     count, dollars = F.col("earlier_count"), F.col("earlier_obligations")
     earlier, last = history.agg(tally(count), tally("last_count")).first()
-    known = _with_run_rate(
-        history,
-        count + F.col("last_count"),
-        dollars + F.col("last_obligations"),
-        last / max(earlier + last, 1),
-    )
-    if earlier:
-        miss = log_dollars("last_obligations") - F.col("run_rate")
-        examples = _with_run_rate(history, count, dollars, last / earlier).withColumn("label", miss)
-        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        regression = LinearRegression(solver="normal", fitIntercept=False)
-        known = Pipeline(stages=[assembler, regression]).fit(examples).transform(known)
-    else:
-        known = known.withColumn("prediction", F.lit(0.0))
+    model = _fit(_with_run_rate(history, count, dollars, last / max(earlier, 1)))
+
+    count, dollars = count + F.col("last_count"), dollars + F.col("last_obligations")
+    known = model.transform(_with_run_rate(history, count, dollars, last / max(earlier + last, 1)))
     forecast = F.expm1(F.greatest(F.col("run_rate") + F.col("prediction"), F.lit(0.0)))
     return known.select(*PAIR, "last_obligations", "actual_obligations", forecast.alias("forecast"))
 
