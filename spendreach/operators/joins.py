@@ -17,6 +17,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # Generous room for a value's slot, its padding and its share of the hash table.
 _BYTES_PER_VALUE = 24
 
+# The fraction of the rows from which the shares of their keys are estimated.
+_ESTIMATE_FROM = 0.01
+
 
 class Lookup:
     """A table of text and fixed-width columns, computed once and measured, to join many rows to.
@@ -56,10 +59,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     partition, so it spreads even identical rows and is the same when a lost task runs again.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(key).count()
+    # The estimate only decides where rows are joined. Every row is, however it turns out.
+    counts = rows.select(key).sample(_ESTIMATE_FROM, seed=0).groupBy(key).count()
     salts = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar())
     common = counts.select(key, salts.alias("_salts")).where(F.col("_salts") > 1)
-    # Each of these keys holds over 1/tasks of the rows, so there are fewer than `tasks` of them.
+    # Each of these keys has a share of over 1/tasks, so there are fewer than `tasks` of them.
     common = F.broadcast(materialize(common))
 
     # A null key matches nothing, so its rows may go anywhere.

@@ -139,8 +139,8 @@ def test_forecast_copes_with_a_single_pair(spark, tmp_path, days):
 
 
 @pytest.mark.parametrize("again", ["P_1", "P_2"])
-def test_forecast_stays_sane_when_two_pairs_differ_by_a_cent(spark, tmp_path, again):
-    sold = [("2013", "P_1", "100.00"), ("2013", "P_2", "100.01"), ("2015", again, "900.00")]
+def test_forecast_stays_sane_when_the_only_two_pairs_are_alike(spark, tmp_path, again):
+    sold = [(2013, "P_1", 50), (2013, "P_1", 50), (2013, "P_2", 101), (2015, again, 900)]
     actions = [action(0, f"{year}-01-05", None, pair, amount) for year, pair, amount in sold]
     folder = write_tables(tmp_path, contract_actions=actions)
     forecasts = [row.forecast for row in predictions.pair_spend_forecast(spark, folder).collect()]
