@@ -10,9 +10,7 @@ everything else (both codes null).
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendreach.functions.money import ratio, tally
@@ -23,37 +21,43 @@ from spendreach.sources.scratch import materialize
 SUGGESTED = "suggested_contract"
 
 
+def _ranking() -> Column:
+    """A value whose least is that of the likeliest vehicle, with ties going by label."""
+    return F.struct((-F.col("chance")).alias("against"), CONTRACT)
+
+
+def _refine(above: DataFrame, counts: DataFrame, level: list[str], prior: float) -> DataFrame:
+    """The ``chance`` of each vehicle seen in a group of the level, and the group's ``best``."""
+    group = Window.partitionBy(*level)
+    evidence = F.sum("seen").over(group) + prior
+    chance = (F.col("seen") + F.col("chance") * prior) / evidence
+    # Of the vehicles never seen in the group, only the favourite of the level above can win.
+    inherited = F.col("best").withField("against", F.col("best.against") * prior / evidence)
+    return (
+        counts.groupBy(*level, CONTRACT)
+        .agg(F.sum("count").alias("seen"))
+        .join(above, [*level[:-1], CONTRACT])
+        .select(*level, CONTRACT, chance.alias("chance"), inherited.alias("best"))
+        .withColumn("best", F.least("best", F.min(_ranking()).over(group)))
+    )
+
+
 def train(actions: DataFrame, prior_actions: float = 3.0) -> DataFrame:
     """Learn the rules. The level above weighs as much as ``prior_actions`` observed actions."""
     counts = materialize(vehicle_sales(actions).groupBy(CONTRACT, *PAIR).count())
-    seen = F.sum("count").alias("seen")
-    overall = counts.groupBy(CONTRACT).agg(seen)
-    overall = overall.select(CONTRACT, ratio("seen", counts.agg(seen).scalar()).alias("chance"))
-    # Ordered by "ranking", the likeliest vehicle comes first, and ties go by label.
-    ranking = F.struct((-F.col("chance")).alias("against"), CONTRACT)
-    chances = overall.withColumn("best", overall.agg(F.min(ranking)).scalar())
-    rules = [chances.select("best").distinct()]
-
-    for level in ([PSC], PAIR):
-        vehicles = Window.partitionBy(*level)
-        evidence = F.sum("seen").over(vehicles) + prior_actions
-        # Of the vehicles never seen here, only the favourite of the level above can win.
-        inherited = F.col("best").withField(
-            "against", F.col("best.against") * prior_actions / evidence
-        )
-        chance = (F.col("seen") + F.col("chance") * prior_actions) / evidence
-        chances = (
-            counts.groupBy(*level, CONTRACT)
-            .agg(seen)
-            .join(chances, [*level[:-1], CONTRACT])
-            .select(*level, CONTRACT, chance.alias("chance"), inherited.alias("best"))
-            .withColumn("best", F.least("best", F.min(ranking).over(vehicles)))
-        )
-        rules.append(chances.select(*level, "best").distinct())
-
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rules)
-    return stacked.select(
-        *PAIR, F.col("best")[CONTRACT].alias(SUGGESTED), (-F.col("best.against")).alias("chance")
+    all_sales = counts.agg(F.sum("count")).scalar()
+    overall = counts.groupBy(CONTRACT).agg(F.sum("count").alias("seen"))
+    overall = overall.select(CONTRACT, ratio("seen", all_sales).alias("chance"))
+    overall = overall.withColumn("best", overall.agg(F.min(_ranking())).scalar())
+    by_psc = _refine(overall, counts, [PSC], prior_actions)
+    by_pair = _refine(by_psc, counts, PAIR, prior_actions)
+
+    best = F.col("best")
+    return (
+        by_pair.unionByName(by_psc, allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
+        .select(*PAIR, best[CONTRACT].alias(SUGGESTED), (-best["against"]).alias("chance"))
+        .distinct()
     )
 
 

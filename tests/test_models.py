@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from spendreach.functions.dates import TESTING
+from spendreach.functions.dates import TESTING, TRAINING
 from spendreach.models import classifier, expansion, recommender
 from spendreach.models.segments import SHARES
 from spendreach.plans import predictions
@@ -110,6 +110,28 @@ def test_saved_rules_fall_back_from_pair_to_product_to_overall(spark, tmp_path,
     assert_rows(recommender.suggest(stored(spark, output_dir, "vehicle_rules"), pairs), expected)
 
 
+def test_each_rule_names_the_likeliest_of_all_vehicles(spark, sample_dir):
+    sold = sales(sample_dir, "training")
+    seen = defaultdict(Counter)
+    for contract, (psc, naics) in sold:
+        for group in ((None, None), (psc, None), (psc, naics)):
+            seen[group][contract] += 1
+
+    def chance(contract, psc, naics):
+        here = seen[psc, naics]
+        if psc is None:
+            return here[contract] / len(sold)
+        above = chance(contract, psc if naics else None, None)
+        return (here[contract] + 20 * above) / (here.total() + 20)
+
+    actions = Extract(spark, sample_dir).signed_in(TRAINING)
+    rules = recommender.train(actions, prior_actions=20).collect()
+    assert len(rules) == len(seen)
+    for *group, suggested, stated in rules:
+        highest = max(chance(contract, *group) for contract in seen[None, None])
+        assert (chance(suggested, *group), stated) == pytest.approx((highest, highest))
+
+
 def test_nothing_is_suggested_without_training_actions(spark, tmp_path):
     folder = write_tables(tmp_path, contract_actions=[action(0, "2016-01-05", "A", "P_1")])
     assert_rows(predictions.vehicle_recommender(spark, folder), [("P", "1", None, 0)])
