@@ -1,7 +1,8 @@
 """New pairs for each vehicle, from what the vehicles most like it sell.
 
-Every other vehicle votes for its own pairs with a weight equal to its similarity. All candidates
-are scored. A task scores one slice of the pairs for one block of vehicles, and only its best leave.
+Every other vehicle votes for its own pairs. A vote weighs the square of the voter's similarity, so
+that a few close neighbours count for more than many distant ones. All candidates are scored: a task
+takes one slice of the pairs for one block of vehicles, and only its best leave it.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ MODEL, BASELINE = "similar_vehicles", "most_sold"
 
 VOTES_PER_SLICE = 200_000
 
-# Weights are whole millionths, so scores and their ties do not depend on the order of summing.
-_FULL_WEIGHT = 10**6
+# Weights are whole billionths, so scores and their ties do not depend on the order of summing.
+_FULL_WEIGHT = 10**9
 
 _FINALISTS = f"method string, {CONTRACT} string, {PSC} string, {NAICS} string, score double"
 
@@ -53,10 +54,11 @@ def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
                 found += [(method, contract, *pairs[at], won) for at, won in best.items() if won]
         return pd.DataFrame(found)
 
+    similarity = F.col("similarity")
     neighbours = similarities(footprints).select(
         CONTRACT,
         "other",
-        F.floor(F.col("similarity") * _FULL_WEIGHT).alias("weight"),
+        F.floor(similarity * similarity * _FULL_WEIGHT).alias("weight"),
         bucket_of(blocks, CONTRACT).alias("block"),
         every_bucket(slices).alias("slice"),
     )

@@ -220,7 +220,7 @@ def suggestions_by_hand(folder, weight):
 
 
 def by_similarity(similarity):
-    return int(similarity * 10**6) + 1
+    return int(similarity * similarity * 10**9) + 1
 
 
 def test_expansion_beats_the_most_sold_pairs(spark, sample_dir, output_dir):
