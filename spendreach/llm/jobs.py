@@ -98,9 +98,9 @@ def quality_scores(
     spark: SparkSession, data_dir: str, *, threshold: float = quality.THRESHOLD
 ) -> DataFrame:
     """Score every document for quality, and say whether to keep it."""
-    docs = read_table(spark, data_dir, DOCUMENTS)
-    model = quality.fit_quality_model(docs, read_table(spark, data_dir, LABELS))
-    scored = quality.score_quality(docs, model, threshold)
+    viewed = quality.document_views(read_table(spark, data_dir, DOCUMENTS))
+    model = quality.fit_quality_model(viewed, read_table(spark, data_dir, LABELS))
+    scored = quality.score_views(viewed, model, threshold)
     return scored.select("doc_id", "score", "keep", "content_score", "metadata_score")
 
 

@@ -62,24 +62,33 @@ class QualityModel:
     pseudo_labels: dict[str, int] = field(default_factory=dict)  # How many each view was taught.
 
 
+def document_views(docs: DataFrame) -> DataFrame:
+    """A stored table of each document's ``doc_id`` and views, which is all that learning needs.
+
+    Reads ``text``, ``source``, ``lang`` and ``n_chars``; a null among the last three is a value
+    like any other.
+    """
+    return materialize(pack(docs, doc_id=F.col("doc_id"), **_views()).drop("row"))
+
+
 def fit_quality_model(
-    docs: DataFrame,
+    viewed: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     rounds: int = 3,
     per_round: int = 500,
     confidence: float = 0.97,
 ) -> QualityModel:
-    """Learn from at most ``max_examples`` documents with a ``quality`` label, and from all without.
+    """Learn from :func:`document_views`: ``max_examples`` with a ``quality`` label, all without.
 
     Each round lets a view hand over ``per_round`` more documents, in the proportions of the labels,
     provided it gives their label a chance of ``confidence``. They are chosen anew every round, so
     an early mistake can be taken back. Only features of these and of the sample reach the driver.
 
     Null and contradictory labels are ignored. If the rest are all alike, every document scores the
-    smoothed share of good ones; without labels that is 0.5.
+    smoothed share of good ones, which without labels is 0.5. So it does if there are too few labels
+    to show that either view predicts them.
     """
-    viewed = materialize(pack(docs, doc_id=F.col("doc_id"), **_views()).drop("row"))
     known = labelled_sample(viewed, labels, "quality", max_examples).toArrow().sort_by("doc_id")
     good = int(known["label"].to_numpy().sum())
     prior = log((good + 1) / (len(known) - good + 1))
@@ -87,7 +96,7 @@ def fit_quality_model(
         return QualityModel(prior)
 
     judged = labels.where(F.col("quality").isNotNull()).select("doc_id").distinct()
-    pool = materialize(viewed.join(judged, "doc_id", "left_anti").drop("doc_id"))
+    pool = materialize(viewed.join(judged, "doc_id", "left_anti").select(*_PUPILS))
     known = known.select([*_PUPILS, "label"])
     taught = dict.fromkeys(_PUPILS, known.slice(0, 0))
     for number in range(1, rounds + 1):
@@ -102,17 +111,25 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, the chance that a document is good, and ``keep`` if it reaches ``threshold``.
 
-    ``content_score`` and ``metadata_score`` give the chance by each view alone. Needs ``text``,
-    ``source``, ``lang`` and ``n_chars``; a null among the last three is a value like any other. A
-    text that is null or all white space scores 0. Rows are scored one by one, without a shuffle, so
-    repeated ones stay and tie.
+    ``content_score`` and ``metadata_score`` give the chance by each view alone. A text that is null
+    or all white space scores 0. Rows are scored one by one, without a shuffle, so repeated ones
+    stay and tie.
     """
+    return _scored(pack(docs, **_views()), model, threshold)
+
+
+def score_views(viewed: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """Like :func:`score_quality`, but from :func:`document_views`, so no text is read again."""
+    return _scored(pack(viewed, **{name: F.col(name) for name in _views()}), model, threshold)
+
+
+def _scored(packed: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     views = dict.fromkeys(_PUPILS, F.lit(model.prior))
     views |= {view: each.log_odds(F.col(view)) for view, each in model.views.items()}
     combined = _chance(F.col("content") + F.col("metadata") - model.prior)
-    score = F.when(F.col("row.text").rlike(r"\S"), combined).otherwise(0.0)
+    score = F.when(F.col("has_words"), combined).otherwise(0.0)
     return unpack(
-        pack(docs, **_views()).withColumns(views),
+        packed.withColumns(views),
         score=score,
         keep=score >= threshold,
         **{f"{view}_score": _chance(F.col(view)) for view in views},
@@ -120,7 +137,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
 
 def _views() -> dict[str, Column]:
-    return {"content": content_view(), "metadata": metadata_view()}
+    has_words = F.col("text").rlike(r"\S")
+    return {"content": content_view(), "metadata": metadata_view(), "has_words": has_words}
 
 
 def _chance(log_odds: Column) -> Column:

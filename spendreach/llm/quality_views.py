@@ -24,6 +24,9 @@ _WORD_KINDS = [r"[#$%&*<>\\^_{|}~]|[!?]{2}", r"\d", r"^[^\pL\pN]+$", r"\pL[.!?]$
 # Shares are taken as if a text had so many more plain words, so that one word decides little.
 _SMOOTHING_WORDS = 3
 
+# Repetition is counted within stretches of so many words, or any long book would look repetitive.
+_STRETCH_WORDS = 100
+
 
 def content_view() -> Column:
     """How much of ``text`` is symbols, shouting, fragments and repetition."""
@@ -58,10 +61,13 @@ def _content_values(texts: pa.Array) -> pa.ListArray:
 
 
 def _repeats(words: Words, width: int) -> np.ndarray:
-    """For each text, how many of its runs of ``width`` words have come before in it."""
-    starts = np.flatnonzero(words.owners[width - 1 :] == words.owners[: -(width - 1) or None])
+    """For each text, how many of its runs of ``width`` words came before in the same stretch."""
+    opens_stretch = batches.ranges(np.zeros_like(words.counts), words.counts) % _STRETCH_WORDS == 0
+    stretches = np.cumsum(opens_stretch) - 1
+    starts = np.flatnonzero(stretches[width - 1 :] == stretches[: -(width - 1) or None])
     hashes = np.zeros(len(starts), np.uint64)
     for at in range(width):
         hashes = (hashes + words.ids[starts + at].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    keys = np.sort(words.owners[starts] << 48 | (hashes >> 16).astype(np.int64))
-    return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 48, minlength=len(words.counts))
+    keys = np.sort(stretches[starts] << 32 | (hashes >> 32).astype(np.int64))
+    repeating = keys[1:][keys[1:] == keys[:-1]] >> 32
+    return np.bincount(words.owners[opens_stretch][repeating], minlength=len(words.counts))
