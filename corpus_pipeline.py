@@ -20,7 +20,8 @@ COLUMNS = DOCUMENTS.schema.names
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and blank ones among them."""
-    model = quality.fit_quality_model(docs, read_table(spark, sf_dir, LABELS))
+    labels = read_table(spark, sf_dir, LABELS)
+    model = quality.fit_quality_model(quality.document_views(docs), labels)
     return quality.score_quality(docs, model).where("keep").select(COLUMNS)
 
 
