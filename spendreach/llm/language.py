@@ -113,13 +113,11 @@ def fit_language_model(
     kernels with at most ``landmarks`` of them come to the driver. Languages share both equally, so
     rare ones are learned too; allow some tens of landmarks for each.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    counts = dict(usable.groupBy("lang").count().limit(landmarks + 1).collect())
-    if not counts:
-        return LanguageModel([])
+    counts = dict(docs.groupBy("lang").count().dropna().limit(landmarks + 1).collect())
     if len(counts) > min(landmarks, max_examples):
         raise ValueError("there are more languages than landmarks or examples")
-    examples = materialize(_examples(usable, counts, max_examples // len(counts)))
+    if not counts or (examples := _examples(docs, counts, max_examples // len(counts))).isEmpty():
+        return LanguageModel([])
     is_landmark = F.col("place") <= landmarks // len(counts)
 
     grams = batches.map_texts(_gram_lists, "array<int>", "text", run_bytes=_RUN_BYTES)
@@ -131,7 +129,8 @@ def fit_language_model(
 
     kernels = batches.map_texts(kernel_rows, "array<float>", "text", run_bytes=_RUN_BYTES)
     table = _in_order(examples.withColumns({"kernel": kernels, "chosen": is_landmark}).drop("text"))
-    kernel, languages = batches.lists_as_rows(table["kernel"]).astype(float), sorted(counts)
+    kernel = batches.lists_as_rows(table["kernel"]).astype(float)
+    languages = table["lang"].unique().to_pylist()
     is_language = table["lang"].to_numpy()[:, None] == np.array(languages, object)
     normal = kernel.T @ kernel + ridge * kernel[table["chosen"].to_numpy()]
     return LanguageModel(languages, basis, np.linalg.lstsq(normal, kernel.T @ is_language)[0])
@@ -160,8 +159,9 @@ def _examples(docs: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
     """Up to ``quota`` texts of each language, numbered in ``place``. No others are shuffled."""
     rates = F.map_from_arrays(F.lit(list(counts)), F.lit([quota / n for n in counts.values()]))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / 2.0**63
-    drawn = docs.where(draw <= rates[F.col("lang")]).select("lang", "text").distinct()
-    return top_per_group(drawn, ["lang"], [F.xxhash64("text")], quota)
+    drawn = docs.where((draw <= rates[F.col("lang")]) & F.col("text").rlike(_LETTER))
+    texts = drawn.select("lang", "text").distinct()
+    return materialize(top_per_group(texts, ["lang"], [F.xxhash64("text")], quota))
 
 
 def _gram_lists(texts: pa.Array) -> pa.ListArray:
