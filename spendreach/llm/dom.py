@@ -40,6 +40,9 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read a number of thousands of digits. Eight are past all code points already.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Blocks nested deeper than this become siblings, as they do in browsers.
 _DEEPEST = 128
 
@@ -79,7 +82,8 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of a page, however broken its markup. Elements without visible text are left out."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    # The empty comment ends any tag or comment that a page was cut off in, lest it read as text.
+    builder.feed(_LONG_NUMBER.sub(r"&#\1", html) + "<!---->")
     builder.close()
     return builder.root
 
