@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spendreach.llm.batches import map_texts, rows_as_lists
 from spendreach.llm.labels import labelled_sample
 from spendreach.llm.rows import pack, unpack
-from spendreach.llm.toxicity_features import STEM_LENGTHS, distinct_words, toxicity_features
+from spendreach.llm.toxicity_features import STEM_LENGTHS, distinct_words, feature_matrix
 from spendreach.operators.ranking import top_per_group
 from spendreach.sources.scratch import materialize
 
@@ -96,7 +96,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     if model.constant is not None:
         return unpack(pack(docs), score=F.lit(model.constant))
-    describe = partial(toxicity_features, model.stems)
+    describe = partial(feature_matrix, model.stems)
     features = map_texts(lambda texts: rows_as_lists(describe(texts)), "array<float>", "text")
     described = pack(docs, features=array_to_vector(features))
     scored = model.calibration.transform(_with_raw_score(described, model.trees))
@@ -154,5 +154,5 @@ def _least_log_odds(hits: Column, misses: Column) -> Column:
 
 def _out_of_fold(lexicons: list[dict[str, float]], texts: pa.Array, folds: pa.Array) -> pa.Array:
     members = [np.flatnonzero(folds.to_numpy() == fold) for fold in range(_FOLDS)]
-    features = list(map(toxicity_features, lexicons, map(texts.take, members)))
+    features = list(map(feature_matrix, lexicons, map(texts.take, members)))
     return rows_as_lists(np.concatenate(features)[np.argsort(np.concatenate(members))])

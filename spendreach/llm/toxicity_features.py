@@ -42,6 +42,7 @@ _LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "*")
 _DISGUISE = "|".join([r"[013457@$!*]\pL", *(letter * 3 for letter in string.ascii_lowercase)])
 _SEPARATORS = batches.ascii_except(string.ascii_letters + string.digits + "@$!*")
 _QUOTES = "!*¡¿«»‘’“”…"
+_MARKS = {"exclamation": "!", "question": "?", "asterisk": "*"}
 
 
 def distinct_words(texts: pa.Array) -> pa.ListArray:
@@ -53,28 +54,39 @@ def distinct_words(texts: pa.Array) -> pa.ListArray:
     return batches.lists_of(plain.dictionary.take(entries), owners, len(texts))
 
 
-def toxicity_features(stems: Mapping[str, float], texts: pa.Array) -> np.ndarray:
-    """One row of features per text, given the learned stems' weights; zeros if it is empty."""
+def toxicity_features(stems: Mapping[str, float], texts: pa.Array) -> dict[str, np.ndarray]:
+    """Each feature's value for every text, given the learned stems' weights; 0 for empty texts."""
     words = Words.split(texts, _SEPARATORS)
     plain, is_disguised = _plain_spelling(words.vocabulary)
-    weight = words.each(_stem_weights(plain, stems))
+    weight, disguised = words.each(_stem_weights(plain, stems)), words.each(is_disguised)
     insult = words.each(_is_one_of(plain, [*INSULTS, *(f"{word}s" for word in INSULTS)]))
-    strong, disguised = weight >= _STRONG, words.each(is_disguised)
-    abusive, addressing = insult | strong, words.each(_is_one_of(plain, SECOND_PERSON))
+    abusive = insult | (weight >= _STRONG)
+    second_person = words.each(_is_one_of(plain, SECOND_PERSON))
     lengths = words.each(pc.utf8_length(words.vocabulary))
 
-    hits = [words.total(each) for each in (insult, abusive, insult | (weight > 0), weight)]
-    signs = [
-        abusive & _is_near(addressing, words.owners),
-        addressing,
-        words.each(pc.utf8_is_upper(words.vocabulary)) & (lengths > 1),
-        disguised,
-        disguised & abusive,
-        lengths == 1,
-    ]
-    marks = [pc.count_substring(texts, mark).to_numpy() for mark in "!?*"]
-    counts = np.column_stack([*hits, *map(words.total, signs), *marks])
-    return np.column_stack([counts / np.maximum(words.counts, 1)[:, None], *hits])
+    lexicons = {
+        "insult": insult,
+        "abusive": abusive,
+        "suspect": insult | (weight > 0),
+        "stem_weight": weight,
+    }
+    manners = {
+        "aimed_abuse": abusive & _is_near(second_person, words.owners),
+        "second_person": second_person,
+        "capitals": words.each(pc.utf8_is_upper(words.vocabulary)) & (lengths > 1),
+        "disguise": disguised,
+        "disguised_abuse": disguised & abusive,
+        "single_letter": lengths == 1,
+    }
+    counts = {name: words.total(values) for name, values in (lexicons | manners).items()}
+    counts |= {name: pc.count_substring(texts, mark).to_numpy() for name, mark in _MARKS.items()}
+    rates = {f"{name}_rate": count / np.maximum(words.counts, 1) for name, count in counts.items()}
+    return rates | {f"{name}_count": counts[name] for name in lexicons}
+
+
+def feature_matrix(stems: Mapping[str, float], texts: pa.Array) -> np.ndarray:
+    """:func:`toxicity_features` with a row per text."""
+    return np.column_stack(list(toxicity_features(stems, texts).values()))
 
 
 def _plain_spelling(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
