@@ -6,6 +6,8 @@ content view knows only what the words are like, and the metadata view knows not
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 from spendreach.llm import batches
 from spendreach.llm.batches import Words
 
-CODES = 256
+# For source, language, size and line length.
+_CODES_PER_CATEGORY = [256, 64, 32, 64]
+CODES = sum(_CODES_PER_CATEGORY)
 
 # Kinds of word whose share tells prose from junk: those with a symbol or a doubled mark, with a
 # digit, without letters or digits, and at the end of a sentence.
@@ -39,10 +43,12 @@ def metadata_view() -> Column:
     size = F.log1p(F.greatest("n_chars", F.lit(0)))
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     lines = F.log1p(F.coalesce(breaks, F.lit(0)))
-    categories = [F.col("source"), F.col("lang"), F.floor(size), F.floor(2 * (size - lines))]
-    codes = (F.pmod(F.hash(F.lit(at), value), F.lit(CODES)) for at, value in enumerate(categories))
-    values = F.array(size, lines).cast("array<float>")
-    return F.struct(values.alias("values"), F.array(*codes).alias("codes"))
+    # Sizes count as categories too, so one far outside the examples is no evidence either way.
+    categories = [F.hash("source"), F.hash("lang"), F.floor(size), F.floor(2 * (size - lines))]
+    firsts = accumulate(_CODES_PER_CATEGORY, initial=0)
+    codes = [F.pmod(x, n) + first for x, n, first in zip(categories, _CODES_PER_CATEGORY, firsts)]
+    values = F.array().cast("array<float>")
+    return F.struct(values.alias("values"), F.array(*codes).cast("array<int>").alias("codes"))
 
 
 def _content_values(texts: pa.Array) -> pa.ListArray:
