@@ -8,8 +8,8 @@ import logging
 import re
 import time
 from collections.abc import Callable, Sequence
-from datetime import date
-from types import NoneType, UnionType
+from datetime import date, datetime
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from spendreach.plans import (
     vehicles,
 )
 from spendreach.sources import scratch
-from spendreach.sources.tables import write_table
+from spendreach.sources.tables import TABLE_SETTING, write_table
 from spendreach.streaming import upkeep
 
 log = logging.getLogger(__name__)
@@ -49,11 +49,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that the job modules define."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -67,8 +67,8 @@ def _value_options(annotation: Any) -> dict[str, Any]:
         return {**_value_options(get_args(annotation)[0]), "nargs": "+"}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if annotation is date:
-        return {"type": date.fromisoformat}
+    if annotation in (date, datetime):
+        return {"type": annotation.fromisoformat}
     if hasattr(annotation, "parse"):
         return {"type": annotation.parse, "help": _plain(annotation.parse)}
     return {"type": annotation}
@@ -89,32 +89,44 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, default=default, **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("spendreach", description="Procurement spend analytics.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    """The parser for all jobs of the modules."""
+    parser = argparse.ArgumentParser("spendreach", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = _plain(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
         for parameter in parameters:
             _add_parameter(command, parameter)
+        command.add_argument(
+            "--read",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("TABLE", "LOCATION"),
+            help="In a batch job, read one of the input tables from another place",
+        )
         command.add_argument("--result-dir", help=f"Store the whole result there, as {name}_result")
         command.add_argument("--show", type=int, default=20, help="Rows to print. Default: 20")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job. Master, memory and other settings come from ``spark-submit`` or its defaults."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, result_dir, rows_shown = (options.pop(key) for key in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spendreach").setLevel(logging.INFO)
 
     builder = SparkSession.builder.appName(f"spendreach {name}").config("spark.ui.enabled", "false")
     spark, started = builder.getOrCreate(), time.monotonic()
+    for table, location in options.pop("read"):
+        spark.conf.set(TABLE_SETTING + table, location)
     with scratch.scope(spark):
-        result = jobs()[name](spark, **options)
+        result = jobs(modules)[name](spark, **options)
         if result_dir:
             result = write_table(result, result_dir, f"{name}_result")
         result.show(rows_shown, truncate=40)

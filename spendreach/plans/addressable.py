@@ -30,14 +30,18 @@ def addressable_spend(
     contracts: Sequence[str] | None = None,
     profile: Profile | None = None,
     label: str = LABEL,
+    actions: str | None = None,
 ) -> DataFrame:
     """For each vehicle, everyone's testing-period spend on the pairs it sold in training.
 
     ``contracts`` limits the vehicles reported on, never the market. With a ``profile``, only the
     spend that went to suppliers of exactly that profile counts. ``label`` is the column that names
-    an action's vehicle: ``contract_name`` or ``official_bic_contract``.
+    an action's vehicle: ``contract_name`` or ``official_bic_contract``. ``actions`` is the location
+    of any table of actions to use in place of the folder's, such as a corrected one.
     """
-    learned, market = footprints_and_market(spark, data_dir, training, testing, contracts, label)
+    learned, market = footprints_and_market(
+        spark, data_dir, training, testing, contracts, label, actions
+    )
     if profile is None:
         return addressability.addressable_by_pair(learned, market)
     keys = footprints.addressability_matrix(learned, profile)

@@ -38,9 +38,10 @@ def footprints_and_market(
     testing: Period,
     contracts: Sequence[str] | None = None,
     label: str = LABEL,
+    actions: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The footprints learned in the training period, and all actions of the testing period."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, data_dir, path=actions)
     return _learn(extract.signed_in(training), contracts, label), extract.signed_in(testing)
 
 

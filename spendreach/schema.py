@@ -35,12 +35,14 @@ EIGHT_A = "eight_a_flag"
 CATEGORY = "level_1_category"
 AMOUNT = "dollars_obligated"
 REPORTED = "reported_at"
+WITHDRAWN = "is_deleted"
 
 CONTRACT_ID = "unique_contract_id"
 TIER = "tier"
 
 ROW_INDEX = "row_index"
 AWARD_ID = "a_aid_acontid_piid"
+DESCRIPTION = "cd_descofcontreq"
 FUNDING_AGENCY = "funding_agency_name"
 SUPPLIER = "vend_dunsnumber"
 LEGACY_AMOUNT = "obligatedamount"
@@ -66,7 +68,7 @@ LEGACY_COLUMNS = [
     "ag_name",
     "bureau_name",
     "cd_contactiontype",
-    "cd_descofcontreq",
+    DESCRIPTION,
     FUNDING_AGENCY,
     NAICS,
     LEGACY_AMOUNT,
@@ -86,7 +88,7 @@ def declare(columns: list[str], **types: DataType) -> StructType:
 class Table(NamedTuple):
     """A stored table's name, and the columns that a reader requires of it.
 
-    The ``optional`` ones may be absent all together, and are then read as null.
+    An ``optional`` one may be absent if those after it are too, and is then read as null.
     """
 
     name: str
@@ -117,7 +119,7 @@ CHANGES = Table(
             StructField(ACTION_ID, LongType()),
             StructField("change_id", LongType()),
             StructField("changed_at", TimestampNTZType()),
-            StructField("is_deleted", BooleanType()),
+            StructField(WITHDRAWN, BooleanType()),
             *ACTIONS.schema,
         ]
     ),

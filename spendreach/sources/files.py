@@ -41,6 +41,17 @@ def list_sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
     return {name: size for name, size in sizes if name.endswith(suffix)}
 
 
+def move_into(spark: SparkSession, folder: str, pattern: str, target: str) -> None:
+    """Move the files that fit a pattern from below one folder to the same places below another."""
+    file_system, source = resolve(spark, folder)
+    below = len(file_system.makeQualified(source).toString())
+    for status in file_system.globStatus(source.suffix(f"/{pattern}")) or []:
+        path = status.getPath()
+        moved = spark._jvm.org.apache.hadoop.fs.Path(target + path.toString()[below:])
+        if not (file_system.mkdirs(moved.getParent()) and file_system.rename(path, moved)):
+            raise OSError(f"{path} could not be moved to {moved}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     file_system, path = resolve(spark, location)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import takewhile
 from posixpath import basename, dirname
 
 import pyarrow as pa
@@ -15,11 +16,15 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 from spendreach.functions.dates import Period, parse_dates
 from spendreach.functions.money import parse_amounts
 from spendreach.functions.text import quoted
-from spendreach.schema import ACTIONS, FISCAL_YEAR, MONEY, Table
+from spendreach.schema import ACTIONS, FISCAL_YEAR, MONEY, WITHDRAWN, Table
 from spendreach.sources import files, scratch
+from spendreach.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# Followed by a table's name, this setting says where batch jobs are to read that table.
+TABLE_SETTING = "spark.spendreach.table."
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table of that name lives in a folder."""
@@ -56,29 +61,52 @@ def _converted(field: StructField, stored: DataType) -> Column | str:
 
 
 def _declared(stored: DataFrame, table: Table, others: bool = False) -> DataFrame:
-    if table.optional and set(table.optional).isdisjoint(stored.columns):
-        stored = stored.withColumns(dict.fromkeys(table.optional, F.lit(None)))
+    for name in takewhile(lambda name: name not in stored.columns, reversed(table.optional)):
+        stored = stored.withColumn(name, F.lit(None))
     return conform(stored, table.schema, others)
 
 
 def scan_parquet(spark: SparkSession, path: str, table: Table, others: bool = False) -> DataFrame:
-    """Read a Parquet file or folder under a table's declared schema; fail if it lacks a column."""
-    return _declared(spark.read.parquet(path), table, others)
+    """Read a Parquet file or folder under a table's declared schema; fail if it lacks a column.
+
+    Of a versioned table it reads the current rows, without any that are marked as withdrawn.
+    """
+    versioned = VersionedTable(spark, path)
+    stored = versioned.read() if versioned.version else spark.read.parquet(path)
+    if versioned.version and WITHDRAWN in set(stored.columns) - set(table.schema.names):
+        stored = stored.where(~F.col(WITHDRAWN))
+    return _declared(stored, table, others)
+
+
+def input_path(spark: SparkSession, folder: str, table: Table) -> str:
+    """Where an input lies: in the folder, unless the session names another place for it."""
+    return spark.conf.get(TABLE_SETTING + table.name, None) or table_path(folder, table.name)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one of the declared tables from a folder of tables."""
-    return scan_parquet(spark, table_path(folder, table.name), table)
+    return scan_parquet(spark, input_path(spark, folder, table), table)
 
 
 class Extract:
-    """The stored contract actions under their declared schema, to be read period by period."""
+    """The stored contract actions under their declared schema, to be read period by period.
+
+    ``path`` names any other table of actions to read instead. ``others`` keeps undeclared columns.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table = ACTIONS) -> None:
-        path = table_path(folder, table.name)
-        self._table, self._stored = table, spark.read.parquet(path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: Table = ACTIONS,
+        path: str | None = None,
+        others: bool = False,
+    ) -> None:
+        path = path or input_path(spark, folder, table)
+        self.whole = scan_parquet(spark, path, table, others=True)
+        self._columns = ["*"] if others else table.schema.names
         # An ordinary column of that name need not be the year of signing, so it is not relied on.
-        self._is_divided = FISCAL_YEAR in self._stored.columns and files.matches(
+        self._is_divided = FISCAL_YEAR in self.whole.columns and files.matches(
             spark, f"{path}/{FISCAL_YEAR}=*"
         )
 
@@ -88,13 +116,13 @@ class Extract:
         The dates are pushed to the scan. If the table is divided by fiscal year, the files of other
         years are not opened at all.
         """
-        stored, wanted = self._stored, period.contains()
+        wanted = period.contains()
         for other in more:
             wanted |= other.contains()
         if self._is_divided:
             years = {year for each in (period, *more) for year in each.fiscal_years}
-            stored = stored.where(F.col(FISCAL_YEAR).isin(sorted(years)))
-        return _declared(stored, self._table).where(wanted)
+            wanted &= F.col(FISCAL_YEAR).isin(sorted(years))
+        return self.whole.where(wanted).select(self._columns)
 
 
 def register_table(rows: DataFrame, name: str, cache: bool = False) -> DataFrame:

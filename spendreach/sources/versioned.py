@@ -13,24 +13,39 @@ from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendreach.sources import files
-from spendreach.sources.tables import local_table
 
 SMALL_FILE_BYTES = 4 * 2**20
 MOST_SMALL_FILES = 100
 
+# Superseded files stay for so many further updates, for the sake of readers still at work.
+GRACE_VERSIONS = 10
+
 
 class VersionedTable:
-    """The table in the folder ``path``. Readers of a table that has rows may omit the schema."""
+    """The table in the folder ``path``. Readers of a table that has rows may omit the schema.
+
+    With ``ranged_by``, a whole-number column without nulls, the list also notes its least and
+    greatest value in each new file, so that an update need not open the others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-        self._head = {"version": 0, "batch_id": -1, "files": {}}
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        ranged_by: str | None = None,
+    ) -> None:
+        self.spark, self.path, self.schema, self.ranged_by = spark, path, schema, ranged_by
+        self._head = {"version": 0, "batch_id": -1, "files": {}, "ranges": {}}
         versions = files.list_sizes(spark, f"{path}/versions", ".json")
         if versions:
-            self._head = json.loads(files.read_text(spark, f"{path}/versions/{max(versions)}"))
+            self._head |= json.loads(files.read_text(spark, f"{path}/versions/{max(versions)}"))
+        # The files that this object wrote, each with the last version that it was part of.
+        self._own_files: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -42,6 +57,16 @@ class VersionedTable:
         """The files in use. Any others under ``data/`` are superseded and may be cleared away."""
         return [f"{self.path}/{file}" for file in self._head["files"]]
 
+    @property
+    def file_names(self) -> set[str]:
+        """The names of the files in use."""
+        return set(map(basename, self._head["files"]))
+
+    @property
+    def ranges(self) -> dict[str, list[int]]:
+        """The least and greatest ``ranged_by`` value per file name, where they are known."""
+        return self._head["ranges"]
+
     def holds(self, batch_id: int) -> bool:
         """Whether that batch of the stream feeding this table is already in it."""
         return batch_id <= self._head["batch_id"]
@@ -52,29 +77,53 @@ class VersionedTable:
         if self.schema is None:
             return self.spark.read.parquet(*paths)
         if not paths:
-            return local_table(self.spark, [], self.schema)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def commit(
         self, rows: DataFrame, replacing: Collection[str] = (), batch_id: int | None = None
     ) -> None:
-        """In one step, add the rows, retire the files named in ``replacing`` and note the batch."""
+        """In one step, add the rows, drop the files named in ``replacing`` and note the batch."""
         folder = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
-        written = files.list_sizes(self.spark, f"{self.path}/{folder}", ".parquet")
-        sizes = self._head["files"] | {f"{folder}/{name}": size for name, size in written.items()}
+        listed = files.list_sizes(self.spark, f"{self.path}/{folder}", ".parquet")
+        written = {f"{folder}/{name}": size for name, size in listed.items()}
+        sizes, ranges = self._head["files"] | written, self.ranges | self._ranges_in(folder)
         head = {
             "version": self.version + 1,
             "batch_id": self._head["batch_id"] if batch_id is None else batch_id,
             "files": {file: n for file, n in sizes.items() if basename(file) not in replacing},
+            "ranges": {name: ends for name, ends in ranges.items() if name not in replacing},
         }
         location = f"{self.path}/versions/{head['version']:012d}.json"
         files.create_text(self.spark, location, json.dumps(head))
         self._head = head
+        still_used = (self._own_files.keys() | written) & head["files"].keys()
+        self._own_files |= dict.fromkeys(still_used, self.version)
+
+    def _ranges_in(self, folder: str) -> dict[str, list[int]]:
+        if not self.ranged_by:
+            return {}
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+        ends = F.array(F.min(self.ranged_by), F.max(self.ranged_by))
+        return dict(rows.groupBy("_metadata.file_name").agg(ends).collect())
 
     def compact(self) -> None:
         """Rewrite the small files that frequent updates leave as a few, once they have piled up."""
         sizes = self._head["files"]
         small = {basename(file) for file, size in sizes.items() if size < SMALL_FILE_BYTES}
         if len(small) > MOST_SMALL_FILES:
-            self.commit(self.read(small).hint("rebalance"), small)
+            rows, key = self.read(small), self.ranged_by
+            self.commit(rows.repartitionByRange(key) if key else rows.hint("rebalance"), small)
+
+    def retire(self, grace: int = GRACE_VERSIONS) -> None:
+        """Delete the files that this object wrote and has since superseded ``grace`` updates ago.
+
+        A running stream thus stays bounded. Files of earlier runs are never deleted.
+        """
+        for file, last_used in list(self._own_files.items()):
+            if self.version - last_used > grace:
+                file_system, path = files.resolve(self.spark, f"{self.path}/{file}")
+                file_system.delete(path, False)
+                del self._own_files[file]

@@ -12,7 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendreach import schema
@@ -105,7 +106,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The result has the columns, types and rows that the statement gives on those tables."""
     expected = duck(folder).execute(sql)
     types = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
-    in_spark = {"varchar": "string", "integer": "int"}
+    in_spark = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
     assert result.dtypes == [(name, in_spark.get(kind, kind)) for name, kind in types]
     assert_rows(result, expected.fetchall())
 
@@ -115,6 +116,25 @@ def stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all tables that a block writes, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded)
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
