@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendreach.functions.delimiters import is_csv_record, without_carriage_return
 from spendreach.operators.ranking import running_total
 from spendreach.sources.scratch import materialize
 
 
 def stitch_records(text: DataFrame) -> DataFrame:
-    """The text of each ``record`` after the header, from a text source split at line feeds."""
+    """The text of each ``record``, headers too, from a text source split at line feeds.
+
+    A stray or unclosed quote would join all later lines into one record, so it fails the job.
+    """
     quote_count = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     # The numbers rise along each block of a file. They are stored, so that they hold from here on.
     lines = materialize(
@@ -28,13 +32,22 @@ def stitch_records(text: DataFrame) -> DataFrame:
     )
     block, quotes = F.col("block"), F.col("quotes")
     starts_record = (F.col("running") - quotes) % 2 == 0
+    ends_record = F.col("running") % 2 == 0
+    # With the quotes that other lines open and close for it, every line is a record by itself.
+    alone = F.concat(
+        F.when(starts_record, "").otherwise('"'),
+        without_carriage_return(F.col("value")),
+        F.when(ends_record, "").otherwise('"'),
+    )
+    complaint = F.raise_error(F.concat(F.lit("a stray or unclosed quote in "), "file"))
+    is_sound = is_csv_record(alone) & (F.col("group_total") % 2 == 0)
+    starts = F.when(is_sound, starts_record.cast("int")).otherwise(complaint)
     marked = running_total(lines, ["file"], block, ["number"], quotes).select(
-        "file", block, "number", "value", starts_record.cast("int").alias("starts")
+        "file", block, "number", "value", starts.alias("starts")
     )
     in_order = F.sort_array(F.collect_list(F.struct(block, "number", "value")))
     return (
         running_total(materialize(marked), ["file"], block, ["number"], F.col("starts"))
-        .where(F.col("running") > 1)
         .groupBy("file", "running")
         .agg(F.array_join(in_order["value"], "\n").alias("record"))
         .select("record")
