@@ -25,12 +25,13 @@ class Lookup:
     """A table of text and fixed-width columns, computed once and measured, to join many rows to.
 
     Up to ``spark.spendreach.maxBroadcastBytes`` it is broadcast, and the rows are never shuffled.
-    Beyond that both sides are shuffled, with the common keys salted.
+    Beyond that both sides are shuffled, with the common keys salted. Say ``is_stored`` of a table
+    that has been written already, to spare a second copy.
     """
 
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, is_stored: bool = False) -> None:
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._table = materialize(table)
+        self._table = table if is_stored else materialize(table)
         self._is_small = _size_in_memory(self._table) <= limit
 
     def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -30,14 +30,22 @@ def pair_shares(market: DataFrame, vehicles: DataFrame, factors: Sequence[str] =
     flag in ``factors``, ``<flag>_yes_value``, ``_yes_count``, ``_no_value`` and ``_no_count`` split
     the pair's market, and ``<flag>_own_count`` counts the vehicle's own ``YES`` actions.
 
-    The sums behind the result are stored, so it is cheap to read more than once.
+    The result is stored, so it is cheap to read more than once.
     """
+    return materialize(_shares(_sums(market.where(has_pair()), vehicles, factors), factors))
+
+
+def _sums(market: DataFrame, vehicles: DataFrame, factors: Sequence[str] = ()) -> DataFrame:
+    """A stored table of ``actions`` and ``dollars`` per pair, owner and answer to each factor."""
     answers = [factor_answer(flag).alias(flag) for flag in factors]
-    groups = materialize(
-        with_owners(market.where(has_pair()), vehicles)
+    return materialize(
+        with_owners(market, vehicles)
         .groupBy(*PAIR, CONTRACT, COUNTED, *answers)
         .agg(F.count("*").alias("actions"), total().alias("dollars"))
     )
+
+
+def _shares(groups: DataFrame, factors: Sequence[str] = ()) -> DataFrame:
     of_vehicle = [total("dollars").alias("obligations"), tally("actions").alias("contract_count")]
     of_pair = [total("dollars").alias("market_obligations"), tally("actions").alias("total_count")]
     for flag in factors:
@@ -53,8 +61,9 @@ def pair_shares(market: DataFrame, vehicles: DataFrame, factors: Sequence[str] =
 
 def pair_proportions(market: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Pair shares with ``proportion``: the vehicle's dollars over those of the entire market."""
-    proportion = ratio("obligations", market.agg(total()).scalar())
-    return pair_shares(market, vehicles).select(
+    groups = _sums(market, vehicles)
+    proportion = ratio("obligations", groups.where(COUNTED).agg(total("dollars")).scalar())
+    return _shares(groups.where(has_pair())).select(
         CONTRACT,
         *PAIR,
         "obligations",

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from spendreach.functions.money import tally, total
 from spendreach.operators.addressability import ADDRESSABLE, PAIR_COUNT, market_by_pair
+from spendreach.operators.joins import Lookup
 from spendreach.operators.market_share import pair_frequency
 from spendreach.operators.ranking import running_total
 from spendreach.schema import CONTRACT, PAIR, SIZE
+from spendreach.sources.scratch import materialize
 
 TRIM_PERCENT = 5
 
@@ -77,9 +79,11 @@ def trim_thresholds(
 
 
 def mark_kept(shares: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add each pair's ``threshold`` from :func:`trim_thresholds`, and whether it ``is_kept``."""
+    """Add each pair's ``threshold`` and whether it ``is_kept``, from stored ``trim_thresholds``."""
     group = [column for column in thresholds.columns if column in shares.columns]
-    marked = shares.join(thresholds, group)
+    key = F.to_json(F.struct(*group))
+    lookup = Lookup(thresholds.withColumn("group", key).drop(*group), is_stored=True)
+    marked = lookup.join_to(shares.withColumn("group", key), "group").drop("group")
     return marked.withColumn("is_kept", F.col("frequency") >= F.col("lowest_kept"))
 
 
@@ -87,7 +91,7 @@ def quantile_trim(
     shares: DataFrame, percent: float = TRIM_PERCENT, group: Sequence[str] = (CONTRACT,)
 ) -> DataFrame:
     """Drop the pairs strictly below their vehicle's percentile. Ties with it stay."""
-    return mark_kept(shares, trim_thresholds(shares, percent, group)).where("is_kept")
+    return mark_kept(shares, materialize(trim_thresholds(shares, percent, group))).where("is_kept")
 
 
 def trim_sensitivity(shares: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -139,7 +143,7 @@ def trimmed_addressable_spend(
     """Per vehicle, its pairs and a later market's dollars on them, before and after the trim."""
     kept = F.col("is_kept")
     return (
-        mark_kept(shares, trim_thresholds(shares, percent))
+        mark_kept(shares, materialize(trim_thresholds(shares, percent)))
         .select(CONTRACT, *PAIR, kept)
         .join(market_by_pair(market), PAIR, "left")
         .groupBy(CONTRACT)

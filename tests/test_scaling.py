@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spendreach.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
 from spendreach.operators.prepare import with_fiscal_year
-from spendreach.plans import addressable, archive, extracts, keys, strategy, supplier_types
-from spendreach.schema import ACTIONS
+from spendreach.plans import addressable, archive, extracts, keys, shares, strategy, supplier_types
+from spendreach.schema import ACTIONS, PSC
 from spendreach.sources.tables import read_table, write_table
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings, written_plans
 
 ALWAYS_SHUFFLE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
@@ -84,6 +84,26 @@ def test_other_years_of_a_divided_table_are_skipped(spark, worked_dir, output_di
     write_table(actions, output_dir, ACTIONS.name, by_year=True)
     explained = plan(addressable.addressable_spend(spark, output_dir))
     assert re.findall(r"PartitionFilters: \[[^\]]*= (\d+)\)\]", explained) == ["2015", "2016"]
+    prepared = plan(extracts.prepare_transactions(spark, output_dir))
+    assert re.search(r"PartitionFilters: \[fiscal_year\S+ IN \(2015,2016\)\]", prepared)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "pair_joins"),
+    [
+        (shares.pair_proportions, 1, 1),
+        (shares.small_business_report, 1, 1),
+        (shares.flagged_total, 1, 1),
+        (shares.trim_order_comparison, 1, 1),
+        (shares.trimmed_addressable_spend, 2, 2),
+    ],
+)
+def test_shares_are_joined_once_and_never_by_vehicle(spark, worked_dir, job, scans, pair_joins):
+    with settings(spark, ALWAYS_SHUFFLE), written_plans() as plans:
+        plans.append(plan_of(job(spark, worked_dir)))
+    explained = "".join(plans)
+    assert explained.count("FileScan parquet [date_signed") == scans
+    assert re.findall(r"SortMergeJoin \[(\w+)", explained) == [PSC] * pair_joins
 
 
 @pytest.mark.parametrize(
