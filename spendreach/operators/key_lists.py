@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendreach.functions.keys import SEPARATOR, add_key, has_pair, pair_key
-from spendreach.functions.money import total
+from spendreach.functions.money import or_zero, total
 from spendreach.functions.text import blank_to_null, present
 from spendreach.operators.addressability import ADDRESSABLE, market_by_pair
 from spendreach.operators.joins import Lookup, lookup_join
@@ -34,10 +34,9 @@ def match_keys(market: DataFrame, key_lists: DataFrame) -> DataFrame:
 
 def price_key_lists(key_lists: DataFrame, market: DataFrame, key: Column) -> DataFrame:
     """Per list, its distinct keys, those that equal some action's ``key``, and their dollars."""
-    prices = market.where(has_pair()).groupBy(key.alias(KEY_TEXT)).agg(total().alias("price"))
     entries = key_lists.select("list_id", blank_to_null(KEY_TEXT).alias(KEY_TEXT)).distinct()
     return (
-        lookup_join(entries, prices, KEY_TEXT, "left")
+        lookup_join(entries, _prices(market, key.alias(KEY_TEXT)), KEY_TEXT, "left")
         .groupBy("list_id")
         .agg(
             F.count(KEY_TEXT).alias("key_count"),
@@ -47,6 +46,21 @@ def price_key_lists(key_lists: DataFrame, market: DataFrame, key: Column) -> Dat
     )
 
 
+def price_entries(entries: DataFrame, key: str, market: DataFrame) -> DataFrame:
+    """Add ``key_value``, the market's dollars on the five-field key in the column ``key``.
+
+    It is 0 for a key that matches nothing. An empty or null entry is padding, and both are null.
+    """
+    prices = _prices(market, add_key().alias(key))
+    priced = lookup_join(entries.withColumn(key, blank_to_null(key)), prices, key, "left")
+    value = F.when(F.col(key).isNotNull(), or_zero("price"))
+    return priced.select(*entries.columns, value.alias("key_value"))
+
+
+def _prices(market: DataFrame, key: Column) -> DataFrame:
+    return market.where(has_pair()).groupBy(key).agg(total().alias("price"))
+
+
 def audit_key_lists(key_lists: DataFrame, market: DataFrame) -> DataFrame:
     """The listed keys that match no action, each with a ``repaired_key`` if a simple repair does.
 

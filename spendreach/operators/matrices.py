@@ -3,40 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendreach.functions.keys import SEPARATOR
+from spendreach.functions.money import or_zero, total
 from spendreach.functions.suppliers import PROFILES
+from spendreach.operators.addressability import market_by_pair
 from spendreach.operators.ranking import running_total
-from spendreach.schema import ADD_KEY, CONTRACT, PROFILE, PSC
+from spendreach.schema import ADD_KEY, CONTRACT, PAIR, PROFILE, PSC
 
 PROFILE_COLUMNS = [str(profile).lower() for profile in PROFILES]
 
-# Spark plans and Parquet buffers grow with a table's width, so more vehicles start another sheet.
-VEHICLES_PER_SHEET = 100
-
 _PADDING_RUN = 100_000
 
 
-def profile_columns(pool: DataFrame, cell: str) -> DataFrame:
-    """One row per vehicle and ``pos``, with the ``cell`` of its pos-th key under each profile.
+def key_cells(footprints: DataFrame) -> DataFrame:
+    """Footprints with a column per profile, which holds the pair's key under it."""
+    keys = {name: F.concat_ws(SEPARATOR, *PAIR, F.lit(name.upper())) for name in PROFILE_COLUMNS}
+    return footprints.withColumns(keys)
+
+
+def value_cells(footprints: DataFrame, market: DataFrame) -> DataFrame:
+    """Footprints with a column per profile, which holds the market's dollars on that key, or 0."""
+    sums = (total("obligations", profile.matches()) for profile in PROFILES)
+    values = market_by_pair(market, *PROFILE).groupBy(*PAIR).agg(*sums)
+    priced = footprints.join(values.toDF(*PAIR, *PROFILE_COLUMNS), PAIR, "left")
+    return priced.withColumns({name: or_zero(name) for name in PROFILE_COLUMNS})
+
+
+def number_cells(cells: DataFrame) -> DataFrame:
+    """One row per vehicle and ``pos``, with the cell of its pos-th key under each profile.
 
     Keys are numbered in code-point order, in bands of one product code, so a large vehicle is
-    numbered by many tasks. The pool is read twice and is best built on stored footprints.
+    numbered by many tasks. ``cells`` is stored.
     """
+    # Only an underscore inside a code can make the order depend on the profile.
+    one_order = cells.where(F.concat(*PAIR).contains(SEPARATOR)).isEmpty()
+    endings = [str(profile) for profile in PROFILES[: 1 if one_order else None]]
+    keys = cells.withColumn("ending", F.explode(F.lit(endings)))
+    keys = keys.withColumn(ADD_KEY, F.concat_ws(SEPARATOR, *PAIR, "ending"))
     band = F.concat(F.substring_index(ADD_KEY, SEPARATOR, 1), F.lit(SEPARATOR))
-    numbered = running_total(
-        pool.withColumn("profile", F.lower(F.concat_ws(SEPARATOR, *PROFILE))),
-        [CONTRACT, "profile"],
-        band,
-        [ADD_KEY, PSC],
-        F.lit(1),
-    )
-    rows = numbered.withColumnRenamed("running", "pos").groupBy(CONTRACT, "pos")
-    return rows.pivot("profile", PROFILE_COLUMNS).agg(F.max(cell))
+    numbered = running_total(keys, [CONTRACT, "ending"], band, [ADD_KEY, PSC], F.lit(1))
+    numbered = numbered.withColumnRenamed("running", "pos")
+    if one_order:
+        return numbered.select(CONTRACT, "pos", *PROFILE_COLUMNS)
+    own = {name: F.when(F.col("ending") == name.upper(), F.col(name)) for name in PROFILE_COLUMNS}
+    return numbered.groupBy(CONTRACT, "pos").agg(*(F.max(own[name]).alias(name) for name in own))
 
 
 def pad_to_longest(matrix: DataFrame) -> DataFrame:
@@ -54,18 +69,27 @@ def pad_to_longest(matrix: DataFrame) -> DataFrame:
     return matrix.unionByName(padding.select(CONTRACT, "pos"), allowMissingColumns=True)
 
 
-def wide_sheets(
-    matrix: DataFrame, vehicles_per_sheet: int = VEHICLES_PER_SHEET
-) -> Iterator[DataFrame]:
+def fully_wide(matrix: DataFrame) -> DataFrame:
     """The matrix with one row per ``pos`` and a ``<vehicle>_<size>_<women>_<veteran>`` column each.
 
-    Vehicles go onto sheets in order of label, and there is always at least one sheet.
+    Each column's metadata, which Parquet keeps, holds its exact ``contract`` and its ``profile``.
     """
-    labels = matrix.where(F.col("pos") == 1).select(CONTRACT).orderBy(CONTRACT)
-    named = _column_stems(row[CONTRACT] for row in labels.toLocalIterator())
-    yield _sheet(matrix, dict(islice(named, vehicles_per_sheet)))
-    while stems := dict(islice(named, vehicles_per_sheet)):
-        yield _sheet(matrix, stems)
+    labels = matrix.where(F.col("pos") == 1).select(CONTRACT).collect()
+    stems = dict(_column_stems(sorted(row[CONTRACT] for row in labels)))
+    cells = [
+        F.col(f"v{at}.{column}").alias(
+            f"{stem}_{profile}", metadata={CONTRACT: label, "profile": str(profile)}
+        )
+        for at, (label, stem) in enumerate(stems.items())
+        for column, profile in zip(PROFILE_COLUMNS, PROFILES)
+    ]
+
+    # A row gathers one entry per vehicle. A pivot would instead test every input row against every
+    # output column.
+    entry = F.struct(CONTRACT, F.struct(*PROFILE_COLUMNS))
+    rows = matrix.groupBy("pos").agg(F.map_from_entries(F.collect_list(entry)).alias("vehicles"))
+    by_vehicle = [F.col("vehicles")[label].alias(f"v{at}") for at, label in enumerate(stems)]
+    return rows.select("pos", *by_vehicle).select("pos", *cells)
 
 
 def _column_stems(labels: Iterable[str]) -> Iterator[tuple[str, str]]:
@@ -76,20 +100,3 @@ def _column_stems(labels: Iterable[str]) -> Iterator[tuple[str, str]]:
         stem = next(spelling for spelling in spellings if spelling.casefold() not in taken)
         taken.add(stem.casefold())
         yield label, stem
-
-
-def _sheet(matrix: DataFrame, stems: dict[str, str]) -> DataFrame:
-    # A row gathers one entry per vehicle on the sheet. A pivot would instead test every input row
-    # against every output column.
-    entry = F.struct(CONTRACT, F.struct(*PROFILE_COLUMNS))
-    rows = (
-        matrix.where(F.col(CONTRACT).isin(list(stems)))
-        .groupBy("pos")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("vehicles"))
-    )
-    by_vehicle = [F.col("vehicles")[label].alias(f"v{at}") for at, label in enumerate(stems)]
-    return (
-        rows.select("pos", *by_vehicle)
-        .select("pos", *(f"v{at}.*" for at in range(len(stems))))
-        .toDF("pos", *(f"{stem}_{profile}" for stem in stems.values() for profile in PROFILES))
-    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendreach.functions.keys import add_key
 from spendreach.functions.money import or_zero
-from spendreach.functions.suppliers import PROFILES
+from spendreach.functions.suppliers import PROFILES, Profile
 from spendreach.operators.addressability import market_by_pair
 from spendreach.operators.prepare import fill_flags
 from spendreach.schema import ADD_KEY, CONTRACT, KEY, PROFILE
@@ -38,6 +40,14 @@ def pull_keys(
     return pool
 
 
+def pull_keys_by_suffix(
+    pool: DataFrame, key: str = ADD_KEY, profiles: Sequence[Profile] = PROFILES
+) -> DataFrame:
+    """The rows whose ``key`` ends in one of the profiles, with that ending as ``profile``."""
+    endings = (F.when(F.col(key).endswith(ending), ending) for ending in map(str, profiles))
+    return pool.withColumn("profile", F.coalesce(*endings)).dropna(subset="profile")
+
+
 def key_values(pool: DataFrame, market: DataFrame) -> DataFrame:
     """Add ``key_value``, the whole market's dollars on each key; 0 if it has none."""
     priced = pool.join(market_by_pair(fill_flags(market), *PROFILE), KEY, "left")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendreach.functions.dates import TESTING, TRAINING, Period
 from spendreach.functions.keys import add_key, pair_key
-from spendreach.functions.suppliers import SMALL, YES, Profile
+from spendreach.functions.suppliers import PROFILES, SMALL, YES, Profile
 from spendreach.operators import key_lists, matrices, pool
+from spendreach.operators.footprints import contract_footprint
+from spendreach.operators.key_lists import KEY_TEXT
+from spendreach.operators.prepare import filter_contract
 from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market, learned_footprints
 from spendreach.schema import (
     ACTION_ID,
@@ -25,7 +29,7 @@ from spendreach.schema import (
     declare,
 )
 from spendreach.sources.scratch import materialize
-from spendreach.sources.tables import Extract, read_table, write_table
+from spendreach.sources.tables import Extract, input_path, read_table, scan_parquet, write_table
 
 POOL = Table("key_pool", declare([CONTRACT, *KEY, ADD_KEY]))
 
@@ -68,18 +72,60 @@ def pull_keys(
     return pulled.select(CONTRACT, *PAIR, ADD_KEY)
 
 
+def pull_keys_by_suffix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    list_id: int | None = None,
+    profile: Profile | None = None,
+) -> DataFrame:
+    """The entries of the key lists, or of one, that end in a supplier profile, or in a given one.
+
+    This is for pools that hold only the text of their keys, so only the ending is looked at.
+    """
+    entries = read_table(spark, data_dir, KEY_LISTS)
+    if list_id is not None:
+        entries = entries.where(F.col("list_id") == list_id)
+    pulled = pool.pull_keys_by_suffix(entries, KEY_TEXT, [profile] if profile else PROFILES)
+    return pulled.select("list_id", "profile", KEY_TEXT)
+
+
+def price_supplied_pool(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = TESTING,
+    pool_path: str | None = None,
+    actions: str | None = None,
+) -> DataFrame:
+    """Price every entry of a pool of keys that is there already; null entries are padding.
+
+    ``pool_path`` is a table laid out like ``key_lists``, by default the folder's own, or a stored
+    ``key_pool``. ``actions`` is the location of any other table of actions to price it with.
+    """
+    path = pool_path or input_path(spark, data_dir, KEY_LISTS)
+    is_learned = ADD_KEY in spark.read.parquet(path).columns
+    layout, key = (POOL, ADD_KEY) if is_learned else (KEY_LISTS, KEY_TEXT)
+    market = Extract(spark, data_dir, path=actions).signed_in(period)
+    return key_lists.price_entries(scan_parquet(spark, path, layout), key, market)
+
+
 def key_values(
     spark: SparkSession,
     data_dir: str,
     *,
     training: Period = TRAINING,
     testing: Period = TESTING,
+    pool_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write ``key_values``: every pool key with the whole market's testing-period dollars on it."""
+    """Write ``key_values``: every pool key with the whole market's testing-period dollars on it.
+
+    The pool is the one stored in ``pool_dir``, or else is learned on the spot.
+    """
     learned, market = footprints_and_market(spark, data_dir, training, testing, label=BIC_LABEL)
-    priced = pool.key_values(pool.addressability_pool(learned), market)
-    return write_table(priced, output_dir, "key_values")
+    keys = read_table(spark, pool_dir, POOL) if pool_dir else pool.addressability_pool(learned)
+    return write_table(pool.key_values(keys, market), output_dir, "key_values")
 
 
 def key_matrix_wide(
@@ -95,8 +141,7 @@ def key_matrix_wide(
     Also writes ``key_matrix``, which has a column per vehicle and profile.
     """
     learned = learned_footprints(spark, data_dir, training, contracts, BIC_LABEL)
-    keys = pool.addressability_pool(materialize(learned))
-    return _publish_matrix(keys, ADD_KEY, output_dir, "key_matrix")
+    return _publish_matrix(matrices.key_cells(materialize(learned)), output_dir, "key_matrix")
 
 
 def value_matrix_wide(
@@ -106,25 +151,27 @@ def value_matrix_wide(
     training: Period = TRAINING,
     testing: Period = TESTING,
     contracts: Sequence[str] | None = None,
+    pool_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The keys' testing-period dollars, cell for cell like the key matrix.
 
-    A key without spend is 0 and padding is null. Also writes ``value_matrix``, which has a column
-    per vehicle and profile.
+    A key without spend is 0 and padding is null. The pairs are those of the pool stored in
+    ``pool_dir``, if given. Also writes ``value_matrix``, with a column per vehicle and profile.
     """
     learned, market = footprints_and_market(
         spark, data_dir, training, testing, contracts, BIC_LABEL
     )
-    priced = pool.key_values(pool.addressability_pool(materialize(learned)), market)
-    return _publish_matrix(priced, "key_value", output_dir, "value_matrix")
+    if pool_dir:
+        keys = filter_contract(read_table(spark, pool_dir, POOL), contracts, CONTRACT)
+        learned = contract_footprint(keys, CONTRACT)
+    cells = materialize(matrices.value_cells(learned, market))
+    return _publish_matrix(cells, output_dir, "value_matrix")
 
 
-def _publish_matrix(keys: DataFrame, cell: str, output_dir: str | None, name: str) -> DataFrame:
-    """Vehicles that do not fit on the first sheet continue in ``<name>_2`` and so on."""
-    matrix = materialize(matrices.profile_columns(keys, cell))
-    for number, sheet in enumerate(matrices.wide_sheets(matrix), start=1):
-        write_table(sheet, output_dir, name if number == 1 else f"{name}_{number}")
+def _publish_matrix(cells: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    matrix = materialize(matrices.number_cells(cells))
+    write_table(matrices.fully_wide(matrix), output_dir, name)
     return matrices.pad_to_longest(matrix)
 
 

@@ -83,3 +83,16 @@ FROM (SELECT DISTINCT list_id, key_text FROM key_lists ANTI JOIN spelled ON spel
     LEFT JOIN spelled ON spelling = replace(upper(trim(key_text, ' ')), '-', '_')
 WHERE key_text <> '' GROUP BY ALL
 """
+
+PRICE_SUPPLIED_POOL = f"""
+WITH {ACTIONS},
+prices AS (SELECT {ADD_KEY} AS key_text, {dollars()} AS price FROM filled_testing GROUP BY ALL)
+SELECT list_id, nullif(key_text, '') AS key_text,
+    CASE WHEN key_text <> '' THEN coalesce(price, 0) END AS key_value
+FROM key_lists LEFT JOIN prices USING (key_text)
+"""
+
+PULL_KEYS_BY_SUFFIX = r"""
+SELECT list_id, regexp_extract(key_text, '[OS]_(YES|NO)_(YES|NO)\z') AS profile, key_text
+FROM key_lists WHERE profile <> ''
+"""

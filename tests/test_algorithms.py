@@ -3,6 +3,7 @@
 from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -138,12 +139,23 @@ def test_fully_wide_matrix_holds_every_cell(spark, awkward_dir, output_dir, job,
     }
 
 
-def test_sheets_and_padding_runs_lose_nothing(spark, awkward_dir, monkeypatch):
-    whole = keys.key_matrix_wide(spark, awkward_dir)
-    (one_sheet,) = matrices.wide_sheets(whole)
-    sheets = [cells(sheet) for sheet in matrices.wide_sheets(whole, vehicles_per_sheet=3)]
-    assert len(sheets) == 3
-    assert sheets[0] | sheets[1] | sheets[2] == cells(one_sheet)
+def test_one_table_holds_every_vehicle_under_its_exact_label(spark, tmp_path, output_dir):
+    labels = ["OASIS", "oasis", "oasis~2", *(f"V{number}" for number in range(117))]
+    sales = [action(0, "2015-01-05", label) for label in labels]
+    folder = write_tables(tmp_path / "input", contract_actions=sales)
+    keys.key_matrix_wide(spark, folder, output_dir=output_dir)
+    columns = stored(spark, output_dir, "key_matrix").schema
+    assert len(columns) == 961
+    assert {(column.metadata[CONTRACT], column.metadata["profile"]) for column in columns[1:]} == {
+        (label, str(profile)) for label in labels for profile in PROFILES
+    }
+
+    keys.key_matrix_wide(spark, folder, contracts=["V1"], output_dir=output_dir)
+    assert [table.name for table in Path(output_dir).glob("*.parquet")] == ["key_matrix.parquet"]
+    assert len(stored(spark, output_dir, "key_matrix").columns) == 9
 
+
+def test_padding_runs_lose_nothing(spark, awkward_dir, monkeypatch):
+    whole = keys.key_matrix_wide(spark, awkward_dir)
     monkeypatch.setattr(matrices, "_PADDING_RUN", 2)
     assert_rows(matrices.pad_to_longest(whole.dropna()), whole)
