@@ -13,18 +13,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendreach.functions.dates import month_start
+from spendreach.functions.dates import Period, month_start
 from spendreach.functions.keys import has_pair
 from spendreach.functions.money import or_zero, tally, total
 from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAside
 from spendreach.functions.text import present
 from spendreach.operators.footprints import vehicle_sales
 from spendreach.operators.prepare import fill_flags
-from spendreach.schema import CONTRACT, KEY, LABEL, NAICS, PAIR, PSC, REPORTED
+from spendreach.schema import AMOUNT, CONTRACT, KEY, LABEL, NAICS, PAIR, PSC, REPORTED
 
 ADDRESSABLE = "addressable_obligations"
 PAIR_COUNT = "pair_count"
 
+_MONTH = "signing_month"
+TALLY_KEY = [*PAIR, CONTRACT, _MONTH]
+
 
 def market_by_pair(market: DataFrame, *finer: str) -> DataFrame:
     """``row_count`` and ``obligations`` per pair, and per any ``finer`` columns."""
@@ -137,12 +140,32 @@ def addressable_by_match_level(footprints: DataFrame, market: DataFrame) -> Data
     )
 
 
-def addressable_by_month(footprints: DataFrame, market: DataFrame) -> DataFrame:
+def monthly_tallies(actions: DataFrame, training: Period, testing: Period) -> DataFrame:
+    """All that :func:`addressable_by_month` needs of some actions, in a form that adds up.
+
+    A row with a ``contract`` counts its training sales of a pair. A row with a ``signing_month``
+    counts the whole market's testing actions on a pair.
+    """
+    sale = F.struct(F.col(LABEL).alias(CONTRACT), F.lit(None).cast("date").alias(_MONTH))
+    purchase = F.struct(F.lit(None).cast("string").alias(CONTRACT), month_start().alias(_MONTH))
+    roles = F.when(training.contains() & present(LABEL), sale), F.when(testing.contains(), purchase)
+    counted = actions.select(*PAIR, AMOUNT, F.inline(F.array(*roles)))
+    return market_by_pair(counted.dropna("all", subset=[CONTRACT, _MONTH]), CONTRACT, _MONTH)
+
+
+def add_tallies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Combine two results of :func:`monthly_tallies`, with each month in partitions of its own."""
+    sums = [tally("row_count").alias("row_count"), total("obligations").alias("obligations")]
+    return stored.unionByName(arrived).groupBy(*TALLY_KEY).agg(*sums).hint("rebalance", _MONTH)
+
+
+def addressable_by_month(tallies: DataFrame) -> DataFrame:
     """Actions and dollars on each footprint, for the signing months that have any."""
-    monthly = market_by_pair(market.withColumn("signing_month", month_start()), "signing_month")
     return (
-        footprints.join(monthly, PAIR)
-        .groupBy(CONTRACT, "signing_month")
+        tallies.dropna(subset=CONTRACT)
+        .select(CONTRACT, *PAIR)
+        .join(tallies.dropna(subset=_MONTH).drop(CONTRACT), PAIR)
+        .groupBy(CONTRACT, _MONTH)
         .agg(tally("row_count").alias("row_count"), total("obligations").alias(ADDRESSABLE))
     )
 

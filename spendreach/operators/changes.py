@@ -42,7 +42,16 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     was_changed = F.col("change_id").isNotNull()
     changed_ids = changes.select(ACTION_ID).distinct()
     untouched = lookup_join(stored.where(~was_changed), changed_ids, ACTION_ID, "left_anti")
-    return untouched.unionByName(latest_changes(stored.where(was_changed).unionByName(changes)))
+    winners = latest_changes(stored.where(was_changed).unionByName(changes))
+    return untouched.unionByName(winners.repartitionByRange(ACTION_ID))
+
+
+def pending_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The winning changes that are newer than what :func:`merge_changes` has stored already."""
+    stamp = F.struct("changed_at", "change_id")
+    applied = stored.dropna(subset="change_id").select(ACTION_ID, stamp.alias("applied"))
+    both = latest_changes(changes).join(applied, ACTION_ID, "left")
+    return both.where(F.col("applied").isNull() | (stamp > F.col("applied"))).drop("applied")
 
 
 def restated_totals(actions: DataFrame, changes: DataFrame) -> DataFrame:

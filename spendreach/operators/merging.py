@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +17,34 @@ from spendreach.sources.versioned import VersionedTable
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def files_in_reach(table: VersionedTable, updates: DataFrame) -> set[str]:
+    """The names of all files but those whose noted range holds no key of the updates.
+
+    The ends of the ranges cut the keys into stretches, and only each stretch's least and greatest
+    key come to the driver. So one stray key adds the files around it and none in between.
+    """
+    if not (table.ranged_by and table.ranges):
+        return table.file_names
+    cuts = {float(cut) for low, high in table.ranges.values() for cut in (low, high + 1)}
+    cutter = Bucketizer(splits=[-inf, *sorted(cuts), inf], inputCol="key", outputCol="stretch")
+    stretches = cutter.transform(updates.select(F.col(table.ranged_by).alias("key")))
+    found = sorted(stretches.groupBy("stretch").agg(F.min("key"), F.max("key")).collect())
+    lows, highs = [row[1] for row in found] + [inf], [row[2] for row in found]
+    missed = (name for name, (a, b) in table.ranges.items() if lows[bisect_left(highs, a)] > b)
+    return table.file_names.difference(missed)
+
+
 def _locate(table: VersionedTable, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys and ``file`` of the stored rows that may share their keys with an update.
 
-    The keys' ranges go to the scan, which skips whatever lies outside them. The remaining rows are
-    compared by hash, so null equals null, and on rare occasions another row comes along.
+    Rows are compared by hash, so null equals null, and on rare occasions another row comes along.
     """
-    located = table.read().select(*keys, F.col("_metadata.file_name").alias("file"))
-    ranges = updates.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
-    for key, (least, greatest) in zip(keys, ranges):
-        located = located.where(F.col(key).isNull() | F.col(key).between(least, greatest))
+    in_reach = files_in_reach(table, updates)
+    file = F.col("_metadata.file_name") if in_reach else F.lit("")
     digest = F.xxhash64(*keys).alias("digest")
+    located = table.read(in_reach).select(*keys, file.alias("file"), digest)
     digests = updates.select(digest).distinct()
-    return lookup_join(located.select("*", digest), digests, "digest", "left_semi").drop("digest")
+    return lookup_join(located, digests, "digest", "left_semi").drop("digest")
 
 
 def _file_names(located: DataFrame) -> set[str]:
@@ -54,24 +72,29 @@ def merge_into(
         table.commit(combine(table.read(touched), updates), touched, batch_id)
 
 
-def append_unseen(
-    table: VersionedTable, rows: DataFrame, key: str, batch_id: int | None = None
-) -> None:
-    """Add the distinct rows that the table does not hold yet. ``key`` is never null.
+def append_unseen(table: VersionedTable, rows: DataFrame, batch_id: int | None = None) -> None:
+    """Add the distinct rows that a table with a ``ranged_by`` key does not hold yet.
 
     A row can only be a repeat if its key occurs twice, or is stored already. Those few rows are
-    compared in full, with null equal to null. The rest are written as they come, unshuffled.
+    compared in full, with null equal to null. They and other late rows get files of their own, so
+    that the rest, which are written as they come, keep narrow ranges. The rows are read once.
     """
+    key = table.ranged_by
     with scratch.scope(table.spark):
+        rows = scratch.materialize(rows)
         sightings, touched = rows.select(key), set()
         if table.files:
-            arrived = scratch.materialize(sightings)
-            earlier = scratch.materialize(_locate(table, arrived, [key]))
-            sightings, touched = arrived.union(earlier.select(key)), _file_names(earlier)
-        suspects = Lookup(sightings.groupBy(key).count().where(F.col("count") > 1).select(key))
+            earlier = scratch.materialize(_locate(table, rows, [key]))
+            sightings, touched = sightings.union(earlier.select(key)), _file_names(earlier)
+        suspects = Lookup(sightings.groupBy(key).count().where(F.col("count") > 1))
+        newest = max((high for _, high in table.ranges.values()), default=-(2**63))
+        is_new = F.col("count").isNull() & (F.col(key) > newest)
+
+        marked = suspects.join_to(rows, key, "left")
         stored = suspects.join_to(table.read(touched), key, "left_semi")
-        cleared = suspects.join_to(rows, key, "left_semi").subtract(stored)
-        table.commit(suspects.join_to(rows, key, "left_anti").union(cleared), batch_id=batch_id)
+        late = marked.where(~is_new).drop("count").subtract(stored)
+        late = late.repartitionByRange(key, F.xxhash64(*late.columns))
+        table.commit(marked.where(is_new).drop("count").union(late), batch_id=batch_id)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

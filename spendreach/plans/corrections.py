@@ -1,19 +1,23 @@
 """Keeping stored tables right as corrections and newer extracts come in.
 
-Each job fills its table from ``data_dir`` on the first run and updates it on every run. Running one
-again with the same ``output_dir``, also after a stop, ends with the same table.
+Each job fills its tables from ``data_dir`` on the first run, and updates or replaces them on later
+ones. Running it again with the same ``output_dir``, also after a stop, ends with the same tables.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendreach.functions.dates import Period
+from spendreach.functions.dates import TESTING, TRAINING, Period
 from spendreach.functions.money import total
-from spendreach.operators import changes
-from spendreach.operators.merging import merge_into
-from spendreach.operators.prepare import filter_date_range, with_fiscal_year
+from spendreach.operators import changes, history
+from spendreach.operators.merging import files_in_reach, merge_into
+from spendreach.operators.prepare import blanks_to_null, filter_date_range, with_fiscal_year
+from spendreach.plans.addressable import addressable_spend
 from spendreach.schema import (
     ACTION_COLUMNS,
     ACTION_ID,
@@ -21,7 +25,9 @@ from spendreach.schema import (
     CHANGES,
     DELIVERIES,
     FISCAL_YEAR,
+    REPORTED,
     SIGNED,
+    WITHDRAWN,
 )
 from spendreach.sources import tables
 from spendreach.sources.delimited import scan_tsv_ragged
@@ -35,15 +41,20 @@ def apply_action_changes(
 ) -> DataFrame:
     """Merge corrections, withdrawals and new actions into the table ``corrected_actions``.
 
-    Only the files that hold a changed action are rewritten. Returns the table's live rows.
+    The first load merges as it writes. Later runs rewrite only the files that hold an action with a
+    newer change, and nothing if there is none. Returns the table's live rows.
     """
-    folder = output_folder(spark, output_dir)
-    table = VersionedTable(spark, f"{folder}/corrected_actions", CHANGES.schema)
-    if not table.version:
-        table.commit(changes.as_unchanged(read_table(spark, data_dir, DELIVERIES)))
-    merge_into(table, read_table(spark, data_dir, CHANGES), [ACTION_ID], changes.merge_changes)
+    path = f"{output_folder(spark, output_dir)}/corrected_actions"
+    table = VersionedTable(spark, path, CHANGES.schema, ranged_by=ACTION_ID)
+    if table.version:
+        arrived = read_table(spark, data_dir, CHANGES)
+        pending = changes.pending_changes(table.read(files_in_reach(table, arrived)), arrived)
+        merge_into(table, pending, [ACTION_ID], changes.merge_changes)
+    else:
+        delivered = changes.as_unchanged(read_table(spark, data_dir, DELIVERIES))
+        table.commit(changes.merge_changes(delivered, read_table(spark, data_dir, CHANGES)))
     is_changed = F.col("change_id").isNotNull().alias("is_changed")
-    return table.read().where(~F.col("is_deleted")).select(ACTION_ID, *ACTION_COLUMNS, is_changed)
+    return table.read().where(~F.col(WITHDRAWN)).select(ACTION_ID, *ACTION_COLUMNS, is_changed)
 
 
 def restate_market_totals(
@@ -92,3 +103,49 @@ def refresh_fiscal_year(
         .groupBy(FISCAL_YEAR)
         .agg(F.count("*").alias("row_count"), total().alias("obligations"))
     )
+
+
+def addressable_spend_after_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training: Period = TRAINING,
+    testing: Period = TESTING,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Addressable spend as delivered, without resent actions, and after corrections too.
+
+    The last two stages are written as ``distinct_actions`` and ``corrected_actions``, and each
+    stage is reported from its table.
+    """
+    folder = output_folder(spark, output_dir)
+    delivered = blanks_to_null(read_table(spark, data_dir, DELIVERIES).drop(REPORTED))
+    distinct = tables.write_table(delivered.distinct(), folder, "distinct_actions")
+    arrived = blanks_to_null(read_table(spark, data_dir, CHANGES))
+    live = changes.merge_changes(changes.as_unchanged(distinct), arrived).where(~F.col(WITHDRAWN))
+    tables.write_table(live.select(distinct.columns), folder, "corrected_actions")
+
+    def report(stage: str) -> DataFrame:
+        path = None if stage == "delivered" else tables.table_path(folder, f"{stage}_actions")
+        spend = addressable_spend(spark, data_dir, training=training, testing=testing, actions=path)
+        return spend.select(F.lit(stage).alias("stage"), "*")
+
+    return reduce(DataFrame.union, map(report, ("delivered", "distinct", "corrected")))
+
+
+def action_version_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write ``action_history``: every version of every action, with the time in which it held.
+
+    With ``as_of``, only the versions that held at that moment are returned.
+    """
+    versions = history.version_history(
+        read_table(spark, data_dir, DELIVERIES), read_table(spark, data_dir, CHANGES)
+    )
+    stored = tables.write_table(versions, output_dir, "action_history")
+    return history.held_at(stored, as_of) if as_of else stored

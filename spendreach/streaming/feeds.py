@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from posixpath import basename, dirname
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from spendreach.schema import Table
 from spendreach.sources import files
@@ -19,6 +19,8 @@ from spendreach.sources.versioned import VersionedTable
 # A backlog is worked off in batches of this size, which is also the most that a stop can cost.
 BATCH_BYTES = 256 * 2**30
 
+_TABLE_FILES = "{*,*/*}.parquet"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,10 +42,14 @@ class Pace:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        """Start a stream, carrying on from its checkpoint if there is one."""
+    def run(self, writer: DataStreamWriter, checkpoint: str) -> None:
+        """Run a stream from its checkpoint, if it has one, until it ends or is interrupted."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def table_feed(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
@@ -52,7 +58,7 @@ def table_feed(spark: SparkSession, folder: str, table: Table, pace: Pace) -> Da
     If files are there already and lack a column, the stream does not start.
     """
     path = table_path(folder, table.name)
-    if files.is_file(spark, path) or files.matches(spark, f"{path}/{{*,*/*}}.parquet"):
+    if files.is_file(spark, path) or files.matches(spark, f"{path}/{_TABLE_FILES}"):
         require_columns(spark.read.parquet(path).columns, table.schema.names)
     if files.is_file(spark, path):
         # Spark streams from a single file only if it is named by a pattern, which braces make it.
@@ -66,37 +72,54 @@ def line_feed(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     return named_lines(pace.reader(spark).text(folder))
 
 
-def append_to(
-    rows: DataFrame, path: str, pace: Pace, divided_by: str | None = None
-) -> StreamingQuery:
-    """Start appending a stream, exactly once, to a Parquet table that also holds its checkpoint."""
-    spark, checkpoint = rows.sparkSession, f"{path}/_checkpoint"
-    # Readers of such a table see only the files that its stream wrote, so others would vanish.
-    if files.exists(spark, path) and not files.exists(spark, checkpoint):
-        raise FileExistsError(f"{path} was not written by this stream, so it is left alone")
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return pace.start(writer.partitionBy(divided_by) if divided_by else writer, checkpoint)
+class AppendedTable:
+    """A plain Parquet table to which a stream adds each of its batches exactly once.
+
+    Spark's file sink does that too, but one stream can feed only one such sink.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, divided_by: str | None = None) -> None:
+        self.spark, self.path, self._divided_by = spark, path, divided_by
+        if not files.exists(spark, f"{path}/_batches"):
+            if files.exists(spark, path):
+                raise FileExistsError(f"{path} was not written by this stream, so it is left alone")
+            files.create_text(spark, f"{path}/_batches/started", "")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the batch out of readers' sight, note where, and then move its files in.
+
+        A batch that is replayed after a stop finds the note, and only moves what is left to move.
+        """
+        note = f"{self.path}/_batches/{batch_id}"
+        if not files.exists(self.spark, note):
+            draft = f"_drafts/{uuid4().hex}"
+            rows.write.parquet(f"{self.path}/{draft}", partitionBy=self._divided_by)
+            files.create_text(self.spark, note, draft)
+        written = f"{self.path}/{files.read_text(self.spark, note)}"
+        files.move_into(self.spark, written, _TABLE_FILES, self.path)
 
 
-def run_streams(*starts: Callable[[], StreamingQuery]) -> None:
-    """Start streams and wait until they end. If anything fails or interrupts, stop them all."""
-    with ExitStack() as stack:
-        running = []
-        for start in starts:
-            running.append(start())
-            stack.callback(running[-1].stop)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+def require_same_settings(table: VersionedTable, settings: str) -> None:
+    """Note what a table is built under, and refuse to carry it on under anything else."""
+    note = f"{table.path}/settings"
+    if not files.exists(table.spark, note):
+        files.create_text(table.spark, note, settings)
+    if (noted := files.read_text(table.spark, note)) != settings:
+        raise ValueError(f"{table.path} was built for {noted}; use a new output_dir for {settings}")
 
 
 def maintain(
-    table: VersionedTable, feed: DataFrame, update: Callable[[DataFrame, int], None], pace: Pace
+    table: VersionedTable,
+    feed: DataFrame,
+    update: Callable[[DataFrame, int], None],
+    pace: Pace,
+    afterwards: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Call ``update(batch, batch_id)`` for each batch that the table lacks, then return the table.
 
     ``update`` commits the id together with its rows, so a batch that Spark replays after a stop is
-    recognised and skipped. The checkpoint lies in the table's folder, since neither is of any use
-    without the other.
+    recognised and skipped. ``afterwards`` follows every batch, replayed or not. The checkpoint lies
+    in the table's folder, since neither is of any use without the other.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +129,9 @@ def maintain(
         else:
             update(batch, batch_id)
             table.compact()
+            table.retire()
+        afterwards()
 
     writer = feed.writeStream.outputMode("update").foreachBatch(apply_once)
-    run_streams(lambda: pace.start(writer, f"{table.path}/checkpoint"))
+    pace.run(writer, f"{table.path}/checkpoint")
     return table.read()

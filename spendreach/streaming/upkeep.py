@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendreach.functions.dates import TESTING, TRAINING, Period, fiscal_year
-from spendreach.functions.money import tally, total
+from spendreach.functions.money import total
 from spendreach.operators import addressability, changes, footprints, lines, profiling
-from spendreach.operators.addressability import ADDRESSABLE
 from spendreach.operators.merging import append_unseen, merge_into, without_keys_of
-from spendreach.operators.prepare import blanks_to_null, filter_date_range
+from spendreach.operators.prepare import blanks_to_null
 from spendreach.schema import (
     ACTION_COLUMNS,
     ACTION_ID,
@@ -33,11 +32,18 @@ from spendreach.schema import (
     PAIR,
     REPORTED,
     SIGNED,
-    declare,
 )
-from spendreach.sources.tables import Extract, output_folder, table_path
+from spendreach.sources import scratch
+from spendreach.sources.tables import output_folder, table_path
 from spendreach.sources.versioned import VersionedTable
-from spendreach.streaming.feeds import Pace, append_to, line_feed, maintain, run_streams, table_feed
+from spendreach.streaming.feeds import (
+    AppendedTable,
+    Pace,
+    line_feed,
+    maintain,
+    require_same_settings,
+    table_feed,
+)
 
 
 def stream_extract_ingest(
@@ -55,14 +61,18 @@ def stream_extract_ingest(
     with each line. Returns the loaded rows and dollars per fiscal year.
     """
     pace, folder = Pace(files_per_batch, interval), output_folder(spark, output_dir)
-    classified = lines.classify_lines(line_feed(spark, path, pace), layout)
-    loaded, bad = lines.loaded_actions(classified), lines.bad_lines(classified)
-    table = table_path(folder, ACTIONS.name)
-    run_streams(
-        lambda: append_to(loaded, table, pace, FISCAL_YEAR),
-        lambda: append_to(bad, table_path(folder, "quarantined_lines"), pace),
-    )
-    stored = spark.read.schema(loaded.schema).parquet(table)
+    table = AppendedTable(spark, table_path(folder, ACTIONS.name), FISCAL_YEAR)
+    quarantine = AppendedTable(spark, table_path(folder, "quarantined_lines"))
+    feed = lines.classify_lines(line_feed(spark, path, pace), layout)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(spark):
+            classified = scratch.materialize(batch)
+            table.append(lines.loaded_actions(classified), batch_id)
+            quarantine.append(lines.bad_lines(classified), batch_id)
+
+    pace.run(feed.writeStream.foreachBatch(store), f"{table.path}/_checkpoint")
+    stored = spark.read.schema(lines.loaded_actions(feed).schema).parquet(table.path)
     return stored.groupBy(FISCAL_YEAR).agg(
         F.count("*").alias("row_count"), total().alias("obligations")
     )
@@ -80,28 +90,31 @@ def stream_addressable_spend(
 ) -> DataFrame:
     """Track addressable spend per vehicle and signing month, in ``monthly_addressable``.
 
-    The first run learns the footprints from the stored actions and pins them in
-    ``pinned_footprints``, so that all months are measured against the same ones.
+    The stream keeps both the footprints and the market's totals per pair and month, in
+    ``addressable_tallies``, and publishes their join after each batch. So a training action that
+    comes late brings in all of its pair's earlier spend.
     """
     pace, folder = Pace(files_per_batch, interval), output_folder(spark, output_dir)
-    pinned = VersionedTable(spark, f"{folder}/pinned_footprints", declare([CONTRACT, *PAIR]))
-    if not pinned.version:
-        pinned.commit(footprints.contract_footprint(Extract(spark, data_dir).signed_in(training)))
-    learned, keys = pinned.read(), [CONTRACT, "signing_month"]
-    feed = filter_date_range(table_feed(spark, data_dir, ACTIONS, pace), testing)
-    feed = feed.select(SIGNED, *PAIR, AMOUNT)
-    schema = addressability.addressable_by_month(learned, feed).schema
-    table = VersionedTable(spark, f"{folder}/monthly_addressable", schema)
-
-    def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        sums = [tally("row_count").alias("row_count"), total(ADDRESSABLE).alias(ADDRESSABLE)]
-        return stored.unionByName(arrived).groupBy(*keys).agg(*sums)
+    feed = table_feed(spark, data_dir, ACTIONS, pace).select(SIGNED, LABEL, *PAIR, AMOUNT)
+    feed = feed.where(training.contains() | testing.contains())
+    schema = addressability.monthly_tallies(feed, training, testing).schema
+    tallies = VersionedTable(spark, f"{folder}/addressable_tallies", schema)
+    require_same_settings(tallies, f"training {training} and testing {testing}")
+    schema = addressability.addressable_by_month(tallies.read()).schema
+    result = VersionedTable(spark, f"{folder}/monthly_addressable", schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = addressability.addressable_by_month(learned, batch)
-        merge_into(table, arrived, keys, add_up, batch_id)
+        arrived = addressability.monthly_tallies(batch, training, testing)
+        merge_into(tallies, arrived, addressability.TALLY_KEY, addressability.add_tallies, batch_id)
 
-    return maintain(table, feed, update, pace)
+    def publish() -> None:
+        if not result.holds(tallies.version):
+            monthly = addressability.addressable_by_month(tallies.read())
+            result.commit(monthly, result.file_names, tallies.version)
+            result.retire()
+
+    maintain(tallies, feed, update, pace, publish)
+    return result.read()
 
 
 def stream_monthly_small_business(
@@ -169,10 +182,10 @@ def stream_deduplicated_totals(
     """
     pace, folder = Pace(files_per_batch, interval), output_folder(spark, output_dir)
     feed = blanks_to_null(table_feed(spark, data_dir, DELIVERIES, pace).drop(REPORTED))
-    table = VersionedTable(spark, f"{folder}/distinct_actions", feed.schema)
+    table = VersionedTable(spark, f"{folder}/distinct_actions", feed.schema, ranged_by=ACTION_ID)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(table, batch, ACTION_ID, batch_id)
+        append_unseen(table, batch, batch_id)
 
     return (
         maintain(table, feed, update, pace)
@@ -196,10 +209,10 @@ def stream_latest_actions(
     leaves them out.
     """
     pace, folder = Pace(files_per_batch, interval), output_folder(spark, output_dir)
-    table = VersionedTable(spark, f"{folder}/latest_actions", CHANGES.schema)
+    table = VersionedTable(spark, f"{folder}/latest_actions", CHANGES.schema, ranged_by=ACTION_ID)
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return changes.latest_changes(stored.unionByName(arrived))
+        return changes.latest_changes(stored.unionByName(arrived)).repartitionByRange(ACTION_ID)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         merge_into(table, batch, [ACTION_ID], keep_latest, batch_id)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from spendreach import Period
 from spendreach.plans import corrections, corrections_sql
 from spendreach.sources import files
 from spendreach.sources.versioned import VersionedTable
@@ -34,7 +35,7 @@ def stopped_at(version, published):
     create_text = files.create_text
 
     def publish_and_stop(spark, location, text):
-        is_due = int(Path(location).stem) == version
+        is_due = Path(location).stem.lstrip("0") == str(version)
         if published or not is_due:
             create_text(spark, location, text)
         if is_due:
@@ -49,8 +50,6 @@ def stopped_at(version, published):
 def test_streams_lose_and_double_nothing_across_stops(spark, tmp_path, output_dir, job):
     tables = awkward_tables(seed=2)
     actions, changes = tables["contract_actions"], tables["action_changes"]
-    # Footprints are learned at the start, so the training year is delivered first.
-    actions.sort(key=lambda row: not "2014-10-01" <= str(row["date_signed"]) <= "2015-09-30")
     feed = str(tmp_path / "feed")
     write_tables(feed, contract_actions=actions[:400], action_changes=changes[:50])
 
@@ -66,6 +65,20 @@ def test_streams_lose_and_double_nothing_across_stops(spark, tmp_path, output_di
     assert_matches_sql(run(), feed, STREAMS[job])
 
 
+def test_late_training_actions_count_after_a_resume(spark, tmp_path, output_dir):
+    def run(*actions, **options):
+        feed = write_tables(tmp_path / "feed", contract_actions=list(actions))
+        result = upkeep.stream_addressable_spend(spark, feed, **options)
+        return result.select("contract", "row_count", "addressable_obligations")
+
+    assert run(action(1, "2016-01-05", dollars=5), output_dir=output_dir).isEmpty()
+    resumed = run(action(2, "2015-01-05", "A"), action(3, "2016-01-06"), output_dir=output_dir)
+    assert_rows(resumed, [("A", 2, 6)])
+    assert_rows(resumed, run())
+    with pytest.raises(ValueError, match="new output_dir"):
+        run(output_dir=output_dir, training=Period.fiscal(2014))
+
+
 def test_a_feed_sent_twice_is_stored_once(spark, tmp_path, output_dir):
     actions = [action(1, "2016-01-05", "A", dollars=amount) for amount in (1, 2)]
     actions.append(action(2, None))
@@ -113,12 +126,33 @@ def test_with_an_interval_a_stream_keeps_watching_until_stopped(spark, tmp_path,
 
 @pytest.mark.parametrize("job", MERGES)
 def test_merges_survive_a_stop_and_a_repeat(spark, awkward_dir, output_dir, job):
-    with stopped_at(2, published=False):
-        job(spark, awkward_dir, output_dir=output_dir)
+    for published in (False, True):
+        with stopped_at(1, published):
+            job(spark, awkward_dir, output_dir=output_dir)
     for _ in range(2):
         assert_matches_sql(job(spark, awkward_dir, output_dir=output_dir), awkward_dir, MERGES[job])
 
 
+@pytest.mark.parametrize("job", MERGES)
+def test_a_later_merge_survives_a_stop(spark, tmp_path, output_dir, job):
+    tables = awkward_tables(seed=2)
+    actions, changes = tables["contract_actions"], tables["action_changes"]
+    folder = write_tables(tmp_path / "input", contract_actions=actions, action_changes=[])
+    job(spark, folder, output_dir=output_dir)
+    write_tables(folder, action_changes=changes)
+    with stopped_at(2, published=False):
+        job(spark, folder, output_dir=output_dir)
+    assert_matches_sql(job(spark, folder, output_dir=output_dir), folder, MERGES[job])
+
+
+def test_a_first_load_writes_once_and_repeated_changes_not_at_all(spark, awkward_dir, output_dir):
+    for _ in range(2):
+        corrections.apply_action_changes(spark, awkward_dir, output_dir=output_dir)
+    table = VersionedTable(spark, f"{output_dir}/corrected_actions")
+    assert table.version == 1
+    assert set(map(str, Path(output_dir).rglob("*.parquet"))) == set(table.files)
+
+
 def test_only_a_newer_change_revives_a_withdrawn_action(spark, tmp_path, output_dir):
     def apply(name, one_change):
         originals = [action(1, "2016-01-05"), action(1, "2016-01-05"), action(2, "2016-01-05")]

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendreach.functions.dates import TESTING
-from spendreach.operators.merging import merge_into
-from spendreach.plans import addressable, archive, extracts, supplier_types
+from spendreach.operators.merging import append_unseen, files_in_reach, merge_into
+from spendreach.plans import addressable, archive, corrections, extracts, keys, supplier_types
 from spendreach.schema import ACTION_ID, ACTIONS, AMOUNT, DELIVERIES, LEGACY_COLUMNS, NAICS, SIGNED
 from spendreach.sources import files, scratch, versioned
-from spendreach.sources.tables import read_table, write_table
+from spendreach.sources.tables import TABLE_SETTING, local_table, read_table, write_table
 from spendreach.sources.versioned import VersionedTable
-from tests.support import assert_rows, settings, stored
+from tests.support import action, assert_rows, change, settings, stored, write_tables
 
 
 def test_a_missing_column_fails_the_job(spark, worked_dir, output_dir):
@@ -76,6 +76,31 @@ def test_set_asides_can_be_answered_from_the_stored_summary(spark, worked_dir, o
     assert_rows(breakdown.where("NOT (wo OR vo OR eighta)").select("obligations"), [(45,), (45,)])
 
 
+def test_reports_run_on_a_corrected_table(spark, tmp_path, output_dir):
+    actions = [action(1, "2015-01-05", "A"), action(2, "2016-01-05"), action(3, "2016-01-05")]
+    changes = [change(1, 1, action(2, "2016-01-05", dollars=7)), change(2, 1, actions[2], True)]
+    folder = write_tables(tmp_path / "input", contract_actions=actions, action_changes=changes)
+    corrections.apply_action_changes(spark, folder, output_dir=output_dir)
+    corrected = f"{output_dir}/corrected_actions"
+    assert_rows(addressable.addressable_spend(spark, folder), [("A", 1, 2)])
+    assert_rows(addressable.addressable_spend(spark, folder, actions=corrected), [("A", 1, 7)])
+    with settings(spark, {TABLE_SETTING + ACTIONS.name: corrected}):
+        prepared = extracts.prepare_transactions(spark, folder)
+    assert_rows(prepared.select(ACTION_ID, AMOUNT), [(1, 1), (2, 7)])
+
+
+def test_a_stored_pool_is_priced_without_learning_it_again(spark, tmp_path, output_dir):
+    past = write_tables(tmp_path / "past", contract_actions=[action(1, "2015-01-05", "A")])
+    market = write_tables(tmp_path / "now", contract_actions=[action(2, "2016-01-05", dollars=7)])
+    keys.addressability_pool(spark, past, output_dir=output_dir)
+    priced = keys.key_values(spark, market, pool_dir=output_dir)
+    assert_rows(priced.select("key_value"), [(7,)] + [(0,)] * 7)
+    pool_path = f"{output_dir}/key_pool.parquet"
+    assert_rows(keys.price_supplied_pool(spark, market, pool_path=pool_path), priced)
+    matrix = keys.value_matrix_wide(spark, market, pool_dir=output_dir)
+    assert_rows(matrix, [("A", 1, 0, 0, 0, 7, 0, 0, 0, 0)])
+
+
 def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
     outside = scratch.materialize(spark.range(3))
     with scratch.scope(spark):
@@ -100,7 +125,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def table(spark, output_dir):
     """The numbers 0 to 29, in three files."""
     numbers = spark.range(30, numPartitions=3)
-    created = VersionedTable(spark, output_dir, numbers.schema)
+    created = VersionedTable(spark, output_dir, numbers.schema, ranged_by="id")
     created.commit(numbers)
     return created
 
@@ -113,6 +138,28 @@ def test_a_merge_rewrites_only_the_files_with_updated_keys(spark, table):
     assert earlier_reader.count() == 30
 
 
+@pytest.mark.parametrize(("ids", "lows"), [([3, 29, 99], [0, 20]), ([-1, 30], []), ([19], [10])])
+def test_a_stray_key_opens_only_the_file_around_it(spark, table, ids, lows):
+    reached = files_in_reach(table, local_table(spark, [(each,) for each in ids], "id long"))
+    assert sorted(table.ranges[name][0] for name in reached) == lows
+
+
+def test_late_rows_do_not_widen_the_files_of_new_ones(spark, table):
+    append_unseen(table, spark.range(-1, 40, numPartitions=1))
+    assert sorted(table.ranges.values()) == [[-1, -1], [0, 9], [10, 19], [20, 29], [30, 39]]
+    assert_rows(table.read(), spark.range(-1, 40))
+
+
+def test_a_table_retires_only_superseded_files_that_it_wrote(spark, table):
+    earlier_run, resumed = set(table.files), VersionedTable(spark, table.path, table.schema)
+    versions = []
+    for _ in range(3):
+        resumed.commit(spark.range(5, numPartitions=1), resumed.file_names)
+        resumed.retire(grace=1)
+        versions += resumed.files
+    assert set(map(str, Path(table.path).rglob("*.parquet"))) == earlier_run | set(versions[1:])
+
+
 def test_small_files_are_compacted_once_they_pile_up(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "MOST_SMALL_FILES", 3)
     table.compact()

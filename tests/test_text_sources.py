@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,10 +12,10 @@ import pytest
 
 from spendreach.plans import addressable, archive, corrections, extracts, shares
 from spendreach.schema import ACTION_COLUMNS, AMOUNT, CATEGORY, LEGACY_COLUMNS, PSC
-from spendreach.sources import delimited
+from spendreach.sources import delimited, files
 from spendreach.streaming import upkeep
 from tests.datasets import worked_example
-from tests.support import assert_rows, settings, stored
+from tests.support import assert_rows, plan_of, settings, stored, written_plans
 
 ABC = ["a", "b", "c"]
 HEADER = "\t".join(ACTION_COLUMNS)
@@ -66,6 +67,30 @@ def test_quoted_fields_hold_tabs_and_escaped_quotes(spark, ragged):
     )
 
 
+def test_only_quotes_are_escaped_and_only_enclosing_ones_go(spark, tmp_path):
+    meanings = {
+        '"': None,
+        r'"a\\b"': r"a\\b",
+        '"a\\': "a\\",
+        r'"a\"': 'a"',
+        r"a\"b": r"a\"b",
+        '"a"b': '"a"b',
+        '"\t "\tsurplus': "\t ",
+    }
+    folder = write(tmp_path, "quoted.tsv", '"a"\t"b"\t"c"', *(f'"1"\t\t{x}' for x in meanings))
+    expected = [("1", None, meaning) for meaning in meanings.values()]
+    assert_rows(delimited.scan_tsv_quoted(spark, folder, ABC), expected)
+
+
+@pytest.mark.parametrize(
+    "scan", [delimited.scan_tsv_raw, delimited.scan_tsv_ragged, delimited.scan_tsv_quoted]
+)
+def test_any_number_of_surplus_fields_is_dropped(spark, tmp_path, scan):
+    lines = ["1\t2\t3" + "\tx" * 25_000, "4\t5\t6" + '\t"x"' * 25_000]
+    folder = write(tmp_path, "wide.tsv", "a\tb\tc", *lines)
+    assert_rows(scan(spark, folder, ABC), [("1", "2", "3"), ("4", "5", "6")])
+
+
 def test_columns_are_bound_by_name(spark, tmp_path):
     folder = write(tmp_path, "wide.tsv", "odd.name\tc\ta\tb", "0\t3\t1\t2", end="\r\n")
     assert_rows(delimited.scan_tsv_raw(spark, folder, ABC), [("1", "2", "3", "0")])
@@ -80,6 +105,42 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         delimited.scan_tsv_raw(spark, folder, ABC).collect()
 
 
+def stitched(spark, folder, columns):
+    return delimited.scan_csv_multiline(spark, folder, columns, stitch=True)
+
+
+@pytest.mark.parametrize("scan", [delimited.scan_csv, delimited.scan_csv_multiline, stitched])
+def test_csv_is_bound_by_name_and_its_files_must_agree(spark, tmp_path, scan):
+    folder = write(tmp_path, "one.csv", "a,c,b", "1,3,2", end="\r\n")
+    assert_rows(scan(spark, folder, ABC), [("1", "2", "3")])
+    write(tmp_path, "two.csv", "a,b,c", "1,2,3")
+    with pytest.raises(Exception, match="another order"):
+        scan(spark, folder, ABC).collect()
+
+
+@pytest.mark.parametrize(
+    "job", [extracts.convert_extract_to_table, upkeep.stream_extract_ingest, extracts.scan_tsv_raw]
+)
+def test_exchanged_columns_are_never_loaded(spark, tmp_path, job):
+    exchanged = HEADER.replace(f"{PSC}\tnaics_code", f"naics_code\t{PSC}")
+    folder = write(tmp_path, "joined.tsv", HEADER, exchanged, line("2016-01-05", "1"))
+    with pytest.raises(Exception, match="another order"):
+        job(spark, folder).collect()
+
+
+def test_a_stray_quote_costs_no_rows(spark, tmp_path):
+    records = [(str(number), '5" pipe' if number == 3 else "x", "y") for number in range(1000)]
+    folder = write(tmp_path, "export.csv", "a,b,c", *map(",".join, records))
+    assert_rows(delimited.scan_csv_multiline(spark, folder, ABC), records)
+
+
+@pytest.mark.parametrize("fields", [['5" pipe', '6" pipe'], ["x", '"unclosed']])
+def test_stitching_refuses_malformed_csv(spark, tmp_path, fields):
+    folder = write(tmp_path, "export.csv", "a,b,c", *(f"1,{field},3" for field in fields))
+    with pytest.raises(Exception, match="stray or unclosed quote"):
+        stitched(spark, folder, ABC).collect()
+
+
 def random_records(seed, pieces):
     random = Random(seed)
     texts = iter(lambda: "".join(random.choices(pieces, k=random.randrange(5))), None)
@@ -92,8 +153,8 @@ def as_csv(record, end):
     return text.getvalue().removesuffix("\r\n") + end
 
 
-@pytest.mark.parametrize("split_above", [2**30, 100])
-def test_multiline_csv_round_trips(spark, tmp_path, split_above):
+@pytest.mark.parametrize("stitch", [False, True])
+def test_multiline_csv_round_trips(spark, tmp_path, stitch):
     records = random_records(0, ["x", " ", ",", '"', "\\", "\n", "\r\n", "\t", "é", "#"])
     records.append(("long", '"\n,' * 20_000, "0012"))
     body = [as_csv(record, "\r\n" if number % 3 else "\n") for number, record in enumerate(records)]
@@ -102,7 +163,7 @@ def test_multiline_csv_round_trips(spark, tmp_path, split_above):
     folder = write(tmp_path, "export.csv", ",b,c\r\n", *body, end="")
     expected = [tuple(text or None for text in record) for record in records]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        found = delimited.scan_csv_multiline(spark, folder, ["row_index", "b", "c"], split_above)
+        found = delimited.scan_csv_multiline(spark, folder, ["row_index", "b", "c"], stitch)
         assert_rows(found, [("small", "a\nb", "c"), *expected])
 
 
@@ -238,6 +299,28 @@ def test_conversion_accounts_for_every_line_and_can_be_rerun(spark, tmp_path, ou
     assert_rows(stored(spark, output_dir, "quarantined_lines").drop("file_name"), BAD_LINES)
 
 
+@pytest.mark.parametrize("job", [extracts.convert_extract_to_table, upkeep.stream_extract_ingest])
+def test_loading_reads_its_text_once(spark, tmp_path, job):
+    text = write(tmp_path / "text", "fy16.tsv", *MIXED_LINES)
+    with written_plans() as plans:
+        result = job(spark, text)
+    assert len(re.findall("FileScan text|ExistingRDD", "".join([*plans, plan_of(result)]))) == 1
+
+
+def test_ingest_finishes_a_batch_that_was_half_moved_in(spark, tmp_path, output_dir, monkeypatch):
+    inbox, move_into = write(tmp_path / "inbox", "first.tsv", *MIXED_LINES), files.move_into
+
+    def move_one_year(session, folder, _, target):
+        move_into(session, folder, "fiscal_year=2015/*.parquet", target)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="by the test"):
+        patch.setattr(files, "move_into", move_one_year)
+        upkeep.stream_extract_ingest(spark, inbox, output_dir=output_dir)
+    resumed = upkeep.stream_extract_ingest(spark, inbox, output_dir=output_dir)
+    assert_rows(resumed, [(2015, 1, 15), (2016, 1, 0)])
+
+
 def test_conversion_takes_another_layout(spark, tmp_path, output_dir):
     layout = ["note", *reversed(ACTION_COLUMNS)]
     record = {"note": "x", "date_signed": "2016-01-05", AMOUNT: "3"}
@@ -295,8 +378,8 @@ def test_refresh_replaces_one_year_and_no_other_file(spark, worked_dir, tmp_path
         return result.where("fiscal_year IN (2015, 2016)")
 
     def other_years():
-        files = tmp_path.glob("contract_actions.parquet/fiscal_year=201[457]/*.parquet")
-        return {file: file.stat().st_mtime_ns for file in files}
+        paths = tmp_path.glob("contract_actions.parquet/fiscal_year=201[457]/*.parquet")
+        return {path: path.stat().st_mtime_ns for path in paths}
 
     assert_rows(refresh("none", line("2015-01-05", "9")), [(2015, 4, 320), (2016, 8, 1265)])
     untouched = other_years()
