@@ -1,8 +1,8 @@
 """New pairs for each vehicle, from what the vehicles most like it sell.
 
 Every other vehicle votes for its own pairs. A vote weighs the square of the voter's similarity, so
-that a few close neighbours count for more than many distant ones. All candidates are scored: a task
-takes one slice of the pairs for one block of vehicles, and only its best leave it.
+that a few close neighbours count for more than many distant ones. A task counts the neighbours'
+votes on one slice of the pairs for one block of vehicles, and only its best leave it.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendreach.operators.overlap import similarities
-from spendreach.operators.ranking import top_per_group
-from spendreach.operators.tiles import VEHICLES_PER_BLOCK, bucket_count, bucket_of, every_bucket
+from spendreach.operators.ranking import running_total, top_per_group
+from spendreach.operators.tiles import VEHICLES_PER_BLOCK, bucket_count, bucket_of
 from spendreach.schema import CONTRACT, NAICS, PAIR, PSC
+from spendreach.sources.scratch import materialize
 
 MODEL, BASELINE = "similar_vehicles", "most_sold"
 
@@ -24,7 +25,7 @@ VOTES_PER_SLICE = 200_000
 # Weights are whole billionths, so scores and their ties do not depend on the order of summing.
 _FULL_WEIGHT = 10**9
 
-_FINALISTS = f"method string, {CONTRACT} string, {PSC} string, {NAICS} string, score double"
+_FINALISTS = f"{CONTRACT} string, {PSC} string, {NAICS} string, score double"
 
 
 def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
@@ -33,45 +34,66 @@ def suggest_pairs(footprints: DataFrame, places: int = 10) -> DataFrame:
     Beside the model there is a baseline in which all votes weigh the same. The baseline also breaks
     the model's ties, which gives suggestions even to a vehicle that resembles no other.
     """
+    popularity = materialize(footprints.groupBy(*PAIR).agg(F.count("*").alias("sellers")))
+    most_sold = materialize(_most_sold(footprints, popularity, places))
+    # A pair that no neighbour sells scores its popularity alone, so it can only place if it does in
+    # the baseline.
+    voted = _most_voted(footprints, popularity, places).unionByName(most_sold)
+    model = voted.groupBy(CONTRACT, *PAIR).agg(F.max("score").alias("score"))
+    finalists = model.withColumn("method", F.lit(MODEL)).unionByName(
+        most_sold.withColumn("method", F.lit(BASELINE))
+    )
+    ranked = top_per_group(finalists, ["method", CONTRACT], [F.desc("score"), *PAIR], places)
+    return ranked.select("method", CONTRACT, "place", *PAIR)
+
+
+def _most_sold(footprints: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """Each vehicle's most popular new pairs. It owns too few to push them further down the list."""
+    ranked = running_total(popularity, [], F.struct(-F.col("sellers"), PSC), PAIR, F.lit(1))
+    depth = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("running")
+    candidates = footprints.groupBy(CONTRACT).count().select(CONTRACT, depth)
+    new = candidates.join(ranked, "running").join(footprints, [CONTRACT, *PAIR], "left_anti")
+    best = top_per_group(new, [CONTRACT], ["running"], places)
+    return best.select(CONTRACT, *PAIR, F.col("sellers").cast("double").alias("score"))
+
+
+def _most_voted(footprints: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """Each vehicle's best new pairs in every slice, among those that its neighbours sell."""
     vehicles, sales = footprints.agg(F.approx_count_distinct(CONTRACT), F.count("*")).first()
     blocks = bucket_count(vehicles, VEHICLES_PER_BLOCK)
     slices = bucket_count(sales, VOTES_PER_SLICE)
 
     def best_of_tile(neighbours: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFrame:
-        if neighbours.empty or votes.empty:
-            return pd.DataFrame()
         by_pair = votes.groupby(PAIR)
-        pair, pairs = by_pair.ngroup().to_numpy(), by_pair.size().index
-        voter, voters = pd.factorize(votes[CONTRACT])
+        pair, sellers = by_pair.ngroup().to_numpy(), by_pair["sellers"].first()
+        sold_by = {voter: pair[rows] for voter, rows in votes.groupby("other").indices.items()}
         found = []
         for contract, similar in neighbours.groupby(CONTRACT):
-            weights = similar.set_index("other")["weight"].reindex(voters, fill_value=0).to_numpy()
-            own = pair[(voters == contract)[voter]]
-            for method, ballots in ((MODEL, weights[voter] + 1), (BASELINE, None)):
-                scores = np.bincount(pair, ballots)
-                scores[own] = 0
-                best = pd.Series(scores).nlargest(places, keep="first")
-                found += [(method, contract, *pairs[at], won) for at, won in best.items() if won]
+            ballots = [sold_by[voter] for voter in similar["other"]]
+            weights = np.repeat(similar["weight"].to_numpy(), list(map(len, ballots)))
+            scores = np.bincount(np.concatenate(ballots), weights, len(sellers))
+            scores += sellers.to_numpy()
+            scores[sold_by.get(contract, [])] = 0
+            best = pd.Series(scores, sellers.index).nlargest(places, keep="first")
+            found += [(contract, *codes, score) for codes, score in best.items() if score]
         return pd.DataFrame(found)
 
     similarity = F.col("similarity")
-    neighbours = similarities(footprints).select(
-        CONTRACT,
-        "other",
-        F.floor(similarity * similarity * _FULL_WEIGHT).alias("weight"),
-        bucket_of(blocks, CONTRACT).alias("block"),
-        every_bucket(slices).alias("slice"),
-    )
-    votes = footprints.select(
-        CONTRACT,
-        *PAIR,
-        every_bucket(blocks).alias("block"),
-        bucket_of(slices, *PAIR).alias("slice"),
+    neighbours = materialize(
+        similarities(footprints).select(
+            CONTRACT,
+            "other",
+            F.floor(similarity * similarity * _FULL_WEIGHT).alias("weight"),
+            bucket_of(blocks, CONTRACT).alias("block"),
+        )
     )
-    tiles = neighbours.groupBy("block", "slice").cogroup(votes.groupBy("block", "slice"))
-    finalists = tiles.applyInPandas(best_of_tile, _FINALISTS)
-    ranked = top_per_group(finalists, ["method", CONTRACT], [F.desc("score"), *PAIR], places)
-    return ranked.select("method", CONTRACT, "place", *PAIR)
+    votes, in_slice = footprints.withColumnRenamed(CONTRACT, "other"), bucket_of(slices, *PAIR)
+    # A tile gets only the neighbours that vote in its slice, and only the votes of its neighbours.
+    asking = neighbours.join(votes.select("other", in_slice.alias("slice")).distinct(), "other")
+    heard_in = neighbours.select("other", F.col("block").alias("voter_block")).distinct()
+    voting = votes.join(popularity, PAIR).join(heard_in, "other").withColumn("slice", in_slice)
+    tiles = asking.groupBy("block", "slice").cogroup(voting.groupBy("voter_block", "slice"))
+    return tiles.applyInPandas(best_of_tile, _FINALISTS)
 
 
 def hits(suggestions: DataFrame, later_footprints: DataFrame) -> DataFrame:
