@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendreach.functions.dates import ARCHIVE, TESTING, Period, parse_dates
-from spendreach.operators import legacy, prepare, profiling
+from spendreach.functions.text import missing
+from spendreach.operators import awards, legacy, prepare, profiling
 from spendreach.schema import (
+    AWARD_ID,
     DELIVERIES,
     FISCAL_YEAR,
     LEGACY_ACTIONS,
@@ -25,9 +27,14 @@ from spendreach.sources.tables import read_table, register_table, write_table
 WATCHED_CODES = ("R961", "D873", "0742", "7E12", "ZZZZ")
 
 
-def load_legacy_csv(spark: SparkSession, path: str, *, cache: bool = False) -> DataFrame:
-    """Load CSV exports whose descriptions hold quotes and line breaks, as ``legacy_records``."""
-    records = legacy.type_export(delimited.scan_csv_multiline(spark, path, LEGACY_COLUMNS))
+def load_legacy_csv(
+    spark: SparkSession, path: str, *, stitch: bool = False, cache: bool = False
+) -> DataFrame:
+    """Load CSV exports whose descriptions hold quotes and line breaks, as ``legacy_records``.
+
+    ``stitch`` lets many tasks share a very large file, and fails unless it is well-formed.
+    """
+    records = legacy.type_export(delimited.scan_csv_multiline(spark, path, LEGACY_COLUMNS, stitch))
     return register_table(records, "legacy_records", cache)
 
 
@@ -94,3 +101,15 @@ def unify_layouts(
         read_table(spark, data_dir, DELIVERIES), read_table(spark, data_dir, LEGACY_ACTIONS)
     )
     return write_table(unified, output_dir, "unified_actions", by_year=True)
+
+
+def build_award_table(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Roll the older actions up into the table ``awards``, counting re-exported records once.
+
+    Records without an award id are written to ``quarantined_records``.
+    """
+    records = read_table(spark, data_dir, LEGACY_ACTIONS)
+    write_table(records.where(missing(AWARD_ID)), output_dir, "quarantined_records")
+    return write_table(awards.build_awards(records), output_dir, "awards")

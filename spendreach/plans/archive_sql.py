@@ -1,6 +1,6 @@
 """What the jobs on the older layout return, in DuckDB SQL."""
 
-from spendreach.plans.inputs_sql import ACTIONS, OLDER, PAIR, amount, day
+from spendreach.plans.inputs_sql import ACTIONS, OLDER, PAIR, amount, day, dollars, nulled
 from spendreach.schema import LEGACY_COLUMNS
 
 _CELLS = ", ".join(
@@ -54,3 +54,24 @@ WITH {ACTIONS}, {OLDER}
 SELECT 'current' AS layout, action_id AS record_id, {_SHARED} FROM actions
 UNION ALL SELECT 'legacy', row_index, {_SHARED} FROM older
 """
+
+_AWARD_ATTRIBUTES = (
+    "vend_dunsnumber, vend_contoffbussizedeterm, funding_agency_name, refidvid_piid,"
+    " prod_or_serv_code, naics_code"
+)
+_OTHER_TEXTS = "ag_name, bureau_name, cd_contactiontype, cd_descofcontreq, signeddate"
+_LATEST_ATTRIBUTES = ", ".join(
+    f"last({name} ORDER BY signed NULLS FIRST, row_index) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in _AWARD_ATTRIBUTES.split(", ")
+)
+
+AWARDS = f"""
+WITH records AS (
+    SELECT a_aid_acontid_piid AS award_id, {nulled(_AWARD_ATTRIBUTES)}, {nulled(_OTHER_TEXTS)},
+        obligatedamount, {day("signeddate")} AS signed, min(row_index) AS row_index
+    FROM legacy_actions WHERE a_aid_acontid_piid <> '' GROUP BY ALL)
+SELECT award_id, count(*) AS action_count, min(signed) AS first_signed, max(signed) AS last_signed,
+    {dollars(amount="obligatedamount")} AS net_obligations,
+    {dollars("obligatedamount < 0", "obligatedamount")} AS deobligations, {_LATEST_ATTRIBUTES}
+FROM records GROUP BY award_id
+"""

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendreach.functions.dates import TESTING, TRAINING, Period
+from spendreach.functions.dates import TESTING, TRAINING, Period, parse_dates
 from spendreach.functions.money import total
-from spendreach.models import classifier, expansion, forecast, recommender, segments
+from spendreach.models import categories, classifier, expansion, forecast, recommender, segments
+from spendreach.models.categories import CODE_CATEGORY, TEXT_CATEGORY
 from spendreach.operators.footprints import contract_footprint, holdings
 from spendreach.plans.inputs import footprints_and_market
-from spendreach.schema import ACTION_ID, ACTION_RECORDS, CONTRACT, PAIR
+from spendreach.schema import (
+    ACTION_ID,
+    ACTION_RECORDS,
+    ACTIONS,
+    CONTRACT,
+    LEGACY_ACTIONS,
+    LEGACY_PSC,
+    LEGACY_SIGNED,
+    PAIR,
+    PSC,
+    ROW_INDEX,
+)
 from spendreach.sources.scratch import materialize
-from spendreach.sources.tables import Extract, claim, output_folder, report, write_table
+from spendreach.sources.tables import Extract, claim, output_folder, read_table, report, write_table
 
 
 def small_business_classifier(
@@ -113,3 +127,26 @@ def footprint_expansion(
     suggestions = materialize(expansion.suggest_pairs(materialize(learned), places))
     report(expansion.hits(suggestions, contract_footprint(market)), output_dir, "expansion_quality")
     return suggestions.where(F.col("method") == expansion.MODEL).drop("method")
+
+
+def categorize_legacy_actions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learn_before: date = TESTING.start,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give the older actions a spend category, by product code or else from their description.
+
+    Writes them as ``categorized_actions``. The model learns from those signed before a day, and its
+    accuracy on the others that have a category by code is written as ``category_model_quality``.
+    """
+    records = read_table(spark, data_dir, LEGACY_ACTIONS).withColumn(PSC, F.col(LEGACY_PSC))
+    coded = categories.with_code_category(records, read_table(spark, data_dir, ACTIONS)).drop(PSC)
+    is_early = F.coalesce(parse_dates(LEGACY_SIGNED) < learn_before, F.lit(False))
+    both = categories.with_text_category(coded, coded.dropna(subset=CODE_CATEGORY).where(is_early))
+    chosen = both.withColumn("category", F.coalesce(CODE_CATEGORY, TEXT_CATEGORY))
+    stored = write_table(chosen, output_dir, "categorized_actions")
+    tested = stored.dropna(subset=CODE_CATEGORY).where(~is_early)
+    report(categories.accuracy(tested), output_dir, "category_model_quality")
+    return stored.select(ROW_INDEX, CODE_CATEGORY, TEXT_CATEGORY, "category")

@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendreach.functions.dates import TESTING, TRAINING, Period
-from spendreach.operators import graphs, opportunities, overlap, portfolio
+from spendreach.functions.text import blank_to_null
+from spendreach.operators import compliance, graphs, opportunities, overlap, portfolio
 from spendreach.plans.inputs import (
+    BEST_IN_CLASS,
     footprints_and_market,
     learned_footprints,
     listed_footprints,
     listed_vehicles,
     older_actions,
 )
-from spendreach.schema import INVENTORY
+from spendreach.schema import (
+    AMOUNT,
+    CONTRACT,
+    FUNDING_AGENCY,
+    INVENTORY,
+    LEGACY_AMOUNT,
+    LEGACY_PSC,
+    NAICS,
+    PSC,
+    ROW_INDEX,
+    SIGNED,
+    SUPPLIER,
+)
 from spendreach.sources.tables import Extract, read_table
 
 
@@ -93,3 +108,27 @@ def greedy_vehicle_portfolio(
     """Choose, one by one, the vehicles that together address the most spend."""
     learned, market = footprints_and_market(spark, data_dir, training, testing)
     return portfolio.greedy_vehicle_portfolio(learned, market, size)
+
+
+def spend_under_management(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each funding agency's yearly spend went through each tier, or through none."""
+    inventory = read_table(spark, data_dir, INVENTORY)
+    return compliance.spend_under_management(older_actions(spark, data_dir), inventory)
+
+
+def off_vehicle_purchases(
+    spark: SparkSession, data_dir: str, *, tier: str = BEST_IN_CLASS, within_days: int = 365
+) -> DataFrame:
+    """Purchases outside all vehicles from suppliers who had lately sold the same through one."""
+    actions, inventory = older_actions(spark, data_dir), read_table(spark, data_dir, INVENTORY)
+    return compliance.off_vehicle_purchases(actions, inventory, tier, within_days).select(
+        ROW_INDEX,
+        SIGNED,
+        blank_to_null(FUNDING_AGENCY).alias(FUNDING_AGENCY),
+        SUPPLIER,
+        F.col(PSC).alias(LEGACY_PSC),
+        NAICS,
+        F.col(AMOUNT).alias(LEGACY_AMOUNT),
+        CONTRACT,
+        "last_sale_date",
+    )

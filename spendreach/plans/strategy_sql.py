@@ -1,6 +1,6 @@
 """What the growth and consolidation jobs return, in DuckDB SQL."""
 
-from spendreach.plans.inputs_sql import ACTIONS, HAS_PAIR, OLDER_FOOTPRINTS, PAIR, dollars
+from spendreach.plans.inputs_sql import ACTIONS, HAS_PAIR, OLDER, OLDER_FOOTPRINTS, PAIR, dollars
 
 CAPTURE_RATES = f"""
 WITH {ACTIONS}
@@ -80,3 +80,33 @@ FROM (SELECT DISTINCT tier FROM contract_inventory WHERE tier <> '')
     LEFT JOIN covered USING (tier) LEFT JOIN testing USING ({PAIR})
 GROUP BY tier
 """
+
+SPEND_UNDER_MANAGEMENT = f"""
+WITH {OLDER},
+tiers AS (FROM (VALUES ('BIC', 1), ('TIER 2', 2), ('TIER 1', 3), ('TIER 0', 4)) t (tier, place)),
+best AS (
+    SELECT unique_contract_id AS reference_piid, arg_min(tier, place) AS tier
+    FROM contract_inventory JOIN tiers USING (tier) GROUP BY ALL),
+totals AS (
+    SELECT fiscal_year, funding_agency_name, coalesce(tier, 'NONE') AS tier,
+        count(*) AS row_count, {dollars()} AS obligations
+    FROM older LEFT JOIN best USING (reference_piid) GROUP BY ALL)
+SELECT *, obligations
+    / nullif(sum(obligations) OVER (PARTITION BY fiscal_year, funding_agency_name), 0) AS share
+FROM totals
+"""
+
+OFF_VEHICLE_PURCHASES = f"""
+WITH {OLDER},
+sales AS (
+    SELECT vend_dunsnumber, {PAIR}, contract_name AS contract, date_signed AS last_sale_date
+    FROM older JOIN contract_inventory ON unique_contract_id = reference_piid
+    WHERE tier = 'BIC' AND contract_name <> ''),
+purchases AS (FROM older ANTI JOIN contract_inventory ON unique_contract_id = reference_piid)
+SELECT row_index, date_signed, funding_agency_name, vend_dunsnumber,
+    product_or_service_code AS prod_or_serv_code, naics_code, dollars_obligated AS obligatedamount,
+    contract, last_sale_date
+FROM purchases JOIN sales USING (vend_dunsnumber, {PAIR})
+WHERE date_signed - last_sale_date BETWEEN 0 AND 365
+QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY last_sale_date DESC, contract) = 1
+"""

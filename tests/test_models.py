@@ -12,7 +12,7 @@ from spendreach.functions.dates import TESTING, TRAINING
 from spendreach.models import classifier, expansion, recommender
 from spendreach.models.segments import SHARES
 from spendreach.plans import predictions
-from spendreach.plans.inputs_sql import ACTIONS, HAS_PAIR, PAIR
+from spendreach.plans.inputs_sql import ACTIONS, HAS_PAIR, PAIR, day
 from spendreach.schema import (
     AMOUNT,
     CATEGORY,
@@ -223,6 +223,33 @@ def by_similarity(similarity):
     return int(similarity * similarity * 10**9) + 1
 
 
+def test_descriptions_predict_categories_as_well_as_their_surest_word(spark, large_sample_dir):
+    found = predictions.categorize_legacy_actions(spark, large_sample_dir).toArrow()
+    connection = duck(large_sample_dir)
+    connection.register("found", found)
+    accuracy, baseline = connection.execute(
+        f"""
+        WITH labelled AS (
+            SELECT *, coalesce({day("signeddate")} < DATE '2015-10-01', false) AS is_early
+            FROM found JOIN legacy_actions USING (row_index) WHERE code_category IS NOT NULL),
+        words AS (
+            SELECT DISTINCT row_index, code_category, is_early,
+                unnest(regexp_extract_all(lower(cd_descofcontreq), '[a-z]+')) AS word
+            FROM labelled),
+        shares AS (
+            SELECT word, code_category AS guess, sum(count(*)) OVER (PARTITION BY word) AS seen,
+                count(*) / seen AS share
+            FROM words WHERE is_early GROUP BY word, guess QUALIFY seen >= 10),
+        guesses AS (
+            SELECT row_index, first(guess ORDER BY share DESC, guess) AS guess
+            FROM words JOIN shares USING (word) GROUP BY row_index)
+        SELECT avg(CAST(text_category = code_category AS INT)), avg(CAST(code_category = coalesce(
+            guess, (SELECT mode(code_category) FROM labelled WHERE is_early)) AS INT))
+        FROM labelled LEFT JOIN guesses USING (row_index) WHERE NOT is_early"""
+    ).fetchone()
+    assert accuracy > 0.98 * baseline
+
+
 def test_expansion_beats_the_most_sold_pairs(spark, sample_dir, output_dir):
     later = set(sales(sample_dir, "testing"))
 
