@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RUN_BYTES = 2 * 2**20
+RUN_BYTES = 2**20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 

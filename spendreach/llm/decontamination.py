@@ -11,6 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from spendreach.llm.rows import pack, unpack
 from spendreach.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 2 * 2**20
 BLOCK_BYTES = 4 * 2**20
 
 _SEPARATORS = batches.ascii_except(string.ascii_letters + string.digits)
@@ -38,7 +39,8 @@ _FINDINGS = f"""struct<
     n_words: long,
     spans: array<struct<{", ".join(f"{name}: long" for name in _SPAN_FIELDS)}>>,
     item_ids: array<string>,
-    remainder: string>"""
+    cut: struct<text: string, is_sound: boolean>>"""
+_CUT = pa.struct({"text": pa.string(), "is_sound": pa.bool_()})
 
 
 def find_contamination(
@@ -63,10 +65,9 @@ def find_contamination(
     Rows are judged one by one, so repeated ones stay. The benchmark reaches the tasks in blocks of
     ``block_bytes``, and each block beyond the first costs another pass over the documents.
     """
-    texts = pack(docs, text=F.col("text"))
     spans = F.col("found.spans")
     return unpack(
-        _search(texts, benchmark, window_words, shard_bytes, block_bytes),
+        _search(docs, _blocks(benchmark, window_words, block_bytes), shard_bytes, cut=False),
         n_words=F.col("found.n_words"),
         n_hit=F.aggregate(spans["n_words"], F.lit(0).cast("long"), lambda hit, more: hit + more),
         item_ids=F.array_sort("item_ids"),
@@ -86,43 +87,43 @@ def decontaminate(
     Texts without a span, null and empty ones too, are unchanged. A document that was cut is dropped
     if no word is left of it, or if the two sides of a cut together form another window.
     """
-    settings = (benchmark, window_words, shard_bytes, block_bytes)
-    first = _search(pack(docs, text=F.col("text")), *settings)
-    second = _search(first.select("row", F.col("found.remainder").alias("text")), *settings)
-    is_sound = (F.col("found.n_words") > 0) & (F.size("found.spans") == 0)
-    cut = F.col("row").withField("text", F.coalesce("text", "row.text"))
-    return unpack(second.where(F.col("text").isNull() | is_sound).withColumn("row", cut))
+    blocks = partial(_blocks, benchmark, window_words, block_bytes)
+    is_sound = F.coalesce("found.cut.is_sound", F.lit(True))
+    searched = _search(docs, blocks(), shard_bytes, cut=True).where(is_sound)
+    # The cuts are final only after the last block, so the blocks before it must see them too.
+    for windows, _ in pairwise(blocks()):
+        searched = _search_block(materialize(searched), windows, shard_bytes, True).where(is_sound)
+    cleaned = F.col("row").withField("text", F.coalesce("found.cut.text", "row.text"))
+    return unpack(searched.withColumn("row", cleaned))
 
 
-def _search(
-    texts: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int, block_bytes: int
-) -> DataFrame:
-    """Add ``found`` and ``item_ids``, to which each block of the benchmark adds its own."""
-    texts = texts.withColumns(
-        {"found": F.lit(None).cast(_FINDINGS), "item_ids": F.array().cast("array<string>")}
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        search = partial(_search_shard, _Windows(items, window_words))
-        found = batches.map_texts(search, _FINDINGS, "text", "found.spans", run_bytes=shard_bytes)
-        texts = (
-            (materialize(texts) if number else texts)
-            .withColumn("found", found)
-            .withColumn("item_ids", F.array_union("item_ids", "found.item_ids"))
-        )
-    return texts
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
+def _search(docs: DataFrame, blocks: Iterator[_Windows], shard_bytes: int, cut: bool) -> DataFrame:
+    """The packed documents with ``found`` and ``item_ids``, to which each block adds its own."""
+    nothing = {"found": F.lit(None).cast(_FINDINGS), "item_ids": F.array().cast("array<string>")}
+    searched = _search_block(pack(docs, **nothing), next(blocks), shard_bytes, cut)
+    for windows in blocks:
+        searched = _search_block(materialize(searched), windows, shard_bytes, cut)
+    return searched
+
+
+def _search_block(searched: DataFrame, windows: _Windows, shard_bytes: int, cut: bool) -> DataFrame:
+    search = partial(_search_shard, windows, cut)
+    found = batches.map_texts(search, _FINDINGS, "row.text", "found.spans", run_bytes=shard_bytes)
+    item_ids = F.array_union("item_ids", "found.item_ids")
+    return searched.withColumn("found", found).withColumn("item_ids", item_ids)
+
+
+def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_Windows]:
     """The items in blocks of ``block_bytes``, or of one longer item; always at least one block."""
     items = benchmark.select(F.col("item_id").cast("string"), "text", F.octet_length("text"))
     block, room = [], block_bytes
     for item_id, text, size in items.where(F.col("text") != "").toLocalIterator():
         if block and size > room:
-            yield block
+            yield _Windows(block, window_words)
             block, room = [], block_bytes
         block.append((item_id, text))
         room -= size
-    yield block
+    yield _Windows(block, window_words)
 
 
 class _Windows:
@@ -167,16 +168,22 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(batches.distinct(left * 2**32 + right), 2**32)
 
 
-def _search_shard(windows: _Windows, texts: pa.Array, earlier: pa.ListArray) -> pa.StructArray:
-    """Index one shard, find the windows in it, and merge them with the spans found earlier."""
+def _occurrences(windows: _Windows, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Index the words, with a boundary after each text; give each occurrence's window and place."""
+    index = FMIndex(np.insert(words.ids + _BOUNDARY + 1, np.cumsum(words.counts), _BOUNDARY))
+    possible, phrases = windows.spelled_in(words.vocabulary)
+    phrase, positions = index.find(phrases)
+    return possible[phrase], positions
+
+
+def _search_shard(windows: _Windows, cut: bool, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    """Find the windows in one shard, and merge them with the spans that were found earlier."""
     words = Words.split(texts, _SEPARATORS, lower=True)
     first_words = batches.offsets_of(words.counts)
     first_symbols = first_words + np.arange(len(first_words))
-    index = FMIndex(np.insert(words.ids + _BOUNDARY + 1, first_words[1:], _BOUNDARY))
 
-    possible, phrases = windows.spelled_in(words.vocabulary)
-    phrase, positions = index.find(phrases)
-    window, known = possible[phrase], earlier.flatten()
+    window, positions = _occurrences(windows, words)
+    known = earlier.flatten()
     known_positions = first_symbols[earlier.value_parent_indices()] + known.field("first_word")
     starts, lengths = _merge(
         np.concatenate([positions, known_positions]),
@@ -189,15 +196,23 @@ def _search_shard(windows: _Windows, texts: pa.Array, earlier: pa.ListArray) ->
     fields = [first - first_words[owners], lengths, *_in_characters(texts, owners, extents)]
     spans = batches.lists_of(pa.StructArray.from_arrays(fields, _SPAN_FIELDS), owners, len(texts))
 
-    remainders = [None] * len(texts)
-    for owner in batches.distinct(owners):
-        remainders[owner] = _without(texts[owner].as_py(), spans[owner].values)
     holders = np.searchsorted(first_symbols, positions, side="right") - 1
     item_ids = windows.items_per_text(holders, window, len(texts))
-    return pa.StructArray.from_arrays(
-        [words.counts, spans, item_ids, pa.array(remainders, pa.string())],
-        ["n_words", "spans", "item_ids", "remainder"],
-    )
+    cuts = _cuts(windows, texts, spans) if cut and len(starts) else pa.nulls(len(texts), _CUT)
+    findings = [words.counts, spans, item_ids, cuts]
+    return pa.StructArray.from_arrays(findings, ["n_words", "spans", "item_ids", "cut"])
+
+
+def _cuts(windows: _Windows, texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+    """What is left of each text that has spans, and whether that has words but no window."""
+    owners = batches.distinct(spans.value_parent_indices().to_numpy())
+    remainders = [_without(texts[owner].as_py(), spans[owner].values) for owner in owners]
+    words = Words.split(pa.array(remainders), _SEPARATORS, lower=True)
+    is_sound = words.counts > 0
+    boundaries = np.cumsum(words.counts + 1) - 1
+    is_sound[np.searchsorted(boundaries, _occurrences(windows, words)[1])] = False
+    cuts = dict(zip(owners.tolist(), zip(remainders, is_sound.tolist())))
+    return pa.array(map(cuts.get, range(len(texts))), _CUT)
 
 
 def _merge(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

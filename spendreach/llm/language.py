@@ -32,7 +32,6 @@ _BUCKET_BITS = 18
 _BUCKETS = _LONGEST_GRAM << _BUCKET_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
-_RUN_BYTES = 2**20
 _GRAMS_PER_PRODUCT = 4096
 
 _LETTER = r"\p{L}"
@@ -120,14 +119,14 @@ def fit_language_model(
         return LanguageModel([])
     is_landmark = F.col("place") <= landmarks // len(counts)
 
-    grams = batches.map_texts(_gram_lists, "array<int>", "text", run_bytes=_RUN_BYTES)
+    grams = batches.map_texts(_gram_lists, "array<int>", "text")
     chosen = _in_order(examples.where(is_landmark).select("lang", "place", grams.alias("grams")))
     basis = Landmarks([each.values.to_numpy() for each in chosen["grams"]])
 
     def kernel_rows(texts: pa.Array) -> pa.Array:
         return batches.rows_as_lists(basis.kernel(texts))
 
-    kernels = batches.map_texts(kernel_rows, "array<float>", "text", run_bytes=_RUN_BYTES)
+    kernels = batches.map_texts(kernel_rows, "array<float>", "text")
     table = _in_order(examples.withColumns({"kernel": kernels, "chosen": is_landmark}).drop("text"))
     kernel = batches.lists_as_rows(table["kernel"]).astype(float)
     languages = table["lang"].unique().to_pylist()
@@ -146,7 +145,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return unpack(pack(docs), lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
     result = "struct<lang: string, score: double>"
-    best = batches.map_texts(model.classify, result, "text", run_bytes=_RUN_BYTES)
+    best = batches.map_texts(model.classify, result, "text")
     is_legible = F.col("row.text").rlike(_LETTER)
     return unpack(
         pack(docs, best=best),
