@@ -48,7 +48,7 @@ _DEEPEST = 128
 
 
 class Node:
-    """A block element, or with the tag ``#text`` one block of text."""
+    """A block element, or with the tag ``#text`` one block of text, named after its element."""
 
     def __init__(self, tag: str, name: str = "", is_furniture: bool = False) -> None:
         self.tag, self.name, self.is_furniture = tag, name, is_furniture
@@ -98,7 +98,7 @@ class _Open:
 
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            block = Node(TEXT)
+            block = Node(TEXT, self.node.tag)
             block.text, block.size = text, len(text)
             block.link_size, block.links = min(self.link_size, len(text)), self.links
             self.node.children.append(block)

@@ -18,7 +18,7 @@ _CONSTANT_SHARE, _CONSTANT_PAGES = 0.6, 2
 # Within an article more evidence is needed, as two articles may well share a paragraph.
 _ARTICLE_SHARE, _ARTICLE_PAGES = 0.9, 4
 
-# A slot with several links a page, which make up this share of its text, is a menu.
+# A box with a link, or any slot with several, is a menu if they make up this share of its text.
 _MENU_SHARE = 0.7
 
 # Content counts this many times over in a part that is marked as the article or has its headline.
@@ -47,7 +47,13 @@ class Slot:
 
     def is_menu(self) -> bool:
         """Whether the pages hold little but links here."""
-        return self.links >= 2 * self.nodes and self.link_size >= _MENU_SHARE * self.size
+        least_links = self.nodes * (1 if self.label[0] == "div" else 2)
+        return self.links >= least_links and self.link_size >= _MENU_SHARE * self.size
+
+    def rotates(self) -> bool:
+        """Whether this is the text of a box that shows a few texts in turn, as adverts do."""
+        is_repetitive = 2 * len(self.texts) <= self.texts.total()
+        return self.label == (TEXT, "div") and self.pages >= _ARTICLE_PAGES and is_repetitive
 
     def is_template(self, text: str) -> bool:
         """Whether the text is the same on most pages."""
@@ -179,7 +185,15 @@ class Wrapper:
             # Articles that mostly agree are versions of one text, and what they share is theirs.
             return blocks
         least = max(_ARTICLE_PAGES, _ARTICLE_SHARE * slot.pages)
-        return [block for block in blocks if self._slots[block].texts[block.text] < least]
+        varying = [block for block in blocks if self._slots[block].texts[block.text] < least]
+        rotating = {slot for slot in set(map(self._slots.get, varying)) if slot.rotates()}
+        own = [block for block in varying if self._slots[block] not in rotating]
+        # If most of an article rotates, the site has merely published it several times.
+        return own if 2 * _size(own) > _size(varying) else varying
+
+
+def _size(blocks: list[Node]) -> int:
+    return sum(block.size for block in blocks)
 
 
 def _has_cue(node: Node) -> bool:

@@ -71,6 +71,17 @@ def test_the_template_is_learned_where_markup_tells_nothing():
     assert extract(unmarked_page(1)) != [story(1)]
 
 
+def test_unmarked_adverts_inside_articles_go_but_republished_articles_stay():
+    adverts = ["Buy hats.", "Buy boots.", "Buy gloves."] * 2
+    pages = [f"<article>{marked_up(story(n))}<div>{text}</div>" for n, text in enumerate(adverts)]
+    assert extract(*pages) == list(map(story, range(6)))
+    assert extract("<article><p>a<div><a href=/x>Buy hats.</a></div><p>b") == [["a", "b"]]
+
+    stories = [story(number % 2) for number in range(6)]
+    pages = [f"<p>{n}<article><div>{'</div><div>'.join(each)}" for n, each in enumerate(stories)]
+    assert extract(*pages) == stories
+
+
 def test_copies_and_shared_paragraphs_are_not_taken_for_template():
     copies = [story(1)] * 6
     versions = [[*story(1), f"Update {number}."] for number in range(6)]
