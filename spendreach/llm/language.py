@@ -109,7 +109,7 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of those documents that have a language and a letter.
 
     At most ``max_examples`` distinct whole texts are used, drawn by a hash of id and text. Their
-    kernels with at most ``landmarks`` of them come to the driver. Languages share both equally, so
+    kernels with at most ``landmarks`` of them are collected. Languages share both equally, so
     rare ones are learned too; allow some tens of landmarks for each.
     """
     counts = dict(docs.groupBy("lang").count().dropna().limit(landmarks + 1).collect())

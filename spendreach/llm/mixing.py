@@ -2,7 +2,7 @@
 
 Sources share a budget by weight, but none may be repeated more than a number of epochs. Each is
 then taken whole as often as fits its target, and a seeded sample of it makes up the rest. The mix
-is planned on sizes alone, and no source ever meets in one task or on the driver.
+is planned on sizes alone, and no source is ever collected or meets in one task.
 """
 
 from __future__ import annotations
