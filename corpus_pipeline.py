@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds
-the labels and the benchmark. All but the last return the columns of ``documents``.
+the labels and the benchmark. All but the last return the five columns of ``documents``; any further
+columns of their input are ignored, whatever their names.
 """
 
 from __future__ import annotations
