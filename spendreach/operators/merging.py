@@ -21,7 +21,7 @@ def files_in_reach(table: VersionedTable, updates: DataFrame) -> set[str]:
     """The names of all files but those whose noted range holds no key of the updates.
 
     The ends of the ranges cut the keys into stretches, and only each stretch's least and greatest
-    key come to the driver. So one stray key adds the files around it and none in between.
+    key are collected. So one stray key adds the files around it and none in between.
     """
     if not (table.ranged_by and table.ranges):
         return table.file_names

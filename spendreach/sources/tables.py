@@ -71,9 +71,10 @@ def scan_parquet(spark: SparkSession, path: str, table: Table, others: bool = Fa
 
     Of a versioned table it reads the current rows, without any that are marked as withdrawn.
     """
-    versioned = VersionedTable(spark, path)
-    stored = versioned.read() if versioned.version else spark.read.parquet(path)
-    if versioned.version and WITHDRAWN in set(stored.columns) - set(table.schema.names):
+    if files.is_file(spark, path) or not files.exists(spark, f"{path}/versions"):
+        return _declared(spark.read.parquet(path), table, others)
+    stored = VersionedTable(spark, path).read()
+    if WITHDRAWN in stored.columns and WITHDRAWN not in table.schema.names:
         stored = stored.where(~F.col(WITHDRAWN))
     return _declared(stored, table, others)
 
