@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendreach.functions.money import ratio, tally
 from spendreach.operators.footprints import vehicle_sales
+from spendreach.operators.joins import lookup_join
 from spendreach.schema import CONTRACT, NAICS, PAIR, PSC
 from spendreach.sources.scratch import materialize
 
@@ -33,10 +34,10 @@ def _refine(above: DataFrame, counts: DataFrame, level: list[str], prior: float)
     chance = (F.col("seen") + F.col("chance") * prior) / evidence
     # Of the vehicles never seen in the group, only the favourite of the level above can win.
     inherited = F.col("best").withField("against", F.col("best.against") * prior / evidence)
+    seen = counts.groupBy(*level, CONTRACT).agg(F.sum("count").alias("seen"))
+    parent = F.to_json(F.array(*level[:-1], CONTRACT)).alias("parent")
     return (
-        counts.groupBy(*level, CONTRACT)
-        .agg(F.sum("count").alias("seen"))
-        .join(above, [*level[:-1], CONTRACT])
+        lookup_join(seen.select("*", parent), above.select(parent, "chance", "best"), "parent")
         .select(*level, CONTRACT, chance.alias("chance"), inherited.alias("best"))
         .withColumn("best", F.least("best", F.min(_ranking()).over(group)))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendreach.functions.money import tally, total
 from spendreach.functions.text import present
+from spendreach.operators.joins import Lookup
 from spendreach.operators.overlap import similarities
 from spendreach.schema import AWARD_ID, CONTRACT, CONTRACT_ID, PARENT_ID
 from spendreach.sources.scratch import materialize
@@ -46,7 +47,8 @@ def _depths(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Search breadth first from all vehicles' ids at once, until a level brings nothing new."""
     reached = level = materialize(roots.withColumn("depth", F.lit(0)))
     for depth in count(1):
-        children = level.join(links, PARENT_ID).select(CONTRACT, F.col(AWARD_ID).alias(PARENT_ID))
+        below = Lookup(level, is_stored=True).join_to(links, PARENT_ID)
+        children = below.select(CONTRACT, F.col(AWARD_ID).alias(PARENT_ID))
         unseen = children.distinct().join(reached, [CONTRACT, PARENT_ID], "left_anti")
         level = materialize(unseen.withColumn("depth", F.lit(depth)))
         if level.isEmpty():

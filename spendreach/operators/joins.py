@@ -5,9 +5,9 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from spendreach.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ _ESTIMATE_FROM = 0.01
 
 
 class Lookup:
-    """A table of text and fixed-width columns, computed once and measured, to join many rows to.
+    """A table of text and fixed-width values, computed once and measured, to join many rows to.
 
     Up to ``spark.spendreach.maxBroadcastBytes`` it is broadcast, and the rows are never shuffled.
     Beyond that both sides are shuffled, with the common keys salted. Say ``is_stored`` of a table
@@ -47,10 +47,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def _size_in_memory(rows: DataFrame) -> int:
-    texts = (field.name for field in rows.schema if field.dataType == StringType())
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    row_bytes = reduce(add, lengths, F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    def size_of(value: Column, data_type: DataType) -> Column:
+        size = F.lit(_BYTES_PER_VALUE).cast("long")
+        if isinstance(data_type, StructType):
+            return reduce(add, (size_of(value[each.name], each.dataType) for each in data_type))
+        if data_type == StringType():
+            return size + F.coalesce(F.octet_length(value), F.lit(0))
+        return size
+
+    return rows.agg(F.sum(size_of(F.struct("*"), rows.schema))).first()[0] or 0
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
