@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendreach.llm.batches import offsets_of, ranges
@@ -24,6 +24,7 @@ from spendreach.sources.scratch import materialize
 SHARD_ROWS = 2**20
 BLOCK_ROWS = 2**15
 
+_TASKS_PER_CORE = 4
 _FOUND = "query_id long, query_code binary, neighbor_id long, distance int"
 
 
@@ -63,16 +64,19 @@ def nearest_codes(
     # Of the rows that share a code, only the k with the smallest ids can be in any answer.
     corpus = materialize(top_per_group(_usable(corpus), ["code"], ["id"], k).drop("place"))
     blocks = bucket_count(queries.count(), block_rows)
-    to_fill_cluster = bucket_count(corpus.sparkSession.sparkContext.defaultParallelism, blocks)
-    shards = max(bucket_count(corpus.count(), shard_rows), to_fill_cluster)
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    shards = max(bucket_count(corpus.count(), shard_rows), bucket_count(cores, blocks))
+
+    def in_groups(rows: DataFrame) -> GroupedData:
+        # A group is few bytes but much work. Left to itself, Spark would put many into one task.
+        group = ["width", "shard", "block"]
+        return rows.repartition(_TASKS_PER_CORE * cores, *group).groupBy(*group)
 
-    task = ["width", "shard", "block"]
     asked = queries.withColumn("block", bucket_of(blocks, "id", "code"))
     indexed = corpus.withColumn("shard", bucket_of(shards, "code"))
     found = (
-        asked.withColumn("shard", every_bucket(shards))
-        .groupBy(*task)
-        .cogroup(indexed.withColumn("block", every_bucket(blocks)).groupBy(*task))
+        in_groups(asked.withColumn("shard", every_bucket(shards)))
+        .cogroup(in_groups(indexed.withColumn("block", every_bucket(blocks))))
         .applyInArrow(lambda block, shard: _search_shard(block, shard, k), _FOUND)
     )
     best = top_per_group(found, ["query_id", "query_code"], ["distance", "neighbor_id"], k)
