@@ -126,22 +126,23 @@ def _lexicons(examples: DataFrame, usual_log_odds: float, most: int) -> list[dic
         counted = ((F.col("label") == label) & (F.col("fold") != out) for out in range(_FOLDS + 1))
         return F.array(*(F.sum(F.when(each, F.col("count")).otherwise(0)) for each in counted))
 
+    def weight(toxic: Column, clean: Column) -> Column:
+        log_lift = _least_log_odds(toxic, clean) - usual_log_odds
+        return F.when(log_lift >= log(_LEAST_LIFT), log_lift)
+
     stems = F.array_distinct(F.array(*(F.substring("word", 1, n) for n in STEM_LENGTHS)))
-    counts = (
+    telling = (
         examples.select("label", "fold", F.explode("words").alias("word"))
         .groupBy("label", "fold", F.substring("word", 1, STEM_LENGTHS[-1]).alias("word"))
         .count()
         .withColumn("stem", F.explode(stems))
         .groupBy("stem")
-        .agg(tallies(1).alias("toxic"), tallies(0).alias("clean"))
-        .select("stem", F.posexplode(F.arrays_zip("toxic", "clean")).alias("without", "n"))
+        .agg(F.zip_with(tallies(1), tallies(0), weight).alias("weights"))
+        .where(F.array_max("weights").isNotNull())
+        .orderBy(F.array_max("weights").desc(), "stem")
+        .take(most)
     )
-    weight = _least_log_odds(F.col("n.toxic"), F.col("n.clean")) - usual_log_odds
-    telling = counts.withColumn("weight", weight).where(F.col("weight") >= log(_LEAST_LIFT))
-    lexicons = [{} for _ in range(_FOLDS + 1)]
-    for row in top_per_group(telling, ["without"], [F.desc("weight"), "stem"], most).collect():
-        lexicons[row.without][row.stem] = row.weight
-    return lexicons
+    return [{stem: by[out] for stem, by in telling if by[out]} for out in range(_FOLDS + 1)]
 
 
 def _least_log_odds(hits: Column, misses: Column) -> Column:
