@@ -79,11 +79,12 @@ def fit_quality_model(
     per_round: int = 500,
     confidence: float = 0.97,
 ) -> QualityModel:
-    """Learn from :func:`document_views`: ``max_examples`` with a ``quality`` label, all without.
+    """Learn from the :func:`document_views` of a corpus and the ``quality`` labels of some of it.
 
-    Each round lets a view hand over ``per_round`` more documents, in the proportions of the labels,
-    provided it gives their label a chance of ``confidence``. They are chosen anew every round, so
-    an early mistake can be taken back. Only features of these and of the sample are collected.
+    At most ``max_examples`` labelled documents are used. Each round lets a view hand over
+    ``per_round`` more of the others, in the proportions of the labels, provided it gives their
+    label a chance of ``confidence``. They are chosen anew every round, so an early mistake can be
+    taken back. Only features of these and of the sample are collected.
 
     Null and contradictory labels are ignored. If the rest are all alike, every document scores the
     smoothed share of good ones, which without labels is 0.5. So it does if there are too few labels
