@@ -7,7 +7,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from spendreach.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ _ESTIMATE_FROM = 0.01
 
 
 class Lookup:
-    """A table of text and fixed-width values, computed once and measured, to join many rows to.
+    """A table, computed once and measured, to join many rows to.
 
     Up to ``spark.spendreach.maxBroadcastBytes`` it is broadcast, and the rows are never shuffled.
     Beyond that both sides are shuffled, with the common keys salted. Say ``is_stored`` of a table
@@ -47,15 +47,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def _size_in_memory(rows: DataFrame) -> int:
-    def size_of(value: Column, data_type: DataType) -> Column:
-        size = F.lit(_BYTES_PER_VALUE).cast("long")
-        if isinstance(data_type, StructType):
-            return reduce(add, (size_of(value[each.name], each.dataType) for each in data_type))
-        if data_type == StringType():
-            return size + F.coalesce(F.octet_length(value), F.lit(0))
-        return size
-
-    return rows.agg(F.sum(size_of(F.struct("*"), rows.schema))).first()[0] or 0
+    return rows.agg(F.sum(_size_of(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _size_of(value: Column, data_type: DataType) -> Column:
+    """An upper estimate of a value's bytes, with all that is nested in it."""
+    slot = F.lit(_BYTES_PER_VALUE).cast("long")
+    if isinstance(data_type, StructType):
+        return reduce(add, (_size_of(value[each.name], each.dataType) for each in data_type))
+    if isinstance(data_type, MapType):
+        keys = _size_of(F.map_keys(value), ArrayType(data_type.keyType))
+        return keys + _size_of(F.map_values(value), ArrayType(data_type.valueType))
+    if isinstance(data_type, ArrayType):
+        whole = F.aggregate(value, slot, lambda size, x: size + _size_of(x, data_type.elementType))
+        return F.coalesce(whole, slot)
+    if isinstance(data_type, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
