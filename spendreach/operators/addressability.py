@@ -20,7 +20,7 @@ from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAsi
 from spendreach.functions.text import present
 from spendreach.operators.footprints import vehicle_sales
 from spendreach.operators.prepare import fill_flags
-from spendreach.schema import AMOUNT, CONTRACT, KEY, LABEL, NAICS, PAIR, PSC, REPORTED
+from spendreach.schema import AMOUNT, CATEGORY, CONTRACT, KEY, LABEL, NAICS, PAIR, PSC, REPORTED
 
 ADDRESSABLE = "addressable_obligations"
 PAIR_COUNT = "pair_count"
@@ -44,6 +44,31 @@ def with_worth(footprints: DataFrame, market: DataFrame) -> DataFrame:
     return priced.select(CONTRACT, *PAIR, or_zero("obligations").alias("obligations"))
 
 
+def briefing(past: DataFrame, market: DataFrame, contract: str) -> DataFrame:
+    """``section``, ``label`` and ``obligations`` of a briefing, from one pass over each period.
+
+    Each ``category`` row has the past dollars of a category. The one ``addressable`` row has the
+    market's dollars on the pairs that the vehicle sold in the past, or 0 if it sold none.
+    """
+    section, label = F.col("section"), F.col("label")
+    topics = F.explode(F.lit(["category", "addressable"]))
+    is_category = section == "category"
+    is_sale = (F.col(LABEL) == contract) & present(LABEL) & has_pair()
+    sums = (
+        past.withColumn("section", topics)
+        .where(F.when(is_category, present(CATEGORY)).otherwise(is_sale))
+        .withColumn("label", F.when(is_category, F.col(CATEGORY)).otherwise(contract))
+        .groupBy(section, label, *(F.when(~is_category, F.col(code)).alias(code) for code in PAIR))
+        .agg(total().alias("spent"))
+    )
+    dollars = F.when(is_category, F.col("spent")).otherwise(F.col("obligations")).alias("dollars")
+    valued = sums.join(market_by_pair(market), PAIR, "left").select(section, label, dollars)
+    nothing = past.sparkSession.range(1, numPartitions=1).select(
+        F.lit("addressable"), F.lit(contract), F.lit(0)
+    )
+    return valued.union(nothing).groupBy(section, label).agg(total("dollars").alias("obligations"))
+
+
 def addressable_by_pair(footprints: DataFrame, market: DataFrame) -> DataFrame:
     """Per vehicle, the dollars of all market actions on its pairs, whatever their flags."""
     return _addressable(footprints, market, PAIR)

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from spendreach.functions.dates import ARCHIVE, TESTING, TRAINING, Period
 from spendreach.functions.keys import pair_key
-from spendreach.functions.money import total
 from spendreach.functions.suppliers import PROFILES, SET_ASIDES, Profile, SetAside
-from spendreach.operators import addressability, footprints, overlap, profiling, trends
-from spendreach.operators.prepare import filter_contract
+from spendreach.operators import addressability, footprints, overlap, trends
 from spendreach.plans.inputs import FEATURED_VEHICLE, footprints_and_market, learned_footprints
-from spendreach.schema import CATEGORY, DELIVERIES, FISCAL_YEAR, LABEL
+from spendreach.schema import DELIVERIES, FISCAL_YEAR, LABEL
 from spendreach.sources.tables import Extract
 
 EXTRACT_DAYS = (date(2016, 3, 31), date(2016, 9, 30), date(2016, 12, 31), date(2017, 9, 12))
@@ -135,13 +133,8 @@ def notebook_report(
 ) -> DataFrame:
     """An analyst's briefing: training spend per category, and one vehicle's addressable spend."""
     extract = Extract(spark, data_dir)
-    past = extract.signed_in(training)
-    categories = profiling.category_totals(past).select(F.lit("category"), CATEGORY, "cat_total")
-    footprint = footprints.contract_footprint(filter_contract(past, [contract]))
-    addressable = addressability.addressable_by_pair(footprint, extract.signed_in(testing)).agg(
-        F.lit("addressable"), F.lit(contract), total(addressability.ADDRESSABLE)
-    )
-    return categories.union(addressable).toDF("section", "label", "obligations")
+    past, market = extract.signed_in(training), extract.signed_in(testing)
+    return addressability.briefing(past, market, contract)
 
 
 def contract_footprint(

@@ -59,6 +59,15 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, lookup, plan
     assert re.search(r"SortMergeJoin \[key\S+ _salt", too_large)
 
 
+@pytest.mark.parametrize(
+    "large", ["sequence(1, 500)", "map(1, array(repeat('a', 5000)))", "binary(repeat('a', 5000))"]
+)
+def test_nested_and_binary_values_count_towards_the_limit(spark, skewed, plan, large):
+    one_row = spark.range(1).selectExpr("id AS key", f"{large} AS value")
+    with settings(spark, {**ALWAYS_SHUFFLE, BROADCAST_SETTING: 1000}):
+        assert re.search(r"SortMergeJoin \[key\S+ _salt", plan(lookup_join(skewed, one_row, "key")))
+
+
 def test_dates_vehicles_and_columns_reach_the_scan(spark, worked_dir, plan):
     explained = plan(addressable.addressable_spend(spark, worked_dir, contracts=["A"]))
     training, testing = (line for line in explained.splitlines() if "FileScan" in line)
@@ -116,6 +125,7 @@ def test_shares_are_joined_once_and_never_by_vehicle(spark, worked_dir, job, sca
         (addressable.addressable_spend_as_of, 2, 5),
         (addressable.addressable_spend_by_year, 1, 4),
         (addressable.footprint_drift, 1, 1),
+        (addressable.notebook_report, 2, 4),
         (strategy.capture_rates, 1, 3),
         (supplier_types.set_aside_breakdown, 1, 2),
         (supplier_types.set_aside_rollup, 1, 2),
