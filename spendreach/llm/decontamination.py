@@ -12,6 +12,7 @@ import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from spendreach.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 * 2**20
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 16 * 2**20
+
+_WINDOWS_AT_ONCE = 2**15
 
 _SEPARATORS = batches.ascii_except(string.ascii_letters + string.digits)
 
@@ -115,6 +118,8 @@ def _search_block(searched: DataFrame, windows: _Windows, shard_bytes: int, cut:
 
 def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_Windows]:
     """The items in blocks of ``block_bytes``, or of one longer item; always at least one block."""
+    if window_words < 1:
+        raise ValueError("a window must have at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), "text", F.octet_length("text"))
     block, room = [], block_bytes
     for item_id, text, size in items.where(F.col("text") != "").toLocalIterator():
@@ -127,40 +132,60 @@ def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterat
 
 
 class _Windows:
-    """The distinct windows of some benchmark items, and the items that each comes from."""
+    """The windows of some benchmark items, each known by the number of its first word.
+
+    They are spelled out only while they are searched, so this is about as large as the items' text.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], width: int) -> None:
         texts = pa.array([text for _, text in items], pa.string())
         words = Words.split(texts, _SEPARATORS, lower=True)
+        self._vocabulary, self._words, self._width = words.vocabulary, words.ids, width
+        self._first_words = batches.offsets_of(words.counts)
+        self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
+
         per_item = np.maximum(words.counts - width + 1, words.counts > 0)
-        starts = batches.ranges(batches.offsets_of(words.counts)[:-1], per_item)
-        item, places = words.owners[starts], np.arange(width)
-        windows = words.ids.take(starts[:, None] + places, mode="clip")
-        windows[places >= words.counts[item, None]] = PADDING
-
-        self._vocabulary = words.vocabulary
-        self._windows, window = np.unique(windows, axis=0, return_inverse=True)
-        self.lengths = (self._windows != PADDING).sum(axis=1)
-        self._item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        window, self._items = _distinct_pairs(window, item)
-        self._item_offsets = batches.offsets_of(np.bincount(window))
-
-    def spelled_in(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the windows whose words a shard all has, and their symbols there."""
+        starts = batches.ranges(self._first_words[:-1], per_item)
+        # The length is 0 at words where no window starts.
+        self.lengths = np.zeros(len(words.ids), np.min_scalar_type(width))
+        self.lengths[starts] = np.repeat(np.minimum(words.counts, width), per_item)
+
+    def spelled_in(self, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some at a time, the windows whose words a shard all has, and their symbols there."""
         entries = pc.index_in(self._vocabulary, value_set=vocabulary)
-        symbols = pc.add(entries, _BOUNDARY + 1).fill_null(0).to_numpy()
-        phrases = np.append(symbols, PADDING).astype(np.int32)[self._windows]
-        possible = np.flatnonzero(phrases.all(axis=1))
-        return possible, phrases[possible]
-
-    def items_per_text(self, owners: np.ndarray, windows: np.ndarray, count: int) -> pa.ListArray:
-        """For each of ``count`` texts, the ids of the items that its windows come from."""
-        owners, windows = _distinct_pairs(owners, windows)
-        first = self._item_offsets[windows]
-        sharing = self._item_offsets[windows + 1] - first
-        items = self._items[batches.ranges(first, sharing)]
+        symbols = pc.add(entries, _BOUNDARY + 1).fill_null(0).to_numpy().astype(np.int32)
+        places = np.arange(self._width)
+        for first in range(0, len(self._words), _WINDOWS_AT_ONCE):
+            lengths = self.lengths[first : first + _WINDOWS_AT_ONCE]
+            spelled = symbols[self._words[first : first + len(lengths) + self._width]]
+            unknown_before, starts = batches.offsets_of(spelled == 0), np.flatnonzero(lengths)
+            starts = starts[unknown_before[starts + lengths[starts]] == unknown_before[starts]]
+            phrases = spelled.take(starts[:, None] + places, mode="clip")
+            phrases[places >= lengths[starts, None]] = PADDING
+            yield first + starts, phrases
+
+    def items_of(self, windows: np.ndarray) -> np.ndarray:
+        """The number of the item that each window is part of."""
+        return np.searchsorted(self._first_words, windows, side="right") - 1
+
+
+class _Occurrences(NamedTuple):
+    """Where a shard has windows. Equal windows, of one item or of many, are one phrase."""
+
+    positions: np.ndarray
+    lengths: np.ndarray
+    phrases: np.ndarray
+    sources: tuple[np.ndarray, np.ndarray]  # Each phrase, in order, with each item that has it.
+
+    def items_per_text(self, owners: np.ndarray, item_ids: pa.Array, count: int) -> pa.ListArray:
+        """For each of ``count`` texts, the ids of its items, given each occurrence's text."""
+        source_phrases, source_items = self.sources
+        owners, phrases = _distinct_pairs(owners, self.phrases)
+        first = np.searchsorted(source_phrases, phrases)
+        sharing = np.searchsorted(source_phrases, phrases, side="right") - first
+        items = source_items[batches.ranges(first, sharing)]
         owners, items = _distinct_pairs(np.repeat(owners, sharing), items)
-        ids = self._item_ids.take(items)
+        ids = item_ids.take(items)
         return batches.lists_of(ids.drop_null(), owners[np.asarray(ids.is_valid())], count)
 
 
@@ -168,12 +193,22 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(batches.distinct(left * 2**32 + right), 2**32)
 
 
-def _occurrences(windows: _Windows, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Index the words, with a boundary after each text; give each occurrence's window and place."""
+def _occurrences(windows: _Windows, words: Words) -> _Occurrences:
+    """Index the words, with a boundary after each text, and find the windows among them."""
     index = FMIndex(np.insert(words.ids + _BOUNDARY + 1, np.cumsum(words.counts), _BOUNDARY))
-    possible, phrases = windows.spelled_in(words.vocabulary)
-    phrase, positions = index.find(phrases)
-    return possible[phrase], positions
+    found = [np.empty((3, 0), np.int64)]
+    for some, spelled in windows.spelled_in(words.vocabulary):
+        rows, counts = index.search(spelled)
+        found.append(np.stack([some, rows, counts])[:, counts > 0])
+    occurring, rows, counts = np.concatenate(found, axis=1)
+
+    # Windows of one length that start the same suffix are equal, so one is located for them all.
+    lengths = windows.lengths[occurring].astype(np.int64)
+    _, chosen, phrase_of = np.unique(rows * 2**32 + lengths, return_index=True, return_inverse=True)
+    positions = index.locate(batches.ranges(rows[chosen], counts[chosen]))
+    phrases = np.repeat(np.arange(len(chosen)), counts[chosen])
+    sources = _distinct_pairs(phrase_of, windows.items_of(occurring))
+    return _Occurrences(positions, lengths[chosen][phrases], phrases, sources)
 
 
 def _search_shard(windows: _Windows, cut: bool, texts: pa.Array, earlier: pa.Array) -> pa.Array:
@@ -182,12 +217,12 @@ def _search_shard(windows: _Windows, cut: bool, texts: pa.Array, earlier: pa.Arr
     first_words = batches.offsets_of(words.counts)
     first_symbols = first_words + np.arange(len(first_words))
 
-    window, positions = _occurrences(windows, words)
+    found = _occurrences(windows, words)
     known = earlier.flatten()
     known_positions = first_symbols[earlier.value_parent_indices()] + known.field("first_word")
     starts, lengths = _merge(
-        np.concatenate([positions, known_positions]),
-        np.concatenate([windows.lengths[window], known.field("n_words")]),
+        np.concatenate([found.positions, known_positions]),
+        np.concatenate([found.lengths, known.field("n_words")]),
     )
 
     owners = np.searchsorted(first_symbols, starts, side="right") - 1
@@ -196,8 +231,8 @@ def _search_shard(windows: _Windows, cut: bool, texts: pa.Array, earlier: pa.Arr
     fields = [first - first_words[owners], lengths, *_in_characters(texts, owners, extents)]
     spans = batches.lists_of(pa.StructArray.from_arrays(fields, _SPAN_FIELDS), owners, len(texts))
 
-    holders = np.searchsorted(first_symbols, positions, side="right") - 1
-    item_ids = windows.items_per_text(holders, window, len(texts))
+    holders = np.searchsorted(first_symbols, found.positions, side="right") - 1
+    item_ids = found.items_per_text(holders, windows.item_ids, len(texts))
     cuts = _cuts(windows, texts, spans) if cut and len(starts) else pa.nulls(len(texts), _CUT)
     findings = [words.counts, spans, item_ids, cuts]
     return pa.StructArray.from_arrays(findings, ["n_words", "spans", "item_ids", "cut"])
@@ -210,7 +245,7 @@ def _cuts(windows: _Windows, texts: pa.Array, spans: pa.ListArray) -> pa.StructA
     words = Words.split(pa.array(remainders), _SEPARATORS, lower=True)
     is_sound = words.counts > 0
     boundaries = np.cumsum(words.counts + 1) - 1
-    is_sound[np.searchsorted(boundaries, _occurrences(windows, words)[1])] = False
+    is_sound[np.searchsorted(boundaries, _occurrences(windows, words).positions)] = False
     cuts = dict(zip(owners.tolist(), zip(remainders, is_sound.tolist())))
     return pa.array(map(cuts.get, range(len(texts))), _CUT)
 

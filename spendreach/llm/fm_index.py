@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from spendreach.llm.batches import offsets_of, ranges
+from spendreach.llm.batches import offsets_of
 
 # Fills up the phrases that are shorter than the longest one.
 PADDING = -1
@@ -72,8 +72,8 @@ class FMIndex:
         self._preceding = WaveletTree(symbols[suffixes - 1])
         self._is_sampled, self._samples = BitVector(is_sampled), suffixes[is_sampled]
 
-    def find(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The phrase number and the starting position of every occurrence of the phrases.
+    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each phrase, the first of the sorted suffixes that start with it, and their number.
 
         Each row of ``phrases`` holds symbols that the sequence has, and then any padding.
         """
@@ -82,10 +82,10 @@ class FMIndex:
             live = np.flatnonzero((symbols != PADDING) & (low < high))
             bounds = np.stack([low[live], high[live]])
             low[live], high[live] = self._preceding.rank(bounds, symbols[live])
-        return np.repeat(np.arange(len(phrases)), high - low), self._locate(ranges(low, high - low))
+        return low, high - low
 
-    def _locate(self, rows: np.ndarray) -> np.ndarray:
-        """Step back through the sequence from each sorted suffix until a sampled one is met."""
+    def locate(self, rows: np.ndarray) -> np.ndarray:
+        """Where these sorted suffixes start, found by stepping back until a sampled one is met."""
         positions, waiting = np.empty(len(rows), np.int64), np.arange(len(rows))
         for steps in range(SAMPLE_EVERY):
             met = self._is_sampled[rows]

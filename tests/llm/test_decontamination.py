@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from spendreach.llm import jobs, jobs_sql
+from spendreach.llm.batches import ranges
 from spendreach.llm.decontamination import decontaminate, find_contamination
 from spendreach.llm.fm_index import PADDING, FMIndex, suffix_array
 from spendreach.sources.tables import local_table
@@ -34,7 +35,10 @@ def test_index_finds_what_a_scan_finds(length, symbols):
     phrases = [random.choices(text, k=random.randint(1, 3)) for _ in range(30)]
     phrases += [text[:6], text[-6:]]
     padded = np.array([phrase + [PADDING] * (6 - len(phrase)) for phrase in phrases])
-    assert sorted(zip(*FMIndex(np.array(text)).find(padded))) == [
+    index = FMIndex(np.array(text))
+    rows, counts = index.search(padded)
+    numbers = np.repeat(np.arange(len(phrases)), counts)
+    assert sorted(zip(numbers, index.locate(ranges(rows, counts)))) == [
         (number, at)
         for number, phrase in enumerate(phrases)
         for at in range(length)
@@ -89,6 +93,22 @@ def test_passages_are_cut_and_other_text_is_left_alone(spark, block_bytes):
     assert_rows(cleaned.select("doc_id", "text"), [(1, "Größe: ? Yes. . End"), *rows[2:4]])
 
 
+def test_every_window_of_a_long_item_is_searched(spark):
+    words = [f"w{number}" for number in range(70_000)]
+    starts = [0, *range(2**15 - 11, 2**15 + 2), 2**16 - 1, len(words) - 10, len(words) - 9]
+    docs = documents(spark, [(at, " ".join(words[at : at + 10])) for at in starts])
+    found = find_contamination(docs, benchmark(spark, [(1, " ".join(words))]))
+    expected = [*((at, 10) for at in starts[:-1]), (starts[-1], 0)]
+    assert_rows(found.select("doc_id", "n_hit"), expected)
+
+
+def test_a_preamble_that_all_items_share_names_them_all(spark):
+    items = [(number, f"{QUESTION} number {number}") for number in range(2000)]
+    docs = documents(spark, [(1, f"{QUESTION}. " * 5000), (2, "number 7")])
+    found = find_contamination(docs, benchmark(spark, items)).collect()
+    assert [(row.n_hit, len(row.item_ids)) for row in found] == [(65_000, 2000), (0, 0)]
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, f"{prose(1, 100_000)} {QUESTION}"), (2, "la " * 100_000 + "end")]
     docs, items = documents(spark, rows), benchmark(spark, [(1, QUESTION), (2, "La la")])
