@@ -55,7 +55,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
 
 def _extract(cohort: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in cohort:
+    for arrived in cohort:
+        # Trees are merged one after another, so their order must not be left to the shuffle.
+        batch = arrived.sort_by([("html", "ascending"), ("page_id", "ascending")])
         for run in runs(batch["html"], _COHORT_BYTES):
             pages = [parse_page(html) for html in batch["html"][run].to_pylist()]
             wrapper = Wrapper(pages)

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -13,6 +14,7 @@ from spendreach.llm import hamming_tiles, jobs
 from spendreach.llm.components import connected_components
 from spendreach.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from spendreach.operators.joins import BROADCAST_SETTING
+from spendreach.sources.scratch import materialize
 from spendreach.sources.tables import local_table
 from tests.llm.corpus import (
     assert_passed_on,
@@ -85,6 +87,16 @@ def test_close_fingerprints_share_a_section_at_any_scale(spark, wanted, copies):
     assert shared.select("pair").distinct().count() == len(prints)
 
 
+def test_planted_links_are_all_found_in_a_corpus_of_many_sections(spark):
+    random = Random(0)
+    prints = [signed(random.getrandbits(64)) for _ in range(6 * hamming_tiles.SECTION_ROWS)]
+    planted = [(one, flipped(random, one, 1 + n % 5)) for n, one in enumerate(prints[:5000])]
+    table = spark.createDataFrame(pa.table({"fingerprint": prints + [b for _, b in planted]}))
+    links = hamming_tiles.close_links(materialize(table), 4).collect()
+    close = [pair for pair in planted if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= 4]
+    assert set(map(frozenset, links)) == set(map(frozenset, close)) and len(close) == 4000
+
+
 def test_components_of_a_chain_a_hub_and_scattered_links(spark):
     random = Random(0)
     links = [*pairwise(range(300)), *((1000, -spoke) for spoke in range(1, 300)), (5000, 5000)]
