@@ -2,17 +2,20 @@
 
 Beside a fixed list of insults, the features use a lexicon of word stems that is learned from the
 labels. A training document's features come from a lexicon learned without its fold, so the trees
-trust the lexicon only as far as it holds on unseen text. One fold is kept back for calibration.
+trust the lexicon only as far as it holds on unseen text. In the same way, the calibration is fitted
+to what trees grown without a document's fold make of it, so every label serves both steps.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import partial
-from math import log
+from functools import partial, reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -36,6 +39,10 @@ _FOLDS = 4
 _LEAST_LIFT = 4
 _STANDARD_ERRORS = 3
 
+# A leaf holds at least so many examples, lest it memorise wrong labels; or, if that is fewer, this
+# share of the examples with the rarer label.
+_LEAF_EXAMPLES, _LEAF_SHARE = 20, 0.2
+
 # Isotonic regression gives many documents one score. This much of the trees' own keeps their order.
 _TIE_BREAK = 0.001
 
@@ -64,27 +71,20 @@ def fit_toxicity_model(
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_examples)
     examples = materialize(_without_near_copies(sample))
-    sizes = examples.groupBy("label", "fold").agg(F.sum(F.size("words") + 1).alias("n")).collect()
-    clean, toxic = (sum(row.n for row in sizes if row.label == label) for label in (0, 1))
+    tallies = [F.count("*").alias("texts"), F.sum(F.size("words") + 1).alias("words")]
+    sizes = examples.groupBy("label", "fold").agg(*tallies).collect()
+    clean, toxic = (sum(row.words for row in sizes if row.label == label) for label in (0, 1))
     if not (clean and toxic):
         return ToxicityModel(constant=float(toxic > 0))
 
     lexicons = _lexicons(examples, log(toxic / clean), lexicon_stems)
     features = map_texts(partial(_out_of_fold, lexicons), "array<float>", "text", "fold")
     stored = materialize(examples.select("doc_id", "label", "fold", features.alias("features")))
-    # The sample is bounded and narrow. In one ordered partition, each of the many passes over it is
-    # a single short task, and reruns grow the same trees.
-    fitting = holdout = (
-        stored.coalesce(1)
-        .sortWithinPartitions("doc_id")
-        .withColumn("features", array_to_vector(F.col("features")))
-    )
-    if len(sizes) == 2 * _FOLDS:
-        fitting, holdout = fitting.where("fold > 0"), holdout.where("fold = 0")
+
+    rarer = min(sum(row.texts for row in sizes if row.label == label) for label in (0, 1))
     booster = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=128, seed=0)
-    boosted = booster.fit(fitting)
-    isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-    calibration = isotonic.fit(_with_raw_score(holdout, boosted))
+    booster.setMinInstancesPerNode(min(_LEAF_EXAMPLES, ceil(rarer * _LEAF_SHARE)))
+    boosted, calibration = _boost(booster, stored, cross_fit=len(sizes) == 2 * _FOLDS)
     return ToxicityModel(stems=lexicons[_FOLDS], trees=boosted, calibration=calibration)
 
 
@@ -103,6 +103,30 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpack(scored, score=F.col("calibrated") * (1 - _TIE_BREAK) + F.col("raw") * _TIE_BREAK)
 
 
+def _boost(
+    booster: GBTClassifier, stored: DataFrame, cross_fit: bool
+) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
+    """Trees grown on all examples, and their calibration.
+
+    ``cross_fit`` needs both labels in every fold. Without it the trees' own scores are calibrated.
+    """
+    # The sample is bounded and narrow. In one ordered partition, each of the many passes over it is
+    # a single short task, and reruns grow the same trees. The fits then run side by side.
+    examples = (
+        stored.coalesce(1)
+        .sortWithinPartitions("doc_id")
+        .withColumn("features", array_to_vector(F.col("features")))
+    )
+    folds = [F.col("fold") == number for number in range(_FOLDS) if cross_fit]
+    fit = inheritable_thread_target(stored.sparkSession)(lambda rows: booster.copy().fit(rows))
+    with ThreadPoolExecutor(len(folds) + 1) as pool:
+        final, *blind = pool.map(fit, [examples, *(examples.where(~fold) for fold in folds)])
+
+    unseen = [_with_raw_score(examples.where(fold), trees) for fold, trees in zip(folds, blind)]
+    scored = reduce(DataFrame.union, unseen) if cross_fit else _with_raw_score(examples, final)
+    return final, IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(scored)
+
+
 def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(rows).withColumn("raw", vector_to_array(F.col("probability"))[1])
 

@@ -37,6 +37,9 @@ STEM_LENGTHS = range(3, 9)
 _STRONG = np.log(20)
 _NEAR_WORDS = 4
 
+# Abuse is also counted in the worst passage of so many words, which a long text cannot dilute.
+_PASSAGE_WORDS = 100
+
 # Characters written for letters, and the letters that they stand for.
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "*")
 _DISGUISE = "|".join([r"[013457@$!*]\pL", *(letter * 3 for letter in string.ascii_lowercase)])
@@ -81,7 +84,8 @@ def toxicity_features(stems: Mapping[str, float], texts: pa.Array) -> dict[str,
     counts = {name: words.total(values) for name, values in (lexicons | manners).items()}
     counts |= {name: pc.count_substring(texts, mark).to_numpy() for name, mark in _MARKS.items()}
     rates = {f"{name}_rate": count / np.maximum(words.counts, 1) for name, count in counts.items()}
-    return rates | {f"{name}_count": counts[name] for name in lexicons}
+    peaks = {"abusive_peak": _most_in_a_passage(abusive, words)}
+    return rates | peaks | {f"{name}_count": counts[name] for name in lexicons}
 
 
 def feature_matrix(stems: Mapping[str, float], texts: pa.Array) -> np.ndarray:
@@ -118,3 +122,14 @@ def _is_near(marked: np.ndarray, owners: np.ndarray) -> np.ndarray:
     around = (places + np.arange(-_NEAR_WORDS, _NEAR_WORDS + 1)).clip(0, len(marked) - 1)
     near[around[owners[around] == owners[places]]] = True
     return near
+
+
+def _most_in_a_passage(marked: np.ndarray, words: Words) -> np.ndarray:
+    """For each text, the most marked words that any one passage of it holds."""
+    owners = words.owners[marked]
+    # Texts are moved a passage apart, so that none reaches into the next.
+    places = np.flatnonzero(marked) + owners * _PASSAGE_WORDS
+    ahead = np.searchsorted(places, places + _PASSAGE_WORDS) - np.arange(len(places))
+    most = np.zeros(len(words.counts))
+    np.maximum.at(most, owners, ahead)
+    return most

@@ -60,6 +60,12 @@ def test_features_by_hand():
     assert {name: features[name].tolist() for name in expected} == expected
 
 
+def test_a_long_text_does_not_dilute_its_worst_passage():
+    filler, rant = "la " * 99, "idiot loser scum "
+    texts = [filler * 50 + rant, rant, f"idiot {filler}" * 3, f"idiot {filler[3:]}idiot", ""]
+    assert toxicity_features({}, pa.array(texts))["abusive_peak"].tolist() == [3, 3, 1, 2, 0]
+
+
 def test_stems_are_learned_from_labels_but_not_from_copies(model):
     assert "grux" in model.stems and "zebra" not in model.stems
 
