@@ -3,7 +3,7 @@
 Beside a fixed list of insults, the features use a lexicon of word stems that is learned from the
 labels. A training document's features come from a lexicon learned without its fold, so the trees
 trust the lexicon only as far as it holds on unseen text. In the same way, the calibration is fitted
-to what trees grown without a document's fold make of it, so every label serves both steps.
+to what trees grown on the other half of the folds make of a document, so every label serves both.
 """
 
 from __future__ import annotations
@@ -117,12 +117,12 @@ def _boost(
         .sortWithinPartitions("doc_id")
         .withColumn("features", array_to_vector(F.col("features")))
     )
-    folds = [F.col("fold") == number for number in range(_FOLDS) if cross_fit]
+    halves = [F.col("fold") % 2 == parity for parity in (0, 1) if cross_fit]
     fit = inheritable_thread_target(stored.sparkSession)(lambda rows: booster.copy().fit(rows))
-    with ThreadPoolExecutor(len(folds) + 1) as pool:
-        final, *blind = pool.map(fit, [examples, *(examples.where(~fold) for fold in folds)])
+    with ThreadPoolExecutor(len(halves) + 1) as pool:
+        final, *blind = pool.map(fit, [examples, *(examples.where(~half) for half in halves)])
 
-    unseen = [_with_raw_score(examples.where(fold), trees) for fold, trees in zip(folds, blind)]
+    unseen = [_with_raw_score(examples.where(half), trees) for half, trees in zip(halves, blind)]
     scored = reduce(DataFrame.union, unseen) if cross_fit else _with_raw_score(examples, final)
     return final, IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(scored)
 
