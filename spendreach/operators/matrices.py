@@ -7,6 +7,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from spendreach.functions.keys import SEPARATOR
 from spendreach.functions.money import or_zero, total
@@ -75,21 +76,26 @@ def fully_wide(matrix: DataFrame) -> DataFrame:
     Each column's metadata, which Parquet keeps, holds its exact ``contract`` and its ``profile``.
     """
     labels = matrix.where(F.col("pos") == 1).select(CONTRACT).collect()
-    stems = dict(_column_stems(sorted(row[CONTRACT] for row in labels)))
-    cells = [
-        F.col(f"v{at}.{column}").alias(
-            f"{stem}_{profile}", metadata={CONTRACT: label, "profile": str(profile)}
-        )
-        for at, (label, stem) in enumerate(stems.items())
-        for column, profile in zip(PROFILE_COLUMNS, PROFILES)
+    cell_type = matrix.schema[PROFILE_COLUMNS[0]].dataType
+    # One cast names all cells of a vehicle, as every column built here costs calls to the JVM.
+    by_vehicle = [
+        F.col("vehicles")[label].cast(_named_cells(label, stem, cell_type)).alias(f"v{at}")
+        for at, (label, stem) in enumerate(_column_stems(sorted(row[CONTRACT] for row in labels)))
     ]
 
     # A row gathers one entry per vehicle. A pivot would instead test every input row against every
     # output column.
     entry = F.struct(CONTRACT, F.struct(*PROFILE_COLUMNS))
     rows = matrix.groupBy("pos").agg(F.map_from_entries(F.collect_list(entry)).alias("vehicles"))
-    by_vehicle = [F.col("vehicles")[label].alias(f"v{at}") for at, label in enumerate(stems)]
-    return rows.select("pos", *by_vehicle).select("pos", *cells)
+    cells = (f"v{at}.*" for at in range(len(by_vehicle)))
+    return rows.select("pos", *by_vehicle).selectExpr("pos", *cells)
+
+
+def _named_cells(label: str, stem: str, cell_type: DataType) -> StructType:
+    cells = StructType()
+    for profile in map(str, PROFILES):
+        cells.add(f"{stem}_{profile}", cell_type, metadata={CONTRACT: label, "profile": profile})
+    return cells
 
 
 def _column_stems(labels: Iterable[str]) -> Iterator[tuple[str, str]]:
