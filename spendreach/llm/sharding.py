@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from spendreach.functions.text import as_column
 from spendreach.llm.rows import pack, unpack
+from spendreach.operators.joins import Lookup
 from spendreach.operators.ranking import running_total
+from spendreach.sources.scratch import materialize
 
 # Each shard is numbered in so many independent bands.
 BANDS = 1024
 
+# More rows than this with one key and content are a crowd, which is numbered in parts of this size.
+CROWD_ROWS = 100_000
+
 _FRACTION_BITS = 52
 
 
@@ -49,21 +54,36 @@ def assign_shards(
     key: Column | str = "doc_id",
     content: Column | str = "text",
     bands: int = BANDS,
+    crowd_rows: int = CROWD_ROWS,
 ) -> DataFrame:
     """Add each row's ``shard``, by :func:`rendezvous_shard`, and its ``slot`` there, from 0.
 
     Slots have no gaps, and follow a hash of key and ``content``: a shuffled order that reruns agree
     on. That hash also spreads the numbering of a shard, or of a very common key, over many tasks.
     Rows with null keys or contents are placed like any others, and rows that are equal in both take
-    neighbouring slots. The input is read twice, so it must be the same each time.
+    neighbouring slots; beyond ``crowd_rows`` of them, they too are shared among tasks. The input is
+    read three times, so it must be the same each time.
     """
     draw = F.xxhash64(as_column(key).cast("string"), content)
     placed = pack(rows, shard=rendezvous_shard(key, shards), draw=draw, key=as_column(key))
-    band = F.pmod("draw", F.lit(bands))
-    numbered = running_total(placed, ["shard"], band, ["draw", "key"], F.lit(1))
+    banded = _split_crowds(placed.withColumn("band", F.pmod("draw", F.lit(bands))), crowd_rows)
+    numbered = running_total(banded, ["shard"], F.col("band"), ["draw", "key"], F.lit(1))
     return unpack(numbered, shard=F.col("shard"), slot=F.col("running") - 1)
 
 
+def _split_crowds(banded: DataFrame, crowd_rows: int) -> DataFrame:
+    """Give each crowd, whose rows no hash of theirs can part, several bands of its own."""
+    parts = F.ceil(F.count("*") / crowd_rows).alias("parts")
+    crowds = materialize(banded.groupBy("draw").agg(parts).where(F.col("parts") > 1))
+    if crowds.isEmpty():
+        return banded
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("parts"))
+    own = F.when(F.col("parts").isNotNull(), F.struct("draw", part.alias("part")))
+    marked = Lookup(crowds, is_stored=True).join_to(banded, "draw", "left")
+    # A part follows from a row's position, so it is stored before any task relies on it.
+    return materialize(marked.withColumn("band", F.struct("band", own.alias("crowd"))))
+
+
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Store the result of :func:`assign_shards` in a new folder, in order of slot.
 

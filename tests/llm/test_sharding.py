@@ -9,12 +9,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spendreach.llm import jobs
 from spendreach.llm.sharding import assign_shards, rendezvous_shard, write_shards
+from spendreach.operators.joins import BROADCAST_SETTING
 from tests.llm.corpus import assert_passed_on, documents, odd_rows, with_clashing_columns
-from tests.support import assert_rows, duck, plan_of
+from tests.support import assert_rows, duck, plan_of, settings
 
 WEIGHTS = {0: 1.0, 1: 1.0, 5: 2.0, 9: 4.0}
 KEYS = 20_000
@@ -64,9 +66,28 @@ def test_slots_are_gapless_and_do_not_depend_on_partitions(spark):
     assert_rows(assign_shards(docs.repartition(7), 4, bands=16), sharded)
 
 
-def test_odd_rows_and_empty_tables(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_crowd_of_equal_rows_is_numbered_by_many_tasks(spark, broadcast_bytes):
+    docs = documents(spark, [(n, str(n)) if n % 3 else (None, None) for n in range(6000)])
+    many_tasks = {
+        BROADCAST_SETTING: broadcast_bytes,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": 16,
+    }
+    with settings(spark, many_tasks):
+        sharded = assign_shards(docs, 4, crowd_rows=50)
+        found = sharded.withColumn("task", F.spark_partition_id()).collect()
+        assert_rows(assign_shards(docs.repartition(7), 4, crowd_rows=50), sharded)
+    assert_gapless(found)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 6
+    slots = [row.slot for row in found if row.doc_id is None]
+    assert max(slots) - min(slots) + 1 == len(slots) == 2000
+
+
+@pytest.mark.parametrize("crowd_rows", [1, 100])
+def test_odd_rows_and_empty_tables(spark, crowd_rows):
     docs = with_clashing_columns(documents(spark, odd_rows()), "shard", "slot")
-    found = assign_shards(docs, 3).collect()
+    found = assign_shards(docs, 3, crowd_rows=crowd_rows).collect()
     assert_passed_on(found)
     assert_gapless(found)
     assert len(found) == len(odd_rows())
