@@ -2,7 +2,7 @@
 
 A host's pages are dealt into cohorts of a few dozen, so even the largest host is shared by all
 tasks. Each cohort induces a wrapper from all its pages and applies it to them, which takes one
-shuffle of the pages and one parse of each.
+shuffle of the pages and one parse of each; copies that arrive together share theirs.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -55,11 +56,12 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
 
 def _extract(cohort: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for arrived in cohort:
+    for batch in cohort:
         # Trees are merged one after another, so their order must not be left to the shuffle.
-        batch = arrived.sort_by([("html", "ascending"), ("page_id", "ascending")])
-        for run in runs(batch["html"], _COHORT_BYTES):
-            pages = [parse_page(html) for html in batch["html"][run].to_pylist()]
+        different, texts = batch["html"].unique().sort(), []
+        for run in runs(different, _COHORT_BYTES):
+            pages = [parse_page(html) for html in different[run].to_pylist()]
             wrapper = Wrapper(pages)
-            texts = pa.array(["\n".join(wrapper.extract(page)) for page in pages], pa.string())
-            yield batch[run].select(["page_id", "url"]).append_column("text", texts)
+            texts += ("\n".join(wrapper.extract(page)) for page in pages)
+        per_row = pa.array(texts, pa.string()).take(pc.index_in(batch["html"], different))
+        yield batch.select(["page_id", "url"]).append_column("text", per_row)

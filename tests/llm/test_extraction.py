@@ -120,6 +120,13 @@ def test_each_host_has_its_own_template_however_large(spark):
     assert_rows(found.drop("url"), [(n, "\n".join(story(n))) for n in sites])
 
 
+def test_a_crowd_of_copies_does_not_part_a_page_from_its_template(spark):
+    numbers = [*range(1, 7), *[3] * 3000]
+    rows = [(n, f"https://site.example/{n}", unmarked_page(n)) for n in numbers]
+    found = extract_main_text(local_table(spark, rows, PAGES.schema), cohort_pages=len(rows))
+    assert_rows(found.drop("url"), [(n, "\n".join(story(n))) for n in numbers])
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = prose(1, 200_000)
     rows = [(1, "u", None), (2, None, ""), (None, None, "<p>a"), *[(3, "v", f"<p>{long}")] * 2]
