@@ -99,12 +99,31 @@ def _meetings(shelved: DataFrame, radius: int, tile_rows: int) -> DataFrame:
 
 
 def _compare(host: np.ndarray, guest: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stars that the close pairs between two tiles form."""
+    """The stars that the close pairs between two tiles form.
+
+    Each host is linked to its first close guest. Its other pairs are listed only if they join
+    guests that were still apart, so a crowd of near copies costs little more than strangers do.
+    """
     host_bits, guest_bits = host.view(np.uint64), guest.view(np.uint64)
-    links = [np.empty((2, 0), np.int64)]
+    places = np.arange(len(guest), dtype=np.min_scalar_type(len(guest)))
+    leaders = places  # For each guest, the first guest that it is known to be connected to.
+    links = []
     for start in range(0, len(host), _STRIP_ROWS):
         distances = np.bitwise_count(host_bits[start : start + _STRIP_ROWS, None] ^ guest_bits)
-        if distances.min() <= radius:
-            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(guest))
-            links.append(stars(host[start + rows], guest[columns]))
+        if distances.min() > radius:
+            continue
+        linked = np.flatnonzero(distances.min(axis=1) <= radius)
+        is_close = distances[linked] <= radius
+        partners = leaders[is_close.argmax(axis=1)]
+        links.append((host[start + linked], guest[partners]))
+
+        bridges = np.flatnonzero(is_close & (leaders != partners[:, None]))
+        if len(bridges):
+            rows, columns = np.divmod(bridges, len(guest))
+            former, successors = stars(partners[rows], leaders[columns])
+            renamed = places.copy()
+            renamed[former] = successors
+            leaders = renamed[leaders]
+    follows = leaders != places
+    links.append((guest[follows], guest[leaders[follows]]))
     return stars(*np.concatenate(links, axis=1))

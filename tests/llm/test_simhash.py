@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,16 @@ def test_tiles_link_what_all_pairs_would(spark, radius, tile_rows, section_rows)
     assert components_by_hand(prints, links) == expected
 
 
+@pytest.mark.parametrize("loose_bits", [10, 18, 24, 30])
+def test_a_crowd_of_near_copies_is_reduced_to_a_forest(loose_bits):
+    prints = Random(loose_bits).sample(range(2**loose_bits), 700)
+    host, guest = prints[:400], prints[400:]
+    pairs = [(one, other) for one in host for other in guest if (one ^ other).bit_count() <= 4]
+    nodes, centres = hamming_tiles._compare(np.array(host), np.array(guest), 4)
+    assert len(nodes) <= len(prints)
+    assert components_by_hand(prints, zip(nodes, centres)) == components_by_hand(prints, pairs)
+
+
 def test_only_tiles_of_close_population_counts_meet(spark):
     prints = [(2**ones - 1, ones) for ones in (0, 4, 5, 10)]
     shelved = local_table(spark, prints, "fingerprint long, shelf int")
