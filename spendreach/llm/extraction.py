@@ -1,8 +1,9 @@
 """The main text of web pages, by wrappers that are induced from the pages of each host.
 
-A host's pages are dealt into cohorts of a few dozen, so even the largest host is shared by all
-tasks. Each cohort induces a wrapper from all its pages and applies it to them, which takes one
-shuffle of the pages and one parse of each; copies that arrive together share theirs.
+A host's distinct pages are dealt into cohorts of a few dozen, so even the largest host is shared by
+all tasks. Each cohort induces a wrapper from all its pages and applies it to them. Copies follow
+their page. Where they crowd a cohort, its rows are divided into shares, each of which is shown all
+of the cohort's pages and so induces the same wrapper. The texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,10 +19,14 @@ from pyspark.sql.types import StringType
 from spendreach.llm.batches import runs
 from spendreach.llm.dom import parse_page
 from spendreach.llm.wrappers import Wrapper
-from spendreach.operators.joins import lookup_join
+from spendreach.operators.joins import Lookup
+from spendreach.sources.scratch import materialize
 
 COHORT_PAGES = 40
 
+# A share has about this many rows. That decides where a row gets its text, never which text.
+_SHARE_ROWS = 1000
+
 # The trees of at most about this much markup are in memory at once.
 _COHORT_BYTES = 4 * 2**20
 
@@ -41,27 +46,55 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Every row gives one row, repeated ones too; the text is empty if the page is null or has no
     article. Pages without a URL count as one host. A host's only page has no template, and is read
-    by its markup and by where its text lies.
+    by its markup and by where its text lies. Copies of a page change no page's text.
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
     hosted = pages.select("page_id", "url", html, host_of("url").alias("host"))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
     return (
-        lookup_join(hosted, sizes.where(F.col("cohorts") > 1), "host", "left")
-        .withColumn("cohort", cohort)
-        .groupBy("host", "cohort")
+        _deal(hosted, cohort_pages)
+        .groupBy("cohort", "share")
         .applyInArrow(_extract, pages.select("page_id", "url").schema.add("text", StringType()))
     )
 
 
-def _extract(cohort: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in cohort:
-        # Trees are merged one after another, so their order must not be left to the shuffle.
-        different, texts = batch["html"].unique().sort(), []
-        for run in runs(different, _COHORT_BYTES):
-            pages = [parse_page(html) for html in different[run].to_pylist()]
-            wrapper = Wrapper(pages)
-            texts += ("\n".join(wrapper.extract(page)) for page in pages)
+def _deal(pages: DataFrame, cohort_pages: int) -> DataFrame:
+    """Each row with its ``cohort`` and ``share``, and the examples that make every share whole."""
+    pages = pages.withColumns({"digest": F.xxhash64("html"), "partition": F.spark_partition_id()})
+    different = materialize(pages.groupBy("host", "digest").count())
+    sizes = different.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    large_hosts = Lookup(sizes.where(F.col("cohorts") > 1))
+
+    def with_cohort(rows: DataFrame) -> DataFrame:
+        cohort = F.concat_ws("/", "host", F.pmod("digest", F.coalesce("cohorts", F.lit(1))))
+        return large_hosts.join_to(rows, "host", "left").withColumn("cohort", cohort)
+
+    shares = F.ceil(F.sum("count") / _SHARE_ROWS).alias("shares")
+    loads = with_cohort(different).groupBy("cohort").agg(shares)
+    crowded, dealt = Lookup(loads.where(F.col("shares") > 1)), with_cohort(pages)
+
+    # The partition's number spreads even rows that are wholly equal.
+    salt = F.xxhash64("page_id", "url", "partition")
+    rows = crowded.join_to(dealt, "cohort", "left").withColumns(
+        {"share": F.pmod(salt, F.coalesce("shares", F.lit(1))), "is_example": F.lit(False)}
+    )
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    examples = (
+        crowded.join_to(dealt.select("cohort", "html"), "cohort")
+        .distinct()
+        .select("cohort", "html", every_share.alias("share"), F.lit(True).alias("is_example"))
+    )
+    both = rows.unionByName(examples, allowMissingColumns=True)
+    return both.select("cohort", "share", "is_example", "page_id", "url", "html")
+
+
+def _extract(share: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = pa.Table.from_batches(share)
+    # Trees are merged one after another, so their order must not be left to the shuffle.
+    different, texts = table["html"].unique().sort(), []
+    for run in runs(different, _COHORT_BYTES):
+        pages = [parse_page(html) for html in different[run].to_pylist()]
+        wrapper = Wrapper(pages)
+        texts += ("\n".join(wrapper.extract(page)) for page in pages)
+    for batch in table.filter(pc.invert(table["is_example"])).to_batches():
         per_row = pa.array(texts, pa.string()).take(pc.index_in(batch["html"], different))
         yield batch.select(["page_id", "url"]).append_column("text", per_row)

@@ -123,10 +123,17 @@ def test_each_host_has_its_own_template_however_large(spark):
 def test_a_crowd_of_copies_does_not_part_a_page_from_its_template(spark):
     numbers = [*range(1, 7), *[3] * 3000]
     rows = [(n, f"https://site.example/{n}", unmarked_page(n)) for n in numbers]
-    found = extract_main_text(local_table(spark, rows, PAGES.schema), cohort_pages=len(rows))
+    found = extract_main_text(local_table(spark, rows, PAGES.schema))
     assert_rows(found.drop("url"), [(n, "\n".join(story(n))) for n in numbers])
 
 
+def test_copies_under_their_own_ids_and_urls_all_get_their_text(spark):
+    numbers = list(enumerate([*range(1, 7), *[3] * 3000]))
+    rows = [(row, f"https://site.example/{row}", unmarked_page(n)) for row, n in numbers]
+    found = extract_main_text(local_table(spark, rows, PAGES.schema))
+    assert_rows(found.drop("url"), [(row, "\n".join(story(n))) for row, n in numbers])
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = prose(1, 200_000)
     rows = [(1, "u", None), (2, None, ""), (None, None, "<p>a"), *[(3, "v", f"<p>{long}")] * 2]
