@@ -1,12 +1,13 @@
 """Licence scans by the Dice coefficient over word bigrams, with built-in functions only.
 
-A notice is a small part of most documents, so templates are compared with passages: each sentence
-and line, each paragraph and short run of paragraphs, and the whole text. The templates are
-constants of the plan and every document is scanned where it lies, without a join or a shuffle.
-
-Two exact bounds spare nearly all comparisons. A passage of ``a`` bigrams reaches a Dice of ``t``
-with a template of ``b`` only if ``t / (2 - t) <= a / b <= (2 - t) / t``. And it must share so many
-of the template's bigrams that it cannot avoid all of a few *anchor* words.
+A notice is a small part of most documents, so templates are compared with passages: every run of
+consecutive lines and sentences, from a single one to the whole text. The templates are constants
+of the plan and every document is scanned where it lies, without a join or a shuffle.
+
+Exact bounds spare nearly all comparisons. A passage reaches a Dice of ``t`` with a template only if
+the bigrams they share are at least ``t / (2 - t)`` of the bigrams of each. So its document cannot
+avoid all of a few *anchor* words, and must hold that much of the template. And a run need not be
+extended once it has too many bigrams that are in no template.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ _FILLER_WORDS = ["a", "an", "the", "v", "version"]
 
 _LINE_BREAK = r"[\r\n]+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+"
-# A line without letters or digits parts paragraphs, even inside a block comment.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n[^\p{L}\d]*+"
 
-_CATALOGUE = """array<struct<
-    size: int,
-    templates: array<struct<license: string, bigrams: array<string>, key: array<string>>>>>"""
+_CATALOGUE = "array<struct<license: string, bigrams: array<string>, key: array<string>>>"
+
+# A scan part of the way through a text: the last word read, the runs that end there, longest first,
+# and the matches so far. A run's ``known`` bigrams are in some template, its ``other`` in none.
+_SCAN = """struct<
+    last: array<string>,
+    runs: array<struct<first: int, known: array<string>, other: array<string>, size_before: int>>,
+    found: array<struct<
+        rank: double, license: string, shared: int, dice: double, passage: string>>>"""
 
 # Keeps rounding from pruning a template that lies exactly on a bound.
 _SLACK = 1e-9
@@ -58,7 +63,7 @@ def scan_licenses(
         raise ValueError("the threshold must be above 0 and at most 1")
     catalogue = _Catalogue(docs.sparkSession, templates, threshold)
     text = F.col("text")
-    found = F.flatten(F.transform(_passages(text, catalogue.most_paragraphs), catalogue.closest))
+    found = catalogue.search(text)
     matches = F.when(catalogue.has_anchor(text), _strongest(found)).otherwise(F.array())
     # A generator's output is computed once, however many columns and filters use it.
     scanned = pack(docs, matches=F.explode(F.array(matches)))
@@ -75,20 +80,24 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words in the normalised text."""
-
+def _normal_words(text: Column) -> Column:
     def normal(word: Column) -> Column:
         return F.when(word == "licence", "license").otherwise(
             F.regexp_replace(word, r"\.0$|(?<=gpl)v$", "")
         )
 
-    def pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.zip_with(words, following, lambda one, other: F.concat(one, F.lit(" "), other))
+    return F.transform(F.filter(_words(text), lambda word: ~word.isin(_FILLER_WORDS)), normal)
+
+
+def _pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(words, following, lambda one, other: F.concat(one, F.lit(" "), other))
+    return F.array_distinct(F.array_compact(pairs))
 
-    words = F.transform(F.filter(_words(text), lambda word: ~word.isin(_FILLER_WORDS)), normal)
-    return F.array_distinct(F.array_compact(_let(words, pairs)))
+
+def _bigrams(text: Column) -> Column:
+    """The distinct pairs of neighbouring words in the normalised text."""
+    return _let(_normal_words(text), _pairs)
 
 
 def _spellings(word: str) -> list[str]:
@@ -96,37 +105,57 @@ def _spellings(word: str) -> list[str]:
     return [word, f"{word}.0", f"{word}v", word.replace("license", "licence")]
 
 
-def _passages(text: Column, most_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting(_: Column, at: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(most_paragraphs), F.size(paragraphs) - at))
-            return F.transform(lengths, lambda n: F.array_join(F.slice(paragraphs, at + 1, n), " "))
+def _size(run: Column) -> Column:
+    return F.size(run["known"]) + F.size(run["other"])
+
+
+def _runs_up_to(piece: Column, scan: Column, known: Column) -> Column:
+    """The scan's runs extended by the next piece, and the run that starts with it."""
+
+    def divided(bigrams: Column) -> Column:
+        other = F.array_except(bigrams, known)
+        return _struct(known=F.array_intersect(bigrams, known), other=other)
+
+    def extended(more: Column) -> Column:
+        def extend(run: Column) -> Column:
+            parts = {part: F.array_union(run[part], more[part]) for part in ("known", "other")}
+            return _struct(first=run["first"], **parts, size_before=_size(run))
 
-        return F.flatten(F.transform(paragraphs, starting))
+        return F.transform(scan["runs"], extend)
 
-    breaks = (_LINE_BREAK, _SENTENCE_BREAK, f"{_SENTENCE_BREAK}|{_LINE_BREAK}")
-    pieces = (F.split(text, pattern) for pattern in breaks)
-    paragraphs = _let(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(*pieces, paragraphs, F.array(text)))
+    def started(own: Column) -> Column:
+        parts = {part: own[part] for part in ("known", "other")}
+        return F.array(_struct(first=piece["at"], **parts, size_before=F.lit(-1)))
+
+    def shortest(runs: Column) -> Column:
+        # Each run contains the next, so two of one size have the same bigrams, and always will.
+        return F.filter(runs, lambda run, at: ~_size(run).eqNullSafe(_size(F.get(runs, at + 1))))
+
+    joined = _let(_let(F.concat(scan["last"], piece["words"]), _pairs), divided)
+    alone = _let(_pairs(piece["words"]), divided)
+    return _let(F.concat(_let(joined, extended), _let(alone, started)), shortest)
+
+
+def _has_key(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["key"], lambda pair: F.array_contains(bigrams, pair))
 
 
 class _Catalogue:
-    """The templates as constants of a plan, grouped by their number of bigrams."""
+    """The templates as constants of a plan."""
 
     def __init__(
         self, spark: SparkSession, templates: Sequence[Template], threshold: float
     ) -> None:
         self._threshold, self._least_ratio = threshold, threshold / (2 - threshold) - _SLACK
-        self.most_paragraphs = max((each.text.count("\n\n") + 1 for each in templates), default=1)
 
-        by_size, self._anchors = {}, set()
-        for template in _with_bigrams(spark, templates):
+        normalised, self._anchors = _with_bigrams(spark, templates), set()
+        for template in normalised:
             if not template["bigrams"]:
                 raise ValueError(f"a template of {template['license']} has fewer than two words")
-            by_size.setdefault(len(template["bigrams"]), []).append(template)
             self._add_anchors(template["bigrams"], template["key"])
-        sizes = [{"size": size, "templates": group} for size, group in by_size.items()]
-        self._sizes = _constant(sizes, _CATALOGUE)
+        self._templates = _constant(normalised, _CATALOGUE)
+        bigrams = {pair for template in normalised for pair in template["bigrams"]}
+        self._bigrams = _constant(sorted(bigrams), "array<string>")
 
     def _add_anchors(self, bigrams: list[str], key: list[str]) -> None:
         """Take the template's longest words until a passage without any of them cannot match."""
@@ -142,30 +171,67 @@ class _Catalogue:
         anchors = sorted({spelling for word in self._anchors for spelling in _spellings(word)})
         return F.exists(_words(text), lambda word: word.isin(anchors))
 
-    def closest(self, passage: Column) -> Column:
-        """An array of the passage's best match, or an empty one."""
+    def search(self, text: Column) -> Column:
+        """The best match of each passage that has one."""
+
+        def with_known(known: Column) -> Column:
+            def is_possible(template: Column) -> Column:
+                shared = F.size(F.array_intersect(known, template["bigrams"]))
+                is_enough = shared >= self._least_ratio * F.size(template["bigrams"])
+                return _has_key(known, template) & is_enough
+
+            def with_templates(templates: Column) -> Column:
+                split = F.split(text, f"{_SENTENCE_BREAK}|{_LINE_BREAK}")
+                found = _let(split, lambda pieces: self._scan(pieces, known, templates))
+                return F.when(F.size(templates) > 0, found).otherwise(F.array())
+
+            return _let(F.filter(self._templates, is_possible), with_templates)
+
+        return _let(F.array_intersect(_bigrams(text), self._bigrams), with_known)
+
+    def _scan(self, pieces: Column, known: Column, templates: Column) -> Column:
+        """Read the pieces in order, and compare each run whenever it has gained a bigram."""
+        largest = F.array_max(F.transform(templates, lambda each: F.size(each["bigrams"])))
+
+        def may_match(run: Column) -> Column:
+            return largest >= self._least_ratio * (largest + F.size(run["other"]))
+
+        def read(scan: Column, piece: Column) -> Column:
+            def is_due(run: Column) -> Column:
+                is_enough = F.size(run["known"]) >= self._least_ratio * _size(run)
+                return (_size(run) > run["size_before"]) & is_enough
+
+            def closest(run: Column) -> Column:
+                covered = F.slice(pieces, run["first"] + 1, piece["at"] - run["first"] + 1)
+                return self._closest(run, templates, F.array_join(covered, " "))
+
+            def advanced(runs: Column) -> Column:
+                more = F.flatten(F.transform(F.filter(runs, is_due), closest))
+                found = F.when(F.exists(runs, is_due), F.concat(scan["found"], more))
+                last = F.slice(piece["words"], -1, 1)
+                return _struct(last=last, runs=runs, found=found.otherwise(scan["found"]))
 
-        def best(bigrams: Column) -> Column:
-            size = F.size(bigrams)
+            return _let(F.filter(_runs_up_to(piece, scan, known), may_match), advanced)
 
-            def fits(group: Column) -> Column:
-                smaller, larger = F.least(size, group["size"]), F.greatest(size, group["size"])
-                return smaller >= self._least_ratio * larger
+        numbered = F.transform(pieces, lambda piece, at: _struct(at=at, words=_normal_words(piece)))
+        worded = F.filter(numbered, lambda piece: F.size(piece["words"]) > 0)
+        start = _constant({"last": [], "runs": [], "found": []}, _SCAN)
+        return F.aggregate(worded, start, read)["found"]
 
-            def has_key(template: Column) -> Column:
-                return F.forall(template["key"], lambda pair: F.array_contains(bigrams, pair))
+    def _closest(self, run: Column, templates: Column, passage: Column) -> Column:
+        """An array of the run's best match, or an empty one."""
 
-            def compare(template: Column) -> Column:
-                shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-                dice = 2 * shared / (size + F.size(template["bigrams"]))
-                fields = {"rank": -dice, "license": template["license"], "shared": shared}
-                return _struct(**fields, dice=dice, passage=passage)
+        def compare(template: Column) -> Column:
+            def scored(shared: Column) -> Column:
+                dice = 2 * shared / (_size(run) + F.size(template["bigrams"]))
+                return _struct(rank=-dice, license=template["license"], shared=shared, dice=dice)
 
-            candidates = F.filter(F.flatten(F.filter(self._sizes, fits)["templates"]), has_key)
-            nearest = F.slice(F.sort_array(F.transform(candidates, compare)), 1, 1)
-            return F.filter(nearest, lambda match: match["dice"] >= self._threshold)
+            return _let(F.size(F.array_intersect(run["known"], template["bigrams"])), scored)
 
-        return F.when(self.has_anchor(passage), _let(_bigrams(passage), best)).otherwise(F.array())
+        candidates = F.filter(templates, lambda template: _has_key(run["known"], template))
+        nearest = F.slice(F.sort_array(F.transform(candidates, compare)), 1, 1)
+        close = F.filter(nearest, lambda match: match["dice"] >= self._threshold)
+        return F.transform(close, lambda match: match.withField("passage", passage))
 
 
 def _with_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
@@ -205,5 +271,5 @@ def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _constant(value: list, data_type: str) -> Column:
+def _constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)

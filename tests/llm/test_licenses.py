@@ -46,6 +46,53 @@ def test_notices_headers_and_full_texts_are_told_apart(spark):
     assert 0.9 < found[-1].dice < 1
 
 
+def test_full_texts_are_found_in_prose_without_blank_lines(spark):
+    texts, expected = [], []
+    for name, text in FULL_TEXT.items():
+        paragraphs = [" ".join(each.split()) for each in text.split("\n\n")]
+        lines = list(filter(None, text.splitlines()))
+        for separator, parts in (("\n", paragraphs), ("\n", lines), (" ", paragraphs)):
+            texts.append(separator.join([prose(1, 300), *parts, prose(2, 300)]))
+            expected.append([(name, 1.0)])
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [[(match.license, match.dice) for match in row.matches] for row in found] == expected
+    assert all(row.matches[0].passage in " ".join(FULL_TEXT[row.license].split()) for row in found)
+
+
+def test_a_passage_may_have_any_number_of_lines(spark):
+    words = FULL_TEXT["MIT"].split()
+    text = "\n".join([prose(1, 300), *words[:80], *["so"] * 3000, *words[80:], prose(2, 300)])
+    found = scan_licenses(documents(spark, [(1, text)])).first()
+    assert found.license == "MIT" and found.dice > 0.95
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_no_run_of_lines_is_missed(spark, threshold):
+    random, vocabulary = Random(0), [letter * n for letter in "bcdefghijk" for n in (2, 3)]
+    wording = random.sample(vocabulary, 12)
+    theirs, texts = set(zip(wording, wording[1:])), []
+    for _ in range(200):
+        words = wording[random.randrange(5) :] * random.randint(1, 2)
+        for word in random.choices(vocabulary, k=random.randrange(6)):
+            at = random.randrange(len(words) + 1)
+            words[at:at] = [word] * random.randint(1, 4)
+        texts.append("".join(word + random.choice([" ", " ", "\n", "\n-\n"]) for word in words))
+
+    def best(lines):
+        passages = (" ".join(lines[i:j]) for j in range(len(lines) + 1) for i in range(j))
+        runs = (re.findall("[a-z]+", passage) for passage in passages)
+        sets = (set(zip(words, words[1:])) for words in runs)
+        sizes = ((len(ours & theirs), len(ours) + len(theirs)) for ours in sets)
+        scores = ((shared, 2 * shared / both) for shared, both in sizes)
+        return max((score for score in scores if score[1] >= threshold), default=(0, None))[1]
+
+    docs, templates = documents(spark, enumerate(texts)), [Template("x", " ".join(wording))]
+    assert_rows(
+        scan_licenses(docs, templates, threshold).select("doc_id", "dice"),
+        [(number, best(text.splitlines())) for number, text in enumerate(texts)],
+    )
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     random, vocabulary = Random(0), [letter * n for letter in "bcdefghijk" for n in (2, 3, 4)]
