@@ -9,6 +9,10 @@ of the cohort's pages and so induces the same wrapper. The texts are never shuff
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
+from io import SEEK_END
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from spendreach.llm.batches import runs
-from spendreach.llm.dom import parse_page
+from spendreach.llm.dom import Node, parse_page
 from spendreach.llm.wrappers import Wrapper
 from spendreach.operators.joins import Lookup
 from spendreach.sources.scratch import materialize
@@ -27,7 +30,8 @@ COHORT_PAGES = 40
 # A share has about this many rows. That decides where a row gets its text, never which text.
 _SHARE_ROWS = 1000
 
-# The trees of at most about this much markup are in memory at once.
+# A cohort keeps this much markup in memory, with its trees. The rest waits in a temporary file, and
+# is parsed again whenever it is needed.
 _COHORT_BYTES = 4 * 2**20
 
 
@@ -87,14 +91,64 @@ def _deal(pages: DataFrame, cohort_pages: int) -> DataFrame:
     return both.select("cohort", "share", "is_example", "page_id", "url", "html")
 
 
+class _Shelf:
+    """Texts by key, in a file that other shelves may use too."""
+
+    def __init__(self, file: IO[bytes]) -> None:
+        self._file = file
+        self.places: dict[bytes, tuple[int, int]] = {}
+
+    def put(self, key: bytes, data: bytes) -> None:
+        if key not in self.places:
+            self.places[key] = (self._file.seek(0, SEEK_END), len(data))
+            self._file.write(data)
+
+    def get(self, key: bytes) -> str:
+        start, size = self.places[key]
+        self._file.seek(start)
+        return self._file.read(size).decode()
+
+
+class _Cohort:
+    """The distinct pages of a cohort, whose trees can be gone through any number of times."""
+
+    def __init__(self, file: IO[bytes]) -> None:
+        self._markup, self._room = _Shelf(file), _COHORT_BYTES
+        self._trees: dict[bytes, Node] = {}
+
+    def add(self, html: str) -> bytes:
+        """Store the page unless it is there already, and return its key."""
+        data = html.encode()
+        key = sha256(data).digest()
+        self._markup.put(key, data)
+        return key
+
+    def keys(self) -> list[bytes]:
+        # Trees are merged one after another, so their order must not be left to the shuffle.
+        return sorted(self._markup.places)
+
+    def __iter__(self) -> Iterator[Node]:
+        return (self._trees.get(key) or self._parse(key) for key in self.keys())
+
+    def _parse(self, key: bytes) -> Node:
+        tree, (_, size) = parse_page(self._markup.get(key)), self._markup.places[key]
+        if size <= self._room:
+            self._trees[key] = tree
+            self._room -= size
+        return tree
+
+
 def _extract(share: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(share)
-    # Trees are merged one after another, so their order must not be left to the shuffle.
-    different, texts = table["html"].unique().sort(), []
-    for run in runs(different, _COHORT_BYTES):
-        pages = [parse_page(html) for html in different[run].to_pylist()]
-        wrapper = Wrapper(pages)
-        texts += ("\n".join(wrapper.extract(page)) for page in pages)
-    for batch in table.filter(pc.invert(table["is_example"])).to_batches():
-        per_row = pa.array(texts, pa.string()).take(pc.index_in(batch["html"], different))
-        yield batch.select(["page_id", "url"]).append_column("text", per_row)
+    with SpooledTemporaryFile(_COHORT_BYTES) as file:
+        cohort, texts, waiting = _Cohort(file), _Shelf(file), []
+        for batch in share:
+            keys = [cohort.add(html.as_py()) for html in batch["html"]]
+            own = pc.indices_nonzero(pc.invert(batch["is_example"]))
+            # Taking copies the rows, which lets go of the batch and its markup.
+            rows = batch.select(["page_id", "url"]).take(own)
+            waiting.append((rows, [keys[row] for row in own.to_pylist()]))
+        wrapper = Wrapper(cohort)
+        for key, page in zip(cohort.keys(), cohort):
+            texts.put(key, "\n".join(wrapper.extract(page)).encode())
+        for rows, keys in waiting:
+            yield rows.append_column("text", pa.array(map(texts.get, keys), pa.string()))

@@ -9,7 +9,8 @@ names as furniture: adverts and comments vary too. The article is where most of
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from weakref import WeakSet
 
 from spendreach.llm.dom import HEADINGS, TEXT, Node
 
@@ -33,6 +34,8 @@ _PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
 
 # For each matched child slot: its place, the place of its run of nodes, and what matches below.
 _Matching = tuple[tuple[int, int, "_Matching"], ...]
+# The slot of a node, and the placement of each run of its children.
+_Placement = tuple["Slot", tuple["_Placement", ...]]
 
 
 class Slot:
@@ -41,7 +44,7 @@ class Slot:
     def __init__(self, label: tuple[str, str]) -> None:
         self.label = label
         self.children: list[Slot] = []
-        self.texts: Counter[str] = Counter()  # On how many pages each text is here.
+        self.texts: Counter[int] = Counter()  # By its hash, on how many pages each text is here.
         self.pages = self.nodes = self.size = self.link_size = self.links = 0
         self.varying = self.constant = 0  # Characters of content and of template, here and below.
 
@@ -57,7 +60,7 @@ class Slot:
 
     def is_template(self, text: str) -> bool:
         """Whether the text is the same on most pages."""
-        return self.texts[text] >= max(_CONSTANT_PAGES, _CONSTANT_SHARE * self.pages)
+        return self.texts[hash(text)] >= max(_CONSTANT_PAGES, _CONSTANT_SHARE * self.pages)
 
 
 def match_trees(slot: Slot, node: Node) -> tuple[int, _Matching]:
@@ -76,40 +79,68 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, _Matching]:
     return above[-1][0] + 1, above[-1][1]
 
 
-class Wrapper:
-    """What some pages of one site have in common. Pages with equal text count as one."""
+def _merge(slot: Slot, node: Node, matching: _Matching) -> _Placement:
+    """Put the node into the slot, which gains children for what did not match."""
+    matched = {run: (slot.children[child], below) for child, run, below in matching}
+    place, placements = 0, []
+    for number, run in enumerate(node.runs):
+        child, below = matched.get(number) or (Slot(run[0].label), ())
+        if number in matched:
+            place = slot.children.index(child) + 1
+        elif len(slot.children) < _WIDEST:
+            slot.children.insert(place, child)
+            place += 1
+        placements.append(_merge(child, run[0], below))
+    return slot, tuple(placements)
 
-    def __init__(self, pages: Sequence[Node]) -> None:
-        root, self._slots = Slot(pages[0].label), {}
-        different = {}
-        for page in pages:
-            _reconsider_frames(page)
-            self._merge(root, [page], match_trees(root, page)[1])
-            different[tuple(block.text for block in page.blocks())] = page
-        for page in different.values():
-            self._count(page)
-        for node, slot in self._slots.items():
-            node.is_furniture |= slot.nodes > 0 and slot.is_menu() and not _has_cue(node)
-        for page in different.values():
-            self._weigh(page)
+
+class Wrapper:
+    """What some pages of one site have in common. Pages with equal text count as one.
+
+    The pages are gone through twice, one at a time, and may be parsed anew each time. Only slots,
+    counts and hashes are kept of them.
+    """
+
+    def __init__(self, pages: Iterable[Node]) -> None:
+        self._placements: dict[int, _Placement] = {}  # By the shape of the page.
+        self._slots: dict[Node, Slot] = {}  # For the page at hand.
+        self._seen: WeakSet[Node] = WeakSet()
+        root, different = Slot(("#page", "")), {}
+        for number, page in enumerate(pages):
+            if page.shape not in self._placements:
+                self._placements[page.shape] = _merge(root, page, match_trees(root, page)[1])
+            self._turn_to(page)
+            text = hash(tuple(block.text for block in page.blocks()))
+            if different.setdefault(text, number) == number:
+                self._count(page)
+        counted = set(different.values())
+        for number, page in enumerate(pages):
+            if number in counted:
+                self._turn_to(page)
+                self._mark_menus()
+                self._weigh(page)
 
     def extract(self, page: Node) -> list[str]:
         """The blocks of the article on one of the wrapper's pages."""
+        self._turn_to(page)
+        self._mark_menus()
         return [block.text for block in self._article_blocks(page)]
 
-    def _merge(self, slot: Slot, nodes: list[Node], matching: _Matching) -> None:
-        """Put nodes of one shape into the slot, which gains children for what did not match."""
-        self._slots.update(dict.fromkeys(nodes, slot))
-        matched = {run: (slot.children[child], below) for child, run, below in matching}
-        place = 0
-        for number, run in enumerate(nodes[0].runs):
-            child, below = matched.get(number) or (Slot(run[0].label), ())
-            if number in matched:
-                place = slot.children.index(child) + 1
-            elif len(slot.children) < _WIDEST:
-                slot.children.insert(place, child)
-                place += 1
-            self._merge(child, [each for node in nodes for each in node.runs[number]], below)
+    def _turn_to(self, page: Node) -> None:
+        """Look up the slots of this page's nodes, and let go of the page before it."""
+        if page not in self._seen:
+            self._seen.add(page)
+            _reconsider_frames(page)
+        self._slots, waiting = {}, [([page], self._placements[page.shape])]
+        while waiting:
+            run, (slot, below) = waiting.pop()
+            for node in run:
+                self._slots[node] = slot
+                waiting += zip(node.runs, below)
+
+    def _mark_menus(self) -> None:
+        for node, slot in self._slots.items():
+            node.is_furniture |= slot.nodes > 0 and slot.is_menu() and not _has_cue(node)
 
     def _count(self, page: Node) -> None:
         held, waiting = set(), [page]
@@ -117,7 +148,7 @@ class Wrapper:
             node = waiting.pop()
             waiting += node.children
             slot = self._slots[node]
-            held.add((slot, node.text))
+            held.add((slot, hash(node.text)))
             slot.nodes += 1
             slot.size += node.size
             slot.link_size += node.link_size
@@ -185,7 +216,7 @@ class Wrapper:
             # Articles that mostly agree are versions of one text, and what they share is theirs.
             return blocks
         least = max(_ARTICLE_PAGES, _ARTICLE_SHARE * slot.pages)
-        varying = [block for block in blocks if self._slots[block].texts[block.text] < least]
+        varying = [block for block in blocks if self._slots[block].texts[hash(block.text)] < least]
         rotating = {slot for slot in set(map(self._slots.get, varying)) if slot.rotates()}
         own = [block for block in varying if self._slots[block] not in rotating]
         # If most of an article rotates, the site has merely published it several times.

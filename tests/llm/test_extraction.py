@@ -3,6 +3,7 @@
 import html
 import re
 from random import Random
+from weakref import WeakSet
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +135,34 @@ def test_copies_under_their_own_ids_and_urls_all_get_their_text(spark):
     assert_rows(found.drop("url"), [(row, "\n".join(story(n))) for row, n in numbers])
 
 
+def test_large_pages_lose_their_template_as_small_ones_do(spark):
+    script = f"<script>{'x' * 4 * 2**20}</script>"
+    rows = [(n, f"https://site.example/{n}", unmarked_page(n) + script) for n in range(1, 7)]
+    found = extract_main_text(local_table(spark, rows, PAGES.schema))
+    assert_rows(found.drop("url"), [(n, "\n".join(story(n))) for n in range(1, 7)])
+
+
+def test_a_cohort_has_one_template_in_however_many_batches_it_arrives(spark):
+    rows = [(n, f"https://site.example/{n}", unmarked_page(n)) for n in range(1, 7)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    found = extract_main_text(local_table(session, rows, PAGES.schema))
+    assert_rows(found.drop("url"), [(n, "\n".join(story(n))) for n in range(1, 7)])
+
+
+def test_a_wrapper_holds_on_to_one_tree_at_a_time():
+    alive = WeakSet()
+
+    class Pages:
+        def __iter__(self):
+            for number in range(1, 7):
+                assert len(alive) <= 1
+                alive.add(tree := parse_page(unmarked_page(number)))
+                yield tree
+
+    assert list(map(Wrapper(Pages()).extract, Pages())) == list(map(story, range(1, 7)))
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = prose(1, 200_000)
     rows = [(1, "u", None), (2, None, ""), (None, None, "<p>a"), *[(3, "v", f"<p>{long}")] * 2]
