@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import accumulate
+from math import isqrt
 from weakref import WeakSet
 
+import numpy as np
+
 from spendreach.llm.dom import HEADINGS, TEXT, Node
 
 # A text is template if its slot has it on this share of its pages, and on at least this many.
@@ -25,9 +30,8 @@ _MENU_SHARE = 0.7
 # Content counts this many times over in a part that is marked as the article or has its headline.
 _CUE_WEIGHT = 5
 
-# A slot remembers so many children, which keeps matching linear in the size of a page. Nodes beyond
-# them get slots of their own page, and are extracted like any others.
-_WIDEST = 64
+# A larger matching table is computed twice, in stretches of at least so many rows, to save memory.
+_STRETCH_ROWS = 256
 
 # Elements of running text, which never frame an article.
 _PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
@@ -64,33 +68,60 @@ class Slot:
 
 
 def match_trees(slot: Slot, node: Node) -> tuple[int, _Matching]:
-    """The largest matching of equal labels that keeps parents and order, and its size."""
-    above = [(0, ())] * (len(node.runs) + 1)
-    for i, child in enumerate(slot.children):
-        row = [(0, ())]
-        for j, run in enumerate(node.runs):
-            best = row[j] if row[j][0] > above[j + 1][0] else above[j + 1]
-            if child.label == run[0].label:
-                size, below = match_trees(child, run[0])
-                if above[j][0] + size > best[0]:
-                    best = (above[j][0] + size, (*above[j][1], (i, j, below)))
-            row.append(best)
-        above = row
-    return above[-1][0] + 1, above[-1][1]
+    """The largest matching of equal labels that keeps parents and order, and its size.
+
+    A child slot is compared only with runs of its label, and only once with each shape of them.
+    """
+    shapes: dict[tuple[str, str], dict[int, list[int]]] = {}  # Places of runs, by label and shape.
+    for j, run in enumerate(node.runs):
+        shapes.setdefault(run[0].label, {}).setdefault(run[0].shape, []).append(j)
+    children = [i for i, child in enumerate(slot.children) if child.label in shapes]
+    if not children:
+        return 1, ()
+    places = {label: list(map(np.array, alike.values())) for label, alike in shapes.items()}
+    matches: dict[tuple[int, int], tuple[int, _Matching]] = {}
+
+    def next_row(above: np.ndarray, i: int) -> np.ndarray:
+        child, row = slot.children[i], above.copy()
+        for alike in places[child.label]:
+            first = node.runs[alike[0]][0]
+            if (i, first.shape) not in matches:
+                matches[i, first.shape] = match_trees(child, first)
+            row[1:][alike] = above[alike] + matches[i, first.shape][0]
+        return np.maximum.accumulate(np.maximum(row, above))
+
+    stride = max(_STRETCH_ROWS, isqrt(len(children)))
+    stretches = [children[start : start + stride] for start in range(0, len(children), stride)]
+    tops = [np.zeros(len(node.runs) + 1, np.int32)]
+    for stretch in stretches[:-1]:
+        tops.append(reduce(next_row, stretch, tops[-1]))
+
+    size, matching, j = 1, [], len(node.runs)
+    for stretch in reversed(stretches):
+        rows = list(accumulate(stretch, next_row, initial=tops.pop()))
+        for i in reversed(stretch):
+            row = rows.pop()
+            if row[j] > rows[-1][j]:
+                j = int(row.searchsorted(row[j])) - 1
+                gain, below = matches[i, node.runs[j][0].shape]
+                size += gain
+                matching.append((i, j, below))
+    return size, tuple(reversed(matching))
 
 
 def _merge(slot: Slot, node: Node, matching: _Matching) -> _Placement:
     """Put the node into the slot, which gains children for what did not match."""
-    matched = {run: (slot.children[child], below) for child, run, below in matching}
-    place, placements = 0, []
+    matched = {run: (child, below) for child, run, below in matching}
+    children, taken, placements = [], 0, []
     for number, run in enumerate(node.runs):
-        child, below = matched.get(number) or (Slot(run[0].label), ())
-        if number in matched:
-            place = slot.children.index(child) + 1
-        elif len(slot.children) < _WIDEST:
-            slot.children.insert(place, child)
-            place += 1
-        placements.append(_merge(child, run[0], below))
+        place, below = matched.get(number, (None, ()))
+        if place is None:
+            children.append(Slot(run[0].label))
+        else:
+            children += slot.children[taken : place + 1]
+            taken = place + 1
+        placements.append(_merge(children[-1], run[0], below))
+    slot.children[:taken] = children
     return slot, tuple(placements)
 
 

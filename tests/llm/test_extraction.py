@@ -99,6 +99,16 @@ def test_very_wide_and_very_deep_pages_lose_nothing():
     assert extract(f"<article>{wide}", f"<article>{deep}") == [blocks, blocks]
 
 
+@pytest.mark.parametrize("lengths", [[20] * 6, [40] * 6, [40, 3, 4, 5, 6, 7], range(300, 306)])
+def test_a_notice_goes_after_any_number_of_sections(lengths):
+    def page(blocks):
+        sections = (f"<h2>{title}</h2><p>{text}" for title, text in zip(blocks[::2], blocks[1::2]))
+        return f"<article>{''.join(sections)}<div class=legal>No liability is accepted.</div>"
+
+    stories = [[prose(1000 * n + k, 9) for k in range(2 * size)] for n, size in enumerate(lengths)]
+    assert extract(*map(page, stories)) == stories
+
+
 def test_no_broken_markup_raises_an_error():
     random = Random(0)
     pieces = "<p> </p> <div> </div> <article> <h1> <li> <td> <a </a> <nav> <svg> <!-- <![ x".split()
