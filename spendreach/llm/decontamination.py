@@ -4,27 +4,33 @@ Each task cuts its documents into shards of a few megabytes and builds an FM-ind
 each. The benchmark's phrases are searched backwards through it, their occurrences are located, and
 those that overlap or touch are merged into spans. Documents are never shuffled, so neither copies
 nor very common passages weigh on any one task.
+
+Spark splits the benchmark into words once, and stores it in blocks in the shared scratch folder.
+A task reads those one at a time, so a shard is indexed once however large the benchmark is.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendreach.llm import batches
 from spendreach.llm.batches import Words
 from spendreach.llm.fm_index import PADDING, FMIndex
 from spendreach.llm.rows import pack, unpack
-from spendreach.sources.scratch import materialize
+from spendreach.sources.scratch import materialize, new_folder
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 * 2**20
@@ -37,6 +43,8 @@ _SEPARATORS = batches.ascii_except(string.ascii_letters + string.digits)
 # In a shard's index, this symbol ends each document, and the words are numbered from the next.
 _BOUNDARY = 1
 
+_BLOCK = "item_ids array<string>, counts array<long>, vocabulary array<string>, words array<int>"
+
 _SPAN_FIELDS = ["first_word", "n_words", "start", "end"]
 _FINDINGS = f"""struct<
     n_words: long,
@@ -66,11 +74,12 @@ def find_contamination(
       ``start`` up to ``end``, all counted from 0.
 
     Rows are judged one by one, so repeated ones stay. The benchmark reaches the tasks in blocks of
-    ``block_bytes``, and each block beyond the first costs another pass over the documents.
+    ``block_bytes``, all in one pass over the documents. Only if Arrow cannot open the scratch
+    folder's file system does each block take a pass of its own, with the same result.
     """
-    spans = F.col("found.spans")
+    spans, stored = F.col("found.spans"), _store_blocks(benchmark, window_words, block_bytes)
     return unpack(
-        _search(docs, _blocks(benchmark, window_words, block_bytes), shard_bytes, cut=False),
+        _search(docs, _passes(stored, window_words), shard_bytes, cut=False),
         n_words=F.col("found.n_words"),
         n_hit=F.aggregate(spans["n_words"], F.lit(0).cast("long"), lambda hit, more: hit + more),
         item_ids=F.array_sort("item_ids"),
@@ -90,45 +99,107 @@ def decontaminate(
     Texts without a span, null and empty ones too, are unchanged. A document that was cut is dropped
     if no word is left of it, or if the two sides of a cut together form another window.
     """
-    blocks = partial(_blocks, benchmark, window_words, block_bytes)
+    passes = partial(_passes, _store_blocks(benchmark, window_words, block_bytes), window_words)
     is_sound = F.coalesce("found.cut.is_sound", F.lit(True))
-    searched = _search(docs, blocks(), shard_bytes, cut=True).where(is_sound)
-    # The cuts are final only after the last block, so the blocks before it must see them too.
-    for windows, _ in pairwise(blocks()):
-        searched = _search_block(materialize(searched), windows, shard_bytes, True).where(is_sound)
+    searched = _search(docs, passes(), shard_bytes, cut=True).where(is_sound)
+    # The cuts are final only after the last pass, so the blocks before it must see them too.
+    for blocks, _ in pairwise(passes()):
+        searched = _search_blocks(materialize(searched), blocks, shard_bytes, True).where(is_sound)
     cleaned = F.col("row").withField("text", F.coalesce("found.cut.text", "row.text"))
     return unpack(searched.withColumn("row", cleaned))
 
 
-def _search(docs: DataFrame, blocks: Iterator[_Windows], shard_bytes: int, cut: bool) -> DataFrame:
-    """The packed documents with ``found`` and ``item_ids``, to which each block adds its own."""
+def _search(docs: DataFrame, passes: Iterator[_Blocks], shard_bytes: int, cut: bool) -> DataFrame:
+    """The packed documents with ``found`` and ``item_ids``, to which each pass adds its own."""
     nothing = {"found": F.lit(None).cast(_FINDINGS), "item_ids": F.array().cast("array<string>")}
-    searched = _search_block(pack(docs, **nothing), next(blocks), shard_bytes, cut)
-    for windows in blocks:
-        searched = _search_block(materialize(searched), windows, shard_bytes, cut)
+    searched = _search_blocks(pack(docs, **nothing), next(passes, []), shard_bytes, cut)
+    for blocks in passes:
+        searched = _search_blocks(materialize(searched), blocks, shard_bytes, cut)
     return searched
 
 
-def _search_block(searched: DataFrame, windows: _Windows, shard_bytes: int, cut: bool) -> DataFrame:
-    search = partial(_search_shard, windows, cut)
+def _search_blocks(searched: DataFrame, blocks: _Blocks, shard_bytes: int, cut: bool) -> DataFrame:
+    search = partial(_search_shard, blocks, cut)
     found = batches.map_texts(search, _FINDINGS, "row.text", "found.spans", run_bytes=shard_bytes)
     item_ids = F.array_union("item_ids", "found.item_ids")
     return searched.withColumn("found", found).withColumn("item_ids", item_ids)
 
 
-def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_Windows]:
-    """The items in blocks of ``block_bytes``, or of one longer item; always at least one block."""
+def _store_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
+    """The items' words as a scratch table, with a row and a file for each block."""
     if window_words < 1:
         raise ValueError("a window must have at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), "text", F.octet_length("text"))
+    columns = (F.make_valid_utf8(F.col(x).cast("string")).alias(x) for x in ("item_id", "text"))
+    items = benchmark.select(*columns).where(F.col("text") != "")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    spread, folder = items.repartition(ceil(size / block_bytes)), new_folder(items.sparkSession)
+    blocks = spread.mapInArrow(partial(_split_items, block_bytes), _BLOCK)
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return items.sparkSession.read.schema(_BLOCK).parquet(folder)
+
+
+def _split_items(block_bytes: int, items: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items in blocks of ``block_bytes``, or of one longer item."""
+
+    def split(block: list[dict]) -> pa.RecordBatch:
+        item_ids, texts = (pa.array([x[name] for x in block], pa.string()) for name in block[0])
+        words = Words.split(texts, _SEPARATORS, lower=True)
+        columns = [item_ids, words.counts, words.vocabulary, words.ids]
+        lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
+        return pa.record_batch(lists, ["item_ids", "counts", "vocabulary", "words"])
+
     block, room = [], block_bytes
-    for item_id, text, size in items.where(F.col("text") != "").toLocalIterator():
-        if block and size > room:
-            yield _Windows(block, window_words)
-            block, room = [], block_bytes
-        block.append((item_id, text))
-        room -= size
-    yield _Windows(block, window_words)
+    for batch in items:
+        for item, size in zip(batch.to_pylist(), pc.binary_length(batch["text"]).to_pylist()):
+            if block and size > room:
+                yield split(block)
+                block, room = [], block_bytes
+            block.append(item)
+            room -= size
+    if block:
+        yield split(block)
+
+
+def _passes(stored: DataFrame, width: int) -> Iterator[_Blocks]:
+    """The blocks of each pass over the documents: all at once, if tasks can open their files."""
+    paths = stored.inputFiles()
+    if not paths or _tasks_can_open(stored.sparkSession, paths[0]):
+        yield _BlockFiles(paths, width)
+    else:
+        for row in stored.toLocalIterator():
+            types = (pa.string(), pa.int64(), pa.string(), pa.int32())
+            yield [_Windows(*map(pa.array, row, types), width)]
+
+
+def _open(path: str) -> pa.NativeFile:
+    file_system, within = FileSystem.from_uri(path)
+    return file_system.open_input_file(within)
+
+
+def _tasks_can_open(spark: SparkSession, path: str) -> bool:
+    def attempt(_: pa.Array) -> pa.Array:
+        try:
+            _open(path).close()
+        except (OSError, pa.ArrowException):
+            return pa.array([False])
+        return pa.array([True])
+
+    succeeds = batches.map_texts(attempt, "boolean", F.lit(path))
+    return spark.range(1, numPartitions=1).select(succeeds).collect()[0][0]
+
+
+class _BlockFiles:
+    """Stored blocks, which are read one at a time whenever they are gone through."""
+
+    def __init__(self, paths: list[str], width: int) -> None:
+        self._paths, self._width = paths, width
+
+    def __iter__(self) -> Iterator[_Windows]:
+        for path in self._paths:
+            with _open(path) as file:
+                table = pq.ParquetFile(file).read(use_threads=False)
+            for row in zip(*table.columns):
+                yield _Windows(*(cell.values for cell in row), self._width)
 
 
 class _Windows:
@@ -137,18 +208,18 @@ class _Windows:
     They are spelled out only while they are searched, so this is about as large as the items' text.
     """
 
-    def __init__(self, items: list[tuple[str | None, str]], width: int) -> None:
-        texts = pa.array([text for _, text in items], pa.string())
-        words = Words.split(texts, _SEPARATORS, lower=True)
-        self._vocabulary, self._words, self._width = words.vocabulary, words.ids, width
-        self._first_words = batches.offsets_of(words.counts)
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
+    def __init__(
+        self, item_ids: pa.Array, sizes: pa.Array, vocabulary: pa.Array, words: pa.Array, width: int
+    ) -> None:
+        self._vocabulary, self._words, self._width = vocabulary, words.to_numpy(), width
+        self.item_ids, counts = item_ids, sizes.to_numpy()
+        self._first_words = batches.offsets_of(counts)
 
-        per_item = np.maximum(words.counts - width + 1, words.counts > 0)
+        per_item = np.maximum(counts - width + 1, counts > 0)
         starts = batches.ranges(self._first_words[:-1], per_item)
         # The length is 0 at words where no window starts.
-        self.lengths = np.zeros(len(words.ids), np.min_scalar_type(width))
-        self.lengths[starts] = np.repeat(np.minimum(words.counts, width), per_item)
+        self.lengths = np.zeros(len(words), np.min_scalar_type(width))
+        self.lengths[starts] = np.repeat(np.minimum(counts, width), per_item)
 
     def spelled_in(self, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Some at a time, the windows whose words a shard all has, and their symbols there."""
@@ -169,6 +240,9 @@ class _Windows:
         return np.searchsorted(self._first_words, windows, side="right") - 1
 
 
+_Blocks = Iterable[_Windows]
+
+
 class _Occurrences(NamedTuple):
     """Where a shard has windows. Equal windows, of one item or of many, are one phrase."""
 
@@ -177,8 +251,8 @@ class _Occurrences(NamedTuple):
     phrases: np.ndarray
     sources: tuple[np.ndarray, np.ndarray]  # Each phrase, in order, with each item that has it.
 
-    def items_per_text(self, owners: np.ndarray, item_ids: pa.Array, count: int) -> pa.ListArray:
-        """For each of ``count`` texts, the ids of its items, given each occurrence's text."""
+    def items(self, owners: np.ndarray, item_ids: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Each text with the id of each of its items, given each occurrence's text."""
         source_phrases, source_items = self.sources
         owners, phrases = _distinct_pairs(owners, self.phrases)
         first = np.searchsorted(source_phrases, phrases)
@@ -186,16 +260,20 @@ class _Occurrences(NamedTuple):
         items = source_items[batches.ranges(first, sharing)]
         owners, items = _distinct_pairs(np.repeat(owners, sharing), items)
         ids = item_ids.take(items)
-        return batches.lists_of(ids.drop_null(), owners[np.asarray(ids.is_valid())], count)
+        return owners[np.asarray(ids.is_valid())], ids.drop_null()
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(batches.distinct(left * 2**32 + right), 2**32)
 
 
-def _occurrences(windows: _Windows, words: Words) -> _Occurrences:
-    """Index the words, with a boundary after each text, and find the windows among them."""
-    index = FMIndex(np.insert(words.ids + _BOUNDARY + 1, np.cumsum(words.counts), _BOUNDARY))
+def _index(words: Words) -> FMIndex:
+    """Index the words, with a boundary after each text."""
+    return FMIndex(np.insert(words.ids + _BOUNDARY + 1, np.cumsum(words.counts), _BOUNDARY))
+
+
+def _occurrences(windows: _Windows, words: Words, index: FMIndex) -> _Occurrences:
+    """Find the windows among the indexed words."""
     found = [np.empty((3, 0), np.int64)]
     for some, spelled in windows.spelled_in(words.vocabulary):
         rows, counts = index.search(spelled)
@@ -211,19 +289,23 @@ def _occurrences(windows: _Windows, words: Words) -> _Occurrences:
     return _Occurrences(positions, lengths[chosen][phrases], phrases, sources)
 
 
-def _search_shard(windows: _Windows, cut: bool, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+def _search_shard(blocks: _Blocks, cut: bool, texts: pa.Array, earlier: pa.Array) -> pa.Array:
     """Find the windows in one shard, and merge them with the spans that were found earlier."""
     words = Words.split(texts, _SEPARATORS, lower=True)
     first_words = batches.offsets_of(words.counts)
     first_symbols = first_words + np.arange(len(first_words))
 
-    found = _occurrences(windows, words)
-    known = earlier.flatten()
-    known_positions = first_symbols[earlier.value_parent_indices()] + known.field("first_word")
-    starts, lengths = _merge(
-        np.concatenate([found.positions, known_positions]),
-        np.concatenate([found.lengths, known.field("n_words")]),
-    )
+    known, index = earlier.flatten(), _index(words)
+    starts = first_symbols[earlier.value_parent_indices()] + known.field("first_word")
+    lengths = known.field("n_words").to_numpy()
+    named = [(np.empty(0, np.int64), pa.array([], pa.string()))]
+    for windows in blocks:
+        found = _occurrences(windows, words, index)
+        starts, lengths = _merge(
+            np.concatenate([found.positions, starts]), np.concatenate([found.lengths, lengths])
+        )
+        holders = np.searchsorted(first_symbols, found.positions, side="right") - 1
+        named.append(found.items(holders, windows.item_ids))
 
     owners = np.searchsorted(first_symbols, starts, side="right") - 1
     first = starts - owners
@@ -231,21 +313,23 @@ def _search_shard(windows: _Windows, cut: bool, texts: pa.Array, earlier: pa.Arr
     fields = [first - first_words[owners], lengths, *_in_characters(texts, owners, extents)]
     spans = batches.lists_of(pa.StructArray.from_arrays(fields, _SPAN_FIELDS), owners, len(texts))
 
-    holders = np.searchsorted(first_symbols, found.positions, side="right") - 1
-    item_ids = found.items_per_text(holders, windows.item_ids, len(texts))
-    cuts = _cuts(windows, texts, spans) if cut and len(starts) else pa.nulls(len(texts), _CUT)
+    holders = np.concatenate([some for some, _ in named])
+    ids = pa.concat_arrays([some for _, some in named]).take(np.argsort(holders, kind="stable"))
+    item_ids = batches.lists_of(ids, holders, len(texts))
+    cuts = _cuts(blocks, texts, spans) if cut and len(starts) else pa.nulls(len(texts), _CUT)
     findings = [words.counts, spans, item_ids, cuts]
     return pa.StructArray.from_arrays(findings, ["n_words", "spans", "item_ids", "cut"])
 
 
-def _cuts(windows: _Windows, texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+def _cuts(blocks: _Blocks, texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     """What is left of each text that has spans, and whether that has words but no window."""
     owners = batches.distinct(spans.value_parent_indices().to_numpy())
     remainders = [_without(texts[owner].as_py(), spans[owner].values) for owner in owners]
     words = Words.split(pa.array(remainders), _SEPARATORS, lower=True)
     is_sound = words.counts > 0
-    boundaries = np.cumsum(words.counts + 1) - 1
-    is_sound[np.searchsorted(boundaries, _occurrences(windows, words).positions)] = False
+    boundaries, index = np.cumsum(words.counts + 1) - 1, _index(words)
+    for windows in blocks:
+        is_sound[np.searchsorted(boundaries, _occurrences(windows, words, index).positions)] = False
     cuts = dict(zip(owners.tolist(), zip(remainders, is_sound.tolist())))
     return pa.array(map(cuts.get, range(len(texts))), _CUT)
 

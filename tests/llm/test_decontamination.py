@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from spendreach.llm import jobs, jobs_sql
+from spendreach.llm import decontamination, jobs, jobs_sql
 from spendreach.llm.batches import ranges
 from spendreach.llm.decontamination import decontaminate, find_contamination
 from spendreach.llm.fm_index import PADDING, FMIndex, suffix_array
@@ -93,6 +93,21 @@ def test_passages_are_cut_and_other_text_is_left_alone(spark, block_bytes):
     assert_rows(cleaned.select("doc_id", "text"), [(1, "Größe: ? Yes. . End"), *rows[2:4]])
 
 
+@pytest.mark.parametrize("can_open", [True, False])
+def test_blocks_that_tasks_can_open_cost_no_copy_of_the_documents(spark, monkeypatch, can_open):
+    copies, store = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda x: copies.append(x) or store(x))
+    items = benchmark(spark, [(1, QUESTION), (2, "See Tlön."), (3, "Ask in Uqbar.")])
+    docs = documents(spark, [(1, f"So: {QUESTION}? No, see Tlön"), (2, "Ask in (see Tlön) Uqbar")])
+    if not can_open:
+        monkeypatch.setattr(type(docs), "inputFiles", lambda _: ["unknown://blocks/0.parquet"])
+
+    found = find_contamination(docs, items, block_bytes=10)
+    assert_rows(found.select("n_hit", "item_ids"), [(15, ["1", "2"]), (2, ["2"])])
+    assert_rows(decontaminate(docs, items, block_bytes=10).select("text"), [("So: ? No, ",)])
+    assert len(copies) == (0 if can_open else 6)
+
+
 def test_every_window_of_a_long_item_is_searched(spark):
     words = [f"w{number}" for number in range(70_000)]
     starts = [0, *range(2**15 - 11, 2**15 + 2), 2**16 - 1, len(words) - 10, len(words) - 9]
