@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from spendreach.schema import Table
 from spendreach.sources import files
 from spendreach.sources.delimited import named_lines
-from spendreach.sources.tables import require_columns, table_path
+from spendreach.sources.tables import require_columns, table_path, write_parquet
 from spendreach.sources.versioned import VersionedTable
 
 # A backlog is worked off in batches of this size, which is also the most that a stop can cost.
@@ -93,7 +93,7 @@ class AppendedTable:
         note = f"{self.path}/_batches/{batch_id}"
         if not files.exists(self.spark, note):
             draft = f"_drafts/{uuid4().hex}"
-            rows.write.parquet(f"{self.path}/{draft}", partitionBy=self._divided_by)
+            write_parquet(rows, f"{self.path}/{draft}", self._divided_by)
             files.create_text(self.spark, note, draft)
         written = f"{self.path}/{files.read_text(self.spark, note)}"
         files.move_into(self.spark, written, _TABLE_FILES, self.path)

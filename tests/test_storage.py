@@ -1,11 +1,13 @@
 """Declared schemas, written tables, the scratch folder and versioned tables."""
 
+import time
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from spendreach.functions.dates import TESTING
 from spendreach.operators.merging import append_unseen, files_in_reach, merge_into
 from spendreach.plans import addressable, archive, corrections, extracts, keys, supplier_types
 from spendreach.schema import ACTION_ID, ACTIONS, AMOUNT, DELIVERIES, LEGACY_COLUMNS, NAICS, SIGNED
-from spendreach.sources import files, scratch, versioned
+from spendreach.sources import files, scratch, tables, versioned
 from spendreach.sources.tables import TABLE_SETTING, local_table, read_table, write_table
 from spendreach.sources.versioned import VersionedTable
+from spendreach.streaming.feeds import AppendedTable
 from tests.support import action, assert_rows, change, settings, stored, write_tables
 
 
@@ -61,6 +64,47 @@ def test_slices_are_readable_alone_and_replaced_by_a_rerun(spark, awkward_dir, o
     assert stored(spark, output_dir, "legacy_slices").count() == row_count
 
 
+@pytest.mark.parametrize("way", ["written", "replaced", "appended"])
+def test_a_task_does_not_hold_its_rows_back_to_divide_them_by_year(spark, output_dir, way):
+    def files_begun():
+        return len(list(Path(output_dir).rglob("part-*.parquet")))
+
+    def batches(_):
+        mixed = pa.record_batch({"begun": [0] * 30_000, "fiscal_year": [2016, 2014, 2015] * 10_000})
+        yield from [mixed, mixed]
+        deadline = time.monotonic() + 10
+        while files_begun() < 3 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"begun": [files_begun()], "fiscal_year": [2016]})
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(batches, "begun long, fiscal_year long")
+    if way == "written":
+        write_table(rows, output_dir, "years", by_year=True)
+    elif way == "replaced":
+        tables.replace_years(rows, output_dir, "years")
+    else:
+        AppendedTable(spark, f"{output_dir}/years.parquet", "fiscal_year").append(rows, 0)
+    counts = stored(spark, output_dir, "years").groupBy("fiscal_year", "begun").count()
+    assert_rows(counts, [(2014, 0, 20_000), (2015, 0, 20_000), (2016, 0, 20_000), (2016, 3, 1)])
+
+
+def test_more_years_than_open_files_lose_no_row(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_OPEN_FILES", 3)
+    year = F.nullif(F.col("id") % 7, F.lit(0))
+    rows = spark.range(70, numPartitions=1).withColumn("fiscal_year", year)
+    assert_rows(write_table(rows, output_dir, "years", by_year=True), rows)
+
+
+@pytest.mark.parametrize("own", [{}, {"spark.sql.maxConcurrentOutputFileWriters": 5}])
+def test_a_failed_write_by_year_leaves_the_settings_as_they_were(spark, output_dir, own):
+    failing = spark.range(4).where(F.assert_true(F.col("id") < 3).isNull())
+    with settings(spark, own):
+        before = spark.conf.getAll
+        with pytest.raises(Exception, match="is not true"):
+            write_table(failing.withColumn("fiscal_year", F.col("id")), output_dir, "years", True)
+        assert spark.conf.getAll == before
+
+
 def test_a_table_from_elsewhere_is_never_replaced(spark, output_dir):
     spark.range(3).write.parquet(f"{output_dir}/theirs.parquet")
     with pytest.raises(FileExistsError, match="left alone"):
